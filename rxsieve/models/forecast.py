@@ -25,7 +25,7 @@ _DAYS_PER_YEAR = 365.25
 # the yearly wave flat.
 _LEVEL_PENALTY, _WEEKDAY_PENALTY, _DRIFT_PENALTY = 1e-3, 1.0, 100.0
 
-# A day counts as at most this multiple of its weekday's median, so a bulk load sets no pattern.
+# A day above this multiple of its weekday's median is taken for a bulk load, and for that median.
 _OUTLIER_FACTOR = 3
 
 
@@ -91,12 +91,10 @@ def _first_regular_day(history: np.ndarray) -> int:
 
 
 def _without_outliers(history: np.ndarray) -> np.ndarray:
-    capped = history.astype(float)
+    usual = np.empty(history.shape)
     for weekday in range(min(7, history.shape[1])):
-        same_weekday = capped[:, weekday::7]
-        usual = np.median(same_weekday, axis=1, keepdims=True)
-        np.minimum(same_weekday, _OUTLIER_FACTOR * (usual + 2), out=same_weekday)
-    return capped
+        usual[:, weekday::7] = np.median(history[:, weekday::7], axis=1, keepdims=True)
+    return np.where(history > _OUTLIER_FACTOR * (usual + 2), usual, history)
 
 
 def _terms(plans: int, days: np.ndarray) -> np.ndarray:

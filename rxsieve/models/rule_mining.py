@@ -90,8 +90,12 @@ def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> Da
         if name in columns and name not in lists
         if columns[name].filled >= _MIN_ROWS_PER_KEY * columns[name].values > 0
     ]
+    # Anything determines a column that hardly varies.
+    dependents = [
+        name for name, size in columns.items() if size.commonest < (1 - 3 * tolerance) * size.filled
+    ]
     rules = _evaluate(claims, candidates)
-    if pairs := _possible_dependencies(clean, keys, tolerance):
+    if pairs := _possible_dependencies(clean, keys, dependents, tolerance):
         rules = rules.unionByName(_dependencies(clean, pairs), allowMissingColumns=True)
     clean_failure_rate = F.try_divide("clean_failures", "clean_claims")
     return rules.where(clean_failure_rate <= tolerance).withColumns(
@@ -111,9 +115,11 @@ def rule_failures(claims: DataFrame, conditions: Iterable[str]) -> DataFrame:
 
 def _column_sizes(counts: DataFrame) -> DataFrame:
     has_value = F.isnotnull("text") | F.isnotnull("number")
+    filled_rows = F.when(has_value, F.col("row_count")).otherwise(0)
     return counts.groupBy("column_name").agg(
         F.sum("row_count").alias("rows"),
-        F.sum(F.when(has_value, F.col("row_count")).otherwise(0)).alias("filled"),
+        F.sum(filled_rows).alias("filled"),
+        F.max(filled_rows).alias("commonest"),
         F.count_if(has_value).alias("values"),
     )
 
@@ -240,16 +246,15 @@ def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
 
 
 def _possible_dependencies(
-    clean: DataFrame, keys: Sequence[str], tolerance: float
+    clean: DataFrame, keys: Sequence[str], dependents: Sequence[str], tolerance: float
 ) -> list[tuple[str, str]]:
     """The pairs of key and other column that are worth an exact test.
 
     Rows that agree in a value also agree in any bit of its hash. So if, within the keys, too many
     rows disagree with the majority on one such bit, the pair is ruled out by sums alone.
     """
-    if not keys:
+    if not keys or not dependents:
         return []
-    dependents = [name for name in _COLUMNS if name not in AMOUNT_COLUMNS]
     votes = {
         f"{name}_{bit}": F.when(F.isnotnull(name), F.getbit(F.xxhash64(name), F.lit(bit)) * 2 - 1)
         for name in dependents

@@ -87,8 +87,8 @@ class FileLoader:
         batch_no = len(self._ledger.batches())
         lines = deliveries.read_files(self._spark, inbox, paths)
         files = checkpoint(self._decide_files(lines))
-        is_loaded = F.col("file_status") == "LOADED"
-        fresh = lookup_join(lines, files.where(is_loaded), ["file_name"], "left_semi")
+        is_repeat = F.col("file_status") == "REPEAT"
+        fresh = lookup_join(lines, files.where(is_repeat), ["file_name"], "left_anti")
         claims, _ = concurrently(
             self._spark,
             [
@@ -99,7 +99,6 @@ class FileLoader:
         stored = claims.groupBy("file_name").agg(
             measures.total_claims(), measures.flagged_claims_count(), measures.total_paid()
         )
-        is_repeat = F.col("file_status") == "REPEAT"
         entries = files.join(stored, "file_name", "left").withColumns(
             {
                 "loaded_rows": F.zeroifnull("total_claims"),

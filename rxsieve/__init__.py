@@ -1,3 +1 @@
 """Quality checks, audits and reporting for pharmacy claims on Apache Spark."""
-
-__version__ = "0.1.0"

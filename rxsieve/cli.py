@@ -163,9 +163,11 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--history", help=_PLACES["claims"])
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
 
-    names = sorted(all_queries())
+    queries = dict(sorted(all_queries().items()))
     query = add("query", _query)
-    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:29}{run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder with claims.parquet and other tables")
     query.add_argument("--output", help="folder in which to store the result under its name")
     return parser

@@ -88,4 +88,5 @@ def _surprises(claims: DataFrame, aspect: str) -> DataFrame:
 
 
 def run_claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how unusual each claim is that breaks no rule."""
     return claim_anomaly_scores(read_claims(spark, data_dir))

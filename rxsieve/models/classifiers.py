@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions import rules
 from rxsieve.models.frequency_model import FrequencyModel, banded, one_of, yes_no
 from rxsieve.operators.fill_history import THERAPY_KEY
-from rxsieve.scaling.joins import salted_join
-from rxsieve.schema import CLAIM_STATUSES, CLEAN, DEFECTS, DRUG_TIERS, FILL_KEY, PLAN_TYPES
+from rxsieve.scaling import ordered
+from rxsieve.schema import CLAIM_STATUSES, CLEAN, DEFECTS, DRUG_TIERS, PLAN_TYPES
 from rxsieve.sources.tables import read_claims, write_table
 from rxsieve.workspace import checkpoint, new_folder
 
@@ -19,16 +19,23 @@ LABELS = (CLEAN, *DEFECTS)
 # Models learn from the claims dispensed before this day and are applied to all others.
 DEFAULT_CUTOFF = date(2025, 7, 1)
 
+_PLACEHOLDER_CODES = ("00000000000", "99999999999")
+
+_SUBMISSION_ORDER = ("dispensing_date", "claim_submission_date", "claim_id", "days_supply")
+
 
 def _is_training_row(target: str, classes: Sequence[str], cutoff: date) -> Column:
-    return (F.col(target).isin(*classes) & (F.col("dispensing_date") < cutoff)).eqNullSafe(True)
+    is_known = rules.all_filled(target, "dispensing_date") & F.col(target).isin(*classes)
+    return is_known & (F.col("dispensing_date") < cutoff)
 
 
 def label_model() -> FrequencyModel:
     """How the source labels claims, given the rules they break and the hints that rules miss."""
     features = [
         *map(yes_no, rules.broken_rules().values()),
-        yes_no(F.col("ndc_code").rlike(r"\A(0+|9+)\z")),
+        yes_no(F.col("ndc_code").isin(*_PLACEHOLDER_CODES)),
+        yes_no(F.isnull("ndc_code")),
+        yes_no(F.isnull("prescriber_npi")),
         yes_no(rules.amounts_unbalanced()),
         one_of("plan_type", PLAN_TYPES),
         one_of("drug_tier", DRUG_TIERS),
@@ -74,23 +81,19 @@ def label_recall(predictions: DataFrame) -> DataFrame:
 def with_refill_timing(claims: DataFrame) -> DataFrame:
     """Add ``supply_used``: how much of the member's last supply of the drug had time to be used.
 
-    It is 0 for a claim that repeats an earlier submission of its own fill, and null for a first
-    fill. Outcomes play no part, so it is known before a claim is adjudicated.
+    It is null for a member's first claim for the drug, and for claims that cannot be put in order.
+    Outcomes play no part, so it is known before a claim is adjudicated.
     """
-    by_date = Window.partitionBy(*THERAPY_KEY).orderBy("dispensing_date")
-    days_since = F.datediff("dispensing_date", F.lag("dispensing_date").over(by_date))
-    submission = F.struct("claim_submission_date", "claim_id")
-    fills = (
-        claims.where(rules.all_filled(*FILL_KEY))
-        .groupBy(*FILL_KEY)
-        .agg(
-            F.max(F.when(F.col("days_supply") > 0, F.col("days_supply"))).alias("supply"),
-            F.min(submission).alias("first_submission"),
-        )
-        .withColumn("supply_used", days_since / F.lag("supply").over(by_date))
+    this = F.struct(*_SUBMISSION_ORDER)
+    neighbours = {"before": ordered.previous(this), "after": ordered.following(this)}
+    in_order = ordered.over_groups(claims, THERAPY_KEY, _SUBMISSION_ORDER, neighbours)
+    is_tied = this.eqNullSafe(F.col("before")) | this.eqNullSafe(F.col("after"))
+    supply = F.col("before.days_supply")
+    used = F.when(
+        rules.all_filled(*THERAPY_KEY) & ~is_tied & (supply > 0),
+        F.datediff("dispensing_date", "before.dispensing_date") / supply,
     )
-    used = F.when(submission > F.col("first_submission"), 0.0).otherwise(F.col("supply_used"))
-    return salted_join(claims, fills, FILL_KEY).select(*claims.columns, used.alias("supply_used"))
+    return in_order.select(*claims.columns, used.alias("supply_used"))
 
 
 def rejection_model() -> FrequencyModel:
@@ -108,10 +111,8 @@ def rejection_model() -> FrequencyModel:
 def rejection_risk_model(claims: DataFrame, path: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from adjudicated claims before ``cutoff``; give all others a ``rejection_risk``."""
     inputs = claims.select(
-        "claim_id",
-        *FILL_KEY,
-        "claim_submission_date",
-        "days_supply",
+        *THERAPY_KEY,
+        *_SUBMISSION_ORDER,
         "quantity_dispensed",
         "drug_tier",
         "formulary_status",
@@ -130,8 +131,10 @@ def rejection_risk_model(claims: DataFrame, path: str, cutoff: date = DEFAULT_CU
 
 
 def run_defect_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the quality label from older claims and predict it for the rest."""
     return defect_label_classifier(read_claims(spark, data_dir), new_folder(spark, "label-model"))
 
 
 def run_rejection_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from older claims and estimate the chance of rejection of the rest."""
     return rejection_risk_model(read_claims(spark, data_dir), new_folder(spark, "rejection-model"))

@@ -51,15 +51,19 @@ def pharmacy_defect_clusters(
 
     def fit(start: int) -> KMeansModel:
         k = min(clusters, mix_count)
-        return KMeans(k=k, seed=seed + start, weightCol="pharmacies", maxIter=200, tol=1e-3).fit(
-            points
-        )
+        k_means = KMeans(k=k, seed=seed + start, weightCol="pharmacies", initSteps=k, maxIter=300)
+        return k_means.fit(points)
 
     fitted = concurrently(claims.sparkSession, [partial(fit, start) for start in range(starts)])
     best = min(fitted, key=lambda model: model.summary.trainingCost)
+
+    # Numbering the clusters by their centres keeps the numbers the same whichever start wins.
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    cluster_no = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
     grouped = best.transform(pharmacies.withColumn("features", features))
-    return grouped.select(*pharmacies.columns, F.col("prediction").alias("cluster_no"))
+    return grouped.select(*pharmacies.columns, cluster_no.alias("cluster_no"))
 
 
 def run_pharmacy_defect_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the pharmacies into five groups by their mix of defects."""
     return pharmacy_defect_clusters(read_claims(spark, data_dir))

@@ -107,4 +107,5 @@ def _terms(plans: int, days: np.ndarray) -> np.ndarray:
 
 
 def run_claim_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast four weeks of daily claims per plan, beside the actual counts."""
     return claim_volume_forecast(read_claims(spark, data_dir))

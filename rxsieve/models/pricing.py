@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions.rules import all_filled
 from rxsieve.models.classifiers import DEFAULT_CUTOFF
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.sources.tables import read_claims, read_table, write_table
@@ -46,7 +47,8 @@ def _with_terms(claims: DataFrame, catalog: DataFrame, cutoff: date) -> DataFram
 
 
 def _is_training_row(cutoff: date) -> Column:
-    return ((F.col("paid_amount") > 0) & (F.col("dispensing_date") < cutoff)).eqNullSafe(True)
+    is_priced = all_filled("paid_amount", "dispensing_date") & (F.col("paid_amount") > 0)
+    return is_priced & (F.col("dispensing_date") < cutoff)
 
 
 def train_prices(claims: DataFrame, catalog: DataFrame, output: str, cutoff: date) -> None:
@@ -85,7 +87,7 @@ def expected_paid_model(
     cutoff: date = DEFAULT_CUTOFF,
     overpriced_factor: float = 2,
 ) -> DataFrame:
-    """Learn prices before ``cutoff``, and flag the other claims that cost far more than expected."""
+    """Learn prices before ``cutoff``, and flag other claims that cost far more than expected."""
     train_prices(claims, catalog, output, cutoff)
     overpriced = F.col("paid_amount") > overpriced_factor * F.col("expected_paid")
     return score_prices(claims.where(~_is_training_row(cutoff)), catalog, output, cutoff).select(
@@ -99,5 +101,6 @@ def expected_paid_model(
 
 
 def run_expected_paid_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn prices from older claims and flag overpriced ones among the rest."""
     catalog = read_table(spark, data_dir, "drug_catalog")
     return expected_paid_model(read_claims(spark, data_dir), catalog, new_folder(spark, "prices"))

@@ -3,7 +3,7 @@
 Even clean claims hold some dirt, so a check is proposed if all but a ``tolerance`` of them pass.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import combinations, groupby, permutations
@@ -35,6 +35,11 @@ _CHARACTER_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 # A column can only be seen to determine another if its values repeat this often on average.
 _MIN_ROWS_PER_KEY = 3
 
+_RULE_SCHEMA = """
+    rule_kind STRING, column_name STRING, condition STRING, related_column STRING,
+    clean_claims BIGINT, clean_failures BIGINT, flagged_claims BIGINT, flagged_failures BIGINT
+"""
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -45,10 +50,6 @@ class Candidate:
     condition: str
     related_column: str | None = None
 
-    def fails(self) -> Column:
-        """Whether the claim fails the check."""
-        return F.expr(self.condition).eqNullSafe(False)
-
 
 def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Propose checks, each with the number of clean and of flagged claims that fail it.
@@ -81,7 +82,7 @@ def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> Da
         *(Candidate("NOT_NULL", name, f"{name} IS NOT NULL") for name in _COLUMNS),
         *_value_rules(lists, formats),
         *ranges,
-        *_arithmetic_rules(),
+        *_arithmetic_rules(set(columns) - set(optional)),
         *_presence_rules(optional, lists),
     ]
     keys = [
@@ -199,12 +200,17 @@ def _ranges(counts: DataFrame, filled: Column, tolerance: float) -> list[Candida
     return rules
 
 
-def _arithmetic_rules() -> Iterator[Candidate]:
-    for comparable in (DATE_COLUMNS, _COUNT_COLUMNS, AMOUNT_COLUMNS):
+def _arithmetic_rules(required: Container[str]) -> Iterator[Candidate]:
+    """Relations among the ``required`` columns; one with a mostly empty column would never fail."""
+    dates, counts, amounts = (
+        [name for name in alike if name in required]
+        for alike in (DATE_COLUMNS, _COUNT_COLUMNS, AMOUNT_COLUMNS)
+    )
+    for comparable in (dates, counts, amounts):
         for low, high in permutations(comparable, 2):
             yield Candidate("ORDER", low, f"{low} <= {high}", high)
-    for whole in AMOUNT_COLUMNS:
-        for parts in combinations([name for name in AMOUNT_COLUMNS if name != whole], 2):
+    for whole in amounts:
+        for parts in combinations([name for name in amounts if name != whole], 2):
             yield Candidate("SUM", whole, f"{whole} = {' + '.join(parts)}")
 
 
@@ -218,31 +224,17 @@ def _presence_rules(optional: Sequence[str], lists: dict[str, list[str]]) -> Ite
 
 
 def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
-    """Count, for all candidates in one scan, the claims that each applies to and that fail it.
+    """Count, in one scan, the clean and the flagged claims that fail each candidate."""
+    failures = F.array(*(F.count_if(~F.expr(each.condition)) for each in candidates))
+    tallies = claims.groupBy(is_flagged()).agg(F.count("*"), failures)
+    counted = {flagged: counts for flagged, *counts in tallies.collect()}
 
-    Claims are first grouped by their pattern of outcomes, of which there are few.
-    """
-    outcomes = F.array(*(F.expr(candidate.condition) for candidate in candidates))
-    descriptions = claims.sparkSession.createDataFrame(
-        pa.Table.from_pylist(
-            [{"rule_no": number, **asdict(candidate)} for number, candidate in enumerate(candidates)]
-        )
-    )
-    flagged, passes, count = F.col("flagged"), F.col("passes"), F.col("count")
-    scopes = {
-        "clean_claims": ~flagged & passes.isNotNull(),
-        "clean_failures": ~flagged & ~passes,
-        "flagged_claims": flagged & passes.isNotNull(),
-        "flagged_failures": flagged & ~passes,
-    }
-    tallies = (
-        claims.groupBy(is_flagged().alias("flagged"), outcomes.alias("outcomes"))
-        .count()
-        .select(flagged, count, F.posexplode("outcomes").alias("rule_no", "passes"))
-        .groupBy("rule_no")
-        .agg(*(F.sum(F.when(holds, count).otherwise(0)).alias(name) for name, holds in scopes.items()))
-    )
-    return descriptions.join(tallies, "rule_no").drop("rule_no")
+    rules = [asdict(candidate) for candidate in candidates]
+    for group, flagged in {"clean": False, "flagged": True}.items():
+        size, failed = counted.get(flagged, (0, [0] * len(rules)))
+        for rule, count in zip(rules, failed):
+            rule |= {f"{group}_claims": size, f"{group}_failures": count}
+    return claims.sparkSession.createDataFrame(pa.Table.from_pylist(rules), _RULE_SCHEMA)
 
 
 def _possible_dependencies(
@@ -255,25 +247,21 @@ def _possible_dependencies(
     """
     if not keys or not dependents:
         return []
-    votes = {
-        f"{name}_{bit}": F.when(F.isnotnull(name), F.getbit(F.xxhash64(name), F.lit(bit)) * 2 - 1)
-        for name in dependents
-        for bit in range(2)
-    }
+    hashes = [F.when(F.isnotnull(name), F.hash(name)).alias(name) for name in dependents]
     per_key = (
-        clean.select(*keys, *(vote.alias(name) for name, vote in votes.items()))
-        .select(*votes, F.posexplode(F.array(*keys)).alias("key_no", "key"))
+        clean.select(*hashes, F.array(*keys).alias("keys"))
+        .select(*dependents, F.posexplode("keys").alias("key_no", "key"))
         .where(F.isnotnull("key"))
         .groupBy("key_no", "key")
         .agg(
-            *(F.sum(name).alias(name) for name in votes),
-            *(F.count(f"{name}_0").alias(name) for name in dependents),
+            *(F.count(name).alias(name) for name in dependents),
+            *(F.sum(F.getbit(name, F.lit(0))).alias(f"{name}_odd") for name in dependents),
         )
     )
     minorities = []
     for name in dependents:
-        lead = F.least(*(F.sum(F.abs(f"{name}_{bit}")) for bit in range(2)))
-        minorities.append(((1 - F.try_divide(lead, F.sum(name))) / 2).alias(name))
+        rows, odd = F.col(name), F.col(f"{name}_odd")
+        minorities.append(F.try_divide(F.sum(F.least(odd, rows - odd)), F.sum(rows)).alias(name))
     return [
         (keys[row.key_no], name)
         for row in per_key.groupBy("key_no").agg(*minorities).collect()
@@ -310,4 +298,5 @@ def _dependencies(clean: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
 
 
 def run_suggested_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn candidate checks from the clean claims."""
     return suggested_validation_rules(read_claims(spark, data_dir))

@@ -95,24 +95,30 @@ def executive_summary(claims: DataFrame) -> DataFrame:
 
 
 def run_record_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count records and members, and find the span of both dates."""
     return record_count_audit(read_claims(spark, data_dir))
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the missing values in each required field."""
     return completeness(read_claims(spark, data_dir))
 
 
 def run_rejection_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each rejection code's share of the rejected claims."""
     return rejection_distribution(read_claims(spark, data_dir))
 
 
 def run_tier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and average the paid amount per drug tier."""
     return tier_spend(read_claims(spark, data_dir))
 
 
 def run_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count claims and total the paid amount per year and month."""
     return monthly_volume(read_claims(spark, data_dir))
 
 
 def run_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the table from A to D by its labelled defects."""
     return executive_summary(read_claims(spark, data_dir))

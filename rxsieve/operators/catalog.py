@@ -90,9 +90,11 @@ def ndc_repair(claims: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Dat
 
 
 def run_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where claims disagree with the drug list."""
     catalog = read_table(spark, data_dir, "drug_catalog")
     return catalog_mismatches(read_claims(spark, data_dir), catalog)
 
 
 def run_ndc_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a listed drug code for each malformed one."""
     return ndc_repair(read_claims(spark, data_dir), read_table(spark, data_dir, "drug_catalog"))

@@ -115,16 +115,20 @@ def frequent_defect_sources(claims: DataFrame, min_share: float = 0.002) -> Data
 
 
 def run_label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each defect rule with the label of the same name."""
     return label_rule_agreement(read_claims(spark, data_dir))
 
 
 def run_rule_based_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each plan and month by the rules alone."""
     return rule_based_grade(read_claims(spark, data_dir))
 
 
 def run_defect_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the segments with an unusually high error rate."""
     return defect_hot_spots(read_claims(spark, data_dir))
 
 
 def run_frequent_defect_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pharmacies and labels behind many flagged claims."""
     return frequent_defect_sources(read_claims(spark, data_dir))

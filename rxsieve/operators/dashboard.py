@@ -123,6 +123,7 @@ def formulary_breakdown(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def run_slice_by_plan(
     spark: SparkSession, data_dir: str, plan_types: Sequence[str] = PUBLIC_PLANS
 ) -> DataFrame:
+    """Select the claims of some plans, by default the public ones."""
     return slice_by_plan(read_claims(spark, data_dir), plan_types)
 
 
@@ -132,40 +133,50 @@ def run_drill_through(
     claim_status: str = "Rejected",
     plan_types: Sequence[str] = PUBLIC_PLANS,
 ) -> DataFrame:
+    """List the flagged claims of one status, by default rejections in the public plans."""
     return drill_through(read_claims(spark, data_dir), claim_status, plan_types)
 
 
 def run_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the dashboard's headline figures."""
     return kpi_cards(read_claims(spark, data_dir))
 
 
 def run_claims_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the claims per status."""
     return claims_by_status(read_claims(spark, data_dir))
 
 
 def run_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count claims and total the paid amount on a monthly date axis."""
     return monthly_trend(read_claims(spark, data_dir))
 
 
 def run_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims that are not labelled clean."""
     return flagged_records(read_claims(spark, data_dir))
 
 
 def run_error_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flagged claims per label."""
     return error_type_distribution(read_claims(spark, data_dir))
 
 
 def run_error_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the flagged fraction of each plan's claims."""
     return error_rate_by_plan(read_claims(spark, data_dir))
 
 
 def run_volume_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the claims per drug tier, in business order."""
     return volume_by_tier(read_claims(spark, data_dir))
 
 
 def run_top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten drugs with the highest total paid."""
     return top_drugs(read_claims(spark, data_dir))
 
 
 def run_formulary_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the claims by formulary status and authorization flag."""
     return formulary_breakdown(read_claims(spark, data_dir))

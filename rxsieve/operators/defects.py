@@ -138,28 +138,35 @@ def with_caught(planted: DataFrame) -> DataFrame:
 
 
 def run_mark_exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark exactly 15 percent of the clean claims at random."""
     return mark_exact_sample(clean_claims(read_claims(spark, data_dir)))
 
 
 def run_assign_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a defect for each marked clean claim."""
     return assign_defects(run_mark_exact_sample(spark, data_dir))
 
 
 def run_inject_invalid_ndc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant only the bad drug codes in the clean claims."""
     return inject_invalid_ndc(run_assign_defects(spark, data_dir))
 
 
 def run_inject_missing_npi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant only the missing prescribers in the clean claims."""
     return inject_missing_npi(run_assign_defects(spark, data_dir))
 
 
 def run_inject_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant only the early submissions in the clean claims."""
     return inject_date_mismatch(run_assign_defects(spark, data_dir))
 
 
 def run_inject_copay_exceeds_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant only the excess copays in the clean claims."""
     return inject_copay_exceeds_paid(run_assign_defects(spark, data_dir))
 
 
 def run_inject_formulary_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant only the formulary conflicts in the clean claims."""
     return inject_formulary_conflict(run_assign_defects(spark, data_dir))

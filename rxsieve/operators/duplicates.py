@@ -33,9 +33,8 @@ def duplicate_claims(claims: DataFrame) -> DataFrame:
     numbered = ordered.over_groups(
         listed, FILL_KEY, ["claim_id", "paid_amount"], {"occurrence_number": ordered.position()}
     )
-    # A sort reads its input twice; the checkpoint keeps it from numbering all claims twice.
-    repeats = checkpoint(numbered.where(F.col("occurrence_number") > 1))
-    return repeats.orderBy(*FILL_KEY, "occurrence_number")
+    repeats = numbered.where(F.col("occurrence_number") > 1)
+    return ordered.sort_evenly(repeats, *FILL_KEY, "occurrence_number")
 
 
 def mark_duplicates(claims: DataFrame) -> DataFrame:
@@ -126,12 +125,15 @@ def _links(claims: DataFrame, max_days_apart: int, drug_columns: Sequence[str])
 
 
 def run_duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the second and later claims of each fill."""
     return duplicate_claims(read_claims(spark, data_dir))
 
 
 def run_claim_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claim ids that occur more than once, and how their rows differ."""
     return claim_id_conflicts(read_claims(spark, data_dir))
 
 
 def run_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the claims that are probably for the same fill."""
     return duplicate_clusters(read_claims(spark, data_dir))

@@ -181,15 +181,18 @@ def _authorization_calendars(audited: DataFrame, auths: DataFrame) -> DataFrame:
 
 
 def run_eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the paid claims of members who were not enrolled in the billed plan."""
     coverage = read_table(spark, data_dir, "member_coverage")
     return eligibility_audit(read_claims(spark, data_dir), coverage)
 
 
 def run_spend_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each plan's monthly spend per enrolled member."""
     coverage = read_table(spark, data_dir, "member_coverage")
     return spend_per_member_month(read_claims(spark, data_dir), coverage)
 
 
 def run_prior_auth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check paid claims against the authorizations on file."""
     auths = read_table(spark, data_dir, "prior_auths")
     return prior_auth_audit(read_claims(spark, data_dir), auths)

@@ -62,4 +62,5 @@ def approx_paid_quantiles(claims: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def run_approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and tail of the paid amount per tier and plan."""
     return approx_paid_quantiles(read_claims(spark, data_dir))

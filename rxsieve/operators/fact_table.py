@@ -34,8 +34,10 @@ def with_calendar(claims: DataFrame, dates: DataFrame | None = None) -> DataFram
 
 
 def run_with_is_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every claim its error indicator."""
     return with_is_error(read_claims(spark, data_dir))
 
 
 def run_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every claim the calendar attributes of its dispensing date."""
     return with_calendar(read_claims(spark, data_dir))

@@ -1,7 +1,8 @@
 """What a member's earlier and later claims for the same drug say about a claim.
 
-Each operator walks once through a member's claims for a drug, in date order. No claims are paired,
-so a placeholder member with millions of claims costs no more than any other millions of claims.
+Each operator first reduces the claims to counts per member, drug and day, and then looks to the
+neighbouring days with a window. No claims are paired, and the calendar bounds every window, even
+for a placeholder member with millions of claims.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numbers import exactly, total, total_or_zero
 from rxsieve.functions.rules import all_filled, is_paid, is_rejected, missing_npi
-from rxsieve.scaling import ordered
 from rxsieve.schema import FILL_KEY
 from rxsieve.sources.tables import read_claims
 
@@ -37,32 +37,24 @@ def early_refills(claims: DataFrame, min_used: float = 0.75) -> DataFrame:
 
 def rejection_outcomes(claims: DataFrame, within_days: int = 14) -> DataFrame:
     """Per rejection code, how often and how soon a paid claim for the same therapy follows."""
-    submitted = F.col("claim_submission_date")
+    submitted, rejections = F.col("claim_submission_date"), F.col("rejections")
     traceable = all_filled(*THERAPY_KEY, "claim_submission_date")
-    events = claims.where(is_rejected() | (is_paid() & traceable)).select(
-        *THERAPY_KEY,
-        submitted,
-        is_rejected().alias("rejected"),
-        F.when(is_rejected(), F.col("rejection_code")).alias("rejection_code"),
-    )
-    # Going back in time, with a day's payments ahead of its rejections, the earliest payment seen
-    # is the first that followed.
-    followed = ordered.over_groups(
-        events,
-        keys=THERAPY_KEY,
-        order=[-F.unix_date(submitted), "rejected"],
-        functions={"paid_on": ordered.running_min(F.when(~F.col("rejected"), submitted))},
-    )
-    wait = F.datediff("paid_on", submitted)
-    resolved_after = F.when(wait <= within_days, wait)
+    code = F.when(is_rejected(), F.col("rejection_code")).alias("rejection_code")
+    from_this_day_on = Window.partitionBy(*THERAPY_KEY).orderBy(F.desc(submitted))
+    next_payment = F.min(F.when(F.col("payments") > 0, submitted)).over(from_this_day_on)
+    resolved = F.when(F.col("wait") <= within_days, rejections).otherwise(0)
     return (
-        followed.where("rejected")
+        claims.where(is_rejected() | (is_paid() & traceable))
+        .groupBy(*THERAPY_KEY, submitted, code)
+        .agg(F.count_if(is_rejected()).alias("rejections"), F.count_if(is_paid()).alias("payments"))
+        .withColumn("wait", F.datediff(next_payment, submitted))
+        .where(rejections > 0)
         .groupBy("rejection_code")
         .agg(
-            F.count("*").alias("rejected_claims"),
-            F.count(resolved_after).alias("resolved_claims"),
-            (F.count(resolved_after) / F.count("*")).alias("resolved_share"),
-            F.avg(resolved_after).alias("mean_days"),
+            F.sum(rejections).alias("rejected_claims"),
+            F.sum(resolved).alias("resolved_claims"),
+            (F.sum(resolved) / F.sum(rejections)).alias("resolved_share"),
+            F.try_divide(F.sum(resolved * F.col("wait")), F.sum(resolved)).alias("mean_days"),
         )
     )
 
@@ -73,36 +65,43 @@ def prescriber_attribution(claims: DataFrame) -> DataFrame:
     A claim without a prescriber takes that of the member's latest fill of the drug up to its own
     date; of several on that day, the lowest number. Claims that find none are listed under null.
     """
-    own, plan_paid = F.col("own_npi"), F.col("plan_paid_amount")
-    fills = claims.select(
-        *FILL_KEY, plan_paid, F.when(~missing_npi(), F.col("prescriber_npi")).alias("own_npi")
-    )
-    # The lowest offer so far is the one from the latest day, and on that day the lowest number.
-    offer = F.when(
-        all_filled(*FILL_KEY, "own_npi"), F.struct(-F.unix_date("dispensing_date"), own)
-    )
-    offered = ordered.over_groups(
-        fills,
-        keys=THERAPY_KEY,
-        order=["dispensing_date", own.isNull()],
-        functions={"best_offer": ordered.running_min(offer)},
+    npi, count, spend = F.col("prescriber_npi"), F.col("count"), F.col("plan_paid_amount")
+    by_date = Window.partitionBy(*THERAPY_KEY).orderBy("dispensing_date")
+    unnamed = (
+        claims.groupBy(*FILL_KEY)
+        .agg(
+            F.min(F.when(all_filled(*FILL_KEY) & ~missing_npi(), npi)).alias("named"),
+            F.count_if(missing_npi()).alias("count"),
+            total(F.when(missing_npi(), spend)).alias("plan_paid_amount"),
+        )
+        .withColumn("prescriber_npi", F.last("named", ignorenulls=True).over(by_date))
+        .where(count > 0)
+        .select(npi, count, spend, npi.isNotNull().alias("inferred"))
     )
-    borrowed = F.when(own.isNull(), F.col("best_offer.own_npi"))
-    return offered.groupBy(F.coalesce(own, borrowed).alias("prescriber_npi")).agg(
-        F.count("*").alias("total_claims"),
-        F.count(borrowed).alias("inferred_claims"),
-        total_or_zero(plan_paid).alias("total_plan_paid"),
-        total_or_zero(F.when(borrowed.isNotNull(), plan_paid)).alias("inferred_plan_paid"),
+    named = claims.where(~missing_npi()).select(npi, F.lit(1), spend, F.lit(False))
+    inferred = F.col("inferred")
+    return (
+        unnamed.union(named)
+        .groupBy(npi)
+        .agg(
+            F.sum(count).alias("total_claims"),
+            F.sum(F.when(inferred, count).otherwise(0)).alias("inferred_claims"),
+            total_or_zero(spend).alias("total_plan_paid"),
+            total_or_zero(F.when(inferred, spend)).alias("inferred_plan_paid"),
+        )
     )
 
 
 def run_early_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the refills that were paid too soon."""
     return early_refills(read_claims(spark, data_dir))
 
 
 def run_rejection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how often and how soon each kind of rejection ends in payment."""
     return rejection_outcomes(read_claims(spark, data_dir))
 
 
 def run_prescriber_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the claims per prescriber, inferring the missing ones."""
     return prescriber_attribution(read_claims(spark, data_dir))

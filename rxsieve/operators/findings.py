@@ -9,6 +9,7 @@ from rxsieve.functions.numbers import grade, percentage, total_or_zero
 from rxsieve.functions.rules import all_filled, is_flagged, is_high_tier, is_labelled
 from rxsieve.schema import DEFECTS
 from rxsieve.sources.tables import read_claims
+from rxsieve.workspace import checkpoint
 
 # Negative amounts can push a share of the spend far beyond 100 percent.
 _SPEND_PERCENT = DecimalType(10, 2)
@@ -19,7 +20,7 @@ def _tier_group() -> Column:
 
 
 def _rows_per_label(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("data_quality_flag").agg(F.count("*").alias("row_count"))
+    return checkpoint(claims.groupBy("data_quality_flag").agg(F.count("*").alias("row_count")))
 
 
 def _summarize_labels(labels: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def _summarize_labels(labels: DataFrame) -> DataFrame:
 
 def flag_summary(claims: DataFrame) -> DataFrame:
     """One row: all rows, those not labelled clean, and their percentage to one decimal."""
-    return _summarize_labels(_rows_per_label(claims))
+    return _summarize_labels(claims.withColumn("row_count", F.lit(1)))
 
 
 def flag_counts(claims: DataFrame) -> DataFrame:
@@ -111,16 +112,20 @@ def key_findings(claims: DataFrame) -> DataFrame:
 
 
 def run_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all rows and the flagged ones."""
     return flag_summary(read_claims(spark, data_dir))
 
 
 def run_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows per quality label."""
     return flag_counts(read_claims(spark, data_dir))
 
 
 def run_defect_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each defect label's share of all claims."""
     return defect_findings(read_claims(spark, data_dir))
 
 
 def run_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the costly tiers' share of claims with their share of spend."""
     return spend_concentration(read_claims(spark, data_dir))

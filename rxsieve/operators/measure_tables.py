@@ -1,18 +1,20 @@
 """The dashboard's measures as tables: under one grouping, or under every grouping at once."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import total
+from rxsieve.functions.rules import all_filled
+from rxsieve.functions.text import names_that_hold
 from rxsieve.sources.tables import read_claims
 
 DEFAULT_GROUPING = ("plan_type", "claim_status")
-CUBE_DIMENSIONS = ("plan_type", "claim_status", "drug_tier", "month_start")
+CUBE_CODES = ("plan_type", "claim_status", "drug_tier")
+CUBE_DIMENSIONS = (*CUBE_CODES, "month_start")
 
 
 def claim_measures(
@@ -24,39 +26,21 @@ def claim_measures(
     return claims.groupBy(*by).agg(*(measures.MEASURES[name]() for name in names))
 
 
-def measure_cube(claims: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
-    """The headline measures for every subset of ``dimensions``, which ``grouped_by`` names.
+def measure_cube(claims: DataFrame) -> DataFrame:
+    """The headline measures for every subset of plan, status, tier and month.
 
-    Exact member counts would have ``cube`` shuffle each claim once per subset. Here the claims are
-    reduced to one row per member and cell and brought together by member first. The copies for
-    the subsets are then made, and merged per member, within the task.
+    ``grouped_by`` names the subset. The dimensions outside it are null.
     """
-    cells = (
-        claims.withColumn("month_start", dispensing_month())
-        .groupBy("member_id", *dimensions)
-        .agg(
-            measures.total_claims(),
-            measures.flagged_claims_count(),
-            measures.total_paid(),
-            measures.total_plan_paid(),
-        )
-        .repartition("member_id")
+    cells = claims.groupBy(*CUBE_CODES, dispensing_month()).agg(
+        measures.total_claims(),
+        measures.flagged_claims_count(),
+        measures.total_paid(),
+        measures.total_plan_paid(),
     )
-    subsets = [
-        F.struct(
-            F.lit(",".join(subset) or "total").alias("grouped_by"),
-            *(F.lit(name in subset).alias(name) for name in dimensions),
-        )
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    kept = [F.when(F.col("subset")[name], F.col(name)).alias(name) for name in dimensions]
-    additive = ("total_claims", "flagged_claims_count", "total_paid", "total_plan_paid")
     return (
-        cells.withColumn("subset", F.explode(F.array(*subsets)))
-        .groupBy("member_id", "subset.grouped_by", *kept)
-        .agg(*(F.sum(name).alias(name) for name in additive))
-        .groupBy("grouped_by", *dimensions)
+        _in_every_subset(cells, "month_start")
+        .unionByName(_members_per_cell(claims), allowMissingColumns=True)
+        .groupBy("subset", *CUBE_DIMENSIONS)
         .agg(
             F.sum("total_claims").alias("total_claims"),
             F.count("member_id").alias("total_members"),
@@ -64,40 +48,95 @@ def measure_cube(claims: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS)
             total("total_paid").alias("total_paid"),
             total("total_plan_paid").alias("total_plan_paid"),
         )
+        .withColumn("subset", _subset_name())
+        .withColumnRenamed("subset", "grouped_by")
+    )
+
+
+def _subset_has(dimension_no: int) -> Column:
+    return F.getbit("subset", F.lit(dimension_no)) == 1
+
+
+def _subset_name() -> Column:
+    names = names_that_hold({name: _subset_has(no) for no, name in enumerate(CUBE_DIMENSIONS)})
+    return F.when(F.col("subset") == 0, "total").otherwise(names)
+
+
+def _in_every_subset(rows: DataFrame, time_column: str) -> DataFrame:
+    """A copy of each row per ``subset``, a bit mask of the dimensions that keep their value."""
+    dimensions = [*CUBE_CODES, time_column]
+    kept = {name: F.when(_subset_has(no), F.col(name)) for no, name in enumerate(dimensions)}
+    subsets = F.lit(list(range(2 ** len(dimensions))))
+    return rows.withColumn("subset", F.explode(subsets)).withColumns(kept)
+
+
+def _members_per_cell(claims: DataFrame) -> DataFrame:
+    """One row for each member in each cell of the cube.
+
+    Counting distinct members in ``cube`` would shuffle every claim sixteen times. Here a member's
+    rows are brought together first, with the months of a year packed into bits. The copies for the
+    subsets are then made, merged and unpacked within the task.
+    """
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("dispensing_date"))
+    # Rows without a year, because the date is missing or outside the subset, have one "month".
+    months = F.when(F.isnull("year"), F.lit([0])).otherwise(F.lit(list(range(1, 13))))
+    years = (
+        claims.where(all_filled("member_id"))
+        .groupBy("member_id", *CUBE_CODES, F.year("dispensing_date").alias("year"))
+        .agg(F.bit_or(month_bit).alias("months"))
+        .repartition("member_id")
+    )
+    return (
+        _in_every_subset(years, "year")
+        .groupBy("member_id", "subset", *CUBE_CODES, "year")
+        .agg(F.bit_or("months").alias("months"))
+        .withColumn("month", F.explode(months))
+        .where(F.isnull("year") | (F.getbit("months", "month") == 1))
+        .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
+        .select("member_id", "subset", *CUBE_DIMENSIONS)
     )
 
 
 def run_total_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["total_claims"])
 
 
 def run_flagged_claims_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flagged rows per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["flagged_claims_count"])
 
 
 def run_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the flagged fraction per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["error_rate"])
 
 
 def run_avg_paid_per_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the paid amount over all rows per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["avg_paid_per_claim"])
 
 
 def run_total_plan_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the plan's spend per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["total_plan_paid"])
 
 
 def run_total_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the members per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["total_members"])
 
 
 def run_tooltip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the two tooltip figures per plan and status."""
     return claim_measures(read_claims(spark, data_dir), names=["claim_count", "total_paid"])
 
 
 def run_claim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate all dashboard measures per plan and status."""
     return claim_measures(read_claims(spark, data_dir))
 
 
 def run_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the headline measures under every combination of filters."""
     return measure_cube(read_claims(spark, data_dir))

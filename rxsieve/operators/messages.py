@@ -109,4 +109,5 @@ def resubmission_chains(messages: DataFrame) -> DataFrame:
 
 
 def run_resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each submission back to its first attempt."""
     return resubmission_chains(read_messages(spark, data_dir))

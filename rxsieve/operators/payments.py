@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rxsieve.functions import rules
 from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import exactly, total, total_or_zero, whole_quotient
-from rxsieve.operators.duplicates import mark_duplicates
+from rxsieve.operators.duplicates import PRECEDENCE
 from rxsieve.scaling import ordered
 from rxsieve.scaling.sampling import mark_sample
-from rxsieve.schema import TOTAL
+from rxsieve.schema import FILL_KEY, TOTAL
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
 
@@ -23,12 +23,13 @@ def improper_payment_exposure(claims: DataFrame) -> DataFrame:
     Only paid claims count. A conflict that is also a duplicate counts as a duplicate alone, so the
     two amounts can be added.
     """
-    duplicate = F.col("is_duplicate")
+    paid = claims.where(rules.is_paid())
+    duplicate = F.col("place") > 1
     conflict = ~duplicate & rules.formulary_conflict()
     plan_paid = F.col("plan_paid_amount")
     overage = F.when(rules.copay_exceeds_paid(), F.col("copay_amount") - F.col("paid_amount"))
     return (
-        mark_duplicates(claims.where(rules.is_paid()))
+        ordered.over_groups(paid, FILL_KEY, PRECEDENCE, {"place": ordered.position()})
         .groupBy("plan_type", dispensing_month())
         .agg(
             F.count("*").alias("paid_claims"),
@@ -111,16 +112,20 @@ def audit_sample(claims: DataFrame, rate: float = 0.02, seed: int = 42) -> DataF
 
 
 def run_improper_payment_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put an amount on duplicates, formulary conflicts and excess copays."""
     return improper_payment_exposure(read_claims(spark, data_dir))
 
 
 def run_recovery_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payments to recover first from each pharmacy."""
     return recovery_worklist(read_claims(spark, data_dir))
 
 
 def run_member_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the plan's spend per percentile of members."""
     return member_spend_concentration(read_claims(spark, data_dir))
 
 
 def run_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 2 percent of the paid claims of each plan and tier."""
     return audit_sample(read_claims(spark, data_dir))

@@ -156,12 +156,15 @@ def _has_converged(pharmacies: DataFrame, tolerance: float) -> bool:
 
 
 def run_pharmacy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and grade every pharmacy."""
     return pharmacy_scorecard(read_claims(spark, data_dir))
 
 
 def run_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each pharmacy takes to submit its claims."""
     return submission_lag(read_claims(spark, data_dir))
 
 
 def run_conflict_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank pharmacies and prescribers for a formulary audit."""
     return conflict_risk_propagation(read_claims(spark, data_dir))

@@ -135,12 +135,15 @@ def csv_typing_losses(lines: DataFrame) -> DataFrame:
 
 
 def run_csv_typing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values of the archived files that typing loses."""
     return csv_typing_losses(judge_archive(read_table(spark, data_dir, "claim_file_lines")))
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the values of every claim column."""
     return column_profile(read_claims(spark, data_dir))
 
 
 def run_member_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members whose claims disagree about them."""
     return member_attribute_conflicts(read_claims(spark, data_dir))

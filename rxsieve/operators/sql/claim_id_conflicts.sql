@@ -1,5 +1,8 @@
 WITH repeated AS (
-    SELECT * FROM claims WHERE claim_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY claim_id) > 1
+    SELECT *
+    FROM claims
+    WHERE claim_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY claim_id) > 1
 ),
 cells AS (
     SELECT

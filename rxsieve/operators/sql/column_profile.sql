@@ -9,7 +9,8 @@ counted AS (
         value,
         count(*) AS n,
         -- Numbers sort by size; dates and text sort as they are written.
-        (if(column_name SIMILAR TO '.*_(amount|supply|dispensed)', value, '0')::DOUBLE, value) AS place
+        (if(column_name SIMILAR TO '.*_(amount|supply|dispensed)', value, '0')::DOUBLE, value)
+            AS place
     FROM cells
     GROUP BY column_name, value
 )

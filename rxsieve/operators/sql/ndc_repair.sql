@@ -15,8 +15,10 @@ namesakes AS (
         levenshtein(regexp_replace(c.ndc_code, '[^[:ascii:]]', '?', 'g'), d.ndc_code) AS edits,
         edits = min(edits) OVER (PARTITION BY row_no) AND edits <= 2 AS is_nearest
     FROM damaged c JOIN drug_catalog d
-        ON translate(trim(c.drug_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-         = translate(trim(d.drug_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        ON translate(trim(c.drug_name, ' '),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+         = translate(trim(d.drug_name, ' '),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
 ),
 proposals AS (
     SELECT

@@ -15,6 +15,7 @@ WITH trailing_days AS (
 SELECT
     *,
     coalesce(
-        error_band != lag(error_band) OVER (PARTITION BY pharmacy_id ORDER BY dispensing_date), false
+        error_band != lag(error_band) OVER (PARTITION BY pharmacy_id ORDER BY dispensing_date),
+        false
     ) AS band_changed
 FROM trailing_days

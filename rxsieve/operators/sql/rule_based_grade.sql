@@ -11,5 +11,5 @@ SELECT
     ((20000 * failing_claims + total_claims) // (2 * total_claims) * 0.01)::DECIMAL(5, 2)
         AS error_rate_pct,
     ${quality_grade} AS data_quality_grade
-FROM (SELECT plan_type, ${dispensing_month} AS month_start, ${broken_rule_list} AS broken FROM claims)
+FROM (SELECT *, ${dispensing_month} AS month_start, ${broken_rule_list} AS broken FROM claims)
 GROUP BY plan_type, month_start

@@ -144,16 +144,20 @@ def defect_rate_spikes(claims: DataFrame, baseline_days: int = 28, sigmas: float
 
 
 def run_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each plan's monthly spend, year to date and year over year."""
     return time_intelligence(read_claims(spark, data_dir))
 
 
 def run_rolling_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each pharmacy's error rate over the trailing 28 days."""
     return rolling_error_rate(read_claims(spark, data_dir))
 
 
 def run_top_drugs_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten costliest drugs of each plan and month."""
     return top_drugs_by_plan_month(read_claims(spark, data_dir))
 
 
 def run_defect_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the days on which a defect is far more common than before."""
     return defect_rate_spikes(read_claims(spark, data_dir))

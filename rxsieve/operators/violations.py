@@ -108,24 +108,30 @@ def consistency_violations(claims: DataFrame) -> DataFrame:
 
 
 def run_ndc_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the form of every claim's drug code."""
     return ndc_status(read_claims(spark, data_dir))
 
 
 def run_ndc_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims whose drug code is not eleven digits."""
     return ndc_violations(read_claims(spark, data_dir))
 
 
 def run_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims submitted before dispensing."""
     return date_violations(read_claims(spark, data_dir))
 
 
 def run_copay_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the claims whose copay exceeds the total paid."""
     return copay_violations(read_claims(spark, data_dir))
 
 
 def run_formulary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the off-formulary claims paid without authorization."""
     return formulary_conflicts(read_claims(spark, data_dir))
 
 
 def run_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the layout problems that the five rules miss."""
     return consistency_violations(read_claims(spark, data_dir))

@@ -11,6 +11,7 @@ from rxsieve.operators.messages import VERSION_ORDER, is_type, is_version, lates
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.schema import CLAIM_COLUMNS, MESSAGE_SCHEMA
 from rxsieve.sources.batch_tables import BATCH_NO, BatchTable, UpsertTable
+from rxsieve.workspace import checkpoint
 
 
 class ClaimStore:
@@ -52,8 +53,8 @@ class ClaimStore:
 
         versions = latest_versions(messages, self._columns)
         if applied:
-            mentioned = messages.where(is_version()).select("claim_id").distinct()
-            stored = self._versions.read(only=_with_ids_of(mentioned))
+            versions = checkpoint(versions)
+            stored = self._versions.read(only=_with_ids_of(versions))
             stored = stored.select("claim_id", F.struct(*VERSION_ORDER).alias("stored"))
             is_newer = F.isnull("stored") | (F.struct(*VERSION_ORDER) > F.col("stored"))
             versions = versions.join(stored, "claim_id", "left").where(is_newer)
@@ -71,7 +72,7 @@ class ClaimStore:
     def changes(self, batch_no: int) -> DataFrame:
         """What a batch did: the rows it added, with ``sign`` 1, and those it removed, with -1."""
         made_current = self._versions.changes.read([batch_no])
-        touched = _with_ids_of(made_current.select("claim_id"))
+        touched = _with_ids_of(made_current)
         earlier = self._versions.read(before=batch_no, only=touched)
         removed = self._claims_in(earlier)
         if self._loaded.batches():
@@ -83,9 +84,11 @@ class ClaimStore:
         return versions.where(~is_type("VOID")).select(*self._columns)
 
     def _overlay(self, loaded: DataFrame, versions: DataFrame) -> DataFrame:
+        versions = checkpoint(versions)
         untouched = lookup_join(loaded, versions.select("claim_id"), ["claim_id"], "left_anti")
         return untouched.select(*self._columns).union(self._claims_in(versions))
 
 
-def _with_ids_of(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _with_ids_of(versions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    ids = versions.select("claim_id")
     return partial(lookup_join, side=ids, keys=["claim_id"], how="left_semi")

@@ -42,8 +42,10 @@ def deduplicate_claims(claims: DataFrame, output: str) -> DataFrame:
 
 
 def run_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the claims that pass all rules apart from those that do not."""
     return quarantine_split(read_claims(spark, data_dir), new_folder(spark, "quarantine-split"))
 
 
 def run_deduplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one claim per fill apart from its duplicates."""
     return deduplicate_claims(read_claims(spark, data_dir), new_folder(spark, "deduplicated"))

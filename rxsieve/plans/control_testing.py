@@ -67,8 +67,10 @@ def planted_defect_recall(
 
 
 def run_plant_labelled_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a labelled test set from the clean claims, and write it as CSV."""
     return plant_labelled_defects(read_claims(spark, data_dir), new_folder(spark, "test-set"))
 
 
 def run_planted_defect_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant defects and count how many of them the rules catch."""
     return planted_defect_recall(read_claims(spark, data_dir), new_folder(spark, "missed-defects"))

@@ -98,5 +98,6 @@ def end_to_end_run(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
 
 def run_end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the archived CSV files to checks, dashboard, findings and a grade."""
     inbox = deliveries.restore_inbox(spark, data_dir)
     return end_to_end_run(spark, inbox, new_folder(spark, "run"))

@@ -139,6 +139,7 @@ def _fingerprint() -> Column:
 def run_load_claims_csv(
     spark: SparkSession, data_dir: str, table: str = "rxsieve_loaded_claims"
 ) -> DataFrame:
+    """Load the archived CSV files into a named table."""
     inbox = deliveries.restore_inbox(spark, data_dir)
     return load_claims_csv(spark, inbox, new_folder(spark, "load"), table)
 

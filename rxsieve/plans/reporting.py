@@ -108,17 +108,21 @@ def approx_member_counts(claims: DataFrame, path: str) -> DataFrame:
 
 
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the dashboard's tables from the archived CSV files."""
     inbox = deliveries.restore_inbox(spark, data_dir)
     return dashboard_refresh(spark, inbox, new_folder(spark, "dashboard"))
 
 
 def run_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the key findings for leadership."""
     return findings_report(read_claims(spark, data_dir), new_folder(spark, "findings"))
 
 
 def run_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table and the date table, and link them."""
     return report_model(read_claims(spark, data_dir), new_folder(spark, "report-model"))
 
 
 def run_approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate member counts from stored sketches."""
     return approx_member_counts(read_claims(spark, data_dir), new_folder(spark, "member-sketches"))

@@ -14,7 +14,7 @@ SELECT
     * EXCLUDE (this, earlier),
     -- The claim's own columns follow the five of the message.
     if(version_no > 1, coalesce(array_to_string(
-        [name FOR name IN json_keys(this)[6:] IF (this ->> name) IS DISTINCT FROM (earlier ->> name)],
+        [c FOR c IN json_keys(this)[6:] IF (this ->> c) IS DISTINCT FROM (earlier ->> c)],
         ','
     ), ''), NULL) AS changed_columns
 FROM versions

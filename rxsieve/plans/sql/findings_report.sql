@@ -8,7 +8,10 @@ WITH memberships AS (
     FROM claims
 ),
 findings AS (
-    SELECT finding, count(member_of) AS n, (coalesce(sum(plan_paid_amount), 0) * 100)::HUGEINT AS cents
+    SELECT
+        finding,
+        count(member_of) AS n,
+        (coalesce(sum(plan_paid_amount), 0) * 100)::HUGEINT AS cents
     FROM unnest(['ALL', 'FLAGGED', 'HIGH_TIERS', 'OTHER_TIERS'] || ${defect_list}) names(finding)
     LEFT JOIN memberships ON member_of = finding
     GROUP BY finding

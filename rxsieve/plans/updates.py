@@ -115,6 +115,7 @@ def claim_version_history(messages: DataFrame, path: str) -> DataFrame:
 
 
 def run_merge_claim_messages(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Store the claims and apply the messages to them in batches."""
     arrivals = split_by_arrival(read_messages(spark, data_dir), batches)
     return merge_claim_messages(read_claims(spark, data_dir), arrivals, new_folder(spark, "merge"))
 
@@ -122,10 +123,12 @@ def run_merge_claim_messages(spark: SparkSession, data_dir: str, batches: int =
 def run_incremental_monthly_refresh(
     spark: SparkSession, data_dir: str, batches: int = 2
 ) -> DataFrame:
+    """Store a monthly summary and restate it as batches of messages come in."""
     arrivals = split_by_arrival(read_messages(spark, data_dir), batches)
     folder = new_folder(spark, "monthly-summary")
     return incremental_monthly_refresh(read_claims(spark, data_dir), arrivals, folder)
 
 
 def run_claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each claim, and list what each changed."""
     return claim_version_history(read_messages(spark, data_dir), new_folder(spark, "history"))

@@ -4,17 +4,20 @@ The answer comes from a sample, but it only steers how work is spread. Results a
 whichever keys are found.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.rxsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-KEY = "_hot_key"
+HOT_NO = "_hot_no"
 SHARES = "_shares"
+_KEY = "_hot_key"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SHARES_PER_PARTITION = 4
@@ -35,46 +38,46 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
-    def key(self) -> Column:
-        """The key as one value, in which null equals null."""
-        return F.struct(*self.columns) if self.columns else F.lit(0)
-
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add ``SHARES``, which is null for the rows of ordinary keys."""
-        return rows.join(F.broadcast(self.table), self.key() == F.col(KEY), "left").drop(KEY)
+        """Add the key's ``HOT_NO`` and ``SHARES``, which are null for ordinary keys."""
+        if not self.columns:
+            return rows.withColumns({HOT_NO: F.lit(0), SHARES: self.table.select(SHARES).scalar()})
+        same_key = F.struct(*self.columns) == F.col(_KEY)
+        return rows.join(F.broadcast(self.table), same_key, "left").drop(_KEY)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
     """Sample the key ``columns`` for keys with more than ``spark.rxsieve.hotKeyRows`` rows.
 
-    Only as many keys as there are shuffle partitions can exceed an average partition, so that is
-    the most this looks for. A known ``row_count`` spares the scan of a small table.
+    Null is a key like any other. Only as many keys as there are shuffle partitions can exceed an
+    average partition, so that is the most this looks for. A known ``row_count``, or a bound on it,
+    spares the scan of a small table.
     """
     spark = rows.sparkSession
-    none = HotKeys(tuple(columns))
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if row_count is not None and row_count <= hot_rows:
-        return none
+        return HotKeys(tuple(columns))
 
     partitions = _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     largest = (
         rows.select(*columns)
         .sample(fraction, seed=0)
-        .groupBy(none.key().alias(KEY))
-        .agg((F.count("*") / fraction).alias("estimate"))
-        .where(F.col("estimate") > hot_rows)
-        .orderBy(F.desc("estimate"))
+        .groupBy((F.struct(*columns) if columns else F.lit(True)).alias(_KEY))
+        .count()
+        .where(F.col("count") > hot_rows * fraction)
+        .orderBy(F.desc("count"))
         .limit(partitions)
         .toArrow()
     )
     if largest.num_rows == 0:
-        return none
+        return HotKeys(tuple(columns))
 
-    even_share = sum(largest["estimate"].to_pylist()) / (partitions * _SHARES_PER_PARTITION)
-    rows_per_share = max(even_share, hot_rows / _SHARES_PER_PARTITION)
-    shares = F.ceil(F.col("estimate") / rows_per_share).cast("int").alias(SHARES)
-    return HotKeys(none.columns, spark.createDataFrame(largest).select(KEY, shares), rows_per_share)
+    sizes = [count / fraction for count in largest["count"].to_pylist()]
+    rows_per_share = max(sum(sizes) / partitions, hot_rows) / _SHARES_PER_PARTITION
+    shares = [math.ceil(size / rows_per_share) for size in sizes]
+    table = pa.table({_KEY: largest[_KEY], HOT_NO: range(len(sizes)), SHARES: shares})
+    return HotKeys(tuple(columns), spark.createDataFrame(table), rows_per_share)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

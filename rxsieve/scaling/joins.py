@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from rxsieve.scaling.hot_keys import SHARES, HotKeys, find_hot_keys
+from rxsieve.scaling.hot_keys import HOT_NO, SHARES, HotKeys, find_hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.rxsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -63,8 +63,7 @@ def salted_join(
     shares = F.coalesce(SHARES, F.lit(1))
     dealt = hot.tag(rows).withColumn(_SALT, F.spark_partition_id() % shares)
     repeated = hot.tag(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    joined = _join(dealt.drop(SHARES), repeated.drop(SHARES), [*keys, _SALT], how, condition)
-    return joined.drop(_SALT)
+    return _join(dealt, repeated, [*keys, _SALT], how, condition).drop(HOT_NO, SHARES, _SALT)
 
 
 def _join(

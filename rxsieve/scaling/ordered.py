@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxsieve.scaling.hot_keys import KEY, SHARES, HotKeys, find_hot_keys
+from rxsieve.scaling.hot_keys import HOT_NO, SHARES, HotKeys, find_hot_keys
 from rxsieve.workspace import checkpoint
 
 SLICE = "_slice"
 TIE = "_tie"
+_SORT_KEY = "_sort_key"
 _SAMPLED_ROWS_PER_SLICE = 32
 
 
@@ -63,15 +64,6 @@ def running_sum(amount: Column) -> GroupFunction:
     )
 
 
-def running_min(column: Column) -> GroupFunction:
-    """The lowest non-null ``column`` up to and including the row."""
-    return GroupFunction(
-        summary=lambda _: F.min(column),
-        carry=lambda lows, slices: F.min(lows).over(_before(slices)),
-        value=lambda carry, rows: F.least(F.min(column).over(_so_far(rows)), carry),
-    )
-
-
 def group_sum(amount: Column) -> GroupFunction:
     """The sum of ``amount`` over the row's whole group."""
     return GroupFunction(
@@ -131,7 +123,7 @@ def over_groups(
         sliced = _slice_hot_groups(rows, hot, order, functions)
         carries = {name: F.col("_carry")[name] for name in functions}
     else:
-        sliced = _as_one_slice(rows)
+        sliced = _as_one_slice(rows, keys)
         carries = dict.fromkeys(functions, F.lit(None))
     window = slice_window(keys, order)
     added = [each.value(carries[name], window).alias(name) for name, each in functions.items()]
@@ -140,11 +132,12 @@ def over_groups(
 
 def slice_window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window over one slice of a group, in the group's order."""
-    return Window.partitionBy(*keys, SLICE).orderBy(*order, TIE)
+    return Window.partitionBy(SLICE, *keys).orderBy(*order, TIE)
 
 
-def _as_one_slice(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({SLICE: F.lit(0), TIE: F.lit(0)})
+def _as_one_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Any number would do. With the group's hash, the sort tells groups apart without reading keys.
+    return rows.withColumns({SLICE: F.hash(F.lit(0), *keys), TIE: F.lit(0)})
 
 
 def _slice_hot_groups(
@@ -154,52 +147,56 @@ def _slice_hot_groups(
     functions: dict[str, GroupFunction],
 ) -> DataFrame:
     """Give every row its slice and that slice's ``_carry``. Ordinary groups are one slice."""
-    tagged = hot.tag(rows).withColumn(KEY, hot.key())
-    ordinary = _as_one_slice(tagged.where(F.col(SHARES).isNull()))
+    tagged = hot.tag(rows)
+    ordinary = _as_one_slice(tagged.where(F.col(SHARES).isNull()), hot.columns)
 
     # The tie-breaker lets a cut fall between identical rows. The checkpoint pins it, so that the
     # summaries and the rows agree on every slice.
     heavy = tagged.where(F.col(SHARES).isNotNull())
     heavy = checkpoint(heavy.withColumn(TIE, F.monotonically_increasing_id()))
-    sort_key = F.struct(*order, TIE)
-    heavy = _with_slices(heavy, hot, sort_key)
+    heavy = _with_slices(heavy.withColumn(_SORT_KEY, F.struct(*order, TIE)), hot)
 
-    slices = Window.partitionBy(KEY).orderBy(SLICE)
-    summaries = [each.summary(sort_key).alias(name) for name, each in functions.items()]
+    slices = Window.partitionBy(HOT_NO).orderBy(SLICE)
+    summaries = [each.summary(F.col(_SORT_KEY)).alias(name) for name, each in functions.items()]
     carried = [each.carry(F.col(name), slices).alias(name) for name, each in functions.items()]
     # One row per slice, and the slices number a few per shuffle partition.
     carries = (
-        heavy.groupBy(KEY, SLICE)
+        heavy.groupBy(HOT_NO, SLICE)
         .agg(*summaries)
-        .select(KEY, SLICE, F.struct(*carried).alias("_carry"))
+        .select(HOT_NO, SLICE, F.struct(*carried).alias("_carry"))
     )
-    heavy = heavy.join(F.broadcast(carries), [KEY, SLICE])
+    heavy = heavy.drop(_SORT_KEY).join(F.broadcast(carries), [HOT_NO, SLICE])
     return heavy.unionByName(ordinary, allowMissingColumns=True)
 
 
-def _with_slices(heavy: DataFrame, hot: HotKeys, sort_key: Column) -> DataFrame:
+def _with_slices(heavy: DataFrame, hot: HotKeys) -> DataFrame:
     """Cut each group at evenly spaced rows of a sample, and find every row's slice."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / hot.rows_per_share)
     stride = max(1, round(fraction * hot.rows_per_share))
     cuts = checkpoint(
         heavy.sample(fraction, seed=0)
-        .select(KEY, SHARES, sort_key.alias("cut"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(KEY).orderBy("cut")))
+        .select(HOT_NO, SHARES, F.col(_SORT_KEY).alias("cut"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(HOT_NO).orderBy("cut")))
         .where((F.col("place") % stride == 0) & (F.col("place") <= 2 * stride * F.col(SHARES)))
-        .groupBy(KEY)
+        .groupBy(HOT_NO)
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     # A binary search for the number of cuts below the row, one projection per halving.
-    found = heavy.join(F.broadcast(cuts), KEY, "left").withColumn(SLICE, F.lit(0))
+    found = heavy.join(F.broadcast(cuts), HOT_NO, "left").withColumn(SLICE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(SLICE) + 2**power
-        passed = F.get("_cuts", further - 1) < sort_key
+        passed = F.get("_cuts", further - 1) < F.col(_SORT_KEY)
         found = found.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return found.drop("_cuts")
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort all rows, letting a long run of ties span several partitions."""
-    return rows.withColumn(TIE, F.spark_partition_id()).orderBy(*order, TIE).drop(TIE)
+    """Sort all rows, letting a long run of ties span several partitions.
+
+    A sort reads its input twice, first to sample it. With a shuffle in front, that is the rows
+    themselves and not the much larger table from which they were picked.
+    """
+    picked = rows.withColumn(TIE, F.spark_partition_id())
+    return picked.repartition(*picked.columns).orderBy(*order, TIE).drop(TIE)

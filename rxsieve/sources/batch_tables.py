@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxsieve.sources.filesystem import finished_tables
+from rxsieve.sources.filesystem import finished_tables, literal_path
 from rxsieve.sources.tables import write_table
 
 BATCH_NO = "batch_no"
@@ -45,7 +45,8 @@ class BatchTable:
         if not batches:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self._path, batches))
+        paths = [literal_path(self._path(batch_no)) for batch_no in batches]
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The last finished batch alone, for tables in which each batch replaces the one before."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.csv_fields import FIELD_SCHEMA, QUOTING, typed_value
 from rxsieve.schema import CLAIM_COLUMNS, require_columns
-from rxsieve.sources.tables import read_claims
+from rxsieve.sources.tables import read_claims, replacing_writer
 from rxsieve.workspace import new_folder
 
 # A file with line breaks inside fields is read by one task, so files are kept near 200 MB.
@@ -27,13 +27,13 @@ def conform_claims(raw: DataFrame) -> DataFrame:
 
 
 def write_claims_csv(claims: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace the folder at ``path`` by headed UTF-8 files with ISO dates.
+    """Write headed UTF-8 files with ISO dates to ``path``, in place of an earlier export.
 
     Text is written as it is, outer spaces included. Null and empty text both give an empty field.
     """
-    require_columns(claims).write.options(maxRecordsPerFile=rows_per_file, **QUOTING).csv(
+    writer = replacing_writer(require_columns(claims), path)
+    writer.options(maxRecordsPerFile=rows_per_file, **QUOTING).csv(
         path,
-        mode="overwrite",
         header=True,
         emptyValue="",
         lineSep="\n",
@@ -68,4 +68,5 @@ def run_write_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the claims as CSV and read them back."""
     return export_claims_csv(read_claims(spark, data_dir), new_folder(spark, "claims-csv"))

@@ -20,7 +20,7 @@ from rxsieve.sources.filesystem import absolute_path, literal_path
 from rxsieve.sources.tables import read_table
 from rxsieve.workspace import checkpoint, new_folder, scratch_table
 
-LINES_PER_SEGMENT = 250_000
+LINES_PER_SEGMENT = 100_000
 
 _SEGMENT_PATH = r"\Afile_name=([^/]*)/segment=([0-9]+)/[^/]+\z"
 _EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -31,16 +31,20 @@ def restore_files(
     archive: DataFrame, inbox: str, lines_per_segment: int = LINES_PER_SEGMENT
 ) -> None:
     """Add the files of a line archive (file_name, line_no, line_text) to ``inbox``."""
-    lines_before = F.col("line_no") - 1
-    text = F.col("line_text")
+    line_no, text = F.col("line_no"), F.col("line_text")
+    segment = whole_quotient(line_no - 1, F.lit(lines_per_segment))
+    in_segment = Window.partitionBy("file_name", "segment").orderBy(line_no)
+    # An empty line stands in for a lost first line, so that the next cannot pass for the header.
     # Reading strips one byte order mark from a segment and one carriage return from a line.
-    opens_with_mark = (lines_before % lines_per_segment == 0) & text.startswith(_BYTE_ORDER_MARK)
+    opening = F.when((F.col("segment") == 0) & (line_no > 1), "\n").when(
+        text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK
+    )
     protected = F.concat_ws(
-        "", F.when(opens_with_mark, _BYTE_ORDER_MARK), text, F.when(text.endswith("\r"), "\r")
+        "", F.when(F.col("opens_segment"), opening), text, F.when(text.endswith("\r"), "\r")
     )
     (
-        archive.withColumn("segment", whole_quotient(lines_before, F.lit(lines_per_segment)))
-        .repartition("file_name", "segment")
+        archive.withColumn("segment", segment)
+        .withColumn("opens_segment", F.row_number().over(in_segment) == 1)
         .sortWithinPartitions("file_name", "segment", "line_no")
         .select("file_name", "segment", protected)
         .write.partitionBy("file_name", "segment")
@@ -102,12 +106,13 @@ def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
         .select("*", *_file_and_segment(path, inbox_path))
     )
     in_file = Window.partitionBy("file_name").orderBy("segment", "url", "block")
+    is_header = F.col("opens_with_header") & (F.col("segment") == 0)
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     return blocks.select(
         "url",
         "block",
         "file_name",
-        F.first("opens_with_header").over(in_file).alias("accepted"),
+        F.first(is_header).over(in_file).alias("accepted"),
         (lines_before + 1 - F.col("first_place")).alias("shift"),
     )
 
@@ -177,4 +182,5 @@ def file_outcomes() -> list[Column]:
 
 
 def run_conform_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the claims on the archived lines, without going through files."""
     return typed_claims(judge_archive(read_table(spark, data_dir, "claim_file_lines")))

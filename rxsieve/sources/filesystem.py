@@ -33,8 +33,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _open(spark, f"{literal_path(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many files and folders under ``folder`` match the wildcard ``pattern``."""
+    return len(_matches(spark, folder, pattern))
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables directly under ``folder`` whose write ran to its end."""
-    file_system, markers = _open(spark, f"{literal_path(folder)}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    markers = _matches(spark, folder, "*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)

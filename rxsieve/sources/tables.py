@@ -1,14 +1,20 @@
 """Parquet tables, by path and by name."""
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.schema import require_columns
+from rxsieve.sources.filesystem import count_entries, is_file, literal_path
 
-# Restartable jobs tell finished tables by their marker, whatever the cluster's default is.
-_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_FILE_PREFIX = "part-rxsieve"
+_WRITE_OPTIONS = {
+    "mapreduce.output.basename": _FILE_PREFIX,
+    # Restartable jobs tell finished tables by their marker, whatever the cluster's default is.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,15 +47,34 @@ def value_list(spark: SparkSession, column: str, values: Iterable[str]) -> DataF
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
+def replacing_writer(
+    rows: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrameWriter:
+    """A writer that replaces this library's earlier output at ``path``, and nothing else.
+
+    Raises ``FileExistsError`` if anything else is there, so a mistyped path costs no data.
+    """
+    spark = rows.sparkSession
+    visible, own = "[^_.]*", f"{_FILE_PREFIX}-*"
+    levels = {visible: own}
+    if partition_by is not None:
+        levels = {visible: f"{partition_by}=*", f"{visible}/{visible}": f"{visible}/{own}"}
+    count = partial(count_entries, spark, path)
+    if is_file(spark, path) or any(count(found) > count(ours) for found, ours in levels.items()):
+        raise FileExistsError(f"{path} holds files that this library did not write")
+    writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    return writer if partition_by is None else writer.partitionBy(partition_by)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as the table at ``path``, replacing it, and return the stored rows."""
-    rows.write.options(**_MARK_FINISHED).parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replacing_writer(rows, path, partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def write_named_table(rows: DataFrame, table: str, path: str) -> DataFrame:
     """Like :func:`write_table`, and enter the table in the catalog under the name ``table``."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=path, **_MARK_FINISHED)
+    replacing_writer(rows, path).saveAsTable(table, format="parquet", path=path)
     return rows.sparkSession.table(table)
 
 
@@ -60,4 +85,5 @@ def name_claims(spark: SparkSession, data_dir: str, view: str = "rxsieve_claims"
 
 
 def run_scan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the claims through a name in the catalog."""
     return scan_claims(spark, name_claims(spark, data_dir))

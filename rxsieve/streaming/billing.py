@@ -47,8 +47,12 @@ class DuplicateBilling(Monitor):
     def _store(self, changed_fills: DataFrame, batch_no: int) -> None:
         fill = F.struct(*FILL_KEY).alias("fill")
         changed = checkpoint(changed_fills.select("*", fill))
+        # New submissions are mostly for recent days, which lets the scan skip most of the history.
+        day = F.col("dispensing_date")
+        first_day, last_day = changed.agg(F.min(day), F.max(day)).first()
+        history = self._history.where(day.isNull() | day.between(first_day, last_day))
         stored = (
-            lookup_join(self._history.select(fill), changed.select("fill"), ["fill"], "left_semi")
+            lookup_join(history.select(fill), changed.select("fill"), ["fill"], "left_semi")
             .groupBy("fill")
             .count()
         )
@@ -74,7 +78,7 @@ class ReversalMatches(Monitor):
         submit_id BIGINT, plan_paid_amount DECIMAL(10, 2), seconds_between BIGINT
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168, lanes: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168, lanes: int = 4):
         """The submissions of one claim id are spread over ``lanes`` tasks, in case it is hot.
 
         Both numbers shape the stored state, so they must stay the same for a folder.
@@ -145,8 +149,9 @@ class RejectionBursts(Monitor):
     def _store(self, rejections: DataFrame, batch_no: int) -> None:
         # Messages within one gap-long slot always share a run, so even the busiest pharmacy
         # brings only a few rows per hour to the window.
+        slot = dates.period_start("sent_at", self._gap).alias("slot")
         slots = checkpoint(
-            rejections.groupBy("pharmacy_id", dates.period_start("sent_at", self._gap).alias("slot"))
+            rejections.groupBy("pharmacy_id", slot)
             .agg(
                 F.min("sent_at").alias("first_sent_at"),
                 F.max("sent_at").alias("last_sent_at"),
@@ -192,16 +197,19 @@ class RejectionBursts(Monitor):
 
 
 def run_stream_duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and list the fills that are billed twice."""
     history = read_claims(spark, data_dir)
     monitor = DuplicateBilling(spark, new_folder(spark, "duplicate-billing"), history)
     return monitor.catch_up(stream_messages(spark, data_dir))
 
 
 def run_stream_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and match reversals to their submissions."""
     monitor = ReversalMatches(spark, new_folder(spark, "reversal-matches"))
     return monitor.catch_up(stream_messages(spark, data_dir))
 
 
 def run_stream_rejection_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and find runs of rejections from one pharmacy."""
     monitor = RejectionBursts(spark, new_folder(spark, "rejection-bursts"))
     return monitor.catch_up(stream_messages(spark, data_dir))

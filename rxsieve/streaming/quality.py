@@ -19,9 +19,9 @@ from rxsieve.workspace import new_folder
 class RuleAlerts(Monitor):
     """Appends one alert for each rule that a submitted or corrected claim breaks."""
 
-    SCHEMA = (
-        "message_id BIGINT, rule_name STRING, claim_id STRING, pharmacy_id STRING, sent_at TIMESTAMP"
-    )
+    SCHEMA = """
+        message_id BIGINT, rule_name STRING, claim_id STRING, pharmacy_id STRING, sent_at TIMESTAMP
+    """
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         rule_name = row_per_name(broken_rules()).alias("rule_name")
@@ -130,15 +130,18 @@ class LiveKpis(Monitor):
 
 
 def run_stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and raise an alert for each broken rule."""
     monitor = RuleAlerts(spark, new_folder(spark, "rule-alerts"))
     return monitor.catch_up(stream_messages(spark, data_dir))
 
 
 def run_stream_hourly_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and keep the error rate per plan and hour."""
     monitor = HourlyErrorRate(spark, new_folder(spark, "hourly-error-rate"))
     return monitor.catch_up(stream_messages(spark, data_dir))
 
 
 def run_stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages and keep the figures of the current claim versions."""
     monitor = LiveKpis(spark, new_folder(spark, "live-kpis"))
     return monitor.catch_up(stream_messages(spark, data_dir))

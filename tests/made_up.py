@@ -111,6 +111,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], parts: int = 3) ->
 _CODES = ["00000000011", "00000000012", "00000000122", "12345678901", "00000000000"]
 _BAD_CODES = ["0000000011", "00000-0000-12", "0000000001x", "00000000011 ", "00000000011\n", ""]
 _NAMES = ["Alpha", "Beta", " ALPHA ", 'Gamma, 5/8"', "Délta\\", "DÉLTA\\", "two\nlines", " ", ""]
+_UNREADABLE = ["2025-02-30", "2025-1-5", "0000-01-01", " 7", "+7", "1e3", "1.", "1.234", "$5"]
+# The last two sort differently by code point than in UTF-16.
+_STATES = ["CA", "TX", "ca", "\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
 _MEMBERS = ["M1"] * 10 + [f"M{number}" for number in range(2, 20)] + ["m1", ""]
 
 
@@ -134,7 +137,7 @@ class _Awkward(random.Random):
             claim_id=self.pick(*[f"C{self.randrange(400)}"] * 6, "C7", ""),
             member_id=self.pick(*_MEMBERS),
             member_dob=self.pick(date(1900, 1, 1), date(1970, 1, 1), date(2049, 2, 28)),
-            member_state=self.pick("CA", "TX", "ca", "\N{GRINNING FACE}", "￮"),
+            member_state=self.pick(*_STATES),
             plan_type=self.coded(schema.PLAN_TYPES),
             drug_name=self.pick(*_NAMES),
             ndc_code=self.pick(*_CODES * 3, *[_CODES[0]] * 9, *_BAD_CODES, "０" * 11),
@@ -159,21 +162,22 @@ class _Awkward(random.Random):
             "claim_id": self.pick(*[f"C{self.randrange(120)}"] * 4, "C7"),
             "prior_claim_id": self.pick(None, "C7", *[f"C{self.randrange(130)}"] * 4),
         }
-        row = message(message_id, self.choice(["SUBMIT"] * 4 + [*schema.VERSION_TYPES, "submit"]), minute)
+        message_type = self.choice(["SUBMIT"] * 4 + [*schema.VERSION_TYPES, "submit"])
+        row = message(message_id, message_type, minute)
         delay = timedelta(seconds=self.choice([-5, 1, 3600, 3601, 800_000]))
         return row | details | {"received_at": row["sent_at"] + delay}
 
     def line(self) -> str:
-        unreadable = ["2025-02-30", "2025-1-5", "0000-01-01", " 7", "+7", "1e3", "1.", "1.234", "$5"]
         fields = []
         for name, value in self.claim().items():
             text = "" if value is None else str(value).replace("\n", "\r")
             if name in schema.TYPED_COLUMNS and self.random() < 0.2:
-                text = self.choice([*unreadable, "-0", "007", "12.5", "2147483648", "100000000"])
+                text = self.choice([*_UNREADABLE, "-0", "007", "12.5", "2147483648", "100000000"])
             needs_quotes = "," in text or self.random() < 0.1
             fields.append('"' + text.replace('"', '""') + '"' if needs_quotes else text)
         whole = ",".join(fields)
-        damaged = [whole[: self.randrange(len(whole))], whole + ",", '"x"y' + whole, "", " ", HEADER]
+        cut_short = whole[: self.randrange(len(whole))]
+        damaged = [cut_short, whole + ",", '"x"y' + whole, "", " ", HEADER]
         return self.choice(damaged) if self.random() < 0.2 else whole
 
 
@@ -205,7 +209,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     auths = [
         dict(auth_id=auth_id, member_id=draw.pick(*_MEMBERS), ndc_code=draw.pick(*_CODES))
-        | dict(decision=draw.coded(("Approved", "Denied")), valid_from=draw.day(), valid_to=draw.day())
+        | dict(decision=draw.coded(("Approved", "Denied")))
+        | dict(valid_from=draw.day(), valid_to=draw.day())
         for auth_id in draw.sample(range(1000), 400)
     ]
     coverage = [
@@ -213,7 +218,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         | dict(covered_from=draw.day(), covered_to=draw.day())
         for _ in range(90)
     ]
-    tables = dict(zip(SCHEMAS, [claims, messages, file_lines(files), catalog, auths, coverage]))
+    lines = file_lines(files) + file_lines({"i_first_line_lost.csv": [HEADER, HEADER, *body]})[1:]
+    tables = dict(zip(SCHEMAS, [claims, messages, lines, catalog, auths, coverage]))
     for rows in tables.values():
         draw.shuffle(rows)
     return tables

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from rxsieve.functions.csv_fields import HEADER
+from rxsieve.operators import dashboard
 from rxsieve.operators.duplicates import duplicate_claims
 from rxsieve.plans import cleansing, loading, reporting, updates, validation
 from rxsieve.plans.claim_store import ClaimStore
@@ -90,10 +91,10 @@ def test_each_stored_visual_equals_the_visual_of_its_selection(spark, awkward_di
     claims = read_claims(spark, awkward_dir).where("plan_type IS DISTINCT FROM 'Medicaid'")
     reporting.store_dashboard(read_claims(spark, awkward_dir), str(tmp_path))
     for name, table in reporting.store_dashboard(claims, str(tmp_path)).items():
-        for selection, plans in [("All", []), ("Commercial", ["Commercial"]), ("Medicaid", ["none"])]:
+        for selection in ["All", "Commercial", "Medicaid"]:
             stored = table.where(table.plan_selection == selection).drop("plan_selection")
-            selected = reporting.dashboard.slice_by_plan(claims, plans)
-            assert rows_of(stored) == rows_of(getattr(reporting.dashboard, name)(selected))
+            selected = dashboard.slice_by_plan(claims, [] if selection == "All" else [selection])
+            assert rows_of(stored) == rows_of(getattr(dashboard, name)(selected))
 
 
 def test_a_run_resumes_at_the_stage_in_which_it_stopped(spark, small_dir, tmp_path):
@@ -129,7 +130,8 @@ def test_removed_duplicates_are_kept_and_name_their_original(spark, awkward_dir,
 
     listed = ["claim_id", *FILL_KEY, "paid_amount"]
     assert rows_of(removed, *listed) == rows_of(duplicate_claims(claims), *listed)
-    assert {*rows_of(removed, *FILL_KEY, "kept_claim_id")} <= {*rows_of(kept, *FILL_KEY, "claim_id")}
+    originals = set(rows_of(kept, *FILL_KEY, "claim_id"))
+    assert set(rows_of(removed, *FILL_KEY, "kept_claim_id")) <= originals
     again = cleansing.deduplicate_claims(kept.drop("occurrences"), str(tmp_path / "twice"))
     assert rows_of(again, *CLAIM_COLUMNS) == rows_of(kept, *CLAIM_COLUMNS)
 
@@ -150,7 +152,8 @@ def test_messages_merge_alike_in_any_batches_and_after_a_stop(spark, awkward_dir
     merged = updates.merge_claim_messages(claims, batches, str(tmp_path))
     assert_as_stated(merged, "merge_claim_messages", awkward_dir)
 
-    unusable = read_messages(spark, awkward_dir).where("claim_id IS NULL OR message_type = 'submit'")
+    messages = read_messages(spark, awkward_dir)
+    unusable = messages.where("claim_id IS NULL OR message_type = 'submit'")
     assert rows_of(ClaimStore(spark, str(tmp_path)).set_aside()) == rows_of(unusable.distinct())
 
 
@@ -177,7 +180,8 @@ def test_the_monthly_summary_survives_a_stop(spark, awkward_dir, tmp_path, after
 
 def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
     summary = updates.MonthlySummary(spark, str(tmp_path))
-    summary.create(frame(spark, [claim(claim_id=f"C{n}", dispensing_date=day(30 * n)) for n in range(6)]))
+    monthly = [claim(claim_id=f"C{n}", dispensing_date=day(30 * n)) for n in range(6)]
+    summary.create(frame(spark, monthly))
     moved = message(1, "CORRECT", claim_id="C1", dispensing_date=day(90))
     summary.apply(frame(spark, [moved], "claim_messages"), 1)
     assert rows_of(summary.months.changes.read([1]), "month_start", "claim_count") == [
@@ -187,7 +191,8 @@ def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
 
 
 def test_the_stored_history_holds_every_version_in_full(spark, tmp_path):
-    messages = [message(1), message(2, "CORRECT", 1, paid_amount="11", member_state=None), message(1)]
+    correction = message(2, "CORRECT", minute=1, paid_amount="11", member_state=None)
+    messages = [message(1), correction, message(1)]
     trail = updates.claim_version_history(frame(spark, messages, "claim_messages"), str(tmp_path))
     assert rows_of(trail, "version_no", "is_current", "changed_columns") == [
         (1, False, None),

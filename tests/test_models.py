@@ -58,7 +58,8 @@ def test_labels_are_predicted_for_later_claims(spark, claims, tmp_path):
 
     reported = spark.read.parquet(f"{tmp_path}/seen/recall")
     assert dict(rows_of(reported, "data_quality_flag", "recall")) == pytest.approx(dict(recalls))
-    blind = classifiers.defect_label_classifier(_hide(claims, "data_quality_flag"), f"{tmp_path}/blind")
+    hidden = _hide(claims, "data_quality_flag")
+    blind = classifiers.defect_label_classifier(hidden, f"{tmp_path}/blind")
     assert rows_of(blind.drop("data_quality_flag")) == rows_of(result.drop("data_quality_flag"))
 
 
@@ -168,7 +169,8 @@ def test_odd_claims_score_highest_for_the_right_reason(spark):
     }
     rows = [claim(claim_id=reason, **changes) for reason, changes in odd.items()]
     rows += [claim()] * 252 + [claim(claim_id="breaks a rule", ndc_code="123")]
-    scores = rows_of(claim_anomaly_scores(frame(spark, rows)), "claim_id", "main_reason", "anomaly_score")
+    result = claim_anomaly_scores(frame(spark, rows))
+    scores = rows_of(result, "claim_id", "main_reason", "anomaly_score")
 
     entropy = 8 / 256 + 255 / 256 * math.log2(256 / 255)
     assert scores[:252] == [("C1", None, 0)] * 252

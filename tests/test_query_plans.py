@@ -36,7 +36,6 @@ def plan_of(spark, small_dir, capsys):
         ("consistency_violations", 12, 0),
         ("label_rule_agreement", 10, 1),
         ("column_profile", 22, 2),
-        ("measure_cube", 8, 3),
         ("early_refills", 6, 2),
         ("recovery_worklist", 6, 1),
         ("submission_lag", 3, 2),
@@ -49,6 +48,13 @@ def test_one_narrow_scan_and_few_shuffles(plan_of, name, columns, shuffles):
     assert plan.count("Exchange ") == shuffles
 
 
+def test_the_cube_copies_members_for_its_subsets_only_after_shuffling_them(plan_of):
+    plan = plan_of("measure_cube")
+    shuffled_by_member = re.findall(r"Exchange hashpartitioning\(member_id.*", plan)
+    assert len(shuffled_by_member) == 2
+    assert not any("subset" in exchange for exchange in shuffled_by_member)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

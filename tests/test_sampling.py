@@ -92,7 +92,8 @@ def test_the_seed_alone_decides_what_is_planted(spark, awkward_dir, request):
 
 
 @pytest.mark.parametrize(
-    ("rows", "rate", "drawn"), [(10, 0.15, 2), (30, 0.15, 4), (400, 0.15, 60), (3, 0.15, 0), (4, 1, 4)]
+    ("rows", "rate", "drawn"),
+    [(10, 0.15, 2), (30, 0.15, 4), (400, 0.15, 60), (3, 0.15, 0), (4, 1, 4)],
 )
 def test_the_number_of_defects_is_rounded_half_to_even(spark, rows, rate, drawn):
     claims = frame(spark, [claim(claim_id=f"C{number}") for number in range(rows)])

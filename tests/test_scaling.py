@@ -37,7 +37,7 @@ def skewed(spark):
 
 
 def _largest_partition(rows) -> int:
-    return max(column_of(rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("n")), "n"))
+    return max(column_of(rows.checkpoint().groupBy(F.spark_partition_id()).count(), "count"))
 
 
 def test_only_oversized_keys_are_hot(skewed):
@@ -54,7 +54,6 @@ def test_group_functions_equal_a_plain_window(skewed, keys):
     pairs = {
         "position": (ordered.position(), F.row_number().over(window)),
         "running": (ordered.running_sum(amount), F.sum(amount).over(so_far)),
-        "lowest": (ordered.running_min(-value % 7), F.min(-value % 7).over(so_far)),
         "whole": (ordered.group_sum(value), F.sum(value).over(Window.partitionBy(*keys))),
         "first": (ordered.first(value), F.first(value).over(so_far)),
         "previous": (ordered.previous(value), F.lag(value).over(window)),
@@ -81,7 +80,7 @@ def test_ties_in_a_sort_span_partitions(skewed):
     result = ordered.sort_evenly(skewed.fillna(0), "value")
     values = column_of(result, "value")
     assert values == sorted(values)
-    assert _largest_partition(result.checkpoint()) < ROWS / 8
+    assert _largest_partition(result) < ROWS / 8
 
 
 def test_a_broadcast_is_decided_by_bytes_not_rows(spark):
@@ -119,7 +118,8 @@ def test_components_equal_those_of_a_plain_search(spark, as_if_huge):
 
     labelled = connected_components(spark.createDataFrame(edges, "node string, hub string"))
     found = labelled.groupBy("component").agg(F.collect_list("node").alias("nodes"))
-    assert sorted(map(sorted, column_of(found, "nodes"))) == sorted(map(sorted, {*group_of.values()}))
+    expected = sorted(map(sorted, set(group_of.values())))
+    assert sorted(map(sorted, column_of(found, "nodes"))) == expected
 
 
 def test_roots_of_long_forked_and_circular_chains(spark, as_if_huge):

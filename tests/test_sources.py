@@ -16,7 +16,7 @@ from rxsieve.schema import CLAIM_COLUMNS, TEXT_COLUMNS
 from rxsieve.session import session_settings
 from rxsieve.sources import claims_csv, deliveries
 from rxsieve.sources.batch_tables import BatchTable, UpsertTable
-from rxsieve.sources.tables import scan_claims
+from rxsieve.sources.tables import scan_claims, write_named_table, write_table
 from tests.compare import rows_of
 from tests.made_up import claim, csv_line, file_lines, frame
 
@@ -32,7 +32,7 @@ def _garbled_claims(characters: str) -> list[dict]:
 
 
 def test_any_text_survives_the_export(spark, tmp_path):
-    rows = _garbled_claims('a0", \\\t\n\r\0#é \N{BYTE ORDER MARK}')
+    rows = _garbled_claims('a0", \\\t\n\r\0#é\N{LINE SEPARATOR}\N{BYTE ORDER MARK}')
     claims = frame(spark, [*rows, dict.fromkeys(CLAIM_COLUMNS)])
     assert rows_of(claims_csv.export_claims_csv(claims, str(tmp_path / "csv"))) == rows_of(claims)
 
@@ -48,6 +48,23 @@ def test_an_export_replaces_the_last_and_any_reader_can_read_it(spark, tmp_path)
     assert next(csv.DictReader(texts[0].splitlines(True)))["drug_name"] == rows[0]["drug_name"]
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "part-00000.parquet", "id=1/part-00000.parquet"])
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("not ours")
+    writes = [
+        lambda: claims_csv.write_claims_csv(frame(spark, [claim()]), str(tmp_path)),
+        lambda: write_table(spark.range(3), str(tmp_path)),
+        lambda: write_table(spark.range(3), str(tmp_path / foreign)),
+        lambda: write_table(spark.range(3).withColumn("n", F.lit(0)), str(tmp_path), "id"),
+        lambda: write_named_table(spark.range(3), "refused", str(tmp_path)),
+    ]
+    for write in writes:
+        with pytest.raises(FileExistsError):
+            write()
+    assert (tmp_path / foreign).read_text() == "not ours"
+
+
 def test_swapped_columns_fail_the_read(spark, tmp_path):
     swapped = HEADER.replace("claim_id,member_id", "member_id,claim_id")
     (tmp_path / "claims.csv").write_text(f"{swapped}\n{csv_line()}\n")
@@ -97,7 +114,7 @@ def test_only_exact_spellings_are_typed(spark, column, readable, unreadable):
 
 
 def test_any_text_survives_a_delivery(spark, tmp_path):
-    rows = _garbled_claims('a0", \\\t\r\0#é \N{BYTE ORDER MARK}')
+    rows = _garbled_claims('a0", \\\t\r\0#é\N{LINE SEPARATOR}\N{BYTE ORDER MARK}')
     rows.append(claim(drug_name='very "long", ' * 20_000))
 
     def field(value):
@@ -148,8 +165,9 @@ def test_a_half_written_batch_is_invisible_and_replaceable(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id BIGINT")
     assert table.read().count() == 0
     table.write(spark.range(2), 0)
-    (tmp_path / "batch-00000001").mkdir()
-    (tmp_path / "batch-00000001" / "part-0.parquet").write_text("torn")
+    table.write(spark.range(9), 1)
+    (tmp_path / "batch-00000001" / "_SUCCESS").unlink()
+    next((tmp_path / "batch-00000001").glob("*.parquet")).write_text("torn")
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
     table.write(spark.range(5, 6), 1)
     assert rows_of(table.read()) == [(0, 0), (1, 0), (5, 1)]

@@ -49,17 +49,19 @@ def claims(spark):
     repeat = rejected | {"rejection_code": "DUPLICATE_CLAIM"}
     unsent = rejected | off | {"rejection_code": "PA_REQUIRED", "claim_submission_date": None}
     early = {"claim_submission_date": date(2024, 12, 30)}
+    lettered = {"label": "INVALID_NDC", "ndc_code": "12345X78901"}
+    unsigned = {"label": "MISSING_NPI", "prescriber_npi": ""}
     uncoded = {"label": "INVALID_NDC", "ndc_code": None}
     rows = [
         _example("C01", "M1", "Alpha", "2025-01-10", "10", "8"),
         _example("C02", "M1", "Alpha", "2025-01-10", "10", "8", **repeat),
         _example("C03", "M1", "Alpha", "2025-01-10", "10", "8", claim_status="Reversed"),
         _example("C04", "M2", "Beta", "2025-02-01", "20", "15", "INVALID_NDC", ndc_code="4711"),
-        _example("C05", "M2", "Beta", "2025-02-02", "20.01", "15", "INVALID_NDC", ndc_code="X" * 11),
+        _example("C05", "M2", "Beta", "2025-02-02", "20.01", "15", **lettered),
         _example("C06", "M3", "Gamma", "2025-02-03", "100", "80", "INVALID_NDC"),
         _example("C07", "M3", "Gamma", "2025-03-01", "100", "80", **uncoded),
         _example("C08", "M3", "Gamma", "2025-03-01", "100", "80", **uncoded, **rejected),
-        _example("C09", "M4", "Delta", "2025-03-05", "800", "700", "MISSING_NPI", prescriber_npi=""),
+        _example("C09", "M4", "Delta", "2025-03-05", "800", "700", **unsigned),
         _example("C10", "M4", "Delta", "2025-01-02", "800", "700", "DATE_MISMATCH", **early),
         _example("C11", "M5", "Alpha", "2025-03-10", "10", "8", "COPAY_EXCEEDS_PAID")
         | {"copay_amount": D("25.50")},
@@ -200,7 +202,7 @@ def test_tiers_are_in_business_order(claims):
 
 def test_a_tie_among_the_top_drugs(spark):
     prices = {"Omega": "9", "Beta": "5", "Alpha": "5", "Gamma": "1", "Delta": None}
-    claims = frame(spark, [claim(drug_name=name, paid_amount=paid) for name, paid in prices.items()])
+    claims = frame(spark, [claim(drug_name=name, paid_amount=prices[name]) for name in prices])
     assert column_of(dashboard.top_drugs(claims, 2), "drug_name") == ["Omega", "Alpha"]
     with_ties = dashboard.top_drugs(claims, 2, with_ties=True)
     assert column_of(with_ties, "drug_name") == ["Omega", "Alpha", "Beta"]
@@ -219,4 +221,4 @@ def test_each_basis_for_repairing_a_code(spark):
     }
     claims = frame(spark, [claim(ndc_code=code, drug_name=name) for code, name in expected])
     repaired = ndc_repair(claims, frame(spark, catalog, "drug_catalog")).collect()
-    assert {(r.ndc_code, r.drug_name): (r.repaired_ndc, r.repair_basis) for r in repaired} == expected
+    assert {(row.ndc_code, row.drug_name): row[-2:] for row in repaired} == expected

@@ -32,7 +32,7 @@ class DuplicateBilling(Monitor):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         fills = (
-            delivered_once(messages.where(is_type("SUBMIT")), *FILL_KEY, "sent_at", "paid_amount")
+            delivered_once(messages.where(is_type("SUBMIT")), *FILL_KEY, "paid_amount")
             .groupBy(*FILL_KEY)
             .agg(
                 F.count("*").alias("submissions"),
@@ -84,23 +84,31 @@ class ReversalMatches(Monitor):
         Both numbers shape the stored state, so they must stay the same for a folder.
         """
         super().__init__(spark, folder)
-        self._reach = within_hours * dates.MICROS_PER_HOUR
+        self._reach = F.make_interval(hours=F.lit(within_hours))
         self._lanes = lanes
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        reversals = delivered_once(messages.where(is_type("REVERSE")), "claim_id", "sent_at").toDF(
-            "reversal_id", "claim_id", "reversed_at"
+        reversals = delivered_once(messages.where(is_type("REVERSE")), "claim_id").select(
+            F.col("message_id").alias("reversal_id"),
+            "claim_id",
+            F.col("sent_at").alias("reversed_at"),
         )
         submitted = messages.where(is_type("SUBMIT") & all_filled("claim_id"))
-        submissions = delivered_once(submitted, "claim_id", "sent_at", "plan_paid_amount")
-
-        own_lane = F.pmod(F.hash("message_id"), F.lit(self._lanes))
-        every_lane = F.explode(F.lit(list(range(self._lanes))))
+        submissions = (
+            delivered_once(submitted, "claim_id", "plan_paid_amount")
+            .withColumnRenamed("claim_id", "submitted_id")
+            .withColumn("own_lane", F.pmod(F.hash("message_id"), F.lit(self._lanes)))
+        )
+        is_match = [
+            F.col("claim_id") == F.col("submitted_id"),
+            F.col("lane") == F.col("own_lane"),
+            F.col("reversed_at") >= F.col("sent_at"),
+            F.col("reversed_at") <= F.col("sent_at") + self._reach,
+        ]
         waited = dates.micros_between("sent_at", "reversed_at")
         pairs = (
-            reversals.withColumn("lane", every_lane)
-            .join(submissions.withColumn("lane", own_lane), ["claim_id", "lane"])
-            .where(waited.between(0, self._reach))
+            reversals.withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
+            .join(submissions, is_match)
             .select(
                 *reversals.columns,
                 F.col("message_id").alias("submit_id"),

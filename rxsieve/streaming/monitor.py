@@ -1,8 +1,9 @@
 """What all monitors share: the message stream, and starting, stopping and resuming.
 
-No monitor drops a late message, so none uses a watermark and the results do not depend on how the
-stream is cut into batches. State therefore grows with the stream; it lives in RocksDB, on disk,
-and in the checkpoint under the monitor's folder.
+By default no monitor drops a late message, so results do not depend on how the stream is cut into
+batches. State then grows with the stream; it lives in RocksDB, on disk, and in the checkpoint under
+the monitor's folder. Where senders guarantee delivery within some time, a stream opened with that
+``max_delay`` lets Spark discard older state.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +18,9 @@ from rxsieve.sources.batch_tables import BatchTable, UpsertTable
 from rxsieve.sources.filesystem import is_file, literal_path
 from rxsieve.sources.tables import table_path
 
+# The id alone identifies a message. With the time in the key, a watermark can expire it.
+DELIVERY_KEY = ["message_id", "sent_at"]
+
 _STATE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
@@ -27,10 +31,13 @@ STATE_SETTINGS = {
 }
 
 
-def message_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+def message_stream(
+    spark: SparkSession, path: str, files_per_batch: int = 1000, max_delay: str | None = None
+) -> DataFrame:
     """Stream the claim messages in the Parquet files that land in the folder ``path``.
 
-    ``path`` may also be a single file.
+    ``path`` may also be a single file. ``max_delay``, such as ``"14 days"``, sets a watermark: a
+    message sent that much earlier than the newest one seen may be ignored.
     """
     pattern = literal_path(path)
     if is_file(spark, path):
@@ -38,7 +45,8 @@ def message_stream(spark: SparkSession, path: str, files_per_batch: int = 1000)
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    messages = reader.parquet(pattern)
+    return messages if max_delay is None else messages.withWatermark("sent_at", max_delay)
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +55,8 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_once(messages: DataFrame, *columns: str) -> DataFrame:
-    """The message_id and ``columns`` of each message, without its redeliveries."""
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+    """The message_id, sent_at and ``columns`` of each message, without its redeliveries."""
+    return messages.select(*DELIVERY_KEY, *columns).dropDuplicates(DELIVERY_KEY)
 
 
 class Monitor(ABC):

@@ -12,7 +12,13 @@ from rxsieve.functions.text import row_per_name
 from rxsieve.operators.messages import is_type
 from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.sources.batch_tables import BatchTable, UpsertTable
-from rxsieve.streaming.monitor import Monitor, delivered_once, once_per_batch, stream_messages
+from rxsieve.streaming.monitor import (
+    DELIVERY_KEY,
+    Monitor,
+    delivered_once,
+    once_per_batch,
+    stream_messages,
+)
 from rxsieve.workspace import new_folder
 
 
@@ -29,7 +35,7 @@ class RuleAlerts(Monitor):
         alerts = (
             messages.where(is_type("SUBMIT", "CORRECT"))
             .select("message_id", rule_name, "claim_id", "pharmacy_id", "sent_at")
-            .dropDuplicates(["message_id", "rule_name"])
+            .dropDuplicates([*DELIVERY_KEY, "rule_name"])
         )
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 
@@ -54,7 +60,7 @@ class HourlyErrorRate(Monitor):
         self._hours = UpsertTable(spark, f"{folder}/hours", self.SCHEMA, keys)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        columns = ("sent_at", "received_at", "plan_type", "data_quality_flag")
+        columns = ("received_at", "plan_type", "data_quality_flag")
         is_late = micros_between("sent_at", "received_at") > MICROS_PER_HOUR
         hours = (
             delivered_once(messages.where(is_type("SUBMIT")), *columns)

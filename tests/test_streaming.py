@@ -25,9 +25,9 @@ def arrive(spark, tmp_path):
     """Land a file of messages, and return a stream that takes one file per batch."""
     landing = tmp_path / "landing"
 
-    def land(*messages):
+    def land(*messages, max_delay=None):
         write_rows(landing / f"{len([*landing.glob('*')])}.parquet", [*messages], "claim_messages")
-        return message_stream(spark, str(landing), files_per_batch=1)
+        return message_stream(spark, str(landing), files_per_batch=1, max_delay=max_delay)
 
     # A zone that is off by half an hour would show any use of local time.
     settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Kolkata"}
@@ -95,3 +95,25 @@ def test_live_figures_follow_a_claim_through_its_versions(spark, tmp_path, arriv
     for arrival, expected in steps:
         figures = monitor.catch_up(arrive(arrival))
         assert rows_of(figures, "claim_status", "total_claims", "total_paid") == expected
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_a_delay_limit_that_is_kept_changes_nothing(spark, awkward_dir, tmp_path, arrive, name):
+    monitor_class, _ = MONITORS[name]
+    history = [read_claims(spark, awkward_dir)] * (monitor_class is billing.DuplicateBilling)
+    messages = awkward_tables(seed=1)["claim_messages"]
+    arrive(*messages[0::2])
+    stream = arrive(*messages[1::2], max_delay="9 days")
+    result = monitor_class(spark, str(tmp_path / "monitor"), *history).catch_up(stream)
+    assert_as_stated(result, name, awkward_dir)
+
+
+def test_a_delay_limit_expires_old_state(spark, tmp_path, arrive):
+    monitor = billing.ReversalMatches(spark, str(tmp_path / "monitor"))
+    arrive(message(1), message(2, "REVERSE", 5), message(3, claim_id="C3"))
+    stream = arrive(message(4, minute=30 * 24 * 60, claim_id="C4"), max_delay="2 days")
+    assert rows_of(monitor.catch_up(stream), "reversal_id", "submit_id") == [(2, 1)]
+
+    state = spark.read.format("statestore").option("path", f"{monitor.folder}/checkpoint")
+    assert state.load(joinSide="left").isEmpty()
+    assert rows_of(state.load(joinSide="right"), "value.message_id") == [(4,)]

@@ -73,7 +73,14 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def write_named_table(rows: DataFrame, table: str, path: str) -> DataFrame:
-    """Like :func:`write_table`, and enter the table in the catalog under the name ``table``."""
+    """Like :func:`write_table`, and enter the table in the catalog under the name ``table``.
+
+    Raises ``FileExistsError`` if the catalog manages a table of that name, whose files it would
+    delete on giving the name away.
+    """
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+        raise FileExistsError(f"{table} names a table or view that this library did not make")
     replacing_writer(rows, path).saveAsTable(table, format="parquet", path=path)
     return rows.sparkSession.table(table)
 

@@ -65,6 +65,13 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, foreign)
     assert (tmp_path / foreign).read_text() == "not ours"
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(5).write.saveAsTable("someone_elses")
+    with pytest.raises(FileExistsError):
+        write_named_table(spark.range(3), "someone_elses", str(tmp_path))
+    assert spark.table("someone_elses").count() == 5
+
+
 def test_swapped_columns_fail_the_read(spark, tmp_path):
     swapped = HEADER.replace("claim_id,member_id", "member_id,claim_id")
     (tmp_path / "claims.csv").write_text(f"{swapped}\n{csv_line()}\n")

@@ -1,14 +1,12 @@
 """Finding claims that pass every rule and still look wrong."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions.hashing import digest
 from rxsieve.functions.rules import breaks_any_rule
 from rxsieve.scaling import ordered
 from rxsieve.scaling.joins import lookup_join
-from rxsieve.session import concurrently
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
 
@@ -40,12 +38,12 @@ def claim_anomaly_scores(claims: DataFrame) -> DataFrame:
             "supply_months": F.ceil(F.col("days_supply") / 30),
         }
     )
-    tables = concurrently(
-        claims.sparkSession, [partial(_surprises, described, aspect) for aspect in ASPECTS]
-    )
-    for (context, value), table in zip(ASPECTS.values(), tables):
-        keyed = described.withColumn("cell", F.struct(*context, value))
-        described = lookup_join(keyed, table, ["cell"], "inner")
+    cells = _surprise_per_cell(described)
+    for aspect_no, aspect in enumerate(ASPECTS):
+        known = cells.where(F.col("aspect_no") == aspect_no).select(
+            "cell", F.col("surprise").alias(f"{aspect}_surprise")
+        )
+        described = lookup_join(described.withColumn("cell", _cell(aspect)), known, ["cell"])
 
     surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
     greatest = F.greatest(*surprises.values())
@@ -69,13 +67,23 @@ def _band(value: Column) -> Column:
     return F.floor(F.log(_BAND_FACTOR, value) + 0.5)
 
 
-def _surprises(claims: DataFrame, aspect: str) -> DataFrame:
-    """Per ``cell`` of context and value: its information content less the context's entropy."""
+def _cell(aspect: str) -> Column:
+    """A short key for the claim's context and value in one aspect."""
     context, value = ASPECTS[aspect]
+    return digest(*context, value).alias("cell")
+
+
+def _surprise_per_cell(claims: DataFrame) -> DataFrame:
+    """Each cell's information content less its context's entropy, for all aspects in one scan."""
+    placements = [
+        F.struct(F.lit(number).alias("aspect_no"), digest(*context).alias("context"), _cell(aspect))
+        for number, (aspect, (context, _)) in enumerate(ASPECTS.items())
+    ]
+    placed = claims.select(F.inline(F.array(*placements)))
     count = F.col("count")
     cells = ordered.over_groups(
-        checkpoint(claims.groupBy(*context, value).count()),
-        keys=context,
+        checkpoint(placed.groupBy("aspect_no", "context", "cell").count()),
+        keys=["aspect_no", "context"],
         order=[],
         functions={
             "in_context": ordered.group_sum(count),
@@ -83,8 +91,8 @@ def _surprises(claims: DataFrame, aspect: str) -> DataFrame:
         },
     )
     excess = F.round(F.col("weighted_bits") / F.col("in_context") - F.log2(count), 3)
-    surprise = F.greatest(excess, F.lit(0.0)).alias(f"{aspect}_surprise")
-    return checkpoint(cells.select(F.struct(*context, value).alias("cell"), surprise))
+    surprise = F.greatest(excess, F.lit(0.0)).alias("surprise")
+    return checkpoint(cells.select("aspect_no", "cell", surprise))
 
 
 def run_claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

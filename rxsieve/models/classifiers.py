@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions import rules
 from rxsieve.models.frequency_model import FrequencyModel, banded, one_of, yes_no
-from rxsieve.operators.fill_history import THERAPY_KEY
 from rxsieve.scaling import ordered
-from rxsieve.schema import CLAIM_STATUSES, CLEAN, DEFECTS, DRUG_TIERS, PLAN_TYPES
+from rxsieve.schema import CLAIM_STATUSES, DRUG_TIERS, LABELS, PLAN_TYPES, THERAPY_KEY
 from rxsieve.sources.tables import read_claims, write_table
 from rxsieve.workspace import checkpoint, new_folder
 
-LABELS = (CLEAN, *DEFECTS)
-
 # Models learn from the claims dispensed before this day and are applied to all others.
 DEFAULT_CUTOFF = date(2025, 7, 1)
 
@@ -48,7 +45,7 @@ def defect_label_classifier(
 ) -> DataFrame:
     """Learn the label from labelled claims before ``cutoff`` and predict it for all others.
 
-    Stores the model at ``output/model`` and the recall per label at ``output/recall``.
+    Stores the ``model``, the ``predictions`` and the ``recall`` per label under ``output``.
     """
     is_training = _is_training_row("data_quality_flag", LABELS, cutoff)
     model = label_model()
@@ -63,6 +60,7 @@ def defect_label_classifier(
         F.element_at(F.lit(list(LABELS)), likeliest).alias("predicted_flag"),
         confidence.alias("confidence"),
     )
+    predictions = write_table(predictions, f"{output}/predictions")
     write_table(label_recall(predictions), f"{output}/recall")
     return predictions
 
@@ -85,7 +83,10 @@ def with_refill_timing(claims: DataFrame) -> DataFrame:
     Outcomes play no part, so it is known before a claim is adjudicated.
     """
     this = F.struct(*_SUBMISSION_ORDER)
-    neighbours = {"before": ordered.previous(this), "after": ordered.following(this)}
+    neighbours = {
+        "before": ordered.previous(*_SUBMISSION_ORDER),
+        "after": ordered.following(*_SUBMISSION_ORDER),
+    }
     in_order = ordered.over_groups(claims, THERAPY_KEY, _SUBMISSION_ORDER, neighbours)
     is_tied = this.eqNullSafe(F.col("before")) | this.eqNullSafe(F.col("after"))
     supply = F.col("before.days_supply")

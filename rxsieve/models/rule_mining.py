@@ -3,6 +3,7 @@
 Even clean claims hold some dirt, so a check is proposed if all but a ``tolerance`` of them pass.
 """
 
+import string
 from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -134,9 +135,8 @@ def _per_column(numbers: dict[str, int]) -> Column:
 
 def _format_of(text: Column) -> Column:
     """``text`` with each digit as 9, each capital as A and each small letter as a."""
-    for symbol, characters in _CHARACTER_CLASSES.items():
-        text = F.regexp_replace(text, characters, symbol)
-    return text
+    characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    return F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
 
 
 def _common(

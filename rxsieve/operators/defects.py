@@ -10,11 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions.hashing import random_below
 from rxsieve.functions.numbers import exactly, from_cents
 from rxsieve.functions.rules import all_filled, broken_rules, is_labelled
 from rxsieve.operators.duplicates import repeated_claim_ids
 from rxsieve.scaling.joins import lookup_join
-from rxsieve.scaling.sampling import mark_sample, random_below
+from rxsieve.scaling.sampling import mark_sample
 from rxsieve.schema import AMOUNT, CLEAN, DEFECTS
 from rxsieve.sources.tables import read_claims
 
@@ -114,6 +115,15 @@ def inject_formulary_conflict(assigned: DataFrame) -> DataFrame:
     )
 
 
+def inject_defects(assigned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Corrupt and label every claim that was assigned a defect."""
+    claims = inject_invalid_ndc(assigned, seed)
+    claims = inject_missing_npi(claims)
+    claims = inject_date_mismatch(claims, seed)
+    claims = inject_copay_exceeds_paid(claims, seed)
+    return inject_formulary_conflict(claims)
+
+
 def plant_defects(
     clean: DataFrame,
     rate: float = DEFAULT_RATE,
@@ -121,20 +131,13 @@ def plant_defects(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Give exactly ``rate`` of the claims one defect each, labelled as such."""
-    claims = assign_defects(mark_exact_sample(clean, rate, seed), weights, seed)
-    claims = inject_invalid_ndc(claims, seed)
-    claims = inject_missing_npi(claims)
-    claims = inject_date_mismatch(claims, seed)
-    claims = inject_copay_exceeds_paid(claims, seed)
-    claims = inject_formulary_conflict(claims)
-    return claims.select(*clean.columns)
+    assigned = assign_defects(mark_exact_sample(clean, rate, seed), weights, seed)
+    return inject_defects(assigned, seed).select(*clean.columns)
 
 
-def with_caught(planted: DataFrame) -> DataFrame:
-    """The claims labelled with a defect, and whether the rule of that name ``caught`` them."""
-    verdicts = [is_labelled(defect) & broken for defect, broken in broken_rules().items()]
-    labelled = planted.where(F.col("data_quality_flag").isin(*DEFECTS))
-    return labelled.withColumn("caught", F.greatest(*verdicts))
+def is_caught() -> Column:
+    """The claim breaks the rule for the defect with which it is labelled."""
+    return F.greatest(*(is_labelled(defect) & broken for defect, broken in broken_rules().items()))
 
 
 def run_mark_exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def mark_duplicates(claims: DataFrame) -> DataFrame:
     within_fill = {
         "place": ordered.position(),
         "occurrences": ordered.group_sum(F.lit(1)),
-        "kept_claim_id": ordered.first(F.col("claim_id")),
+        "kept_claim_id": ordered.first("claim_id"),
     }
-    numbered = ordered.over_groups(claims, FILL_KEY, PRECEDENCE, within_fill)
+    numbered = ordered.over_rare_groups(claims, FILL_KEY, PRECEDENCE, within_fill)
     return numbered.withColumn("is_duplicate", F.col("place") > 1).drop("place")
 
 
@@ -110,16 +110,15 @@ def _links(claims: DataFrame, max_days_apart: int, drug_columns: Sequence[str])
         .where(all_filled("drug"))
     )
     keys, order = ["member_id", "matched_on", "drug"], ["dispensing_date", "claim_id"]
-    chained = ordered.over_groups(
-        sightings, keys, order, {"before": ordered.previous(F.struct(*order))}, keep_slices=True
-    )
+    linked = ordered.over_groups(
+        sightings, keys, order, {"before": ordered.previous(*order)}, keep_slices=True
+    ).where(F.datediff("dispensing_date", "before.dispensing_date") <= max_days_apart)
+
+    # Few claims are linked to the one before, and only those pass through the next two windows.
     in_slice = ordered.slice_window(keys, order)
-    continues = F.datediff("dispensing_date", "before.dispensing_date") <= max_days_apart
-    entry = F.when(~continues.eqNullSafe(True), F.col("claim_id")).when(
-        F.row_number().over(in_slice) == 1, F.col("before.claim_id")
-    )
+    continues_run = F.lag(F.struct(*order)).over(in_slice).eqNullSafe(F.col("before"))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return chained.withColumn("entry", entry).select(
+    return linked.withColumn("entry", F.when(~continues_run, F.col("before.claim_id"))).select(
         F.col("claim_id").alias("node"), F.last("entry", ignorenulls=True).over(so_far).alias("hub")
     )
 

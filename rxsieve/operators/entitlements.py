@@ -13,10 +13,9 @@ from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month, first_day_of, month_number
 from rxsieve.functions.numbers import rounded_quotient, total_or_zero
 from rxsieve.functions.rules import all_filled, is_off_formulary, is_paid
-from rxsieve.operators.fill_history import THERAPY_KEY
 from rxsieve.scaling.hot_keys import find_hot_keys
 from rxsieve.scaling.joins import salted_join
-from rxsieve.schema import FILL_KEY, PLAN_TYPES, TOTAL
+from rxsieve.schema import FILL_KEY, PLAN_TYPES, THERAPY_KEY, TOTAL
 from rxsieve.sources.tables import read_claims, read_table
 from rxsieve.workspace import checkpoint
 

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numbers import exactly, total, total_or_zero
 from rxsieve.functions.rules import all_filled, is_paid, is_rejected, missing_npi
-from rxsieve.schema import FILL_KEY
+from rxsieve.schema import FILL_KEY, THERAPY_KEY
 from rxsieve.sources.tables import read_claims
 
-THERAPY_KEY = ("member_id", "ndc_code")
-
 
 def early_refills(claims: DataFrame, min_used: float = 0.75) -> DataFrame:
     """The paid fills that came before ``min_used`` of the previous fill's supply was used."""

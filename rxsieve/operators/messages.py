@@ -6,7 +6,7 @@ Messages arrive late, out of order and more than once. Only ``sent_at``, and aft
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.rules import all_filled, is_paid
@@ -34,10 +34,14 @@ def is_version() -> Column:
 
 def latest_versions(messages: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
     """Per claim, its last version: sent_at, message_id, message_type and the claim ``columns``."""
-    details = [name for name in columns if name != "claim_id"]
-    version = F.struct(*VERSION_ORDER, "message_type", *details)
-    latest = messages.where(is_version()).groupBy("claim_id").agg(F.max(version).alias("version"))
-    return latest.select("claim_id", "version.*")
+    # Spark applies the limit of one row in every task before the shuffle, so hot claims are safe.
+    newest_first = Window.partitionBy("claim_id").orderBy(*map(F.desc, VERSION_ORDER))
+    return (
+        messages.where(is_version())
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .select(*VERSION_ORDER, "message_type", *columns)
+    )
 
 
 def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
@@ -56,16 +60,20 @@ def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
 def claim_versions(messages: DataFrame) -> DataFrame:
     """Every version of every claim in full, with its period of validity and what it changed."""
     deliveries = messages.where(is_version()).select(*VERSION_ORDER, "message_type", *CLAIM_COLUMNS)
+    hot = find_hot_keys(deliveries, ["claim_id"])
+    if not hot:
+        # One shuffle then serves both to drop the redeliveries and to order the versions.
+        deliveries = deliveries.repartition("claim_id")
     versions = ordered.over_groups(
         deliveries.distinct(),
         keys=["claim_id"],
         order=VERSION_ORDER,
         functions={
             "version_no": ordered.position(),
-            "valid_to": ordered.following(F.col("sent_at")),
-            "before": ordered.previous(F.struct(*CLAIM_COLUMNS)),
+            "after": ordered.following("sent_at"),
+            "before": ordered.previous(*CLAIM_COLUMNS),
         },
-        hot=find_hot_keys(deliveries, ["claim_id"]),
+        hot=hot,
     )
     changed = {name: ~F.col(name).eqNullSafe(F.col(f"before.{name}")) for name in CLAIM_COLUMNS}
     return versions.select(
@@ -73,8 +81,8 @@ def claim_versions(messages: DataFrame) -> DataFrame:
         "message_type",
         F.col("version_no").cast("int"),
         F.col("sent_at").alias("valid_from"),
-        "valid_to",
-        (F.isnull("valid_to") & ~is_type("VOID")).alias("is_current"),
+        F.col("after.sent_at").alias("valid_to"),
+        (F.isnull("after") & ~is_type("VOID")).alias("is_current"),
         F.when(F.col("version_no") > 1, names_that_hold(changed)).alias("changed_columns"),
         *CLAIM_COLUMNS,
     )

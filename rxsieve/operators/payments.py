@@ -29,7 +29,7 @@ def improper_payment_exposure(claims: DataFrame) -> DataFrame:
     plan_paid = F.col("plan_paid_amount")
     overage = F.when(rules.copay_exceeds_paid(), F.col("copay_amount") - F.col("paid_amount"))
     return (
-        ordered.over_groups(paid, FILL_KEY, PRECEDENCE, {"place": ordered.position()})
+        ordered.over_rare_groups(paid, FILL_KEY, PRECEDENCE, {"place": ordered.position()})
         .groupBy("plan_type", dispensing_month())
         .agg(
             F.count("*").alias("paid_claims"),

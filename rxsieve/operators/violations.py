@@ -9,13 +9,7 @@ from rxsieve.functions.text import is_digits, names_that_hold, row_per_name
 from rxsieve.scaling.ordered import sort_evenly
 from rxsieve.sources.tables import read_claims
 
-CODE_LISTS = {
-    "plan_type": schema.PLAN_TYPES,
-    "drug_tier": schema.DRUG_TIERS,
-    "formulary_status": schema.FORMULARY_STATUSES,
-    "prior_auth_flag": schema.PRIOR_AUTH_FLAGS,
-    "claim_status": schema.CLAIM_STATUSES,
-}
+_CATEGORIES = ("plan_type", "drug_tier", "formulary_status", "prior_auth_flag", "claim_status")
 
 
 def ndc_status(claims: DataFrame) -> DataFrame:
@@ -102,7 +96,7 @@ def consistency_violations(claims: DataFrame) -> DataFrame:
         "CODE_MISSING": rules.is_rejected() & ~has_code,
         "CODE_UNEXPECTED": F.col("claim_status").isin("Paid", "Reversed") & has_code,
         "NPI_FORMAT": ~rules.missing_npi() & ~well_formed_npi,
-        **{name.upper(): ~F.col(name).isin(*values) for name, values in CODE_LISTS.items()},
+        **{name.upper(): ~F.col(name).isin(*schema.CODE_LISTS[name]) for name in _CATEGORIES},
     }
     return claims.select("claim_id", "member_id", row_per_name(problems).alias("problem"))
 

@@ -53,8 +53,8 @@ class ClaimStore:
 
         versions = latest_versions(messages, self._columns)
         if applied:
-            versions = checkpoint(versions)
-            stored = self._versions.read(only=_with_ids_of(versions))
+            mentioned = checkpoint(messages.select("claim_id").distinct())
+            stored = self._versions.read(only=_with_ids_of(mentioned))
             stored = stored.select("claim_id", F.struct(*VERSION_ORDER).alias("stored"))
             is_newer = F.isnull("stored") | (F.struct(*VERSION_ORDER) > F.col("stored"))
             versions = versions.join(stored, "claim_id", "left").where(is_newer)
@@ -84,8 +84,8 @@ class ClaimStore:
         return versions.where(~is_type("VOID")).select(*self._columns)
 
     def _overlay(self, loaded: DataFrame, versions: DataFrame) -> DataFrame:
-        versions = checkpoint(versions)
-        untouched = lookup_join(loaded, versions.select("claim_id"), ["claim_id"], "left_anti")
+        replaced = checkpoint(versions.select("claim_id"))
+        untouched = lookup_join(loaded, replaced, ["claim_id"], "left_anti")
         return untouched.select(*self._columns).union(self._claims_in(versions))
 
 

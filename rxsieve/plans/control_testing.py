@@ -13,7 +13,7 @@ from rxsieve.schema import DEFECTS
 from rxsieve.session import concurrently
 from rxsieve.sources.claims_csv import write_claims_csv
 from rxsieve.sources.tables import read_claims, value_list, write_table
-from rxsieve.workspace import new_folder
+from rxsieve.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,12 @@ def planted_defect_recall(
     seed: int = defects.DEFAULT_SEED,
 ) -> DataFrame:
     """Per defect, how many planted claims its rule catches. The missed claims are stored."""
-    planted = defects.plant_defects(defects.clean_claims(claims), rate, weights, seed)
-    checked = defects.with_caught(planted)
-    write_table(checked.where(~F.col("caught")).drop("caught"), missed_path)
+    marked = defects.mark_exact_sample(defects.clean_claims(claims), rate, seed)
+    assigned = defects.assign_defects(marked.where("selected"), weights, seed)
+    corrupted = checkpoint(defects.inject_defects(assigned, seed))
+    write_table(corrupted.where(~defects.is_caught()).select(*claims.columns), missed_path)
     return (
-        checked.select(F.col("data_quality_flag").alias("defect"), "caught")
+        corrupted.select("defect", defects.is_caught().alias("caught"))
         .unionByName(value_list(claims.sparkSession, "defect", DEFECTS), allowMissingColumns=True)
         .groupBy("defect")
         .agg(

@@ -1,6 +1,7 @@
 """Bringing stored tables up to date with claim messages."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import total_or_zero
 from rxsieve.operators.messages import claim_versions, split_by_arrival
 from rxsieve.plans.claim_store import ClaimStore
+from rxsieve.session import concurrently
 from rxsieve.sources.batch_tables import BATCH_NO, UpsertTable
 from rxsieve.sources.tables import read_claims, read_messages, write_table
 from rxsieve.workspace import checkpoint, new_folder
@@ -20,9 +22,12 @@ def merge_claim_messages(claims: DataFrame, batches: Iterable[DataFrame], folder
     After a stop, the same call carries on with the first batch that was not applied.
     """
     store = ClaimStore(claims.sparkSession, folder)
-    store.create(claims)
-    for batch_no, messages in enumerate(batches, start=1):
-        store.apply(messages, batch_no)
+
+    def apply_batches() -> None:
+        for batch_no, messages in enumerate(batches, start=1):
+            store.apply(messages, batch_no)
+
+    concurrently(claims.sparkSession, [partial(store.create, claims), apply_batches])
     return store.read()
 
 

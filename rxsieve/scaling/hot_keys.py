@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.rxsieve.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+MIN_HOT_KEY_ROWS = 50_000
 
 HOT_NO = "_hot_no"
 SHARES = "_shares"
@@ -46,28 +46,34 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), same_key, "left").drop(_KEY)
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """Sample the key ``columns`` for keys with more than ``spark.rxsieve.hotKeyRows`` rows.
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None = None) -> HotKeys:
+    """Sample the key ``columns`` for keys that are too large for one task; null is a key too.
 
-    Null is a key like any other. Only as many keys as there are shuffle partitions can exceed an
-    average partition, so that is the most this looks for. A known ``row_count``, or a bound on it,
-    spares the scan of a small table.
+    A key is too large if it alone would outweigh an average shuffle partition and has at least
+    ``MIN_HOT_KEY_ROWS``. The setting ``spark.rxsieve.hotKeyRows`` replaces both tests by a fixed
+    number of rows. If no key can have more than ``most_rows``, the scan may be spared.
     """
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if row_count is not None and row_count <= hot_rows:
+    configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    hot_rows = int(configured or MIN_HOT_KEY_ROWS)
+    if most_rows is not None and most_rows <= hot_rows:
         return HotKeys(tuple(columns))
 
     partitions = _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    # The rollup adds the size of the whole sample, as the one row whose key is null.
+    average_partition = 0 if configured else F.max("count").over(Window.partitionBy()) / partitions
     largest = (
         rows.select(*columns)
         .sample(fraction, seed=0)
-        .groupBy((F.struct(*columns) if columns else F.lit(True)).alias(_KEY))
+        .select((F.struct(*columns) if columns else F.lit(True)).alias(_KEY))
+        .rollup(_KEY)
         .count()
         .where(F.col("count") > hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(partitions)
+        .limit(partitions + 1)
+        .withColumn("oversized", F.isnotnull(_KEY) & (F.col("count") > average_partition))
+        .where("oversized")
         .toArrow()
     )
     if largest.num_rows == 0:

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rxsieve.functions.hashing import digest
 from rxsieve.scaling.hot_keys import HOT_NO, SHARES, HotKeys, find_hot_keys
+from rxsieve.scaling.joins import fits_broadcast
 from rxsieve.workspace import checkpoint
 
 SLICE = "_slice"
@@ -27,11 +29,13 @@ class GroupFunction:
     ``summary`` aggregates one slice, given the sort key. ``carry`` turns the summaries, through a
     window over the group's slices, into what one slice needs. ``value`` gives a row's result from
     that carry, which is null in an uncut group, and a window over the row's own slice.
+    ``alone`` is the result for a row that is its whole group, which takes no window.
     """
 
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     value: Callable[[Column, WindowSpec], Column]
+    alone: Column
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -52,6 +56,7 @@ def position() -> GroupFunction:
         summary=lambda _: F.count("*"),
         carry=lambda counts, slices: F.sum(counts).over(_before(slices)),
         value=lambda carry, rows: F.row_number().over(rows) + F.zeroifnull(carry).cast("long"),
+        alone=F.lit(1),
     )
 
 
@@ -61,6 +66,7 @@ def running_sum(amount: Column) -> GroupFunction:
         summary=lambda _: F.sum(amount),
         carry=lambda sums, slices: F.sum(sums).over(_before(slices)),
         value=lambda carry, rows: F.sum(amount).over(_so_far(rows)) + F.zeroifnull(carry),
+        alone=amount,
     )
 
 
@@ -70,39 +76,52 @@ def group_sum(amount: Column) -> GroupFunction:
         summary=lambda _: F.sum(amount),
         carry=lambda sums, slices: F.sum(sums).over(_whole(slices)),
         value=lambda carry, rows: F.coalesce(carry, F.sum(amount).over(_whole(rows))),
+        alone=amount,
     )
 
 
-def first(column: Column) -> GroupFunction:
+def first(column: str) -> GroupFunction:
     """``column`` in the first row of the group."""
-    boxed = F.struct(column.alias("value"))
+
+    # The carry is a struct, which tells a null first value from no carry.
+    def value(carry: Column, rows: WindowSpec) -> Column:
+        in_slice = F.first(column).over(_so_far(rows)).alias(column)
+        return F.coalesce(carry, F.struct(in_slice))[column]
+
     return GroupFunction(
-        summary=lambda order: F.min_by(boxed, order),
+        summary=lambda order: F.min_by(F.struct(column), order),
         carry=lambda firsts, slices: F.first(firsts).over(_so_far(slices)),
-        value=lambda carry, rows: F.coalesce(carry, F.first(boxed).over(_so_far(rows)))["value"],
+        value=value,
+        alone=F.col(column),
     )
 
 
-def previous(column: Column) -> GroupFunction:
-    """``column`` in the row before; null in the first row."""
-    boxed = F.struct(column.alias("value"))
+def previous(*columns: str) -> GroupFunction:
+    """A struct of ``columns`` in the row before; null in the first row."""
     return GroupFunction(
-        summary=lambda order: F.max_by(boxed, order),
+        summary=lambda order: F.max_by(F.struct(*columns), order),
         carry=lambda lasts, slices: F.lag(lasts).over(slices),
-        value=lambda carry, rows: F.coalesce(F.lag(boxed).over(rows), carry)["value"],
+        value=lambda carry, rows: F.coalesce(_neighbour(F.lag, columns, rows), carry),
+        alone=F.lit(None),
     )
 
 
-def following(column: Column) -> GroupFunction:
-    """``column`` in the row after; null in the last row."""
-    boxed = F.struct(column.alias("value"))
+def following(*columns: str) -> GroupFunction:
+    """A struct of ``columns`` in the row after; null in the last row."""
     return GroupFunction(
-        summary=lambda order: F.min_by(boxed, order),
+        summary=lambda order: F.min_by(F.struct(*columns), order),
         carry=lambda firsts, slices: F.lead(firsts).over(slices),
-        value=lambda carry, rows: F.coalesce(F.lead(boxed).over(rows), carry)["value"],
+        value=lambda carry, rows: F.coalesce(_neighbour(F.lead, columns, rows), carry),
+        alone=F.lit(None),
     )
 
 
+def _neighbour(shift: Callable[..., Column], columns: Sequence[str], rows: WindowSpec) -> Column:
+    # Shifting one struct would be shorter, but Spark would shuffle it beside its own columns.
+    fields = [shift(name).over(rows).alias(name) for name in columns]
+    return F.when(shift(F.lit(True)).over(rows), F.struct(*fields))
+
+
 def over_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -130,6 +149,35 @@ def over_groups(
     return sliced.select(*rows.columns, *added, *([SLICE, TIE] if keep_slices else []))
 
 
+def over_rare_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    functions: dict[str, GroupFunction],
+) -> DataFrame:
+    """Like :func:`over_groups`, for wide rows of which few share their ``keys`` with another.
+
+    Only hashes of the keys are shuffled at first. If the repeated ones are few enough to
+    broadcast, all other rows bypass the shuffle and the sort. Equal hashes of different keys just
+    send a row through the window without need.
+    """
+    hashed = rows.withColumn("_digest", digest(*keys))
+    repeated = checkpoint(hashed.groupBy("_digest").count().where(F.col("count") > 1))
+    (largest_group,) = repeated.agg(F.zeroifnull(F.max("count"))).first()
+    digests = repeated.drop("count")
+    if not fits_broadcast(digests):
+        return over_groups(rows, keys, order, functions, find_hot_keys(rows, keys, largest_group))
+
+    grouped, single = (
+        hashed.join(F.broadcast(digests), "_digest", how).drop("_digest")
+        for how in ("left_semi", "left_anti")
+    )
+    hot = find_hot_keys(grouped, keys, largest_group)
+    return over_groups(grouped, keys, order, functions, hot).unionByName(
+        single.withColumns({name: each.alone for name, each in functions.items()})
+    )
+
+
 def slice_window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window over one slice of a group, in the group's order."""
     return Window.partitionBy(SLICE, *keys).orderBy(*order, TIE)

@@ -1,26 +1,17 @@
-"""Random choices that depend on a seed and on the row's content, never on the partitioning."""
+"""Samples of exact size that depend on a seed and the rows' content, never on the partitioning."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxsieve.functions.hashing import digest, seeded_hash
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.workspace import checkpoint
 
 _BUCKET_BITS = 14
 
 
-def seeded_hash(seed: int, purpose: str, *identity: Column | str) -> Column:
-    """A random 64-bit number for each ``identity``; different purposes are independent."""
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity)
-
-
-def random_below(bound: int, seed: int, purpose: str, *identity: Column | str) -> Column:
-    """A uniform integer from 0 to ``bound - 1``."""
-    return F.pmod(seeded_hash(seed, purpose, *identity), F.lit(bound)).cast("int")
-
-
 def mark_sample(
     rows: DataFrame,
     strata: Sequence[str],
@@ -36,8 +27,7 @@ def mark_sample(
     Every row gets a lottery ticket and the lowest tickets win. Nothing sorts a whole stratum: a
     histogram shows which narrow range of tickets holds the last winner, and only that is ranked.
     """
-    # Hashing skips nulls, so their places are hashed too.
-    number = seeded_hash(seed, "sample", *strata, *identity, *map(F.isnull, identity))
+    number = seeded_hash(seed, "sample", digest(*strata, *identity))
     ticketed = rows.withColumns(
         {
             "_stratum": F.struct(*strata) if strata else F.lit(0),

@@ -64,6 +64,9 @@ MESSAGE_SCHEMA = StructType(
 # A fill is one drug handed to one member on one day. It should be billed once.
 FILL_KEY = ("member_id", "ndc_code", "dispensing_date")
 
+# A therapy is one member's use of one drug over time.
+THERAPY_KEY = ("member_id", "ndc_code")
+
 NDC_DIGITS = 11
 NPI_DIGITS = 10
 
@@ -74,6 +77,14 @@ HIGH_TIERS = ("Tier 4", "Specialty")
 FORMULARY_STATUSES = ("On-Formulary", "Off-Formulary")
 PRIOR_AUTH_FLAGS = ("Y", "N")
 CLAIM_STATUSES = ("Paid", "Rejected", "Reversed")
+REJECTION_CODES = (
+    "NDC_NOT_COVERED",
+    "PA_REQUIRED",
+    "REFILL_TOO_SOON",
+    "MEMBER_NOT_ELIGIBLE",
+    "QTY_LIMIT_EXCEEDED",
+    "DUPLICATE_CLAIM",
+)
 
 # The quality labels that a source may put in data_quality_flag.
 CLEAN = "CLEAN"
@@ -84,6 +95,17 @@ DEFECTS = (
     "COPAY_EXCEEDS_PAID",
     "FORMULARY_CONFLICT",
 )
+LABELS = (CLEAN, *DEFECTS)
+
+CODE_LISTS = {
+    "plan_type": PLAN_TYPES,
+    "drug_tier": DRUG_TIERS,
+    "formulary_status": FORMULARY_STATUSES,
+    "prior_auth_flag": PRIOR_AUTH_FLAGS,
+    "claim_status": CLAIM_STATUSES,
+    "rejection_code": REJECTION_CODES,
+    "data_quality_flag": LABELS,
+}
 
 # The message types that make a new version of a claim.
 VERSION_TYPES = ("SUBMIT", "CORRECT", "REVERSE", "VOID")

@@ -1,6 +1,7 @@
 """The skew-proof building blocks agree with their plain counterparts, and do spread the load."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -46,8 +47,15 @@ def test_only_oversized_keys_are_hot(skewed):
     assert not find_hot_keys(skewed.where("key != 'copies'"), ["key"])
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_group_functions_equal_a_plain_window(skewed, keys):
+def test_by_default_a_key_is_hot_only_if_it_outweighs_a_partition(spark):
+    rest = F.col("id") % 12
+    key = F.when(rest < 4, -1).when(rest == 4, -2).otherwise(F.col("id"))
+    rows = spark.range(1_200_000).select(key.alias("key"))
+    assert [row[0].key for row in find_hot_keys(rows, ["key"]).table.collect()] == [-1]
+    assert not find_hot_keys(rows.limit(30_000), ["key"])
+
+
+def _sliced_and_plain_functions(keys):
     value, amount = F.col("value"), F.zeroifnull("value")
     window = Window.partitionBy(*keys).orderBy("value", "key")
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
@@ -55,14 +63,29 @@ def test_group_functions_equal_a_plain_window(skewed, keys):
         "position": (ordered.position(), F.row_number().over(window)),
         "running": (ordered.running_sum(amount), F.sum(amount).over(so_far)),
         "whole": (ordered.group_sum(value), F.sum(value).over(Window.partitionBy(*keys))),
-        "first": (ordered.first(value), F.first(value).over(so_far)),
-        "previous": (ordered.previous(value), F.lag(value).over(window)),
-        "following": (ordered.following(value), F.lead(value).over(window)),
+        "first": (ordered.first("value"), F.first(value).over(so_far)),
+        "previous": (ordered.previous("key", "value"), F.lag(F.struct("key", value)).over(window)),
+        "following": (ordered.following("value"), F.lead(F.struct(value)).over(window)),
     }
-    functions = {name: sliced for name, (sliced, _) in pairs.items()}
+    return ({name: pair[side] for name, pair in pairs.items()} for side in range(2))
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_group_functions_equal_a_plain_window(skewed, keys):
+    functions, plain = _sliced_and_plain_functions(keys)
     result = ordered.over_groups(skewed, keys, ["value", "key"], functions)
-    plain = skewed.withColumns({name: plain for name, (_, plain) in pairs.items()})
-    assert rows_of(result) == rows_of(plain)
+    assert Counter(result.collect()) == Counter(skewed.withColumns(plain).collect())
+    assert _largest_partition(result) < ROWS / 8
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_rare_groups_equal_a_plain_window(spark, skewed, broadcast_bytes):
+    singles = spark.range(1000, 3000).select(F.col("id").cast("string"), F.nullif("id", F.lit(1001)))
+    rows = skewed.union(singles)
+    functions, plain = _sliced_and_plain_functions(["key"])
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        result = ordered.over_rare_groups(rows, ["key"], ["value", "key"], functions)
+    assert Counter(result.collect()) == Counter(rows.withColumns(plain).collect())
     assert _largest_partition(result) < ROWS / 8
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsieve.operators import defects, findings
+from rxsieve.operators import defects, findings, gate
 from rxsieve.plans import control_testing, end_to_end, loading, reporting, validation
 from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.plans.cleansing import deduplicate_claims, quarantine_split
@@ -17,6 +17,7 @@ from rxsieve.sources.claims_csv import write_claims_csv
 from rxsieve.sources.tables import scan_claims, write_table
 from rxsieve.streaming import billing, quality
 from rxsieve.streaming.monitor import message_stream
+from rxsieve.workspace import checkpoint
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -64,6 +65,15 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validation.validation_suite(spark, "claims_to_validate", args.output)
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the quality gate's checks, and exit with an error if one of them fails."""
+    limits = gate.DEFAULT_LIMITS | dict(args.limit)
+    checks = checkpoint(gate.quality_gate(_claims(spark, args.claims), limits))
+    checks.show(len(limits))
+    if failed := [check.check_name for check in checks.collect() if not check.passed]:
+        raise SystemExit(f"The quality gate failed: {', '.join(failed)}")
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the dashboard's tables from CSV files."""
     return reporting.dashboard_refresh(spark, args.inbox, args.output)
@@ -110,7 +120,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         raise SystemExit(f"{args.monitor} needs --history")
     history = [_claims(spark, args.history)] if needs_history else []
     monitor = monitor_class(spark, args.output, *history)
-    messages = message_stream(spark, args.messages)
+    messages = message_stream(spark, args.messages, max_delay=args.max_delay)
     if args.every is None:
         return monitor.catch_up(messages)
     monitor.start(messages, processingTime=args.every).awaitTermination()
@@ -123,9 +133,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(result, f"{args.output}/{args.name}") if args.output else result
 
 
-def _weight(text: str) -> tuple[str, float]:
-    defect, weight = text.split("=")
-    return defect, float(weight)
+def _named_number(text: str) -> tuple[str, float]:
+    name, number = text.split("=")
+    return name, float(number)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -150,10 +160,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("deduplicate", _deduplicate, "claims", "output")
     add("export", _export, "claims", "output")
 
+    add("gate", _gate, "claims").add_argument(
+        "--limit", type=_named_number, action="append", default=[], metavar="CHECK=PERCENT"
+    )
+
     plant = add("plant", _plant, "claims", "output")
     plant.add_argument("--rate", type=float, default=defects.DEFAULT_RATE)
     plant.add_argument("--seed", type=int, default=defects.DEFAULT_SEED)
-    plant.add_argument("--weight", type=_weight, action="append", metavar="DEFECT=WEIGHT")
+    plant.add_argument("--weight", type=_named_number, action="append", metavar="DEFECT=WEIGHT")
 
     merge = add("merge", _merge, "claims", "messages", "output")
     merge.add_argument("--batch", type=int, required=True, help="rises with every new batch")
@@ -162,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("monitor", choices=MONITORS)
     watch.add_argument("--history", help=_PLACES["claims"])
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    watch.add_argument("--max-delay", help='bound the state by a lateness such as "14 days"')
 
     queries = dict(sorted(all_queries().items()))
     query = add("query", _query)

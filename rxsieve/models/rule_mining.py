@@ -3,38 +3,19 @@
 Even clean claims hold some dirt, so a check is proposed if all but a ``tolerance`` of them pass.
 """
 
-import string
-from collections.abc import Container, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 from functools import partial
-from itertools import combinations, groupby, permutations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions.rules import is_flagged
-from rxsieve.operators.profiling import shown, value_counts
-from rxsieve.scaling import ordered
-from rxsieve.schema import AMOUNT_COLUMNS, CLAIM_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS
+from rxsieve.models.dependencies import dependency_failures, possible_dependencies
+from rxsieve.models.rule_candidates import Candidate, CleanProfile
 from rxsieve.session import concurrently
 from rxsieve.sources.tables import read_claims
-from rxsieve.workspace import checkpoint
-
-# The label defines what is learned from, so there is nothing to learn about it.
-_COLUMNS = tuple(name for name in CLAIM_COLUMNS if name != "data_quality_flag")
-_COUNT_COLUMNS = tuple(name for name in TYPED_COLUMNS if name not in DATE_COLUMNS + AMOUNT_COLUMNS)
-
-# Rarer values and formats are taken for dirt. This also bounds how many can be collected.
-_MIN_SHARE = 0.002
-_MAX_LIST_VALUES = 60
-_MAX_CONDITION_VALUES = 5
-_MAX_FORMATS = 5
-
-_CHARACTER_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
-
-# A column can only be seen to determine another if its values repeat this often on average.
-_MIN_ROWS_PER_KEY = 3
 
 _RULE_SCHEMA = """
     rule_kind STRING, column_name STRING, condition STRING, related_column STRING,
@@ -42,16 +23,6 @@ _RULE_SCHEMA = """
 """
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A check on single claims. A claim fails if ``condition``, in Spark SQL, is false."""
-
-    rule_kind: str
-    column_name: str
-    condition: str
-    related_column: str | None = None
-
-
 def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Propose checks, each with the number of clean and of flagged claims that fail it.
 
@@ -61,44 +32,18 @@ def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> Da
     a ``condition`` that :func:`rule_failures` can apply. A check that flagged claims fail far more
     often than clean ones is a good addition to the suite.
     """
-    spark = claims.sparkSession
     clean = claims.where(~is_flagged())
-    counts = checkpoint(value_counts(clean).where(F.col("column_name").isin(*_COLUMNS)))
-    columns = {row.column_name: row for row in _column_sizes(counts).collect()}
-    filled = _per_column({name: column.filled for name, column in columns.items()})
-
-    text = F.col("text")
-    values, formats, ranges = concurrently(
-        spark,
+    profile = CleanProfile(clean, tolerance)
+    keys, dependents = profile.key_columns(), profile.varying_columns()
+    rules, pairs = concurrently(
+        claims.sparkSession,
         [
-            partial(_common, counts, text, filled, tolerance),
-            partial(_common, counts, _format_of(text), filled, tolerance),
-            partial(_ranges, counts, filled, tolerance),
+            partial(_evaluate, claims, profile.candidates()),
+            partial(possible_dependencies, clean, keys, dependents, tolerance),
         ],
     )
-    lists = {name: found for name, found in values.items() if len(found) <= _MAX_LIST_VALUES}
-    formats = {name: found for name, found in formats.items() if name not in lists}
-    optional = [name for name, size in columns.items() if size.filled < (1 - tolerance) * size.rows]
-    candidates = [
-        *(Candidate("NOT_NULL", name, f"{name} IS NOT NULL") for name in _COLUMNS),
-        *_value_rules(lists, formats),
-        *ranges,
-        *_arithmetic_rules(set(columns) - set(optional)),
-        *_presence_rules(optional, lists),
-    ]
-    keys = [
-        name
-        for name in TEXT_COLUMNS
-        if name in columns and name not in lists
-        if columns[name].filled >= _MIN_ROWS_PER_KEY * columns[name].values > 0
-    ]
-    # Anything determines a column that hardly varies.
-    dependents = [
-        name for name, size in columns.items() if size.commonest < (1 - 3 * tolerance) * size.filled
-    ]
-    rules = _evaluate(claims, candidates)
-    if pairs := _possible_dependencies(clean, keys, dependents, tolerance):
-        rules = rules.unionByName(_dependencies(clean, pairs), allowMissingColumns=True)
+    if pairs:
+        rules = rules.unionByName(dependency_failures(clean, pairs), allowMissingColumns=True)
     clean_failure_rate = F.try_divide("clean_failures", "clean_claims")
     return rules.where(clean_failure_rate <= tolerance).withColumns(
         {
@@ -115,114 +60,6 @@ def rule_failures(claims: DataFrame, conditions: Iterable[str]) -> DataFrame:
     return claims.select("claim_id", F.explode(failed).alias("condition"))
 
 
-def _column_sizes(counts: DataFrame) -> DataFrame:
-    has_value = F.isnotnull("text") | F.isnotnull("number")
-    filled_rows = F.when(has_value, F.col("row_count")).otherwise(0)
-    return counts.groupBy("column_name").agg(
-        F.sum("row_count").alias("rows"),
-        F.sum(filled_rows).alias("filled"),
-        F.max(filled_rows).alias("commonest"),
-        F.count_if(has_value).alias("values"),
-    )
-
-
-def _per_column(numbers: dict[str, int]) -> Column:
-    return F.coalesce(
-        *(F.when(F.col("column_name") == name, number) for name, number in numbers.items()),
-        F.lit(0),
-    )
-
-
-def _format_of(text: Column) -> Column:
-    """``text`` with each digit as 9, each capital as A and each small letter as a."""
-    characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
-    return F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
-
-
-def _common(
-    counts: DataFrame, value: Column, filled: Column, tolerance: float
-) -> dict[str, list[str]]:
-    """The common values, sorted, of each text column in which they cover nearly all rows."""
-    shares = (
-        counts.where(F.isnotnull("text"))
-        .groupBy("column_name", value.alias("value"))
-        .agg((F.sum("row_count") / filled).alias("share"))
-        .where(F.col("share") >= _MIN_SHARE)
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list("value")).alias("common"), F.sum("share").alias("share"))
-        .where(F.col("share") >= 1 - tolerance)
-    )
-    return {row.column_name: row.common for row in shares.collect()}
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _pattern(shape: str) -> str:
-    """The regular expression for a format such as AA9999."""
-    runs = ((symbol, len(list(run))) for symbol, run in groupby(shape))
-    return "".join(
-        _CHARACTER_CLASSES.get(symbol, rf"\x{{{ord(symbol):x}}}") + f"{{{length}}}"
-        for symbol, length in runs
-    )
-
-
-def _value_rules(lists: dict[str, list[str]], formats: dict[str, list[str]]) -> Iterator[Candidate]:
-    for name, values in lists.items():
-        yield Candidate("VALUE_LIST", name, f"{name} IN ({', '.join(map(_quoted, values))})")
-    for name, shapes in formats.items():
-        if len(shapes) <= _MAX_FORMATS:
-            pattern = rf"\A({'|'.join(map(_pattern, shapes))})\z"
-            yield Candidate("FORMAT", name, f"{name} RLIKE {_quoted(pattern)}")
-
-
-def _ranges(counts: DataFrame, filled: Column, tolerance: float) -> list[Candidate]:
-    """For each date and number, the range that leaves out a sixth of the tolerance at each end."""
-    rows, number = F.col("row_count"), F.col("number")
-    running = ordered.over_groups(
-        counts.where(number.isNotNull()),
-        keys=["column_name"],
-        order=["number"],
-        functions={"reached": ordered.running_sum(rows)},
-    )
-    tail = filled * tolerance / 6
-    no_text = F.lit(None).cast("string")
-    bounds = (
-        running.where((F.col("reached") > tail) & (F.col("reached") - rows < filled - tail))
-        .groupBy("column_name")
-        .agg(shown(no_text, F.min(number)), shown(no_text, F.max(number)))
-    )
-    rules = []
-    for name, *ends in bounds.collect():
-        low, high = (f"DATE '{end}'" if name in DATE_COLUMNS else end for end in ends)
-        rules.append(Candidate("RANGE", name, f"{name} BETWEEN {low} AND {high}"))
-    return rules
-
-
-def _arithmetic_rules(required: Container[str]) -> Iterator[Candidate]:
-    """Relations among the ``required`` columns; one with a mostly empty column would never fail."""
-    dates, counts, amounts = (
-        [name for name in alike if name in required]
-        for alike in (DATE_COLUMNS, _COUNT_COLUMNS, AMOUNT_COLUMNS)
-    )
-    for comparable in (dates, counts, amounts):
-        for low, high in permutations(comparable, 2):
-            yield Candidate("ORDER", low, f"{low} <= {high}", high)
-    for whole in amounts:
-        for parts in combinations([name for name in amounts if name != whole], 2):
-            yield Candidate("SUM", whole, f"{whole} = {' + '.join(parts)}")
-
-
-def _presence_rules(optional: Sequence[str], lists: dict[str, list[str]]) -> Iterator[Candidate]:
-    short_lists = {name: each for name, each in lists.items() if len(each) <= _MAX_CONDITION_VALUES}
-    for name in optional:
-        for other, values in short_lists.items():
-            for value in values if other != name else ():
-                condition = f"({name} IS NOT NULL) = ({other} = {_quoted(value)})"
-                yield Candidate("FILLED_WHEN", name, condition, other)
-
-
 def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """Count, in one scan, the clean and the flagged claims that fail each candidate."""
     failures = F.array(*(F.count_if(~F.expr(each.condition)) for each in candidates))
@@ -237,66 +74,6 @@ def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     return claims.sparkSession.createDataFrame(pa.Table.from_pylist(rules), _RULE_SCHEMA)
 
 
-def _possible_dependencies(
-    clean: DataFrame, keys: Sequence[str], dependents: Sequence[str], tolerance: float
-) -> list[tuple[str, str]]:
-    """The pairs of key and other column that are worth an exact test.
-
-    Rows that agree in a value also agree in any bit of its hash. So if, within the keys, too many
-    rows disagree with the majority on one such bit, the pair is ruled out by sums alone.
-    """
-    if not keys or not dependents:
-        return []
-    hashes = [F.when(F.isnotnull(name), F.hash(name)).alias(name) for name in dependents]
-    per_key = (
-        clean.select(*hashes, F.array(*keys).alias("keys"))
-        .select(*dependents, F.posexplode("keys").alias("key_no", "key"))
-        .where(F.isnotnull("key"))
-        .groupBy("key_no", "key")
-        .agg(
-            *(F.count(name).alias(name) for name in dependents),
-            *(F.sum(F.getbit(name, F.lit(0))).alias(f"{name}_odd") for name in dependents),
-        )
-    )
-    minorities = []
-    for name in dependents:
-        rows, odd = F.col(name), F.col(f"{name}_odd")
-        minorities.append(F.try_divide(F.sum(F.least(odd, rows - odd)), F.sum(rows)).alias(name))
-    return [
-        (keys[row.key_no], name)
-        for row in per_key.groupBy("key_no").agg(*minorities).collect()
-        for name in dependents
-        if name != keys[row.key_no] and row[name] is not None and row[name] <= tolerance
-    ]
-
-
-def _dependencies(clean: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each pair, the claims that differ from the commonest value for their key."""
-    cells = [
-        F.struct(F.col(key).alias("key"), F.col(name).cast("string").alias("value"))
-        for key, name in pairs
-    ]
-    key_names, dependent_names = (F.lit(list(names)) for names in zip(*pairs))
-    return (
-        clean.select(F.posexplode(F.array(*cells)).alias("pair_no", "cell"))
-        .select("pair_no", "cell.*")
-        .where(F.isnotnull("key") & F.isnotnull("value"))
-        .groupBy("pair_no", "key", "value")
-        .count()
-        .groupBy("pair_no", "key")
-        .agg(F.sum("count").alias("claims"), F.max("count").alias("agreeing"))
-        .groupBy("pair_no")
-        .agg(F.sum("claims").alias("clean_claims"), F.sum("agreeing").alias("agreeing"))
-        .select(
-            F.lit("DEPENDENCY").alias("rule_kind"),
-            dependent_names[F.col("pair_no")].alias("column_name"),
-            key_names[F.col("pair_no")].alias("related_column"),
-            "clean_claims",
-            (F.col("clean_claims") - F.col("agreeing")).alias("clean_failures"),
-        )
-    )
-
-
 def run_suggested_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn candidate checks from the clean claims."""
     return suggested_validation_rules(read_claims(spark, data_dir))

@@ -1,5 +1,7 @@
 """What the columns really hold: value profiles, contradictions, and values lost in typing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,19 @@ from rxsieve.sources.tables import read_claims, read_table, value_list
 MEMBER_ATTRIBUTES = ("member_dob", "member_state", "plan_type")
 
 
-def value_counts(claims: DataFrame) -> DataFrame:
-    """The ``row_count`` of every value of every claim column, null included, from one scan.
+def value_counts(claims: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
+    """The ``row_count`` of every value of the claim ``columns``, null included, from one scan.
 
     Text is in ``text``. Dates, counts and amounts are in ``number``, as whole numbers that sort
     like the values; :func:`shown` turns either into text.
     """
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
     cells = []
-    for column_no, name in enumerate(CLAIM_COLUMNS):
+    for column_no, name in enumerate(columns):
         value = (F.col(name), no_number) if name in TEXT_COLUMNS else (no_text, _as_number(name))
         cells += [F.lit(column_no), *value]
-    names = F.array(*map(F.lit, CLAIM_COLUMNS))
-    stacked = F.stack(F.lit(len(CLAIM_COLUMNS)), *cells).alias("column_no", "text", "number")
+    names = F.array(*map(F.lit, columns))
+    stacked = F.stack(F.lit(len(columns)), *cells).alias("column_no", "text", "number")
     return (
         claims.select(stacked)
         .groupBy("column_no", "text", "number")

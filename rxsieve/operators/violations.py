@@ -1,4 +1,4 @@
-"""Lists of the claims that break a rule. The quality label plays no part in them."""
+"""The claims that break a rule. What a claim holds decides that, never its quality label."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,18 @@ def with_broken_rules(claims: DataFrame) -> DataFrame:
     )
 
 
+def label_by_rules(claims: DataFrame) -> DataFrame:
+    """Give the claims without a quality label that of the first rule they break, or else CLEAN.
+
+    The grade and the dashboard read the label, so this opens them to sources that supply none. The
+    column may be missing altogether. Labels that are filled stay as they are.
+    """
+    verdicts = [F.when(broken, defect) for defect, broken in rules.broken_rules().items()]
+    given = ["data_quality_flag"] if "data_quality_flag" in claims.columns else []
+    label = F.coalesce(*given, *verdicts, F.lit(schema.CLEAN))
+    return claims.withColumn("data_quality_flag", label)
+
+
 def consistency_violations(claims: DataFrame) -> DataFrame:
     """One row per claim and layout ``problem`` that the five defect rules do not look for.
 
@@ -126,6 +138,11 @@ def run_formulary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return formulary_conflicts(read_claims(spark, data_dir))
 
 
+def run_label_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the missing quality labels from the five rules."""
+    return label_by_rules(read_claims(spark, data_dir))
+
+
 def run_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the layout problems that the five rules miss."""
     return consistency_violations(read_claims(spark, data_dir))

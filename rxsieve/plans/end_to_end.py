@@ -47,6 +47,8 @@ class EndToEndRun:
             "findings": lambda folder: findings_report(self._claims(), folder),
             "summary": self._summarize,
         }
+        if self.is_finished("load") and (count := self.unloaded_files().count()):
+            log.warning("%d files arrived after the load stage and are not in this run", count)
         for stage, work in stages.items():
             if not self.is_finished(stage):
                 log.info("Running stage %s", stage)
@@ -65,6 +67,11 @@ class EndToEndRun:
             raise RuntimeError(f"The stage {stage} has not finished")
         return self._spark.read.parquet(f"{self._output}/{name}")
 
+    def unloaded_files(self) -> DataFrame:
+        """The file_name of each file that reached the inbox after the load stage had read it."""
+        present = deliveries.list_files(self._spark, self._inbox).select("file_name").distinct()
+        return present.join(self.result("load/files"), "file_name", "left_anti")
+
     def _marker(self, stage: str) -> str:
         return f"{self._output}/finished/{stage}"
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.rxsieve.hotKeyRows"
@@ -61,31 +61,36 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None
 
     partitions = _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    # The rollup adds the size of the whole sample, as the one row whose key is null.
-    average_partition = 0 if configured else F.max("count").over(Window.partitionBy()) / partitions
-    largest = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
-        .select((F.struct(*columns) if columns else F.lit(True)).alias(_KEY))
-        .rollup(_KEY)
-        .count()
-        .where(F.col("count") > hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(partitions + 1)
-        .withColumn("oversized", F.isnotnull(_KEY) & (F.col("count") > average_partition))
-        .where("oversized")
-        .toArrow()
-    )
-    if largest.num_rows == 0:
+    sample = rows.select(*columns).sample(fraction, seed=0)
+    keys, counts, sample_size = _commonest_keys(sample, partitions)
+    if not configured:
+        hot_rows = max(hot_rows, sample_size / fraction / partitions)
+    sizes = [count / fraction for count in counts if count / fraction > hot_rows]
+    if not sizes:
         return HotKeys(tuple(columns))
 
-    sizes = [count / fraction for count in largest["count"].to_pylist()]
     rows_per_share = max(sum(sizes) / partitions, hot_rows) / _SHARES_PER_PARTITION
     shares = [math.ceil(size / rows_per_share) for size in sizes]
-    table = pa.table({_KEY: largest[_KEY], HOT_NO: range(len(sizes)), SHARES: shares})
+    table = pa.table({_KEY: keys[: len(sizes)], HOT_NO: range(len(sizes)), SHARES: shares})
     return HotKeys(tuple(columns), spark.createDataFrame(table), rows_per_share)
 
 
+def _commonest_keys(sample: DataFrame, limit: int) -> tuple[pa.ChunkedArray, list[int], int]:
+    """The ``limit`` commonest rows of ``sample`` as structs, their counts, and its size."""
+    # The rollup adds the size as a row with a null key, which sorts first.
+    counted = (
+        sample.select(F.struct(*sample.columns or [F.lit(True)]).alias(_KEY))
+        .rollup(_KEY)
+        .count()
+        .orderBy(F.desc("count"), _KEY)
+        .limit(limit + 1)
+        .select(F.struct(f"{_KEY}.*").alias(_KEY), "count")
+        .toArrow()
+    )
+    sample_size, *counts = counted["count"].to_pylist() or [0]
+    return counted[_KEY][1:], counts, sample_size
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

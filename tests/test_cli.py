@@ -1,8 +1,13 @@
 """The commands, from their arguments to the tables they leave behind."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from rxsieve.cli import main
+from rxsieve.plans.claim_store import ClaimStore
+from rxsieve.queries import all_queries
 from tests.compare import assert_as_stated, rows_of
 from tests.made_up import claim, message, write_rows
 
@@ -31,3 +36,27 @@ def test_a_monitor_catches_up_and_stops(spark, tmp_path, capsys):
     assert "INVALID_NDC" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="--history"):
         main(["watch", "duplicate-billing", *places])
+
+
+def test_the_gate_fails_the_command_unless_its_limits_allow_the_defects(spark, tmp_path):
+    write_rows(tmp_path / "claims.parquet", [claim()] * 9 + [claim(ndc_code="123")], "claims")
+    command = ["gate", "--claims", f"{tmp_path}/claims.parquet"]
+    with pytest.raises(SystemExit, match="failed: INVALID_NDC$"):
+        main(command)
+    main([*command, "--limit", "INVALID_NDC=10"])
+
+
+def test_message_batches_are_merged_one_command_at_a_time(spark, tmp_path):
+    write_rows(tmp_path / "claims.parquet", [claim(), claim(claim_id="C2")], "claims")
+    write_rows(tmp_path / "1.parquet", [message(1, "VOID")], "claim_messages")
+    write_rows(tmp_path / "2.parquet", [message(2, claim_id="C3")], "claim_messages")
+    places = ["--claims", f"{tmp_path}/claims.parquet", "--output", f"{tmp_path}/store"]
+    for batch in ["1", "2", "2"]:
+        main(["merge", *places, "--messages", f"{tmp_path}/{batch}.parquet", "--batch", batch])
+    merged = ClaimStore(spark, f"{tmp_path}/store").read()
+    assert rows_of(merged, "claim_id") == [("C2",), ("C3",)]
+
+
+def test_the_documentation_lists_every_query_once():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == sorted(all_queries())

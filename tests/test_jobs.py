@@ -115,6 +115,17 @@ def test_a_run_resumes_at_the_stage_in_which_it_stopped(spark, small_dir, tmp_pa
     assert run.result("findings").count() == 9
 
 
+def test_a_finished_run_warns_of_files_that_came_too_late(spark, tmp_path, caplog):
+    _deliver(tmp_path / "inbox", "1.csv", HEADER, csv_line())
+    run = EndToEndRun(spark, str(tmp_path / "inbox"), str(tmp_path / "run"))
+    summary = rows_of(run.run())
+    assert rows_of(run.run()) == summary and "not in this run" not in caplog.text
+
+    _deliver(tmp_path / "inbox", "2.csv", HEADER, csv_line())
+    assert rows_of(run.run()) == summary and "not in this run" in caplog.text
+    assert rows_of(run.unloaded_files()) == [("2.csv",)]
+
+
 def test_accepted_and_quarantined_claims_are_the_input(spark, awkward_dir, tmp_path):
     claims = read_claims(spark, awkward_dir)
     for _ in range(2):

@@ -80,8 +80,7 @@ def test_group_functions_equal_a_plain_window(skewed, keys):
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_rare_groups_equal_a_plain_window(spark, skewed, broadcast_bytes):
-    singles = spark.range(1000, 3000).select(F.col("id").cast("string"), F.nullif("id", F.lit(1001)))
-    rows = skewed.union(singles)
+    rows = skewed.union(spark.range(1000, 3000).selectExpr("string(id)", "nullif(id, 1001)"))
     functions, plain = _sliced_and_plain_functions(["key"])
     with session_settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         result = ordered.over_rare_groups(rows, ["key"], ["value", "key"], functions)

@@ -109,6 +109,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = ClaimStore(spark, args.output)
     store.create(_claims(spark, args.claims))
     store.apply(spark.read.parquet(args.messages), args.batch)
+    if args.publish:
+        write_table(store.read(), args.publish)
     return store.changes(args.batch).groupBy("sign").count()
 
 
@@ -171,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     merge = add("merge", _merge, "claims", "messages", "output")
     merge.add_argument("--batch", type=int, required=True, help="rises with every new batch")
+    merge.add_argument("--publish", help="path at which to store the merged claims as one table")
 
     watch = add("watch", _watch, "messages", "output")
     watch.add_argument("monitor", choices=MONITORS)

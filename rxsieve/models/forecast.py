@@ -1,33 +1,40 @@
 """Forecasting daily claim volume per plan.
 
-Spark counts the claims per plan and day. A Poisson regression on those counts, of which the
-calendar allows only a few thousand, gives each plan a level and all plans one weekly pattern, one
-trend and one yearly wave.
+A Poisson regression learns the weekly pattern, the trend and the yearly wave of all plans together.
+Growth changes pace and members change plans, so the recent weeks then set the level of the total
+and the share of each plan.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxsieve.functions.text import place_in
 from rxsieve.schema import PLAN_TYPES
 from rxsieve.sources.tables import read_claims
+from rxsieve.workspace import checkpoint
 
 DEFAULT_FIRST_DAY = date(2025, 12, 4)
 
 _DAYS_PER_YEAR = 365.25
 
-# How firmly each kind of coefficient is held near 0. With a short history this keeps the trend and
-# the yearly wave flat.
-_LEVEL_PENALTY, _WEEKDAY_PENALTY, _DRIFT_PENALTY = 1e-3, 1.0, 100.0
+# A day's weight in the level and the shares halves with every so many days of age.
+_HALF_LIFE = 42
+
+# Claims before a pause of this many days are strays, and not the start of the history.
+_LONGEST_PAUSE = 90
 
 # A day above this multiple of its weekday's median is taken for a bulk load, and for that median.
 _OUTLIER_FACTOR = 3
 
+# Small terms need large coefficients, which the ridge penalty allows only on strong evidence. With
+# a short history this keeps the trend and the yearly wave flat.
+_SLOW_TERM_SCALE = 0.1
+
 
 def claim_volume_forecast(
     claims: DataFrame,
@@ -40,70 +47,74 @@ def claim_volume_forecast(
 
     Only the ``history_days`` before ``first_day`` are learned from.
     """
+    day, count = F.col("day"), F.col("count")
     span = first_day - timedelta(history_days), first_day + timedelta(days - 1)
-    daily = (
+    daily = checkpoint(
         claims.where(F.col("plan_type").isin(*plan_types) & F.col("dispensing_date").between(*span))
-        .groupBy(
-            place_in(F.col("plan_type"), plan_types).alias("plan"),
-            F.datediff("dispensing_date", F.lit(span[0])).alias("day"),
-        )
+        .groupBy("plan_type", F.datediff("dispensing_date", F.lit(first_day)).alias("day"))
         .count()
-        .toArrow()
     )
-    counts = np.zeros((len(plan_types), history_days + days), dtype=np.int64)
-    counts[daily["plan"].to_numpy(), daily["day"].to_numpy()] = daily["count"].to_numpy()
-    history, actual = counts[:, :history_days], counts[:, history_days:]
-
-    horizon = [first_day + timedelta(ahead) for ahead in range(days)]
-    forecast = {
-        "plan_type": [plan for plan in plan_types for _ in horizon],
-        "dispensing_date": horizon * len(plan_types),
-        "actual_claims": actual.ravel(),
-        "forecast_claims": _extend(history, days).ravel(),
-    }
-    return claims.sparkSession.createDataFrame(pa.table(forecast))
-
-
-def _extend(history: np.ndarray, days: int) -> np.ndarray:
-    """The expected counts, per plan, of the ``days`` that follow ``history`` (plans by days)."""
-    if not history.any():
-        return np.zeros((len(history), days))
-    history = _without_outliers(history[:, _first_regular_day(history) :])
-    plans, known_days = history.shape
-    terms = _terms(plans, np.arange(-known_days, 0))
-    penalties = [_LEVEL_PENALTY] * plans + [_WEEKDAY_PENALTY] * 7 + [_DRIFT_PENALTY] * 3
-
-    observed = history.ravel()
-    expected = (observed + observed.mean()) / 2
-    for _ in range(25):
-        working = np.log(expected) + observed / expected - 1
-        weighted = terms.T * expected
-        coefficients = np.linalg.solve(weighted @ terms + np.diag(penalties), weighted @ working)
-        expected = np.exp(terms @ coefficients)
-    return np.exp(_terms(plans, np.arange(days)) @ coefficients).reshape(plans, days)
-
-
-def _first_regular_day(history: np.ndarray) -> int:
-    """The first busy day of the last stretch without a pause of months; strays lie before it."""
-    busy = np.flatnonzero(history.any(axis=0))
-    after_pause = busy[1:][np.diff(busy) > 90]
-    return after_pause[-1] if len(after_pause) else busy[0]
-
-
-def _without_outliers(history: np.ndarray) -> np.ndarray:
-    usual = np.empty(history.shape)
-    for weekday in range(min(7, history.shape[1])):
-        usual[:, weekday::7] = np.median(history[:, weekday::7], axis=1, keepdims=True)
-    return np.where(history > _OUTLIER_FACTOR * (usual + 2), usual, history)
-
-
-def _terms(plans: int, days: np.ndarray) -> np.ndarray:
-    """A row per plan and day: which plan, which weekday, the trend and the yearly wave."""
-    years = days / _DAYS_PER_YEAR
-    calendar = np.column_stack(
-        [np.eye(7)[days % 7], years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
+    past = daily.where(day < 0)
+    weights = past.groupBy("plan_type").agg(_recent_sum("count").alias("weight"))
+    share = F.zeroifnull(F.col("weight") / F.sum("weight").over(Window.partitionBy(day)))
+    return (
+        _forecast_totals(past, days)
+        .withColumn("plan_type", F.explode(F.lit(list(plan_types))))
+        .join(weights, "plan_type", "left")
+        .join(daily, ["plan_type", "day"], "left")
+        .select(
+            "plan_type",
+            F.date_add(F.lit(first_day), day).alias("dispensing_date"),
+            F.zeroifnull(count).alias("actual_claims"),
+            F.round(F.col("prediction") * share, 3).alias("forecast_claims"),
+        )
+    )
+
+
+def _forecast_totals(past: DataFrame, days: int) -> DataFrame:
+    """The ``prediction`` of all plans' claims for each ``day`` from 0 to ``days - 1``."""
+    horizon = past.sparkSession.range(days).select(F.col("id").cast("int").alias("day"))
+    # The history has one row per day. In one fixed order, it always gives the same fit.
+    history = checkpoint(_regular_totals(past).repartition(1).sortWithinPartitions("day"))
+    (claim_count,) = history.agg(F.sum("label")).first()
+    if not claim_count:
+        return horizon.withColumn("prediction", F.lit(0.0))
+    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / claim_count, tol=1e-4)
+    terms = _calendar_terms()
+    history, horizon = history.withColumn("features", terms), horizon.withColumn("features", terms)
+    model = regression.fit(history)
+    level = model.transform(history).agg(_recent_sum("label") / _recent_sum("prediction")).scalar()
+    return model.transform(horizon).select("day", (F.col("prediction") * level).alias("prediction"))
+
+
+def _recent_sum(column: str) -> Column:
+    return F.sum(F.col(column) * F.pow(2, F.col("day") / _HALF_LIFE))
+
+
+def _regular_totals(past: DataFrame) -> DataFrame:
+    """All plans' claims per day, as ``label``: 0 on idle days, and without strays or bulk loads."""
+    busy, count = F.col("busy_days"), F.col("count")
+    restarts = F.filter(busy, lambda day, place: day - F.get(busy, place - 1) > _LONGEST_PAUSE)
+    first_regular_day = F.coalesce(F.array_max(restarts), F.array_min(busy))
+    calendar = past.agg(F.sort_array(F.collect_set("day")).alias("busy_days")).select(
+        F.explode(F.sequence(first_regular_day, F.lit(-1))).alias("day")
+    )
+    usual = F.median(count).over(Window.partitionBy(F.pmod("day", F.lit(7))))
+    label = F.when(count > _OUTLIER_FACTOR * (usual + 2), usual).otherwise(count)
+    return (
+        calendar.join(past, "day", "left")
+        .groupBy("day")
+        .agg(F.zeroifnull(F.sum(count)).alias("count"))
+        .select("day", label.alias("label"))
     )
-    return np.hstack([np.repeat(np.eye(plans), len(days), axis=0), np.tile(calendar, (plans, 1))])
+
+
+def _calendar_terms() -> Column:
+    """What the regression knows of a ``day``: its weekday, its place in time and in the year."""
+    weekdays = [(F.pmod("day", F.lit(7)) == weekday).cast("double") for weekday in range(7)]
+    years = F.col("day") / _DAYS_PER_YEAR
+    slow_terms = [years, F.sin(math.tau * years), F.cos(math.tau * years)]
+    return array_to_vector(F.array(*weekdays, *(term * _SLOW_TERM_SCALE for term in slow_terms)))
 
 
 def run_claim_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

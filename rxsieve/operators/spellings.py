@@ -46,7 +46,7 @@ def _listed(text: Column, codes: Sequence[str]) -> Column:
 
 def _unpadded(text: Column, digits: int) -> Column:
     """The number that ``text`` holds between outer spaces; null if there are none."""
-    return F.when((F.trim(text) != text) & is_digits(F.trim(text), digits), F.trim(text))
+    return F.when((F.octet_length(text) > digits) & is_digits(F.trim(text), digits), F.trim(text))
 
 
 def _drug_code(text: Column) -> Column:
@@ -56,7 +56,7 @@ def _drug_code(text: Column) -> Column:
         F.lpad(F.split_part(code, F.lit("-"), F.lit(part_no)), width, "0")
         for part_no, width in enumerate(_NDC_PART_WIDTHS, start=1)
     ]
-    is_dashed = (F.length(code) > NDC_DIGITS) & code.rlike(_DASHED_NDC)
+    is_dashed = (F.octet_length(code) > NDC_DIGITS) & code.rlike(_DASHED_NDC)
     return F.when(is_dashed, F.concat(*parts)).otherwise(_unpadded(text, NDC_DIGITS))
 
 

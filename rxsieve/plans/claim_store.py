@@ -1,5 +1,6 @@
 """A stored claims table that messages keep up to date."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,6 +14,8 @@ from rxsieve.schema import CLAIM_COLUMNS, MESSAGE_SCHEMA
 from rxsieve.sources.batch_tables import BATCH_NO, BatchTable, UpsertTable
 from rxsieve.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class ClaimStore:
     """Claims as they were loaded, overlaid by the latest version of each claim with a message.
@@ -47,6 +50,7 @@ class ClaimStore:
         """
         applied = self._versions.batches()
         if batch_no in applied:
+            log.info("Skipping batch %d, which was applied before", batch_no)
             return
         if applied and batch_no < applied[-1]:
             raise ValueError(f"Batch {batch_no} comes after batch {applied[-1]} was applied")

@@ -1,5 +1,6 @@
 """Loading delivered CSV files: all at once, or as they arrive."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,6 +18,8 @@ from rxsieve.sources.batch_tables import BATCH_NO, BatchTable
 from rxsieve.sources.tables import read_table, write_named_table, write_table
 from rxsieve.workspace import checkpoint, new_folder
 
+log = logging.getLogger(__name__)
+
 LOADED_SCHEMA = StructType([StructField("file_name", StringType()), *CLAIM_SCHEMA])
 QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line_text STRING, reason STRING"
 LEDGER_SCHEMA = """
@@ -85,6 +88,7 @@ class FileLoader:
 
     def _load_batch(self, inbox: str, paths: Sequence[str]) -> None:
         batch_no = len(self._ledger.batches())
+        log.info("Loading batch %d from %d new files or segments", batch_no, len(paths))
         lines = deliveries.read_files(self._spark, inbox, paths)
         files = checkpoint(self._decide_files(lines))
         is_repeat = F.col("file_status") == "REPEAT"

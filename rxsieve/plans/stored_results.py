@@ -1,5 +1,6 @@
 """Storing a set of result tables, and summing up what was stored."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
@@ -11,6 +12,8 @@ from rxsieve.schema import TOTAL
 from rxsieve.session import concurrently
 from rxsieve.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 Report = Callable[[DataFrame], DataFrame]
 
 
@@ -20,7 +23,9 @@ def store_results(
     """Run the ``reports`` side by side, store each at ``output/NAME``, and return the tables."""
 
     def store(name: str) -> DataFrame:
-        return write_table(reports[name](claims), f"{output}/{name}")
+        table = write_table(reports[name](claims), f"{output}/{name}")
+        log.info("Stored %s/%s", output, name)
+        return table
 
     tables = concurrently(claims.sparkSession, [partial(store, name) for name in reports])
     return dict(zip(reports, tables))

@@ -4,6 +4,7 @@ The answer comes from a sample, but it only steers how work is spread. Results a
 whichever keys are found.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS_SETTING = "spark.rxsieve.hotKeyRows"
 MIN_HOT_KEY_ROWS = 50_000
 
@@ -69,6 +72,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None
     if not sizes:
         return HotKeys(tuple(columns))
 
+    log.info("Spreading %d hot keys of %s, with up to %d rows", len(sizes), columns, sizes[0])
     rows_per_share = max(sum(sizes) / partitions, hot_rows) / _SHARES_PER_PARTITION
     shares = [math.ceil(size / rows_per_share) for size in sizes]
     table = pa.table({_KEY: keys[: len(sizes)], HOT_NO: range(len(sizes)), SHARES: shares})

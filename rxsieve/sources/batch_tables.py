@@ -94,7 +94,8 @@ class UpsertTable:
     ) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
-        ``only`` may drop whole keys. It runs ahead of the shuffle that reconciles the batches.
+        ``only`` filters ahead of the shuffle that reconciles the batches. If it keeps a row of a
+        key, it must also keep that key's newer rows.
         """
         snapshot, unmerged = self._parts(before)
         rows = self.changes.read(unmerged)

@@ -169,14 +169,15 @@ class RejectionBursts(Monitor):
             .drop("slot")
         )
         earliest = slots.groupBy("pharmacy_id").agg(F.min("first_sent_at").alias("earliest"))
-        in_reach = (
-            self._runs.read()
-            .join(earliest, "pharmacy_id")
-            .where(F.col("rejection_count") > 0)
-            .where(dates.micros_between("last_sent_at", "earliest") <= self._gap)
-            .drop("earliest")
-        )
-        self._runs.write(self._unite(slots, in_reach), batch_no)
+
+        # A run's end only moves forward, so if an old version of it is in reach, the newest is too.
+        def in_reach(runs: DataFrame) -> DataFrame:
+            beside = lookup_join(runs, earliest, ["pharmacy_id"], "inner")
+            near = beside.where(dates.micros_between("last_sent_at", "earliest") <= self._gap)
+            return near.drop("earliest")
+
+        stored = self._runs.read(only=in_reach).where(F.col("rejection_count") > 0)
+        self._runs.write(self._unite(slots, stored), batch_no)
 
     def _unite(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """The runs that the pieces form together, and an empty one for each absorbed stored run."""

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from rxsieve.cli import main
-from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.queries import all_queries
 from tests.compare import assert_as_stated, rows_of
 from tests.made_up import claim, message, write_rows
@@ -51,10 +50,10 @@ def test_message_batches_are_merged_one_command_at_a_time(spark, tmp_path):
     write_rows(tmp_path / "1.parquet", [message(1, "VOID")], "claim_messages")
     write_rows(tmp_path / "2.parquet", [message(2, claim_id="C3")], "claim_messages")
     places = ["--claims", f"{tmp_path}/claims.parquet", "--output", f"{tmp_path}/store"]
+    places += ["--publish", f"{tmp_path}/merged"]
     for batch in ["1", "2", "2"]:
         main(["merge", *places, "--messages", f"{tmp_path}/{batch}.parquet", "--batch", batch])
-    merged = ClaimStore(spark, f"{tmp_path}/store").read()
-    assert rows_of(merged, "claim_id") == [("C2",), ("C3",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/merged"), "claim_id") == [("C2",), ("C3",)]
 
 
 def test_the_documentation_lists_every_query_once():

@@ -160,6 +160,26 @@ def test_the_forecast_ignores_stray_dates_and_a_bulk_load(spark):
         assert forecast == pytest.approx(expected, rel=0.1, abs=0.01)
 
 
+def test_the_forecast_follows_members_who_changed_plans(spark):
+    days = [date(2025, 12, 3) - timedelta(back) for back in range(700)]
+    in_medicaid = {2024: 2, 2025: 6}
+    rows = [
+        claim(dispensing_date=d, plan_type="Medicaid" if n < in_medicaid[d.year] else "Commercial")
+        for d in days
+        for n in range(10)
+    ]
+    expected = {"Commercial": 4, "Medicare Part D": 0, "Medicaid": 6}
+    for plan, _, _, forecast in claim_volume_forecast(frame(spark, rows)).collect():
+        assert forecast == pytest.approx(expected[plan], rel=0.01)
+
+
+@pytest.mark.parametrize("days_ago", [[1], [2, 2, 2], [400], [1, 3, 80]])
+def test_a_thin_history_gives_a_modest_forecast(spark, days_ago):
+    rows = [claim(dispensing_date=date(2025, 12, 4) - timedelta(back)) for back in days_ago]
+    forecasts = column_of(claim_volume_forecast(frame(spark, rows)), "forecast_claims")
+    assert len(forecasts) == 84 and all(0 <= forecast <= len(rows) for forecast in forecasts)
+
+
 def test_odd_claims_score_highest_for_the_right_reason(spark):
     odd = {
         "DRUG": {"drug_tier": "Specialty"},

@@ -35,7 +35,7 @@ _WEIGHT_STEPS = 2**30
 def clean_claims(claims: DataFrame) -> DataFrame:
     """The claims that are labelled clean and whose id occurs nowhere else in the table."""
     clean = claims.where(is_labelled(CLEAN) & all_filled("claim_id"))
-    return lookup_join(clean, repeated_claim_ids(claims), ["claim_id"], "left_anti")
+    return lookup_join(clean, repeated_claim_ids(claims), ["claim_id"], "left_anti", reused=True)
 
 
 def mark_exact_sample(

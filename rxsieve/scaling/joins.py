@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from rxsieve.scaling.hot_keys import HOT_NO, SHARES, HotKeys, find_hot_keys
+from rxsieve.workspace import scratch_table
 
 BROADCAST_BYTES_SETTING = "spark.rxsieve.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -15,8 +16,8 @@ _SALT = "_salt"
 _BYTES_PER_FIELD = 16
 
 
-def fits_broadcast(side: DataFrame) -> bool:
-    """Measure ``side`` against ``spark.rxsieve.broadcastBytes``. This computes it once."""
+def fits_broadcast(side: DataFrame, allowance: int = 1) -> bool:
+    """Compute ``side`` and measure it against ``allowance`` times the broadcast limit."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in side.schema
@@ -24,19 +25,28 @@ def fits_broadcast(side: DataFrame) -> bool:
     ]
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * (len(side.columns) + 1)))
     limit = side.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= allowance * int(limit)
 
 
 def lookup_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    allowance: int = 1,
+    reused: bool = False,
 ) -> DataFrame:
     """Join to a side that is usually small: by broadcast if it measures so, else salted.
 
-    ``side`` is read twice, so it should be stored or checkpointed.
+    ``side`` is read twice, so it should be stored or checkpointed. It may be ``allowance`` times
+    the size of ``spark.rxsieve.broadcastBytes``. A result that will be ``reused`` is stored if it
+    took a shuffle, so that each use does not repeat that.
     """
-    if fits_broadcast(side):
+    if fits_broadcast(side, allowance):
         return _join(rows, F.broadcast(side), keys, how)
-    return salted_join(rows, side, keys, how)
+    joined = salted_join(rows, side, keys, how)
+    return scratch_table(joined) if reused else joined
 
 
 def salted_join(

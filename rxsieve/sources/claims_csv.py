@@ -42,16 +42,19 @@ def write_claims_csv(claims: DataFrame, path: str, rows_per_file: int = ROWS_PER
     )
 
 
-def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The fields of headed files as text. A wrong header or a torn record fails the read."""
-    return spark.read.options(**QUOTING).csv(
-        path, schema=FIELD_SCHEMA, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST"
-    )
+    reader = spark.read.options(multiLine=line_breaks, **QUOTING)
+    return reader.csv(path, schema=FIELD_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+
 
+def read_claims_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read headed files as typed claims.
 
-def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed files as typed claims."""
-    return conform_claims(read_csv_fields(spark, path))
+    If fields may hold ``line_breaks``, each file is read by one task. Turn that off for large
+    files that have one claim per line, and they are read in parallel.
+    """
+    return conform_claims(read_csv_fields(spark, path, line_breaks))
 
 
 def export_claims_csv(claims: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.csv_fields import HEADER, line_fault, split_line
+from rxsieve.functions.hashing import digest
 from rxsieve.functions.numbers import whole_quotient
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.sources.claims_csv import conform_claims
@@ -22,6 +23,10 @@ from rxsieve.workspace import checkpoint, new_folder, scratch_table
 
 LINES_PER_SEGMENT = 100_000
 
+# The table of blocks takes some 100 bytes for up to 128 MB of lines. A broadcast of this many times
+# the usual size is still far cheaper than shuffling those lines.
+_BLOCK_ALLOWANCE = 8
+
 _SEGMENT_PATH = r"\Afile_name=([^/]*)/segment=([0-9]+)/[^/]+\z"
 _EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -78,26 +83,31 @@ def read_files(spark: SparkSession, inbox: str, paths: Sequence[str] | None = No
     raw = spark.read.text(sources, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
     text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    placed = raw.select(
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("place"),
+        text.alias("line_text"),
+    )
     staged = scratch_table(
-        raw.select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            text.alias("line_text"),
-        ).withColumns(
-            {"is_header": F.col("line_text") == HEADER, "fault": line_fault(F.col("line_text"))}
+        placed.withColumns(
+            {
+                "block": digest("url", "block_start"),
+                "is_header": F.col("line_text") == HEADER,
+                "fault": line_fault(F.col("line_text")),
+            }
         )
     )
     blocks = checkpoint(_place_blocks(staged, absolute_path(spark, inbox)))
-    lines = lookup_join(staged, blocks, ["url", "block"], "inner")
+    lines = lookup_join(staged, blocks, ["block"], "inner", allowance=_BLOCK_ALLOWANCE, reused=True)
     return _judge(lines.withColumn("line_no", F.col("place") + F.col("shift")))
 
 
 def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
-    """Per block: its file, whether that starts with the header, and line_no minus place."""
+    """Per block: its file, whether that is refused for its header, and line_no minus place."""
     path = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
     blocks = (
-        staged.groupBy("url", "block")
+        staged.groupBy("block", "url", "block_start")
         .agg(
             F.count("*").alias("lines"),
             F.min("place").alias("first_place"),
@@ -105,14 +115,13 @@ def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
         )
         .select("*", *_file_and_segment(path, inbox_path))
     )
-    in_file = Window.partitionBy("file_name").orderBy("segment", "url", "block")
+    in_file = Window.partitionBy("file_name").orderBy("segment", "url", "block_start")
     is_header = F.col("opens_with_header") & (F.col("segment") == 0)
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     return blocks.select(
-        "url",
         "block",
         "file_name",
-        F.first(is_header).over(in_file).alias("accepted"),
+        (~F.first(is_header).over(in_file)).alias("refused"),
         (lines_before + 1 - F.col("first_place")).alias("shift"),
     )
 
@@ -134,16 +143,16 @@ def _file_and_segment(path: Column, inbox_path: str) -> tuple[Column, Column]:
 
 def judge_archive(archive: DataFrame) -> DataFrame:
     """The judged lines of a line archive, without laying it out as files."""
-    headers = archive.where((F.col("line_no") == 1) & (F.col("line_text") == HEADER))
-    accepted = checkpoint(headers.select("file_name", F.lit(True).alias("accepted")))
-    lines = lookup_join(archive, accepted, ["file_name"])
+    is_header = (F.col("line_no") == 1) & (F.col("line_text") == HEADER)
+    files = archive.groupBy("file_name").agg(F.bool_and(~is_header).alias("refused"))
+    lines = lookup_join(archive, checkpoint(files.where("refused")), ["file_name"])
     return _judge(lines.withColumn("fault", line_fault(F.col("line_text"))))
 
 
 def _judge(lines: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("line_text") == "", "EMPTY")
-        .when(~F.col("accepted").eqNullSafe(True), "REFUSED_FILE")
+        .when(F.col("refused"), "REFUSED_FILE")
         .when(F.col("line_no") == 1, "HEADER")
         .otherwise(F.coalesce("fault", F.lit("CLAIM")))
     )

@@ -49,7 +49,8 @@ class DuplicateBilling(Monitor):
         changed = checkpoint(changed_fills.select("*", fill))
         # New submissions are mostly for recent days, which lets the scan skip most of the history.
         day = F.col("dispensing_date")
-        first_day, last_day = changed.agg(F.min(day), F.max(day)).first()
+        span = changed.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+        first_day, last_day = (F.date_from_unix_date(F.lit(number)) for number in span)
         history = self._history.where(day.isNull() | day.between(first_day, last_day))
         stored = (
             lookup_join(history.select(fill), changed.select("fill"), ["fill"], "left_semi")

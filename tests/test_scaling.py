@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxsieve.scaling import ordered
 from rxsieve.scaling.graphs import connected_components, trace_roots
 from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING, find_hot_keys
-from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING, fits_broadcast, salted_join
+from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, salted_join
 from rxsieve.scaling.sampling import mark_sample
 from rxsieve.session import session_settings
 from tests.compare import column_of, rows_of
@@ -112,6 +112,15 @@ def test_a_broadcast_is_decided_by_bytes_not_rows(spark):
         assert not fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 6000).alias("text")))
 
 
+def test_a_reused_join_shuffles_only_once(spark, skewed, capsys):
+    side = spark.createDataFrame(pa.table({"key": ["copies", "1"], "note": ["a", "b"]}))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        result = lookup_join(skewed, side, ["key"], reused=True)
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(result) == rows_of(skewed.join(side, "key", "left"))
+
+
 def test_a_sample_has_the_exact_size_under_any_partitioning(spark):
     rows = spark.range(50_000).withColumn("stratum", F.floor(F.log10("id")))
 

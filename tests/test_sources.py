@@ -72,6 +72,14 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
     assert spark.table("someone_elses").count() == 5
 
 
+def test_a_long_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text(f"{HEADER}\n" + f"{csv_line()}\n" * 300)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        claims = claims_csv.read_claims_csv(spark, str(tmp_path), line_breaks=False)
+        assert rows_of(claims) == rows_of(frame(spark, [claim()] * 300))
+        assert claims.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_swapped_columns_fail_the_read(spark, tmp_path):
     swapped = HEADER.replace("claim_id,member_id", "member_id,claim_id")
     (tmp_path / "claims.csv").write_text(f"{swapped}\n{csv_line()}\n")

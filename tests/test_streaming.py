@@ -1,5 +1,7 @@
 """Monitors give the same result however messages are batched, and whenever they are stopped."""
 
+from datetime import date
+
 import pytest
 
 from rxsieve.session import session_settings
@@ -7,7 +9,7 @@ from rxsieve.sources.tables import read_claims
 from rxsieve.streaming import billing, quality
 from rxsieve.streaming.monitor import message_stream
 from tests.compare import assert_as_stated, rows_of
-from tests.made_up import awkward_tables, message, write_rows
+from tests.made_up import awkward_tables, claim, frame, message, write_rows
 from tests.stopping import stopped_at
 
 MONITORS = {
@@ -83,6 +85,15 @@ def test_a_reversal_stands_alone_until_its_submission_arrives(spark, tmp_path, a
     assert rows_of(monitor.catch_up(arrive(message(2))), *shown) == [(9, 2, 168 * 3600)]
 
 
+def test_duplicates_are_found_on_any_date(spark, tmp_path, arrive):
+    days = [None, date(1, 2, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    history = frame(spark, [claim(dispensing_date=day) for day in days])
+    monitor = billing.DuplicateBilling(spark, str(tmp_path / "monitor"), history)
+    for number, day in enumerate(days):
+        stream = arrive(message(number, dispensing_date=day))
+    assert rows_of(monitor.catch_up(stream), "dispensing_date") == [(day,) for day in days]
+
+
 def test_live_figures_follow_a_claim_through_its_versions(spark, tmp_path, arrive):
     monitor = quality.LiveKpis(spark, str(tmp_path / "monitor"))
     steps = [

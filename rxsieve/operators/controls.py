@@ -1,21 +1,22 @@
 """How well the defect rules and the source's labels agree, and where the defects come from."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import exactly, grade, percentage
-from rxsieve.functions.rules import broken_rules, is_flagged, is_labelled
+from rxsieve.functions.rules import all_filled, broken_rules, is_flagged, is_labelled
+from rxsieve.scaling.subsets import SUBSET, copy_per_subset, subsets_of
 from rxsieve.schema import DEFECTS
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
 
 SEGMENT_COLUMNS = ("plan_type", "member_state", "drug_tier", "pharmacy_id", "month_start")
+_COARSE_COLUMNS = tuple(name for name in SEGMENT_COLUMNS if name != "pharmacy_id")
 
 
 def label_rule_agreement(claims: DataFrame) -> DataFrame:
@@ -58,47 +59,55 @@ def rule_based_grade(claims: DataFrame) -> DataFrame:
 
 
 def defect_hot_spots(
-    claims: DataFrame,
-    columns: Sequence[str] = SEGMENT_COLUMNS,
-    max_fixed: int = 3,
-    min_claims: int = 50,
-    min_lift: float = 1.5,
+    claims: DataFrame, max_fixed: int = 3, min_claims: int = 50, min_lift: float = 1.5
 ) -> DataFrame:
     """The segments whose error rate is at least ``min_lift`` times that of all claims.
 
-    A segment fixes up to ``max_fixed`` of ``columns`` to non-null values; the others show null.
+    A segment fixes up to ``max_fixed`` of plan, state, tier, pharmacy and month to non-null values;
+    the others show null.
     """
     size, flagged = F.col("total_claims"), F.col("flagged_claims")
     cells = checkpoint(
         claims.withColumn("month_start", dispensing_month())
-        .groupBy(*columns)
+        .groupBy(*SEGMENT_COLUMNS)
         .agg(measures.total_claims(), measures.flagged_claims_count().alias("flagged_claims"))
     )
-    all_claims, all_flagged = cells.agg(F.sum(size), F.sum(flagged)).first()
-    all_claims, all_flagged = F.lit(all_claims or 0), F.lit(all_flagged or 0)
-
-    subsets = [fixed for count in range(max_fixed) for fixed in combinations(columns, count + 1)]
-    null_count = sum(F.isnull(name).cast("int") for name in columns)
+    coarse_cells = checkpoint(cells.groupBy(*_COARSE_COLUMNS).agg(*_summed_counts()))
+    all_claims, all_flagged = (F.lit(n or 0) for n in coarse_cells.agg(*_summed_counts()).first())
+
+    # Nearly all segments fix a pharmacy. Its cells are bounded by the code lists and the calendar,
+    # so its segments can be formed and judged in one task, and only the hot spots leave that task.
+    by_pharmacy = cells.where(all_filled("pharmacy_id")).repartition("pharmacy_id")
+    segments = _segments(by_pharmacy, range(max_fixed), "pharmacy_id").unionByName(
+        _segments(coarse_cells, range(1, max_fixed + 1)), allowMissingColumns=True
+    )
     # Compared as whole numbers, since a lift of exactly the threshold qualifies.
     count_type = DecimalType(15, 0)
     lifted = flagged.cast(count_type) * all_claims.cast(count_type) >= (
         exactly(min_lift) * size.cast(count_type) * all_flagged.cast(count_type)
     )
     return (
-        cells.groupingSets(subsets, *columns)
-        .agg(
-            F.sum(size).alias("total_claims"),
-            F.sum(flagged).alias("flagged_claims"),
-            F.bit_count(F.grouping_id()).alias("open_columns"),
-        )
-        .where((null_count == F.col("open_columns")) & (size >= min_claims))
-        .where((flagged > 0) & lifted)
-        .drop("open_columns")
-        .withColumn("error_rate", flagged / size)
+        segments.where((size >= min_claims) & (flagged > 0) & lifted)
+        .select(*SEGMENT_COLUMNS, size, flagged, (flagged / size).alias("error_rate"))
         .withColumn("lift", F.col("error_rate") / F.try_divide(all_flagged, all_claims))
     )
 
 
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("total_claims", "flagged_claims")]
+
+
+def _segments(cells: DataFrame, sizes: Iterable[int], *also_fixed: str) -> DataFrame:
+    """The counts of the segments that fix so many of the coarse columns."""
+    filled = sum(F.isnotnull(name).cast("int") for name in _COARSE_COLUMNS)
+    return (
+        copy_per_subset(cells, _COARSE_COLUMNS, subsets_of(_COARSE_COLUMNS, sizes))
+        .where(filled == F.bit_count(SUBSET))
+        .groupBy(*also_fixed, *_COARSE_COLUMNS)
+        .agg(*_summed_counts())
+    )
+
+
 def frequent_defect_sources(claims: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The pairs of pharmacy and label that hold at least ``min_share`` of the flagged claims.
 

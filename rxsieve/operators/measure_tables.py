@@ -10,6 +10,7 @@ from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import total
 from rxsieve.functions.rules import all_filled
 from rxsieve.functions.text import names_that_hold
+from rxsieve.scaling.subsets import SUBSET, copy_per_subset, in_subset, subsets_of
 from rxsieve.sources.tables import read_claims
 
 DEFAULT_GROUPING = ("plan_type", "claim_status")
@@ -40,7 +41,7 @@ def measure_cube(claims: DataFrame) -> DataFrame:
     return (
         _in_every_subset(cells, "month_start")
         .unionByName(_members_per_cell(claims), allowMissingColumns=True)
-        .groupBy("subset", *CUBE_DIMENSIONS)
+        .groupBy(SUBSET, *CUBE_DIMENSIONS)
         .agg(
             F.sum("total_claims").alias("total_claims"),
             F.count("member_id").alias("total_members"),
@@ -48,26 +49,19 @@ def measure_cube(claims: DataFrame) -> DataFrame:
             total("total_paid").alias("total_paid"),
             total("total_plan_paid").alias("total_plan_paid"),
         )
-        .withColumn("subset", _subset_name())
-        .withColumnRenamed("subset", "grouped_by")
+        .withColumn(SUBSET, _subset_name())
+        .withColumnRenamed(SUBSET, "grouped_by")
     )
 
 
-def _subset_has(dimension_no: int) -> Column:
-    return F.getbit("subset", F.lit(dimension_no)) == 1
-
-
 def _subset_name() -> Column:
-    names = names_that_hold({name: _subset_has(no) for no, name in enumerate(CUBE_DIMENSIONS)})
-    return F.when(F.col("subset") == 0, "total").otherwise(names)
+    names = names_that_hold(in_subset(CUBE_DIMENSIONS))
+    return F.when(F.col(SUBSET) == 0, "total").otherwise(names)
 
 
 def _in_every_subset(rows: DataFrame, time_column: str) -> DataFrame:
-    """A copy of each row per ``subset``, a bit mask of the dimensions that keep their value."""
     dimensions = [*CUBE_CODES, time_column]
-    kept = {name: F.when(_subset_has(no), F.col(name)) for no, name in enumerate(dimensions)}
-    subsets = F.lit(list(range(2 ** len(dimensions))))
-    return rows.withColumn("subset", F.explode(subsets)).withColumns(kept)
+    return copy_per_subset(rows, dimensions, subsets_of(dimensions))
 
 
 def _members_per_cell(claims: DataFrame) -> DataFrame:
@@ -88,12 +82,12 @@ def _members_per_cell(claims: DataFrame) -> DataFrame:
     )
     return (
         _in_every_subset(years, "year")
-        .groupBy("member_id", "subset", *CUBE_CODES, "year")
+        .groupBy("member_id", SUBSET, *CUBE_CODES, "year")
         .agg(F.bit_or("months").alias("months"))
         .withColumn("month", F.explode(months))
         .where(F.isnull("year") | (F.getbit("months", "month") == 1))
         .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
-        .select("member_id", "subset", *CUBE_DIMENSIONS)
+        .select("member_id", SUBSET, *CUBE_DIMENSIONS)
     )
 
 

@@ -66,9 +66,8 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sample = rows.select(*columns).sample(fraction, seed=0)
     keys, counts, sample_size = _commonest_keys(sample, partitions)
-    if not configured:
-        hot_rows = max(hot_rows, sample_size / fraction / partitions)
-    sizes = [count / fraction for count in counts if count / fraction > hot_rows]
+    limit = hot_rows if configured else max(hot_rows, sample_size / fraction / partitions)
+    sizes = [count / fraction for count in counts if count / fraction > limit]
     if not sizes:
         return HotKeys(tuple(columns))
 

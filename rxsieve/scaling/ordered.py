@@ -218,7 +218,11 @@ def _slice_hot_groups(
 
 
 def _with_slices(heavy: DataFrame, hot: HotKeys) -> DataFrame:
-    """Cut each group at evenly spaced rows of a sample, and find every row's slice."""
+    """Cut each group at evenly spaced rows of a sample, and find every row's slice.
+
+    A group gets at most two cuts per share, so the cuts number a few per shuffle partition and can
+    be broadcast. Where they fall affects only the balance of the slices.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / hot.rows_per_share)
     stride = max(1, round(fraction * hot.rows_per_share))
     cuts = checkpoint(

@@ -6,6 +6,7 @@ the monitor's folder. Where senders guarantee delivery within some time, a strea
 ``max_delay`` lets Spark discard older state.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -30,6 +31,9 @@ STATE_SETTINGS = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so monitors take turns at changing them.
+_starting = threading.Lock()
+
 
 def message_stream(
     spark: SparkSession, path: str, files_per_batch: int = 1000, max_delay: str | None = None
@@ -80,7 +84,7 @@ class Monitor(ABC):
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         """Start on a stream of messages; ``trigger`` is passed to Spark's method of that name."""
         writer = self.writer(messages).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.spark, STATE_SETTINGS):
+        with _starting, session_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, messages: DataFrame) -> DataFrame:

@@ -44,13 +44,17 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def as_if_huge(spark):
+@pytest.fixture(scope="session")
+def huge_table_settings():
     """Make small tables take the paths meant for hot keys and for sides too large to broadcast."""
-    settings = {
+    return {
         HOT_KEY_ROWS_SETTING: "12",
         BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with session_settings(spark, settings):
+
+
+@pytest.fixture
+def as_if_huge(spark, huge_table_settings):
+    with session_settings(spark, huge_table_settings):
         yield

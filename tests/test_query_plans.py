@@ -55,6 +55,11 @@ def test_the_cube_copies_members_for_its_subsets_only_after_shuffling_them(plan_
     assert not any("subset" in exchange for exchange in shuffled_by_member)
 
 
+def test_the_segments_of_a_pharmacy_are_never_shuffled(plan_of):
+    shuffles = re.findall(r"Exchange hashpartitioning.*pharmacy_id.*", plan_of("defect_hot_spots"))
+    assert len(shuffles) == 1 and "plan_type" not in shuffles[0]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -1,8 +1,11 @@
 """Every query that plain SQL can state gives what DuckDB gives for that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rxsieve.queries import all_queries
+from rxsieve.session import session_settings
 from rxsieve.statements import statement_names
 from tests.compare import assert_as_stated
 
@@ -11,19 +14,34 @@ STATED = [name for name in statement_names() if name in QUERIES]
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, medium_dir, name):
-    assert_as_stated(QUERIES[name](spark, medium_dir), name, medium_dir)
+@pytest.fixture(scope="class", params=["medium_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark, huge_table_settings):
+    """Run the selected comparisons side by side, since one small query leaves most cores idle.
 
+    The awkward rows are run as if they were a huge table.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    settings = huge_table_settings if request.param == "awkward_dir" else {}
+    cases = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert_as_stated(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    def compare(name):
+        assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_stated(QUERIES[name](spark, empty_dir), name, empty_dir)
+class TestStatedQueries:
+    @pytest.mark.parametrize("name", STATED)
+    def test_the_result_is_as_stated(self, comparisons, name):
+        comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", ["deduplicate_claims", "improper_payment_exposure"])
+def test_awkward_rows_that_bypass_the_window(spark, awkward_dir, name):
+    assert_as_stated(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -35,28 +35,26 @@ def mark_sample(
             "_bucket": F.shiftright(number, 64 - _BUCKET_BITS),
         }
     )
-    last_buckets = checkpoint(_last_winning_buckets(ticketed, size))
-    close_calls = lookup_join(
-        ticketed.select("_stratum", "_bucket", "_ticket"),
-        last_buckets,
-        ["_stratum", "_bucket"],
-        "inner",
-    )
+
+    def beside(per_stratum: DataFrame) -> DataFrame:
+        figures = checkpoint(per_stratum)
+        if strata:
+            return lookup_join(ticketed, figures, ["_stratum"], "inner")
+        only_row = figures.drop("_stratum").select(F.struct("*")).scalar()
+        return ticketed.withColumn("_figures", only_row).select(*ticketed.columns, "_figures.*")
+
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket"))
-    last_winners = checkpoint(
-        close_calls.withColumn("place", place)
-        .where(F.col("place") == F.col("last_place"))
+    last_winners = (
+        beside(_last_winning_buckets(ticketed, size))
+        .where(F.col("_bucket") == F.col("_last_bucket"))
+        .withColumn("_place", place)
+        .where(F.col("_place") == F.col("last_place"))
         .select("_stratum", "stratum_rows", "stratum_sample", F.col("_ticket").alias("_last"))
     )
     wins = (F.col("stratum_sample") > 0) & (F.col("_ticket") <= F.col("_last"))
-    if strata:
-        decided = lookup_join(ticketed, last_winners, ["_stratum"], "inner")
-    else:
-        figures = ("stratum_rows", "stratum_sample", "_last")
-        decided = ticketed.withColumns(
-            {name: last_winners.select(name).scalar() for name in figures}
-        )
-    return decided.select(*rows.columns, wins.alias("selected"), "stratum_rows", "stratum_sample")
+    return beside(last_winners).select(
+        *rows.columns, wins.alias("selected"), "stratum_rows", "stratum_sample"
+    )
 
 
 def _last_winning_buckets(ticketed: DataFrame, size: Callable[[Column], Column]) -> DataFrame:
@@ -73,5 +71,6 @@ def _last_winning_buckets(ticketed: DataFrame, size: Callable[[Column], Column])
         .withColumn("stratum_sample", size(F.col("stratum_rows")).cast("long"))
         .withColumn("last_place", last_place)
         .where(F.col("last_place").between(1, tickets))
+        .withColumnRenamed("_bucket", "_last_bucket")
         .drop("tickets", "lower_tickets")
     )

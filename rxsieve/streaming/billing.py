@@ -152,7 +152,7 @@ class RejectionBursts(Monitor):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         rejected = messages.where(is_type("SUBMIT") & is_rejected() & all_filled("pharmacy_id"))
-        rejections = delivered_once(rejected, "pharmacy_id", "sent_at", "prior_claim_id")
+        rejections = delivered_once(rejected, "pharmacy_id", "prior_claim_id")
         return rejections.writeStream.foreachBatch(once_per_batch(self._runs, self._store))
 
     def _store(self, rejections: DataFrame, batch_no: int) -> None:

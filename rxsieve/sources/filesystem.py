@@ -1,6 +1,7 @@
 """Looking at folders through Hadoop's file system, so that any URI Spark can read works."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file at ``path``, where there must be none yet, and return its full URI."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all that is in it."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, location = _open(spark, f"{literal_path(folder)}/{pattern}")
     return file_system.globStatus(location) or []

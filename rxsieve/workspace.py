@@ -5,12 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxsieve.sources.filesystem import remove_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +58,33 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Readers then skip the columns they do not need, and the optimizer sees the true size of the
     rows. Loops need that: size estimates that pass through checkpoints square with each join.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    return _store(rows, _scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block, once it ends."""
+    folder = new_folder(spark, "scratch")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        remove_folder(spark, folder)
+
+
+def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns as a scratch table, and remove those it made on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return new_folder(spark, "scratch") if scope is None else f"{scope}/{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

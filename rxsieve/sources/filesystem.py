@@ -22,6 +22,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and host, so that it means the same on every machine."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = _open(spark, path)
@@ -34,12 +40,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a small file at ``path``, where there must be none yet, and return its full URI."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at ``path``, where there must be none yet."""
     file_system, location = _open(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    return file_system.makeQualified(location).toString()
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -60,8 +60,8 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     The rows of a hot key are dealt into shares, and ``side`` repeats its rows of that key for
-    each share. The share follows from the input partition, not from a random draw, so a task
-    that is retried after losing its executor deals its rows the same way.
+    each share. The share follows from the row's content and input partition, not from a random
+    draw, so a task that is retried after losing its executor deals its rows the same way.
 
     Pass ``hot`` if the hot keys are known; they may be keyed on a subset of ``keys``.
     """
@@ -71,7 +71,8 @@ def salted_join(
         return _join(rows, side, keys, how, condition)
 
     shares = F.coalesce(SHARES, F.lit(1))
-    dealt = hot.tag(rows).withColumn(_SALT, F.spark_partition_id() % shares)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(SHARES))
+    dealt = hot.tag(rows).withColumn(_SALT, F.when(F.col(SHARES).isNull(), 0).otherwise(salt))
     repeated = hot.tag(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return _join(dealt, repeated, [*keys, _SALT], how, condition).drop(HOT_NO, SHARES, _SALT)
 

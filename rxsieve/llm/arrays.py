@@ -45,6 +45,35 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The places of non-negative ``keys`` in ascending order, ties in their given order."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    # Sorting values is several times faster than sorting places by them.
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
+def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of ``values[start:end]`` for each pair; 0 where that is empty."""
+    minima = np.zeros(len(starts), values.dtype)
+    sizes, width = ends - starts, 1
+    waiting = np.flatnonzero(sizes > 0)
+    while len(waiting):
+        covered = sizes[waiting] <= 2 * width
+        now, waiting = waiting[covered], waiting[~covered]
+        minima[now] = np.minimum(values[starts[now]], values[ends[now] - width])
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return minima
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """The next eight bytes as one number, for each place up to eight beyond the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    return np.ndarray(len(data) + 9, "<u8", padded, strides=1)
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of whole segments of at most ``size`` values; a longer segment stands alone."""
     first = 0

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.llm.bpe import encode_texts
-from rxsieve.llm.documents import read_documents
+from rxsieve.llm.documents import held_out, read_documents
+from rxsieve.llm.language_id import identify_languages, train_identifier
+from rxsieve.llm.lm_scoring import score_texts, train_language_model
+from rxsieve.llm.nearest_neighbours import nearest_neighbours
 from rxsieve.llm.packing import pack_documents
+from rxsieve.llm.simhash import near_duplicate_groups
+from rxsieve.llm.suffix_dedup import remove_repeats
 from rxsieve.llm.token_counts import count_tokens
 from rxsieve.llm.token_store import read_token_store, write_token_store
 from rxsieve.llm.tokenizer import tokenizer_path
+from rxsieve.sources.tables import read_table
 from rxsieve.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +26,18 @@ TOKEN_LIMIT = 512
 SEQUENCE_LENGTH = 1024
 PACKED_END_ID = 0
 STORED_END_ID = 1
+LANGUAGE_FOLDS = 4
+SCORING_FOLDS = 7
+QUERY_EVERY = 100
+
+
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the quarter marked ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    identifier = train_identifier(docs.where(~held_out(LANGUAGE_FOLDS)))
+    verdicts = identify_languages(docs, identifier)
+    unseen = held_out(LANGUAGE_FOLDS).alias("held_out")
+    return verdicts.select("doc_id", unseen, *verdicts.columns[1:])
 
 
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +46,43 @@ def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its group at two bits' distance."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes or more, and a digest of what it keeps."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def run_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw the ``held_out`` seventh."""
+    docs = read_documents(spark, data_dir)
+    model = train_language_model(docs.where(~held_out(SCORING_FOLDS)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out(SCORING_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def run_mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of 1024-token sequences that each mirror the corpus's mixture of sources."""
     docs = read_documents(spark, data_dir)

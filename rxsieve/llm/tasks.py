@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,21 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
+def add_up(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all batches of ``tally``, which gives ``size`` whole numbers for each."""
+
+    def task(batches: Batches) -> Batches:
+        totals = sum(map(tally, batches), np.zeros(size, np.int64))
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals[cells]})
+
+    by_cell = map_batches(rows, task, "cell long, total long").groupBy("cell")
+    summed = by_cell.agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    return totals
+
+
 def in_portions(
     batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES
 ) -> Batches:

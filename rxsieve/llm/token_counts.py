@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsieve.llm.arrays import SPREAD, mix, segment_sums, unpack
+from rxsieve.llm.arrays import SPREAD, eight_bytes_at, mix, segment_sums, unpack
 from rxsieve.llm.documents import doc_id, whole_text
 from rxsieve.llm.tasks import Batches, in_portions, map_batches, text_function
 from rxsieve.llm.tokenizer import ID_TYPE, TOKENIZED_BYTES, SharedTokenizer, WorkerTokenizer
@@ -58,10 +58,9 @@ def _keys(pre_tokens: pa.Array, table_size: int) -> tuple[np.ndarray, np.ndarray
     """Each pre-token as two numbers, the second with its size or 0 if too long, and its slot."""
     data, offsets = unpack(pre_tokens)
     starts, sizes = offsets[:-1], np.diff(offsets)
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    eight_bytes_at = np.ndarray(len(data) + 9, "<u8", padded, strides=1)
-    fronts = eight_bytes_at[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
-    backs = eight_bytes_at[starts + 8] & _FIRST_BYTES[np.clip(sizes - 8, 0, 7)]
+    words = eight_bytes_at(data)
+    fronts = words[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+    backs = words[starts + 8] & _FIRST_BYTES[np.clip(sizes - 8, 0, 7)]
     backs |= sizes.astype(np.uint64) << np.uint64(56)
     backs[sizes > _KEY_BYTES] = 0
     slots = mix(fronts * SPREAD + backs) & np.uint64(table_size - 1)

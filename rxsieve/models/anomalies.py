@@ -7,48 +7,75 @@ from rxsieve.functions.hashing import digest
 from rxsieve.functions.rules import breaks_any_rule
 from rxsieve.scaling import ordered
 from rxsieve.scaling.joins import lookup_join
+from rxsieve.scaling.quantiles import step_quantiles
+from rxsieve.session import concurrently
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
 
-# Each aspect asks how rare a claim's value is among the claims that share its context.
-ASPECTS = {
+# Each choice asks how rare a claim's value is among the claims that share its context.
+CHOICES = {
     "drug": (("prescriber_npi",), "drug_tier"),
-    "quantity": (("ndc_code",), "dose_band"),
-    "price": (("ndc_code", "supply_months"), "price_band"),
     "pharmacy": (("prescriber_npi",), "pharmacy_id"),
+    "rare_drug": ((), "ndc_code"),
+    "rare_prescriber": ((), "prescriber_npi"),
+    "rare_pharmacy": ((), "pharmacy_id"),
 }
 
-# Doses and prices are compared in bands that each span this factor.
-_BAND_FACTOR = 1.5
+# Daily quantity and price are held against these ever narrower sets of peers.
+PEERS = ((), ("drug_tier",), ("drug_tier", "ndc_code", "supply_months"))
+AMOUNTS = ("quantity", "price")
+
+_STEPS_PER_LOG = 50
+_NORMAL_QUARTILE_RANGE = 1.349
+# Peers are taken to vary by a tenth at least, however alike they are.
+_LEAST_SPREAD = 0.1
+# A set of peers is drawn towards the next wider one as if by this many more claims.
+_PRIOR_CLAIMS = 5
+_TAIL_DEGREES = 4
 
 
 def claim_anomaly_scores(claims: DataFrame) -> DataFrame:
     """Score each claim that breaks no rule by how unusual it is, and name the ``main_reason``.
 
-    Four aspects are measured: the drug's tier for the prescriber, the daily quantity for the drug,
-    the price for the drug and supply, and the pharmacy for the prescriber. Each gives the bits of
-    surprise beyond what is usual in its context, so that a prescriber who uses many pharmacies is
-    not suspect for it. ``anomaly_score`` is their sum: 0 is ordinary, and 10 is a thousand times
-    rarer.
+    ``anomaly_score`` adds up five surprises, in bits: 0 is ordinary, and 10 a thousand times rarer.
+
+    - DRUG and PHARMACY: how rare the tier and the pharmacy are for the prescriber, beyond what is
+      usual for them, so that a prescriber who uses many pharmacies is not suspect for it.
+    - QUANTITY and PRICE: how far the daily quantity and the price lie from the median for the drug
+      and supply. A drug with few claims is judged by its tier, and a thin tier by all claims. An
+      amount that is missing or not positive is as surprising as that is rare in the table.
+    - UNFAMILIAR: how rare the drug, the prescriber and the pharmacy are themselves.
     """
     described = claims.where(~breaks_any_rule()).withColumns(
         {
-            "dose_band": _band(F.try_divide("quantity_dispensed", "days_supply")),
-            "price_band": _band(F.col("paid_amount")),
+            "quantity": F.log(F.try_divide("quantity_dispensed", "days_supply")),
+            "price": F.log("paid_amount"),
             "supply_months": F.ceil(F.col("days_supply") / 30),
+            **{f"{name}_cell": _cell(name) for name in CHOICES},
         }
     )
-    cells = _surprise_per_cell(described)
-    for aspect_no, aspect in enumerate(ASPECTS):
-        known = cells.where(F.col("aspect_no") == aspect_no).select(
-            "cell", F.col("surprise").alias(f"{aspect}_surprise")
-        )
-        described = lookup_join(described.withColumn("cell", _cell(aspect)), known, ["cell"])
-
-    surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
+    described = described.withColumn("peers", digest(*PEERS[-1]))
+    cells, norms = concurrently(
+        claims.sparkSession, [lambda: _surprise_per_cell(described), lambda: _norms(described)]
+    )
+    scored = lookup_join(described, norms, ["peers"], sampled=described)
+    for number, name in enumerate(CHOICES):
+        known = cells.where(F.col("choice_no") == number).drop("choice_no")
+        key = f"{name}_cell"
+        scored = lookup_join(scored, known.toDF(key, f"{name}_bits"), [key], sampled=described)
+
+    rarities = [F.col(f"{name}_bits") for name, (context, _) in CHOICES.items() if not context]
+    bits = {
+        "drug": F.col("drug_bits"),
+        **{name: _distance_bits(F.col(name), F.col(f"{name}_norm")) for name in AMOUNTS},
+        "pharmacy": F.col("pharmacy_bits"),
+        "unfamiliar": sum(rarities) / len(rarities),
+    }
+    scored = scored.withColumns({f"{name}_surprise": F.round(bits[name], 3) for name in bits})
+    surprises = {name: F.col(f"{name}_surprise") for name in bits}
     greatest = F.greatest(*surprises.values())
-    reasons = [F.when(bits == greatest, aspect.upper()) for aspect, bits in surprises.items()]
-    return described.select(
+    reasons = [F.when(surprise == greatest, name.upper()) for name, surprise in surprises.items()]
+    return scored.select(
         "claim_id",
         "ndc_code",
         "prescriber_npi",
@@ -62,28 +89,23 @@ def claim_anomaly_scores(claims: DataFrame) -> DataFrame:
     )
 
 
-def _band(value: Column) -> Column:
-    """The band of a positive value. All other values share the null band."""
-    return F.floor(F.log(_BAND_FACTOR, value) + 0.5)
-
-
-def _cell(aspect: str) -> Column:
-    """A short key for the claim's context and value in one aspect."""
-    context, value = ASPECTS[aspect]
+def _cell(choice: str) -> Column:
+    """A short key for the claim's context and value in one choice."""
+    context, value = CHOICES[choice]
     return digest(*context, value).alias("cell")
 
 
 def _surprise_per_cell(claims: DataFrame) -> DataFrame:
-    """Each cell's information content less its context's entropy, for all aspects in one scan."""
+    """Each cell's information content less its context's entropy, for all choices in one scan."""
     placements = [
-        F.struct(F.lit(number).alias("aspect_no"), digest(*context).alias("context"), _cell(aspect))
-        for number, (aspect, (context, _)) in enumerate(ASPECTS.items())
+        F.struct(F.lit(number), digest(F.lit(number), *context), _cell(name))
+        for number, (name, (context, _)) in enumerate(CHOICES.items())
     ]
-    placed = claims.select(F.inline(F.array(*placements)))
+    placed = claims.select(F.inline(F.array(*placements))).toDF("choice_no", "context", "cell")
     count = F.col("count")
     cells = ordered.over_groups(
-        checkpoint(placed.groupBy("aspect_no", "context", "cell").count()),
-        keys=["aspect_no", "context"],
+        checkpoint(placed.groupBy("choice_no", "context", "cell").count()),
+        keys=["choice_no", "context"],
         order=[],
         functions={
             "in_context": ordered.group_sum(count),
@@ -92,7 +114,56 @@ def _surprise_per_cell(claims: DataFrame) -> DataFrame:
     )
     excess = F.round(F.col("weighted_bits") / F.col("in_context") - F.log2(count), 3)
     surprise = F.greatest(excess, F.lit(0.0)).alias("surprise")
-    return checkpoint(cells.select("aspect_no", "cell", surprise))
+    return checkpoint(cells.select("choice_no", "cell", surprise))
+
+
+def _step(logarithm: Column) -> Column:
+    return F.floor(logarithm * _STEPS_PER_LOG + 0.5)
+
+
+def _norms(claims: DataFrame) -> DataFrame:
+    """Per narrowest set of ``peers``, each amount's centre and spread, and how often it lacks."""
+    steps = F.array(*(_step(F.col(name)) for name in AMOUNTS))
+    placed = claims.select(*PEERS[-1], F.posexplode(steps).alias("amount_no", "step"))
+    counted = checkpoint(placed.groupBy(*placed.columns).count())
+    quartiles = {"lower": 0.25, "median": 0.5, "upper": 0.75}
+    lacking = F.sum(F.when(F.isnull("step"), F.col("count"))) / F.sum("count")
+
+    norms = counted.select(*PEERS[-1], "amount_no").distinct()
+    per_amount = counted.groupBy("amount_no").agg(lacking.alias("lacking"))
+    norms = norms.join(F.broadcast(per_amount), "amount_no")
+    norms = checkpoint(norms.withColumns(dict.fromkeys(["centre", "spread"], F.lit(None))))
+    for peers in PEERS:
+        key = digest("amount_no", *peers)
+        own = counted.where(F.isnotnull("step")).withColumn("key", key)
+        own = checkpoint(step_quantiles(own, ["key"], quartiles))
+        # A claim is no peer of itself, so a set of one claim has no say in its own norm.
+        trust = (F.col("count") - 1) / (F.col("count") - 1 + _PRIOR_CLAIMS)
+        figures = {
+            "centre": F.col("median"),
+            "spread": (F.col("upper") - F.col("lower")) / _NORMAL_QUARTILE_RANGE,
+        }
+        blended = {
+            name: F.coalesce(trust * figure + (1 - trust) * F.col(name), name, figure)
+            for name, figure in figures.items()
+        }
+        joined = lookup_join(norms.withColumn("key", key), own, ["key"])
+        norms = checkpoint(joined.withColumns(blended).select(*norms.columns))
+
+    norm = F.struct("centre", "spread", "lacking")
+    side_by_side = [
+        F.max(F.when(F.col("amount_no") == number, norm)).alias(f"{name}_norm")
+        for number, name in enumerate(AMOUNTS)
+    ]
+    return checkpoint(norms.groupBy(digest(*PEERS[-1]).alias("peers")).agg(*side_by_side))
+
+
+def _distance_bits(logarithm: Column, norm: Column) -> Column:
+    """How much less likely an amount is than the usual one, under a Student t distribution."""
+    spread = F.greatest(norm["spread"], F.lit(_LEAST_SPREAD * _STEPS_PER_LOG))
+    distance = (_step(logarithm) - norm["centre"]) / spread
+    bits = (_TAIL_DEGREES + 1) / 2 * F.log2(1 + distance * distance / _TAIL_DEGREES)
+    return F.coalesce(bits, F.log2(1 / norm["lacking"]))
 
 
 def run_claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,10 @@ def possible_dependencies(
 
 
 def dependency_failures(clean: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each pair, the claims that differ from the commonest value for their key."""
+    """For each pair, the claims that differ from the commonest value for their key.
+
+    One claim per key cannot but agree, so it is not among the ``clean_claims`` put to the test.
+    """
     cells = [
         F.struct(F.col(key).alias("key"), F.col(name).cast("string").alias("value"))
         for key, name in pairs
@@ -53,7 +56,7 @@ def dependency_failures(clean: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
         .groupBy("pair_no", "key", "value")
         .count()
         .groupBy("pair_no", "key")
-        .agg(F.sum("count").alias("claims"), F.max("count").alias("agreeing"))
+        .agg((F.sum("count") - 1).alias("claims"), (F.max("count") - 1).alias("agreeing"))
         .groupBy("pair_no")
         .agg(F.sum("claims").alias("clean_claims"), F.sum("agreeing").alias("agreeing"))
         .select(

@@ -3,6 +3,9 @@
 A Poisson regression learns the weekly pattern, the trend and the yearly wave of all plans together.
 Growth changes pace and members change plans, so the recent weeks then set the level of the total
 and the share of each plan.
+
+Every day since the first claim is learned from, an idle one as 0. Days differ only in weight: it
+fades with age, and is slight for a day that is far out of line, as in an outage or a bulk load.
 """
 
 import math
@@ -22,14 +25,20 @@ DEFAULT_FIRST_DAY = date(2025, 12, 4)
 
 _DAYS_PER_YEAR = 365.25
 
-# A day's weight in the level and the shares halves with every so many days of age.
+# A day's weight halves with every so many days of age: in the level and shares, and in the pattern.
 _HALF_LIFE = 42
+_PATTERN_HALF_LIFE = 730
+
+# A day is compared with the same weekday in this many busy weeks before and after it.
+_NEIGHBOUR_WEEKS = 4
 
-# Claims before a pause of this many days are strays, and not the start of the history.
-_LONGEST_PAUSE = 90
+# A day that is off by this factor has half the weight, and beyond that the weight falls steeply.
+# The slack, in claims, keeps chance in small counts from looking like such a factor.
+_DOUBTFUL_FACTOR = 3
+_SLACK = 2
 
-# A day above this multiple of its weekday's median is taken for a bulk load, and for that median.
-_OUTLIER_FACTOR = 3
+# The trend levels off over about this many years into the past.
+_TREND_YEARS = 5
 
 # Small terms need large coefficients, which the ridge penalty allows only on strong evidence. With
 # a short history this keeps the trend and the yearly wave flat.
@@ -41,24 +50,26 @@ def claim_volume_forecast(
     first_day: date = DEFAULT_FIRST_DAY,
     days: int = 28,
     plan_types: Sequence[str] = PLAN_TYPES,
-    history_days: int = 5 * 365,
 ) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, beside the claims actually dispensed on them.
 
-    Only the ``history_days`` before ``first_day`` are learned from.
+    Only the days before ``first_day`` are learned from.
     """
     day, count = F.col("day"), F.col("count")
-    span = first_day - timedelta(history_days), first_day + timedelta(days - 1)
+    until = first_day + timedelta(days)
     daily = checkpoint(
-        claims.where(F.col("plan_type").isin(*plan_types) & F.col("dispensing_date").between(*span))
+        claims.where(F.col("plan_type").isin(*plan_types) & (F.col("dispensing_date") < until))
         .groupBy("plan_type", F.datediff("dispensing_date", F.lit(first_day)).alias("day"))
         .count()
     )
     past = daily.where(day < 0)
-    weights = past.groupBy("plan_type").agg(_recent_sum("count").alias("weight"))
-    share = F.zeroifnull(F.col("weight") / F.sum("weight").over(Window.partitionBy(day)))
+    # The history has one row per day. In one fixed order, it always gives the same fit.
+    history = checkpoint(_daily_totals(past).repartition(1).sortWithinPartitions("day"))
+    by_plan = past.join(history, "day").groupBy("plan_type")
+    weights = by_plan.agg(_recent_sum(count).alias("weight"))
+    share = F.zeroifnull(F.try_divide("weight", F.sum("weight").over(Window.partitionBy(day))))
     return (
-        _forecast_totals(past, days)
+        _forecast_totals(history, days)
         .withColumn("plan_type", F.explode(F.lit(list(plan_types))))
         .join(weights, "plan_type", "left")
         .join(daily, ["plan_type", "day"], "left")
@@ -71,41 +82,56 @@ def claim_volume_forecast(
     )
 
 
-def _forecast_totals(past: DataFrame, days: int) -> DataFrame:
+def _forecast_totals(history: DataFrame, days: int) -> DataFrame:
     """The ``prediction`` of all plans' claims for each ``day`` from 0 to ``days - 1``."""
-    horizon = past.sparkSession.range(days).select(F.col("id").cast("int").alias("day"))
-    # The history has one row per day. In one fixed order, it always gives the same fit.
-    history = checkpoint(_regular_totals(past).repartition(1).sortWithinPartitions("day"))
-    (claim_count,) = history.agg(F.sum("label")).first()
-    if not claim_count:
+    horizon = history.sparkSession.range(days).select(F.col("id").cast("int").alias("day"))
+    history = history.withColumn("weight", _weight(_PATTERN_HALF_LIFE))
+    label, prediction = F.col("label"), F.col("prediction")
+    evidence, recent = history.agg(F.sum(label * F.col("weight")), _recent_sum(label)).first()
+    if round(recent or 0, 3) == 0:
         return horizon.withColumn("prediction", F.lit(0.0))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / claim_count, tol=1e-4)
-    terms = _calendar_terms()
-    history, horizon = history.withColumn("features", terms), horizon.withColumn("features", terms)
-    model = regression.fit(history)
-    level = model.transform(history).agg(_recent_sum("label") / _recent_sum("prediction")).scalar()
-    return model.transform(horizon).select("day", (F.col("prediction") * level).alias("prediction"))
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=1 / evidence, tol=1e-4
+    )
+    model = regression.fit(history.withColumn("features", _calendar_terms(_SLOW_TERM_SCALE)))
 
+    def predict(days: DataFrame, slow_scale: float) -> DataFrame:
+        return model.transform(days.withColumn("features", _calendar_terms(slow_scale)))
 
-def _recent_sum(column: str) -> Column:
-    return F.sum(F.col(column) * F.pow(2, F.col("day") / _HALF_LIFE))
+    def recent_fit(slow_scale: float) -> tuple[float, float, float]:
+        agreement = _recent_sum(label * prediction) ** 2 / _recent_sum(prediction * prediction)
+        level = _recent_sum(label) / _recent_sum(prediction)
+        return *predict(history, slow_scale).agg(agreement, level).first(), slow_scale
 
+    # One past jump can pass for a trend and a wave, so recent weeks have to bear those out.
+    _, level, slow_scale = max(map(recent_fit, [_SLOW_TERM_SCALE, 0]))
+    return predict(horizon, slow_scale).select("day", (prediction * level).alias("prediction"))
 
-def _regular_totals(past: DataFrame) -> DataFrame:
-    """All plans' claims per day, as ``label``: 0 on idle days, and without strays or bulk loads."""
-    busy, count = F.col("busy_days"), F.col("count")
-    restarts = F.filter(busy, lambda day, place: day - F.get(busy, place - 1) > _LONGEST_PAUSE)
-    first_regular_day = F.coalesce(F.array_max(restarts), F.array_min(busy))
-    calendar = past.agg(F.sort_array(F.collect_set("day")).alias("busy_days")).select(
-        F.explode(F.sequence(first_regular_day, F.lit(-1))).alias("day")
-    )
-    usual = F.median(count).over(Window.partitionBy(F.pmod("day", F.lit(7))))
-    label = F.when(count > _OUTLIER_FACTOR * (usual + 2), usual).otherwise(count)
+
+def _weight(half_life: int) -> Column:
+    return F.col("trust") * F.pow(2, F.col("day") / half_life)
+
+
+def _recent_sum(figure: Column) -> Column:
+    return F.sum(figure * _weight(_HALF_LIFE))
+
+
+def _daily_totals(past: DataFrame) -> DataFrame:
+    """All plans' claims on every day since the first, as ``label``, and the ``trust`` in each."""
+    label, weekday = F.col("label"), Window.partitionBy(F.pmod("day", F.lit(7))).orderBy("day")
+    neighbours = weekday.rowsBetween(-_NEIGHBOUR_WEEKS, _NEIGHBOUR_WEEKS)
+    busy = past.groupBy("day").agg(F.sum("count").alias("label"))
+    busy = busy.withColumn("usual", F.percentile_approx(label, 0.5).over(neighbours))
+    calendar = past.agg(F.sequence(F.min("day"), F.lit(-1)).alias("days"))
+    # An idle day is held against the busier of the busy weeks on either side of it.
+    sides = (weekday, weekday.orderBy(F.desc("day")))
+    usual = F.greatest(F.lit(0), *(F.last("usual", ignorenulls=True).over(side) for side in sides))
+    doubt = F.log(float(_DOUBTFUL_FACTOR), (label + _SLACK) / (usual + _SLACK))
     return (
-        calendar.join(past, "day", "left")
-        .groupBy("day")
-        .agg(F.zeroifnull(F.sum(count)).alias("count"))
-        .select("day", label.alias("label"))
+        calendar.select(F.explode("days").alias("day"))
+        .join(busy, "day", "left")
+        .withColumn("label", F.zeroifnull(label))
+        .select("day", label, (1 / (1 + doubt**12)).alias("trust"))
     )
 
 
@@ -113,7 +139,8 @@ def _calendar_terms() -> Column:
     """What the regression knows of a ``day``: its weekday, its place in time and in the year."""
     weekdays = [(F.pmod("day", F.lit(7)) == weekday).cast("double") for weekday in range(7)]
     years = F.col("day") / _DAYS_PER_YEAR
-    slow_terms = [years, F.sin(math.tau * years), F.cos(math.tau * years)]
+    trend = _TREND_YEARS * F.tanh(years / _TREND_YEARS)
+    slow_terms = [trend, F.sin(math.tau * years), F.cos(math.tau * years)]
     return array_to_vector(F.array(*weekdays, *(term * _SLOW_TERM_SCALE for term in slow_terms)))
 
 

@@ -1,8 +1,8 @@
 """What a fill should cost.
 
-A price is described by its position in the drug's listed cost band, 0 at the low end and 1 at the
-high end, so that what is learned carries over to drugs that were never seen in training. The
-position is the sum of three effects: the days of supply, the pharmacy, and the recent price level.
+A price is the middle of the drug's listed cost band times several factors, so that what is learned
+carries over to drugs that were never seen in training. Each factor is a median over all training
+claims. Mispriced claims therefore do no harm, and none has to be left out.
 """
 
 from datetime import date, timedelta
@@ -13,37 +13,43 @@ from pyspark.sql import functions as F
 from rxsieve.functions.rules import all_filled
 from rxsieve.models.classifiers import DEFAULT_CUTOFF
 from rxsieve.scaling.joins import lookup_join
+from rxsieve.scaling.quantiles import step_quantiles
 from rxsieve.sources.tables import read_claims, read_table, write_table
 from rxsieve.workspace import checkpoint, new_folder
 
-# In the order of fitting; each effect explains what those before it left over.
-EFFECTS = ("supply_weeks", "is_recent", "pharmacy_id")
+# The columns on which each factor depends. Each explains what those before it left over.
+FACTORS = {
+    "level": (),
+    "supply": ("supply_weeks",),
+    "supply_in_band": ("supply_weeks", "band_span"),
+    "recency": ("is_recent",),
+    "pharmacy": ("pharmacy_id",),
+    "drug": ("ndc_code",),
+}
 
-_MID_BAND = 0.5
 _RECENT = timedelta(days=120)
-_LONGEST_SUPPLY_WEEKS = 26
+_CENT = 0.01
+_STEPS_PER_LOG = 500
+_SPANS_PER_LOG = 4
 
-# Positions this far outside the band are mispriced claims, which should not be learned from.
-_PLAUSIBLE_POSITIONS = (-1, 2)
-
-# An effect is drawn towards 0 as if by this many more claims that showed none.
+# A factor is drawn towards 1 as if by this many more claims that showed none.
 _PRIOR_CLAIMS = 3
 
 
 def _with_terms(claims: DataFrame, catalog: DataFrame, cutoff: date) -> DataFrame:
-    """The claims for listed drugs, with their cost band and the columns that effects depend on."""
+    """The claims for listed drugs, with their ``list_price`` and a key for each factor."""
+    low, high = (F.greatest(end, F.lit(_CENT)) for end in ("low_cost", "high_cost"))
     bands = catalog.select(
         "ndc_code",
-        F.col("low_cost").cast("double").alias("band_low"),
-        (F.col("high_cost") - F.col("low_cost")).cast("double").alias("band_width"),
-    )
-    weeks = F.ceil(F.col("days_supply") / 7)
-    return lookup_join(claims, bands, ["ndc_code"], "inner").withColumns(
-        {
-            "supply_weeks": F.when(weeks.between(1, _LONGEST_SUPPLY_WEEKS), weeks).otherwise(0),
-            "is_recent": F.col("dispensing_date") >= cutoff - _RECENT,
-        }
+        ((low + high) / 2).alias("list_price"),
+        F.round(F.log(high / low) * _SPANS_PER_LOG).cast("int").alias("band_span"),
     )
+    terms = {
+        "supply_weeks": F.ceil(F.col("days_supply") / 7),
+        "is_recent": F.col("dispensing_date") >= cutoff - _RECENT,
+    }
+    keys = {name: F.struct(*columns or [F.lit(True)]) for name, columns in FACTORS.items()}
+    return lookup_join(claims, bands, ["ndc_code"], "inner").withColumns(terms).withColumns(keys)
 
 
 def _is_training_row(cutoff: date) -> Column:
@@ -52,32 +58,31 @@ def _is_training_row(cutoff: date) -> Column:
 
 
 def train_prices(claims: DataFrame, catalog: DataFrame, output: str, cutoff: date) -> None:
-    """Learn from the priced claims before ``cutoff``; store a table per effect under ``output``."""
-    position = F.try_divide(F.col("paid_amount") - F.col("band_low"), "band_width")
-    cells = checkpoint(
-        _with_terms(claims.where(_is_training_row(cutoff)), catalog, cutoff)
-        .where(position.between(*_PLAUSIBLE_POSITIONS))
-        .groupBy(*EFFECTS)
-        .agg(F.count("*").alias("claims"), F.sum(position - _MID_BAND).alias("unexplained"))
-    )
-    size = (F.sum("unexplained") / (F.sum("claims") + _PRIOR_CLAIMS)).alias("effect")
-    left_over = F.col("unexplained") - F.col("claims") * F.zeroifnull("effect")
-    for name in EFFECTS:
-        effect = write_table(cells.groupBy(name).agg(size), f"{output}/{name}")
-        if name != EFFECTS[-1]:
-            cells = lookup_join(cells, effect, [name])
-            cells = cells.withColumn("unexplained", left_over).drop("effect")
+    """Learn from the priced claims before ``cutoff``; store a table per factor under ``output``."""
+    step = F.round(F.log(F.col("paid_amount") / F.col("list_price")) * _STEPS_PER_LOG).cast("long")
+    training = _with_terms(claims.where(_is_training_row(cutoff)), catalog, cutoff)
+    cells = training.select(*FACTORS, step.alias("step"), F.lit(1).alias("count"))
+    count = F.col("count")
+    effect = F.round(F.col("median") * count / (count + _PRIOR_CLAIMS)).cast("long")
+    for place, name in enumerate(FACTORS):
+        still_open = list(FACTORS)[place:]
+        cells = checkpoint(cells.groupBy(*still_open, "step").agg(F.sum(count).alias("count")))
+        medians = step_quantiles(cells, [name], {"median": 0.5})
+        stored = write_table(medians.select(name, effect.alias("effect")), f"{output}/{name}")
+        cells = lookup_join(cells, stored, [name])
+        cells = cells.withColumn("step", F.col("step") - F.col("effect"))
 
 
 def score_prices(claims: DataFrame, catalog: DataFrame, output: str, cutoff: date) -> DataFrame:
     """The ``expected_paid`` of the claims for listed drugs, by the model under ``output``."""
-    scored = _with_terms(claims, catalog, cutoff).withColumn("position", F.lit(_MID_BAND))
-    for name in EFFECTS:
-        effect = claims.sparkSession.read.parquet(f"{output}/{name}")
-        shifted = F.col("position") + F.zeroifnull("effect")
-        scored = lookup_join(scored, effect, [name]).withColumn("position", shifted).drop("effect")
-    price = F.round(F.col("band_low") + F.col("position") * F.col("band_width"), 4)
-    return scored.select(*claims.columns, F.greatest(price, F.lit(0.01)).alias("expected_paid"))
+    listed = _with_terms(claims, catalog, cutoff)
+    scored = listed.withColumn("step", F.lit(0))
+    for name in FACTORS:
+        effects = claims.sparkSession.read.parquet(f"{output}/{name}")
+        scored = lookup_join(scored, effects, [name], sampled=listed)
+        scored = scored.withColumn("step", F.col("step") + F.zeroifnull("effect")).drop("effect")
+    price = F.round(F.col("list_price") * F.exp(F.col("step") / _STEPS_PER_LOG), 4)
+    return scored.select(*claims.columns, F.greatest(price, F.lit(_CENT)).alias("expected_paid"))
 
 
 def expected_paid_model(

@@ -3,11 +3,13 @@
 import string
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, groupby, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsieve.functions.rules import is_flagged
 from rxsieve.operators.profiling import shown, value_counts
 from rxsieve.scaling import ordered
 from rxsieve.schema import AMOUNT_COLUMNS, CLAIM_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS
@@ -18,17 +20,14 @@ from rxsieve.workspace import checkpoint
 _COLUMNS = tuple(name for name in CLAIM_COLUMNS if name != "data_quality_flag")
 _COUNT_COLUMNS = tuple(name for name in TYPED_COLUMNS if name not in DATE_COLUMNS + AMOUNT_COLUMNS)
 
-# Rarer values and formats are taken for dirt. This also bounds how many can be collected.
-_MIN_SHARE = 0.002
-_MAX_LIST_VALUES = 60
-_MAX_CONDITION_VALUES = 5
-_MAX_FORMATS = 5
+# A fixed range of dates would fail every future claim, so ranges are learned for these spans.
+_SPANS = {
+    "submission_lag_days": "datediff(claim_submission_date, dispensing_date)",
+    "member_age_days": "datediff(dispensing_date, member_dob)",
+}
 
 _CHARACTER_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 
-# A column can only be seen to determine another if its values repeat this often on average.
-_MIN_ROWS_PER_KEY = 3
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -41,41 +40,64 @@ class Candidate:
 
 
 class CleanProfile:
-    """What all but a ``tolerance`` of the ``clean`` claims have in common, from one scan."""
+    """What all but a ``tolerance`` of the clean claims have in common, from the value counts."""
 
-    def __init__(self, clean: DataFrame, tolerance: float):
+    def __init__(self, claims: DataFrame, tolerance: float):
+        self._clean = claims.where(~is_flagged())
         self._tolerance = tolerance
-        self._counts = checkpoint(value_counts(clean, _COLUMNS))
-        self._sizes = {row.column_name: row for row in _column_sizes(self._counts).collect()}
-        self._filled = _per_column({name: size.filled for name, size in self._sizes.items()})
-        values, formats, self._ranges = concurrently(
-            clean.sparkSession, [self._common_values, self._common_formats, self._range_rules]
-        )
-        self._lists = {name: each for name, each in values.items() if len(each) <= _MAX_LIST_VALUES}
-        self._formats = {name: each for name, each in formats.items() if name not in self._lists}
+        added = {"flagged": is_flagged(), **{name: F.expr(span) for name, span in _SPANS.items()}}
+        counts = value_counts(claims.withColumns(added), [*_COLUMNS, *_SPANS], ["flagged"])
+        self._all_counts = checkpoint(counts)
+        self._counts = self._all_counts.where(~F.col("flagged"))
+        sizes = {row.column_name: row for row in _column_sizes(self._counts).collect()}
+        self._filled = _per_column({name: size.filled for name, size in sizes.items()})
+        self._sizes = {name: size for name, size in sizes.items() if name not in _SPANS}
 
     def candidates(self) -> list[Candidate]:
-        """The checks that the profile makes plausible. They have yet to be tried on the claims."""
+        """The checks, other than lists, that the profile makes plausible; they are yet untried."""
         optional = [
             name
             for name, size in self._sizes.items()
             if size.filled < (1 - self._tolerance) * size.rows
         ]
+        drafts = [self._range_rules, *(partial(self._presence_rules, name) for name in optional)]
         return [
             *(Candidate("NOT_NULL", name, f"{name} IS NOT NULL") for name in _COLUMNS),
-            *_value_rules(self._lists, self._formats),
-            *self._ranges,
             *_arithmetic_rules(set(self._sizes) - set(optional)),
-            *_presence_rules(optional, self._lists),
+            *(rule for rules in concurrently(self._clean.sparkSession, drafts) for rule in rules),
         ]
 
+    def list_entries(self) -> DataFrame:
+        """Every value and format of every text column, its support, and whether it is ``listed``.
+
+        An entry is dirt if it has less than ``tolerance`` times the clean claims of the column's
+        typical entry. One that occurs only once is not listed either: the share of those is the
+        share of future claims that will bring a new value (Good, 1953), and so counts as failing.
+        """
+        forms = F.create_map(F.lit("VALUE_LIST"), "text", F.lit("FORMAT"), format_of(F.col("text")))
+        rows, clean = F.col("row_count"), F.col("clean_claims")
+        entries = checkpoint(
+            self._all_counts.where(F.isnotnull("text"))
+            .select("*", F.explode(forms).alias("rule_kind", "entry"))
+            .groupBy("rule_kind", "column_name", "entry")
+            .agg(
+                F.sum(F.when(~F.col("flagged"), rows).otherwise(0)).alias("clean_claims"),
+                F.sum(F.when(F.col("flagged"), rows).otherwise(0)).alias("flagged_claims"),
+                F.count_if(~F.col("flagged")).alias("clean_values"),
+            )
+        )
+        typical = F.exp(F.try_divide(F.sum(clean * F.log(clean)), F.sum(clean))).alias("typical")
+        per_list = entries.groupBy("rule_kind", "column_name").agg(typical)
+        listed = (clean > 1) & (clean >= self._tolerance * F.col("typical"))
+        judged = entries.join(F.broadcast(per_list), ["rule_kind", "column_name"])
+        return judged.withColumn("listed", listed).drop("typical")
+
     def key_columns(self) -> list[str]:
-        """The identifiers that repeat, and so might determine other columns."""
+        """The text columns that vary and repeat, and so might determine other columns."""
         return [
             name
-            for name, size in self._sizes.items()
-            if name in TEXT_COLUMNS and name not in self._lists
-            if size.filled >= _MIN_ROWS_PER_KEY * size.values > 0
+            for name in self.varying_columns()
+            if name in TEXT_COLUMNS and self._sizes[name].filled > self._sizes[name].values
         ]
 
     def varying_columns(self) -> list[str]:
@@ -83,29 +105,12 @@ class CleanProfile:
         limit = 1 - 3 * self._tolerance
         return [name for name, size in self._sizes.items() if size.commonest < limit * size.filled]
 
-    def _common_values(self) -> dict[str, list[str]]:
-        return self._common(self._counts)
-
-    def _common_formats(self) -> dict[str, list[str]]:
-        formats = self._counts.groupBy("column_name", _format_of(F.col("text")).alias("text"))
-        return self._common(formats.agg(F.sum("row_count").alias("row_count")))
-
-    def _common(self, counts: DataFrame) -> dict[str, list[str]]:
-        """The common texts, sorted, of each column in which they cover nearly all rows."""
-        covered = (
-            counts.withColumn("share", F.try_divide("row_count", self._filled))
-            .where(F.isnotnull("text") & (F.col("share") >= _MIN_SHARE))
-            .groupBy("column_name")
-            .agg(F.collect_list("text").alias("common"), F.sum("share").alias("share"))
-            .where(F.col("share") >= 1 - self._tolerance)
-        )
-        return {row.column_name: sorted(row.common) for row in covered.collect()}
-
     def _range_rules(self) -> list[Candidate]:
-        """Per date and number, the range that leaves out a sixth of the tolerance at each end."""
+        """Per number and span, the range that leaves out a sixth of the tolerance at each end."""
         rows, number, reached = F.col("row_count"), F.col("number"), F.col("reached")
+        is_date = F.col("column_name").isin(*DATE_COLUMNS)
         running = ordered.over_groups(
-            checkpoint(self._counts.where(number.isNotNull())),
+            checkpoint(self._counts.where(number.isNotNull() & ~is_date)),
             keys=["column_name"],
             order=["number"],
             functions={"reached": ordered.running_sum(rows)},
@@ -117,11 +122,29 @@ class CleanProfile:
             .groupBy("column_name")
             .agg(shown(no_text, F.min(number)), shown(no_text, F.max(number)))
         )
-        rules = []
-        for name, *ends in bounds.collect():
-            low, high = (f"DATE '{end}'" if name in DATE_COLUMNS else end for end in ends)
-            rules.append(Candidate("RANGE", name, f"{name} BETWEEN {low} AND {high}"))
-        return rules
+        return [
+            Candidate("RANGE", name, f"{_SPANS.get(name, name)} BETWEEN {low} AND {high}")
+            for name, low, high in bounds.collect()
+        ]
+
+    def _presence_rules(self, optional: str) -> list[Candidate]:
+        """Per other text column, that ``optional`` goes with its commonest companion there."""
+        others = [name for name in _COLUMNS if name in TEXT_COLUMNS and name != optional]
+        companions = (
+            value_counts(self._clean.where(F.isnotnull(optional)), others)
+            .where(F.isnotnull("text"))
+            .groupBy("column_name")
+            .agg(F.max(F.struct("row_count", "text"))["text"])
+        )
+        return [
+            Candidate(
+                "FILLED_WHEN",
+                optional,
+                f"({optional} IS NOT NULL) = ({other} = {_quoted(value)})",
+                other,
+            )
+            for other, value in companions.collect()
+        ]
 
 
 def _column_sizes(counts: DataFrame) -> DataFrame:
@@ -142,7 +165,7 @@ def _per_column(numbers: dict[str, int]) -> Column:
     )
 
 
-def _format_of(text: Column) -> Column:
+def format_of(text: Column) -> Column:
     """``text`` with each digit as 9, each capital as A and each small letter as a."""
     characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
     return F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
@@ -161,13 +184,12 @@ def _pattern(shape: str) -> str:
     )
 
 
-def _value_rules(lists: dict[str, list[str]], formats: dict[str, list[str]]) -> Iterator[Candidate]:
-    for name, values in lists.items():
-        yield Candidate("VALUE_LIST", name, f"{name} IN ({', '.join(map(_quoted, values))})")
-    for name, shapes in formats.items():
-        if len(shapes) <= _MAX_FORMATS:
-            pattern = rf"\A({'|'.join(map(_pattern, shapes))})\z"
-            yield Candidate("FORMAT", name, f"{name} RLIKE {_quoted(pattern)}")
+def list_condition(rule_kind: str, column: str, entries: Sequence[str]) -> str:
+    """The Spark SQL test that ``column`` has one of the listed values or formats."""
+    if rule_kind == "VALUE_LIST":
+        return f"{column} IN ({', '.join(map(_quoted, entries))})"
+    pattern = rf"\A({'|'.join(map(_pattern, entries))})\z"
+    return f"{column} RLIKE {_quoted(pattern)}"
 
 
 def _arithmetic_rules(required: Container[str]) -> Iterator[Candidate]:
@@ -182,12 +204,3 @@ def _arithmetic_rules(required: Container[str]) -> Iterator[Candidate]:
     for whole in amounts:
         for parts in combinations([name for name in amounts if name != whole], 2):
             yield Candidate("SUM", whole, f"{whole} = {' + '.join(parts)}")
-
-
-def _presence_rules(optional: Sequence[str], lists: dict[str, list[str]]) -> Iterator[Candidate]:
-    short_lists = {name: each for name, each in lists.items() if len(each) <= _MAX_CONDITION_VALUES}
-    for name in optional:
-        for other, values in short_lists.items():
-            for value in values if other != name else ():
-                condition = f"({name} IS NOT NULL) = ({other} = {_quoted(value)})"
-                yield Candidate("FILLED_WHEN", name, condition, other)

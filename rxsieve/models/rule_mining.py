@@ -8,40 +8,61 @@ from dataclasses import asdict
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.functions.rules import is_flagged
 from rxsieve.models.dependencies import dependency_failures, possible_dependencies
-from rxsieve.models.rule_candidates import Candidate, CleanProfile
+from rxsieve.models.rule_candidates import Candidate, CleanProfile, format_of, list_condition
+from rxsieve.scaling.joins import lookup_join
+from rxsieve.schema import TEXT_COLUMNS
 from rxsieve.session import concurrently
-from rxsieve.sources.tables import read_claims
+from rxsieve.sources.tables import read_claims, write_table
+from rxsieve.workspace import checkpoint, new_folder
 
 _RULE_SCHEMA = """
     rule_kind STRING, column_name STRING, condition STRING, related_column STRING,
     clean_claims BIGINT, clean_failures BIGINT, flagged_claims BIGINT, flagged_failures BIGINT
 """
+_LIST = ["rule_kind", "column_name"]
 
 
-def suggested_validation_rules(claims: DataFrame, tolerance: float = 0.03) -> DataFrame:
+def suggested_validation_rules(
+    claims: DataFrame,
+    tolerance: float = 0.03,
+    lists_path: str | None = None,
+    inline_bytes: int = 20_000,
+) -> DataFrame:
     """Propose checks, each with the number of clean and of flagged claims that fail it.
 
     The kinds are NOT_NULL, VALUE_LIST, FORMAT, RANGE, ORDER (one column never exceeds another),
     SUM (one amount is the sum of two), FILLED_WHEN (a column is filled exactly for one value of
-    another) and DEPENDENCY (``related_column`` determines ``column_name``). All but the last have
-    a ``condition`` that :func:`rule_failures` can apply. A check that flagged claims fail far more
-    often than clean ones is a good addition to the suite.
+    another) and DEPENDENCY (``related_column`` determines ``column_name``). A check that flagged
+    claims fail far more often than clean ones is a good addition to the suite.
+
+    A list of values or formats may have any number of ``listed_entries``. They are stored, with
+    their support, at ``lists_path`` for :func:`list_failures`. All other checks but dependencies,
+    and lists of up to ``inline_bytes``, also come as a ``condition`` for :func:`rule_failures`.
     """
     clean = claims.where(~is_flagged())
-    profile = CleanProfile(clean, tolerance)
+    profile = CleanProfile(claims, tolerance)
     keys, dependents = profile.key_columns(), profile.varying_columns()
-    rules, pairs = concurrently(
+    rules, entries, pairs = concurrently(
         claims.sparkSession,
         [
-            partial(_evaluate, claims, profile.candidates()),
+            lambda: _evaluate(claims, profile.candidates()),
+            profile.list_entries,
             partial(possible_dependencies, clean, keys, dependents, tolerance),
         ],
     )
+    sizes = rules.select("clean_claims", "flagged_claims").first().asDict()
+    lists = _list_rules(entries, tolerance * sizes["clean_claims"])
+    listed = entries.where("listed").join(F.broadcast(lists.select(*_LIST)), _LIST)
+    if lists_path is not None:
+        listed = write_table(listed.select(*_LIST, "entry", *sizes), lists_path)
+    lists = _with_conditions(lists, listed, inline_bytes)
+    lists = lists.withColumns({name: F.lit(size) for name, size in sizes.items()})
+    rules = rules.unionByName(lists, allowMissingColumns=True)
     if pairs:
         rules = rules.unionByName(dependency_failures(clean, pairs), allowMissingColumns=True)
     clean_failure_rate = F.try_divide("clean_failures", "clean_claims")
@@ -60,6 +81,57 @@ def rule_failures(claims: DataFrame, conditions: Iterable[str]) -> DataFrame:
     return claims.select("claim_id", F.explode(failed).alias("condition"))
 
 
+def list_failures(claims: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per claim and stored list (``rule_kind``, ``column_name``) that lacks its entry."""
+    values = F.create_map(*(part for name in TEXT_COLUMNS for part in (F.lit(name), name)))
+    text = F.col("text")
+    entry = F.when(F.col("rule_kind") == "FORMAT", format_of(text)).otherwise(text)
+    asked = (
+        claims.select("claim_id", F.explode(values).alias("column_name", "text"))
+        .where(F.isnotnull("text"))
+        .join(F.broadcast(listed.select(*_LIST).distinct()), "column_name")
+        .select("claim_id", *_LIST, entry.alias("entry"))
+    )
+    return lookup_join(asked, listed, [*_LIST, "entry"], "left_anti")
+
+
+def _list_rules(entries: DataFrame, allowed_failures: float) -> DataFrame:
+    """The lists that few enough clean claims fail. Formats must say more than the values do."""
+    listed = F.col("listed")
+
+    def total(figure: Column, where: Column) -> Column:
+        return F.sum(F.when(where, figure).otherwise(0))
+
+    generalizes = F.col("listed_values") > F.col("listed_entries")
+    return checkpoint(
+        entries.groupBy(*_LIST)
+        .agg(
+            total(F.col("clean_claims"), ~listed).alias("clean_failures"),
+            total(F.col("flagged_claims"), ~listed).alias("flagged_failures"),
+            F.count_if(listed).alias("listed_entries"),
+            total(F.col("clean_values"), listed).alias("listed_values"),
+            total(F.octet_length("entry") + 1, listed).alias("listed_bytes"),
+        )
+        .where((F.col("listed_entries") > 0) & (F.col("clean_failures") <= allowed_failures))
+        .where((F.col("rule_kind") == "VALUE_LIST") | generalizes)
+        .drop("listed_values")
+    )
+
+
+def _with_conditions(lists: DataFrame, listed: DataFrame, inline_bytes: int) -> DataFrame:
+    short = lists.where(F.col("listed_bytes") <= inline_bytes).select(*_LIST)
+    spelt_out = listed.join(F.broadcast(short), _LIST).groupBy(*_LIST).agg(F.collect_list("entry"))
+    conditions = [
+        F.when(
+            (F.col("rule_kind") == kind) & (F.col("column_name") == name),
+            list_condition(kind, name, sorted(entries)),
+        )
+        for kind, name, entries in spelt_out.collect()
+    ]
+    condition = F.coalesce(*conditions, F.lit(None).cast("string"))
+    return lists.withColumn("condition", condition).drop("listed_bytes")
+
+
 def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """Count, in one scan, the clean and the flagged claims that fail each candidate."""
     failures = F.array(*(F.count_if(~F.expr(each.condition)) for each in candidates))
@@ -76,4 +148,5 @@ def _evaluate(claims: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
 
 def run_suggested_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn candidate checks from the clean claims."""
-    return suggested_validation_rules(read_claims(spark, data_dir))
+    lists_path = new_folder(spark, "value-lists")
+    return suggested_validation_rules(read_claims(spark, data_dir), lists_path=lists_path)

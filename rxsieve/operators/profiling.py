@@ -22,11 +22,13 @@ from rxsieve.sources.tables import read_claims, read_table, value_list
 MEMBER_ATTRIBUTES = ("member_dob", "member_state", "plan_type")
 
 
-def value_counts(claims: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
+def value_counts(
+    claims: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``row_count`` of every value of the claim ``columns``, null included, from one scan.
 
     Text is in ``text``. Dates, counts and amounts are in ``number``, as whole numbers that sort
-    like the values; :func:`shown` turns either into text.
+    like the values; :func:`shown` turns either into text. ``by`` names further columns to count by.
     """
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
     cells = []
@@ -36,10 +38,10 @@ def value_counts(claims: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> D
     names = F.array(*map(F.lit, columns))
     stacked = F.stack(F.lit(len(columns)), *cells).alias("column_no", "text", "number")
     return (
-        claims.select(stacked)
-        .groupBy("column_no", "text", "number")
+        claims.select(*by, stacked)
+        .groupBy(*by, "column_no", "text", "number")
         .agg(F.count("*").alias("row_count"))
-        .select(names[F.col("column_no")].alias("column_name"), "text", "number", "row_count")
+        .select(*by, names[F.col("column_no")].alias("column_name"), "text", "number", "row_count")
     )
 
 

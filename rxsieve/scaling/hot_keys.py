@@ -81,8 +81,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None
 def _commonest_keys(sample: DataFrame, limit: int) -> tuple[pa.ChunkedArray, list[int], int]:
     """The ``limit`` commonest rows of ``sample`` as structs, their counts, and its size."""
     # The rollup adds the size as a row with a null key, which sorts first.
+    keys = sample.select(F.struct(*sample.columns or [F.lit(True)]).alias(_KEY))
     counted = (
-        sample.select(F.struct(*sample.columns or [F.lit(True)]).alias(_KEY))
+        keys.select(F.col(_KEY).cast(keys.schema[_KEY].dataType.toNullable()))
         .rollup(_KEY)
         .count()
         .orderBy(F.desc("count"), _KEY)

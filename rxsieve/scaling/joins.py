@@ -36,16 +36,19 @@ def lookup_join(
     *,
     allowance: int = 1,
     reused: bool = False,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Join to a side that is usually small: by broadcast if it measures so, else salted.
 
     ``side`` is read twice, so it should be stored or checkpointed. It may be ``allowance`` times
     the size of ``spark.rxsieve.broadcastBytes``. A result that will be ``reused`` is stored if it
-    took a shuffle, so that each use does not repeat that.
+    took a shuffle, so that each use does not repeat that. In a chain of joins, pass the chain's
+    start as ``sampled``, so that looking for hot keys does not run the earlier joins again.
     """
     if fits_broadcast(side, allowance):
         return _join(rows, F.broadcast(side), keys, how)
-    joined = salted_join(rows, side, keys, how)
+    hot = find_hot_keys(rows if sampled is None else sampled, keys)
+    joined = salted_join(rows, side, keys, how, hot=hot)
     return scratch_table(joined) if reused else joined
 
 

@@ -3,6 +3,8 @@
 import math
 import random
 from datetime import date, timedelta
+from decimal import Decimal
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from rxsieve.models.anomalies import claim_anomaly_scores
 from rxsieve.models.forecast import claim_volume_forecast
 from rxsieve.models.frequency_model import FrequencyModel, one_of
 from rxsieve.models.pricing import expected_paid_model
+from rxsieve.scaling import joins
 from rxsieve.schema import AMOUNT_COLUMNS, CLAIM_STATUSES, DEFECTS, PLAN_TYPES
 from rxsieve.sources.tables import read_claims, read_table
 from tests.compare import column_of, rows_of
@@ -90,6 +93,27 @@ def test_expected_prices_beat_the_middle_of_the_band(spark, claims, medium_dir,
     assert rows_of(blind, *shown) == rows_of(result, *shown)
 
 
+def test_prices_far_from_the_list_and_long_supplies_are_learned(spark, tmp_path):
+    bands = {"00000000011": (5, 15), "00000000012": (20, 20)}
+    catalog = [
+        dict(ndc_code=code, low_cost=Decimal(low), high_cost=Decimal(high))
+        for code, (low, high) in bands.items()
+    ]
+    kinds = [
+        {"paid_amount": "40"},
+        {"paid_amount": "30", "days_supply": None},
+        {"paid_amount": "400", "days_supply": 365},
+        {"paid_amount": "200", "ndc_code": "00000000012"},
+    ]
+    rows = [claim(**kind) for kind in kinds] * 300 + [claim(paid_amount="99999")] * 20
+    rows += [claim(**kind, dispensing_date=day(300)) for kind in kinds]
+    listed = frame(spark, catalog, "drug_catalog")
+    result = expected_paid_model(frame(spark, rows), listed, str(tmp_path))
+    assert [price for _, price in rows_of(result, "paid_amount", "expected_paid")] == pytest.approx(
+        [30, 40, 200, 400], rel=0.03
+    )
+
+
 def test_every_awkward_claim_outside_training_is_scored(spark, awkward_dir, as_if_huge, tmp_path):
     claims = read_claims(spark, awkward_dir)
     catalog = read_table(spark, awkward_dir, "drug_catalog")
@@ -160,6 +184,27 @@ def test_the_forecast_ignores_stray_dates_and_a_bulk_load(spark):
         assert forecast == pytest.approx(expected, rel=0.1, abs=0.01)
 
 
+def test_history_before_a_long_outage_still_shapes_the_forecast(spark):
+    days = [date(2025, 12, 3) - timedelta(back) for back in [0, 1, *range(94, 500)]]
+    rows = [claim(dispensing_date=d) for d in days for _ in range(80 if d.weekday() < 5 else 20)]
+    forecasts = claim_volume_forecast(frame(spark, rows), plan_types=["Commercial"]).collect()
+    for _, when, _, forecast in forecasts:
+        assert forecast == pytest.approx(80 if when.weekday() < 5 else 20, rel=0.05)
+
+
+def test_the_forecast_follows_a_lasting_tenfold_rise(spark):
+    days = {date(2025, 12, 3) - timedelta(back): 100 if back < 300 else 10 for back in range(700)}
+    rows = [claim(dispensing_date=when) for when, count in days.items() for _ in range(count)]
+    result = claim_volume_forecast(frame(spark, rows), plan_types=["Commercial"])
+    assert all(70 < forecast < 160 for forecast in column_of(result, "forecast_claims"))
+
+
+def test_idle_days_count_as_zero(spark):
+    rows = [claim(dispensing_date=date(2025, 12, 3) - timedelta(back)) for back in range(0, 600, 4)]
+    result = claim_volume_forecast(frame(spark, rows), plan_types=["Commercial"])
+    assert np.mean(column_of(result, "forecast_claims")) == pytest.approx(0.25, rel=0.1)
+
+
 def test_the_forecast_follows_members_who_changed_plans(spark):
     days = [date(2025, 12, 3) - timedelta(back) for back in range(700)]
     in_medicaid = {2024: 2, 2025: 6}
@@ -192,9 +237,35 @@ def test_odd_claims_score_highest_for_the_right_reason(spark):
     result = claim_anomaly_scores(frame(spark, rows))
     scores = rows_of(result, "claim_id", "main_reason", "anomaly_score")
 
-    entropy = 8 / 256 + 255 / 256 * math.log2(256 / 255)
+    rare = 8 - (8 / 256 + 255 / 256 * math.log2(256 / 255))
+
+    def far(factor):
+        return 2.5 * math.log2(1 + (math.log(factor) / 0.1) ** 2 / 4)
+
+    expected = {"DRUG": rare, "PHARMACY": rare * 4 / 3, "PRICE": far(10), "QUANTITY": far(30)}
     assert scores[:252] == [("C1", None, 0)] * 252
-    assert scores[252:] == [(r, r, pytest.approx(8 - entropy, abs=1e-3)) for r in sorted(odd)]
+    assert scores[252:] == [(r, r, pytest.approx(bits, abs=0.02)) for r, bits in expected.items()]
+
+
+def test_an_all_new_claim_and_wild_prices_rank_at_the_top(spark, claims):
+    ordinary = claims.where(~breaks_any_rule()).where("paid_amount BETWEEN 20 AND 90").first()
+    dearer = [
+        ordinary.asDict() | {"claim_id": f"x{times}", "paid_amount": ordinary.paid_amount * times}
+        for times in (4, 10_000)
+    ]
+    unseen = {"ndc_code": "99999999998", "prescriber_npi": "9999999998", "pharmacy_id": "PH0"}
+    new = claim(claim_id="new", quantity_dispensed=900_000, paid_amount="9999999", **unseen)
+    result = claim_anomaly_scores(claims.unionByName(frame(spark, [new, *dearer])))
+    scores = _pandas(result).set_index("claim_id").anomaly_score
+    assert (scores > scores["new"]).mean() < 0.001
+    assert scores["x10000"] > scores["x4"] + 5 > scores.median() + 5
+
+
+def test_the_search_for_hot_cells_reruns_no_join(spark, awkward_dir, as_if_huge):
+    with patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as search:
+        claim_anomaly_scores(read_claims(spark, awkward_dir))
+    plans = [call.args[0]._jdf.queryExecution().analyzed().toString() for call in search.mock_calls]
+    assert plans and not any("Join" in plan for plan in plans)
 
 
 def test_every_passing_claim_gets_one_score(spark, awkward_dir, request):
@@ -255,6 +326,22 @@ def test_planted_regularities_are_suggested_and_can_be_applied(spark):
     assert column_of(rule_mining.rule_failures(claims, formats), "claim_id") == ["bad", "bad"]
 
 
+def test_lists_of_any_length_are_suggested_and_no_date_is_pinned(spark, tmp_path):
+    rows = [row | {"pharmacy_id": f"PH{n % 61}"} for n, row in enumerate(_regular_claims())]
+    rules = rule_mining.suggested_validation_rules(frame(spark, rows), 0.03, str(tmp_path), 500)
+    rules = {(rule.rule_kind, rule.column_name): rule for rule in rules.collect()}
+    assert rules["VALUE_LIST", "pharmacy_id"].condition.count("PH") == 61
+    members = rules["VALUE_LIST", "member_id"]
+    assert (members.condition, members.listed_entries, members.clean_failures) == (None, 200, 0)
+    assert ("VALUE_LIST", "claim_id") not in rules
+    assert rules["RANGE", "submission_lag_days"].condition.endswith("BETWEEN 0 AND 3")
+    assert not any("DATE '" in (rule.condition or "") for rule in rules.values())
+
+    newcomer = frame(spark, [rows[1], rows[1] | {"member_id": "M777"}])
+    failures = rule_mining.list_failures(newcomer, spark.read.parquet(str(tmp_path)))
+    assert rows_of(failures) == [("C-00001", "VALUE_LIST", "member_id", "M777")]
+
+
 def test_suggested_rules_report_their_true_failures(spark, awkward_dir, as_if_huge):
     claims = read_claims(spark, awkward_dir)
     rules = rule_mining.suggested_validation_rules(claims, 0.1).where("condition IS NOT NULL")

@@ -69,6 +69,16 @@ def rounded_quotient(dividend: Column, divisor: Column, result: DecimalType) ->
     return F.round(half_units * F.lit(half_unit), result.scale).try_cast(result)
 
 
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount`` times ``part`` over ``whole``, two counts, rounded once to the cent.
+
+    It divides first and carries the remainder, since the plain product can overflow.
+    """
+    cents, wide = to_cents(amount), DecimalType(19, 0)
+    carried = rounded_quotient((cents % whole).cast(wide) * part.cast(wide), whole, wide)
+    return from_cents(whole_quotient(cents, whole) * part + carried)
+
+
 def percentage(part: Column, whole: Column, result: DecimalType = PERCENT) -> Column:
     """``part`` as a rounded percentage of ``whole``; null if that is 0."""
     return rounded_quotient(part * 100, whole, result)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month
-from rxsieve.functions.numbers import rounded_quotient, total_or_zero
+from rxsieve.functions.numbers import prorated, total_or_zero
 from rxsieve.functions.rules import all_filled, is_paid
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.schema import CODE_LISTS, TOTAL
@@ -27,7 +27,7 @@ def spend_trend_drivers(claims: DataFrame) -> DataFrame:
     """
     count, spend = F.col("total_claims"), F.col("total_plan_paid")
     prior_count, prior_spend = F.col("prior_claims"), F.col("prior_plan_paid")
-    at_prior_prices = rounded_quotient(prior_spend * count, prior_count, TOTAL)
+    at_prior_prices = prorated(prior_spend, count, prior_count)
     drugs = (
         claims.where(is_paid() & all_filled("dispensing_date", "plan_paid_amount"))
         .groupBy("plan_type", F.year("dispensing_date").alias("year"), "ndc_code")

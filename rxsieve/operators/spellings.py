@@ -5,6 +5,7 @@ for paid claims. Standardizing first closes that gap. Only the spelling changes:
 not clearly stand for a valid one is left as it is, for the checks to find.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from rxsieve.functions.text import folded, is_digits, names_that_hold
 from rxsieve.schema import CLAIM_COLUMNS, CODE_LISTS, NDC_DIGITS, NPI_DIGITS
 from rxsieve.sources.tables import read_claims
 
+_IDENTIFIERS = ("claim_id", "member_id", "member_state", "pharmacy_id")
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 # A drug code names labeler, product and package. On a label, one part may be a digit short.
 _NDC_PART_WIDTHS = (5, 4, 2)
 _DASHED_NDC = r"\A[0-9]{4,5}-[0-9]{3,4}-[0-9]{1,2}\z"
@@ -22,10 +26,12 @@ _DASHED_NDC = r"\A[0-9]{4,5}-[0-9]{3,4}-[0-9]{1,2}\z"
 def standardize_claims(claims: DataFrame) -> DataFrame:
     """Respell the coded columns, and name the changed ones in ``respelled_columns``.
 
-    Listed codes lose outer spaces and get their listed case. Prescriber numbers lose outer spaces.
-    Drug codes lose outer spaces and dashes, and a short part gets its leading zero.
+    All of them lose outer white space of any kind. Listed codes get their listed case, and states
+    and the ids of claims, members and pharmacies get capitals. Drug codes lose their dashes, and a
+    short part gets its leading zero.
     """
     standard = {name: _listed(F.col(name), codes) for name, codes in CODE_LISTS.items()}
+    standard |= {name: _in_capitals(F.col(name)) for name in _IDENTIFIERS}
     standard["ndc_code"] = _drug_code(F.col("ndc_code"))
     standard["prescriber_npi"] = _unpadded(F.col("prescriber_npi"), NPI_DIGITS)
 
@@ -41,17 +47,28 @@ def standardize_claims(claims: DataFrame) -> DataFrame:
 def _listed(text: Column, codes: Sequence[str]) -> Column:
     """The code that ``text`` misspells; null if it is right as it is, or is none of ``codes``."""
     by_folded = F.map_from_arrays(F.lit([code.lower() for code in codes]), F.lit(list(codes)))
-    return F.when(~text.isin(*codes), by_folded[folded(text)])
+    return F.when(~text.isin(*codes), by_folded[folded(_trimmed(text))])
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def _in_capitals(text: Column) -> Column:
+    """``text`` trimmed and with ASCII capitals; null if it is like that already."""
+    respelled = F.translate(_trimmed(text), string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(text.rlike("[^A-Z0-9]"), F.nullif(respelled, text))
 
 
 def _unpadded(text: Column, digits: int) -> Column:
-    """The number that ``text`` holds between outer spaces; null if there are none."""
-    return F.when((F.octet_length(text) > digits) & is_digits(F.trim(text), digits), F.trim(text))
+    """The number that ``text`` holds between outer white space; null if there is none."""
+    number = _trimmed(text)
+    return F.when((F.octet_length(text) > digits) & is_digits(number, digits), number)
 
 
 def _drug_code(text: Column) -> Column:
     """The eleven digits that a padded or dashed code stands for; null for any other code."""
-    code = F.trim(text)
+    code = _trimmed(text)
     parts = [
         F.lpad(F.split_part(code, F.lit("-"), F.lit(part_no)), width, "0")
         for part_no, width in enumerate(_NDC_PART_WIDTHS, start=1)

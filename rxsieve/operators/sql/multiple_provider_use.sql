@@ -4,7 +4,8 @@ SELECT
     count(DISTINCT pharmacy_id) AS pharmacy_count,
     count(DISTINCT prescriber_npi) FILTER (prescriber_npi NOT SIMILAR TO ' *') AS prescriber_count,
     count(*) AS paid_claims,
-    coalesce(sum(plan_paid_amount), 0)::DECIMAL(20, 2) AS total_plan_paid
+    coalesce(sum(plan_paid_amount), 0)::DECIMAL(20, 2) AS total_plan_paid,
+    member_id = 'M000000000' AS is_placeholder
 FROM claims
 WHERE claim_status = 'Paid'
   AND member_id IS NOT NULL AND ndc_code IS NOT NULL AND dispensing_date IS NOT NULL

@@ -10,9 +10,17 @@ WITH listed AS (
             'QTY_LIMIT_EXCEEDED', 'DUPLICATE_CLAIM'
         ] AS rejections,
         ['CLEAN'] || ${defect_list} AS labels,
-        trim(ndc_code, ' ') AS code,
+        '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$' AS padding,
+        list_transform(
+            [claim_id, member_id, member_state, pharmacy_id],
+            lambda id: translate(
+                regexp_replace(id, padding, '', 'g'),
+                'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+            )
+        ) AS ids,
+        regexp_replace(ndc_code, padding, '', 'g') AS code,
         replace(code, '-', '') AS digits,
-        trim(prescriber_npi, ' ') AS npi
+        regexp_replace(prescriber_npi, padding, '', 'g') AS npi
     FROM claims
 ),
 matched AS (
@@ -26,7 +34,10 @@ matched AS (
                 (given.data_quality_flag, labels)
             ],
             lambda pair: coalesce(
-                list_filter(pair[2], lambda each: lower(each) = lower(trim(pair[1], ' ')))[1],
+                list_filter(
+                    pair[2],
+                    lambda each: lower(each) = lower(regexp_replace(pair[1], padding, '', 'g'))
+                )[1],
                 pair[1]
             )
         ) AS spelt
@@ -36,6 +47,7 @@ standard AS (
     SELECT
         given,
         given.* REPLACE (
+            ids[1] AS claim_id, ids[2] AS member_id, ids[3] AS member_state, ids[4] AS pharmacy_id,
             spelt[1] AS plan_type, spelt[2] AS drug_tier, spelt[3] AS formulary_status,
             spelt[4] AS prior_auth_flag, spelt[5] AS claim_status, spelt[6] AS rejection_code,
             spelt[7] AS data_quality_flag,
@@ -55,10 +67,14 @@ SELECT
     * EXCLUDE (given),
     concat_ws(
         ',',
+        if(claim_id <> given.claim_id, 'claim_id', NULL),
+        if(member_id <> given.member_id, 'member_id', NULL),
+        if(member_state <> given.member_state, 'member_state', NULL),
         if(plan_type <> given.plan_type, 'plan_type', NULL),
         if(ndc_code <> given.ndc_code, 'ndc_code', NULL),
         if(drug_tier <> given.drug_tier, 'drug_tier', NULL),
         if(prescriber_npi <> given.prescriber_npi, 'prescriber_npi', NULL),
+        if(pharmacy_id <> given.pharmacy_id, 'pharmacy_id', NULL),
         if(formulary_status <> given.formulary_status, 'formulary_status', NULL),
         if(prior_auth_flag <> given.prior_auth_flag, 'prior_auth_flag', NULL),
         if(claim_status <> given.claim_status, 'claim_status', NULL),

@@ -1,16 +1,19 @@
 """How members use their benefit: staying on a drug, spreading it over providers, paying too much.
 
 Claims are reduced to days or to providers first, so no member's claims meet in one task.
+A placeholder id stands for many people, so its rows are marked ``is_placeholder`` and say nothing
+about any one member.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxsieve.functions.hashing import digest
 from rxsieve.functions.numbers import exactly, total, total_or_zero
-from rxsieve.functions.rules import all_filled, is_paid, missing_npi
-from rxsieve.schema import FILL_KEY, THERAPY_KEY, TOTAL
+from rxsieve.functions.rules import all_filled, invalid_ndc, is_paid, missing_npi
+from rxsieve.schema import CLAIM_COLUMNS, FILL_KEY, PLACEHOLDER_MEMBERS, THERAPY_KEY, TOTAL
 from rxsieve.sources.tables import read_claims
 
 # A supply outside these bounds, in days, is a keying error.
@@ -20,19 +23,27 @@ PLAUSIBLE_SUPPLY = (1, 366)
 PART_D_CAPS = {2025: 2000, 2026: 2100}
 
 
-def medication_adherence(claims: DataFrame, adherent_from: float = 0.8) -> DataFrame:
+def _is_placeholder(placeholders: Sequence[str]) -> Column:
+    return F.col("member_id").isin(list(placeholders))
+
+
+def medication_adherence(
+    claims: DataFrame, adherent_from: float = 0.8, placeholders: Sequence[str] = PLACEHOLDER_MEMBERS
+) -> DataFrame:
     """The proportion of days covered, per member, drug and year with at least two paid fills.
 
     The period runs from the year's first fill to its last day. A refill that comes early starts
     only when the earlier supply is used up, and supply left at the end of the year is not counted.
-    Claims for one day are one fill, with the largest of their supplies.
+    Claims for one day are one fill, with the largest of their plausible supplies. A fill without
+    one covers no day, and is counted in ``unusable_supplies``. ``is_malformed_ndc`` marks codes
+    that may stand for several drugs.
     """
     day, supply, year = F.col("day"), F.col("supply"), F.col("year")
+    usable = F.when(F.col("days_supply").between(*PLAUSIBLE_SUPPLY), F.col("days_supply"))
     fills = (
         claims.where(is_paid() & all_filled(*FILL_KEY))
-        .where(F.col("days_supply").between(*PLAUSIBLE_SUPPLY))
         .groupBy(*THERAPY_KEY, F.year("dispensing_date").alias("year"), "dispensing_date")
-        .agg(F.max("days_supply").alias("supply"))
+        .agg(F.zeroifnull(F.max(usable)).alias("supply"))
         .withColumn("day", F.unix_date("dispensing_date"))
     )
     # A fill starts after all supply since the last time the member ran out. That time is the fill
@@ -52,15 +63,21 @@ def medication_adherence(claims: DataFrame, adherent_from: float = 0.8) -> DataF
             F.min("dispensing_date").alias("first_fill_date"),
             (next_year - F.min(day)).alias("period_days"),
             F.sum("covered").cast("int").alias("covered_days"),
+            F.count_if(supply == 0).alias("unusable_supplies"),
         )
         .where(F.col("fill_count") >= 2)
         .withColumn("covered_share", covered_days / period_days)
         .withColumn("is_adherent", covered_days >= exactly(adherent_from) * period_days)
+        .withColumn("is_placeholder", _is_placeholder(placeholders))
+        .withColumn("is_malformed_ndc", invalid_ndc())
     )
 
 
 def multiple_provider_use(
-    claims: DataFrame, min_pharmacies: int = 3, min_prescribers: int = 3
+    claims: DataFrame,
+    min_pharmacies: int = 3,
+    min_prescribers: int = 3,
+    placeholders: Sequence[str] = PLACEHOLDER_MEMBERS,
 ) -> DataFrame:
     """The members who got one drug from several pharmacies and prescribers within a half-year.
 
@@ -91,23 +108,33 @@ def multiple_provider_use(
         )
         .where(F.col("pharmacy_count") >= min_pharmacies)
         .where(F.col("prescriber_count") >= min_prescribers)
+        .withColumn("is_placeholder", _is_placeholder(placeholders))
     )
 
 
 def out_of_pocket_excess(
-    claims: DataFrame, plan_type: str = "Medicare Part D", caps: Mapping[int, float] = PART_D_CAPS
+    claims: DataFrame,
+    plan_type: str = "Medicare Part D",
+    caps: Mapping[int, float] = PART_D_CAPS,
+    placeholders: Sequence[str] = PLACEHOLDER_MEMBERS,
 ) -> DataFrame:
     """The members of a plan whose copays on paid claims add up to more than the year's cap.
 
     ``excess_copay`` is what they are owed, and ``cap_passed_on`` the first dispensing date by the
-    end of which they had paid too much. Years without an entry in ``caps`` have no cap.
+    end of which they had paid too much. A row that is repeated exactly was paid only once.
+
+    There was no cap before the first year in ``caps``. A later year without an entry is held
+    against the last cap before it, and marked ``is_cap_assumed``.
     """
     year, cap, paid = F.year("dispensing_date"), F.col("yearly_cap"), F.col("total_copay")
-    cap_of_year = F.coalesce(*(F.when(year == each, exactly(caps[each])) for each in caps))
+    latest_first = sorted(caps.items(), reverse=True)
+    cap_of_year = F.coalesce(*(F.when(year >= since, exactly(cap)) for since, cap in latest_first))
     so_far = Window.partitionBy("member_id", "year").orderBy("dispensing_date")
     return (
-        claims.where(is_paid() & (F.col("plan_type") == plan_type) & year.isin(*caps))
+        claims.where(is_paid() & (F.col("plan_type") == plan_type) & (year >= min(caps)))
         .where(all_filled("member_id", "copay_amount"))
+        .select("member_id", "dispensing_date", "copay_amount", digest(*CLAIM_COLUMNS))
+        .distinct()
         .withColumns({"year": year, "yearly_cap": cap_of_year.cast(TOTAL)})
         .groupBy("member_id", "year", cap, "dispensing_date")
         .agg(total("copay_amount").alias("copay"))
@@ -119,6 +146,8 @@ def out_of_pocket_excess(
         )
         .where(paid > cap)
         .withColumn("excess_copay", (paid - cap).cast(TOTAL))
+        .withColumn("is_cap_assumed", ~F.col("year").isin(*caps))
+        .withColumn("is_placeholder", _is_placeholder(placeholders))
     )
 
 

@@ -67,6 +67,9 @@ FILL_KEY = ("member_id", "ndc_code", "dispensing_date")
 # A therapy is one member's use of one drug over time.
 THERAPY_KEY = ("member_id", "ndc_code")
 
+# The member ids that stand in for anyone who could not be matched.
+PLACEHOLDER_MEMBERS = ("M000000000",)
+
 NDC_DIGITS = 11
 NPI_DIGITS = 10
 

@@ -1,7 +1,11 @@
 """Spend drivers and code drift on a few made-up claims, worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from rxsieve.functions.numbers import prorated
 from rxsieve.operators import changes
 from tests.compare import rows_of
 from tests.made_up import claim, frame
@@ -29,3 +33,15 @@ def test_drift_is_the_share_of_claims_that_changed_their_value(spark):
         ("member_state", date(2025, 2, 1), 6, 2, 0, 0),
         ("member_state", date(2025, 3, 1), 4, 3, 2, 0.5),
     ]
+
+
+def test_spend_is_prorated_to_the_cent_for_trillions_of_claims(spark):
+    expected = {
+        ("2000000000000000.01", 6 * 10**12, 4 * 10**12): "3000000000000000.02",
+        ("39999999999.99", 4 * 10**12, 4 * 10**12): "39999999999.99",
+        ("-0.01", 3, 2): "-0.02",
+        ("1.00", 1, 3): "0.33",
+    }
+    cases = [(F.lit(Decimal(amount)), F.lit(part), F.lit(whole)) for amount, part, whole in expected]
+    results = spark.range(1).select(*(prorated(*case) for case in cases)).first()
+    assert list(map(str, results)) == list(expected.values())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rxsieve.operators.duplicates import duplicate_claims
 from rxsieve.operators.gate import quality_gate
 from rxsieve.operators.spellings import standardize_claims
 from rxsieve.operators.violations import formulary_conflicts, label_by_rules
@@ -17,10 +18,24 @@ def test_a_dashed_drug_code_gets_its_zero_in_the_short_part(spark):
         "12345-789-12": "12345078912",
         " 12345-6789-2": "12345678902",
         "12345678912 ": "12345678912",
+        "\t12345678912\r\n\N{NO-BREAK SPACE}": "12345678912",
         **{unclear: unclear for unclear in ["2345-789-12", "2345678912", "1234X-6789-12", None]},
     }
-    rows = [claim(claim_id=code, ndc_code=code) for code in expected]
-    assert dict(rows_of(standardize_claims(frame(spark, rows)), "claim_id", "ndc_code")) == expected
+    rows = [claim(drug_name=code, ndc_code=code) for code in expected]
+    standard = standardize_claims(frame(spark, rows))
+    assert dict(rows_of(standard, "drug_name", "ndc_code")) == expected
+
+
+def test_respelling_ids_exposes_a_duplicate(spark):
+    again = claim(claim_id="c2", member_id=" m1\t", member_state="ca ", pharmacy_id="Ph1")
+    claims = frame(spark, [claim(), again])
+    standard = standardize_claims(claims)
+    assert duplicate_claims(claims).isEmpty()
+    assert column_of(duplicate_claims(standard), "claim_id") == ["C2"]
+    assert rows_of(standard, "member_state", "pharmacy_id", "respelled_columns") == [
+        ("CA", "PH1", ""),
+        ("CA", "PH1", "claim_id,member_id,member_state,pharmacy_id"),
+    ]
 
 
 def test_respelling_exposes_a_conflict_and_leaves_unknown_codes(spark):

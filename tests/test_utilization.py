@@ -23,9 +23,32 @@ def test_early_refills_carry_over_and_gaps_do_not_count(spark):
         _fill(3, 1, member_id="filled once"),
     ]
     covered = 30 + 30 + 10
-    assert rows_of(utilization.medication_adherence(frame(spark, rows))) == [
-        ("M1", "00000000011", 2025, 4, date(2025, 9, 1), 122, covered, covered / 122, False)
+    ((*figures, unusable, share, adherent, _, _),) = rows_of(
+        utilization.medication_adherence(frame(spark, rows))
+    )
+    assert figures == ["M1", "00000000011", 2025, 5, date(2025, 9, 1), 122, covered]
+    assert (unusable, share, adherent) == (1, covered / 122, False)
+
+
+def test_a_fill_with_an_odd_supply_still_opens_the_period(spark):
+    rows = [_fill(12, 12, None), _fill(12, 22, 999), _fill(12, 22, -30)]
+    result = utilization.medication_adherence(frame(spark, rows))
+    assert rows_of(result, "period_days", "covered_days", "unusable_supplies") == [(20, 0, 2)]
+
+
+def test_placeholder_members_and_malformed_codes_are_marked(spark):
+    rows = [
+        _fill(1, number, member_id=member, ndc_code=code, copay_amount="900")
+        for member, code in [("M1", "123"), ("nobody", "00000000011")]
+        for number in (1, 2, 3)
     ]
+    claims, marks = frame(spark, rows), {"placeholders": ["nobody"]}
+    adherence = utilization.medication_adherence(claims, **marks)
+    providers = utilization.multiple_provider_use(claims, 1, 1, **marks)
+    refunds = utilization.out_of_pocket_excess(claims, "Commercial", **marks)
+    for result in (adherence, providers, refunds):
+        assert rows_of(result, "member_id", "is_placeholder") == [("M1", False), ("nobody", True)]
+    assert rows_of(adherence, "member_id", "is_malformed_ndc") == [("M1", True), ("nobody", False)]
 
 
 def test_a_member_at_the_threshold_is_adherent(spark):
@@ -42,7 +65,7 @@ def test_providers_are_counted_within_a_half_year_and_only_if_named(spark):
     ]
     assert utilization.multiple_provider_use(frame(spark, rows)).isEmpty()
     assert rows_of(utilization.multiple_provider_use(frame(spark, rows), 2, 2)) == [
-        ("M1", "00000000011", date(2025, 1, 1), 2, 2, 3, 24)
+        ("M1", "00000000011", date(2025, 1, 1), 2, 2, 3, 24, False)
     ]
 
 
@@ -51,4 +74,16 @@ def test_only_copays_beyond_the_cap_of_their_year_are_owed_back(spark):
     rows += [claim(member_id="at the cap", copay_amount="100")]
     rows += [claim(member_id="other plan", copay_amount="500", plan_type="Medicaid")]
     result = utilization.out_of_pocket_excess(frame(spark, rows), "Commercial", {2025: 100})
-    assert rows_of(result) == [("M1", 2025, 100, day(2), 200, 100)]
+    assert rows_of(result) == [("M1", 2025, 100, day(2), 200, 100, False, False)]
+
+
+def test_a_repeated_row_is_not_refunded_twice(spark):
+    rows = [claim(copay_amount="60")] * 2 + [claim(claim_id="C2", copay_amount="60")]
+    result = utilization.out_of_pocket_excess(frame(spark, rows), "Commercial", {2025: 100})
+    assert rows_of(result, "total_copay", "excess_copay") == [(120, 20)]
+
+
+def test_a_year_after_the_last_known_cap_is_reported_as_assumed(spark):
+    late = claim(plan_type="Medicare Part D", dispensing_date=date(2027, 5, 1), copay_amount="2500")
+    result = utilization.out_of_pocket_excess(frame(spark, [late]))
+    assert rows_of(result, "year", "excess_copay", "is_cap_assumed") == [(2027, 400, True)]

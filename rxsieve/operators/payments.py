@@ -8,10 +8,11 @@ from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import exactly, total, total_or_zero, whole_quotient
 from rxsieve.operators.duplicates import PRECEDENCE
 from rxsieve.scaling import ordered
+from rxsieve.scaling.ranges import explode_range
 from rxsieve.scaling.sampling import mark_sample
 from rxsieve.schema import FILL_KEY, TOTAL
 from rxsieve.sources.tables import read_claims
-from rxsieve.workspace import checkpoint
+from rxsieve.workspace import checkpoint, scratch_table
 
 AUDIT_STRATA = ("plan_type", "drug_tier")
 AUDIT_COLUMNS = ("claim_id", "member_id", "pharmacy_id", "dispensing_date", "plan_paid_amount")
@@ -95,14 +96,14 @@ def member_spend_concentration(claims: DataFrame, bands: int = 100) -> DataFrame
 def audit_sample(claims: DataFrame, rate: float = 0.02, seed: int = 42) -> DataFrame:
     """A repeatable random sample of paid claims: ``rate`` of each plan and tier, rounded up.
 
-    Identical rows are separate candidates, so they are numbered before the draw.
+    Identical rows are separate candidates, so they are counted and their copies numbered.
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"The rate must be from 0 to 1, not {rate}")
     paid = claims.where(rules.is_paid()).select(*AUDIT_STRATA, *AUDIT_COLUMNS)
-    numbered = ordered.over_groups(paid, paid.columns, [], {"copy_no": ordered.position()})
+    counted = scratch_table(paid.groupBy(*paid.columns).count())
     marked = mark_sample(
-        checkpoint(numbered),
+        explode_range(counted, "copy_no", F.lit(1), F.col("count")).drop("count"),
         strata=AUDIT_STRATA,
         identity=[*AUDIT_COLUMNS, "copy_no"],
         size=lambda rows: F.ceil(rows * exactly(rate)),

@@ -13,7 +13,7 @@ from rxsieve.schema import DEFECTS
 from rxsieve.session import concurrently
 from rxsieve.sources.claims_csv import write_claims_csv
 from rxsieve.sources.tables import read_claims, value_list, write_table
-from rxsieve.workspace import checkpoint, new_folder
+from rxsieve.workspace import checkpoint, new_folder, scratch_result
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +28,15 @@ def plant_labelled_defects(
     """Corrupt ``rate`` of the clean claims, store the labelled test set, and return it.
 
     ``output/csv`` gets the claims. ``output/label_counts`` reports the rows per label, and all
-    rows, flagged rows and their percentage, which are also logged.
+    rows, flagged rows and their percentage, which are also logged. ``claims`` is scanned twice for
+    its ids and once in full.
     """
-    planted = defects.plant_defects(defects.clean_claims(claims), rate, weights, seed)
+    spark = claims.sparkSession
+    planted = scratch_result(
+        spark, lambda: defects.plant_defects(defects.clean_claims(claims), rate, weights, seed)
+    )
     _, label_counts = concurrently(
-        claims.sparkSession,
+        spark,
         [
             partial(write_claims_csv, planted, f"{output}/csv"),
             partial(write_table, flag_counts(planted), f"{output}/label_counts"),

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions.hashing import digest, seeded_hash
+from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from rxsieve.scaling.joins import lookup_join
-from rxsieve.workspace import checkpoint
+from rxsieve.workspace import checkpoint, scratch_scope, scratch_table
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 12
+_MOST_TICKETS_SORTED = 500_000
 
 
 def mark_sample(
@@ -24,53 +26,61 @@ def mark_sample(
     Adds ``selected``, ``stratum_rows`` and ``stratum_sample``. The ``identity`` columns must tell
     the rows of a stratum apart.
 
-    Every row gets a lottery ticket and the lowest tickets win. Nothing sorts a whole stratum: a
-    histogram shows which narrow range of tickets holds the last winner, and only that is ranked.
+    Every row gets a 128-bit lottery ticket and the lowest tickets win. The last winner is found
+    from the tickets alone, which takes one narrow scan of ``rows``.
     """
-    number = seeded_hash(seed, "sample", digest(*strata, *identity))
     ticketed = rows.withColumns(
         {
             "_stratum": F.struct(*strata) if strata else F.lit(0),
-            "_ticket": F.struct(number.alias("_number"), *identity),
-            "_bucket": F.shiftright(number, 64 - _BUCKET_BITS),
+            "_number": seeded_hash(seed, "sample", digest(*strata, *identity)),
+            "_tie": seeded_hash(seed, "tie", *identity),
         }
     )
+    with scratch_scope(rows.sparkSession):
+        tickets = scratch_table(ticketed.select("_stratum", "_number", "_tie"))
+        last_winners = checkpoint(_last_winners(tickets, size))
 
-    def beside(per_stratum: DataFrame) -> DataFrame:
-        figures = checkpoint(per_stratum)
-        if strata:
-            return lookup_join(ticketed, figures, ["_stratum"], "inner")
-        only_row = figures.drop("_stratum").select(F.struct("*")).scalar()
-        return ticketed.withColumn("_figures", only_row).select(*ticketed.columns, "_figures.*")
+    if strata:
+        beside = lookup_join(ticketed, last_winners, ["_stratum"], "inner")
+    else:
+        only_row = last_winners.drop("_stratum").select(F.struct("*")).scalar()
+        beside = ticketed.withColumn("_figures", only_row).select(*ticketed.columns, "_figures.*")
+    wins = (F.col("stratum_sample") > 0) & (F.struct("_number", "_tie") <= F.col("_last"))
+    return beside.select(*rows.columns, wins.alias("selected"), "stratum_rows", "stratum_sample")
 
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket"))
-    last_winners = (
-        beside(_last_winning_buckets(ticketed, size))
-        .where(F.col("_bucket") == F.col("_last_bucket"))
-        .withColumn("_place", place)
-        .where(F.col("_place") == F.col("last_place"))
-        .select("_stratum", "stratum_rows", "stratum_sample", F.col("_ticket").alias("_last"))
-    )
-    wins = (F.col("stratum_sample") > 0) & (F.col("_ticket") <= F.col("_last"))
-    return beside(last_winners).select(
-        *rows.columns, wins.alias("selected"), "stratum_rows", "stratum_sample"
-    )
 
+def _last_winners(tickets: DataFrame, size: Callable[[Column], Column]) -> DataFrame:
+    """Per stratum, its figures and its last winning ticket.
 
-def _last_winning_buckets(ticketed: DataFrame, size: Callable[[Column], Column]) -> DataFrame:
-    """Per stratum, the bucket of the last winning ticket and that ticket's place in it."""
-    stratum = Window.partitionBy("_stratum")
-    tickets = F.col("tickets")
-    # An empty sample still needs a row to carry the stratum's figures.
-    last_place = F.greatest("stratum_sample", F.lit(1)) - F.col("lower_tickets")
-    return (
-        ticketed.groupBy("_stratum", "_bucket")
-        .agg(F.count("*").alias("tickets"))
-        .withColumn("lower_tickets", F.sum(tickets).over(stratum.orderBy("_bucket")) - tickets)
-        .withColumn("stratum_rows", F.sum(tickets).over(stratum))
+    Histograms over ever more leading bits narrow the contenders down, until so few are left that a
+    task can sort them, however large the stratum is.
+    """
+    settings = tickets.sparkSession.conf
+    sortable = int(settings.get(HOT_KEY_ROWS_SETTING, str(_MOST_TICKETS_SORTED)))
+    # An empty sample still needs a ticket to carry the stratum's figures.
+    sought = (
+        tickets.groupBy("_stratum")
+        .agg(F.count("*").alias("stratum_rows"))
         .withColumn("stratum_sample", size(F.col("stratum_rows")).cast("long"))
-        .withColumn("last_place", last_place)
-        .where(F.col("last_place").between(1, tickets))
-        .withColumnRenamed("_bucket", "_last_bucket")
-        .drop("tickets", "lower_tickets")
+        .withColumn("place", F.greatest("stratum_sample", F.lit(1)))
     )
+    contenders, shift = tickets.count(), 64 - _BUCKET_BITS
+    while contenders > sortable and shift > 0:
+        tickets = tickets.withColumn("_bucket", F.shiftright("_number", shift))
+        count = F.col("count")
+        lower = F.sum(count).over(Window.partitionBy("_stratum").orderBy("_bucket")) - count
+        boundary = checkpoint(
+            tickets.groupBy("_stratum", "_bucket")
+            .count()
+            .join(sought, "_stratum")
+            .withColumn("place", F.col("place") - lower)
+            .where(F.col("place").between(1, count))
+        )
+        tickets = scratch_table(lookup_join(tickets, boundary, ["_stratum", "_bucket"], "semi"))
+        sought = boundary.select(*sought.columns)
+        contenders, shift = boundary.agg(F.max(count)).first()[0], shift - _BUCKET_BITS
+
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_number", "_tie"))
+    last = F.struct("_number", "_tie").alias("_last")
+    ranked = tickets.select("_stratum", last, place.alias("own_place")).join(sought, "_stratum")
+    return ranked.where(F.col("own_place") == F.col("place")).drop("own_place", "place")

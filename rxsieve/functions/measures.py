@@ -3,12 +3,16 @@
 Spend covers claims of every status. Filter first to see paid claims only.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsieve.functions.numbers import rounded_quotient, total
 from rxsieve.functions.rules import is_flagged
-from rxsieve.schema import AMOUNT
+from rxsieve.schema import AMOUNT, TOTAL
+
+TOOLTIP = ("claim_count", "total_paid")
 
 
 def total_claims() -> Column:
@@ -26,10 +30,13 @@ def flagged_claims_count() -> Column:
     return F.count_if(is_flagged()).alias("flagged_claims_count")
 
 
-def error_rate() -> Column:
-    """Flagged rows as an unrounded fraction of all rows; 0 without rows."""
-    rate = F.try_divide(flagged_claims_count(), total_claims())
-    return F.coalesce(rate, F.lit(0.0)).alias("error_rate")
+def error_rate(flagged: Column | None = None, claims: Column | None = None) -> Column:
+    """Flagged rows as an unrounded fraction of all rows; 0 without rows.
+
+    It counts both itself, unless it is given the counts.
+    """
+    counts = (flagged_claims_count(), total_claims()) if claims is None else (flagged, claims)
+    return F.coalesce(F.try_divide(*counts), F.lit(0.0)).alias("error_rate")
 
 
 def total_paid() -> Column:
@@ -69,3 +76,20 @@ MEASURES = {
     "avg_paid_per_claim": avg_paid_per_claim,
     "total_members": total_members,
 }
+
+
+def tally(
+    rows: DataFrame, keys: Sequence[Column | str], *names: str, **counts: Column
+) -> DataFrame:
+    """The named measures, which must add up across groups, and further ``counts`` per ``keys``.
+
+    ``rows`` may be claims, or a tally of the same figures by finer keys, which is then rolled up.
+    That lets several reports share one scan of the claims.
+    """
+
+    def figure(name: str) -> Column:
+        if name not in rows.columns:
+            return counts[name] if name in counts else MEASURES[name]()
+        return total(name) if rows.schema[name].dataType == TOTAL else F.sum(name)
+
+    return rows.groupBy(*keys).agg(*(figure(name).alias(name) for name in (*names, *counts)))

@@ -1,4 +1,7 @@
-"""Table-wide audits: size, completeness, rejections, spend, volume and the overall grade."""
+"""Table-wide audits: size, completeness, rejections, spend, volume and the overall grade.
+
+All but the first take either claims or their :func:`audit_cells`, and give the same for both.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,8 @@ from rxsieve.functions.rules import is_rejected, missing_npi
 from rxsieve.schema import AMOUNT, CLEAN
 from rxsieve.sources.tables import read_claims
 
+_REJECTION = ("claim_status", "rejection_code")
+
 
 def _occurrences(condition: Column) -> Column:
     """How many rows meet ``condition``. Null without rows: nothing was audited, nothing passed."""
@@ -27,8 +32,7 @@ def record_count_audit(claims: DataFrame) -> DataFrame:
     )
 
 
-def completeness(claims: DataFrame) -> DataFrame:
-    """One row: how often each required field is missing. Only the prescriber can be blank."""
+def _gap_counts() -> dict[str, Column]:
     gaps = {
         "null_claim_id": F.isnull("claim_id"),
         "null_member_id": F.isnull("member_id"),
@@ -43,16 +47,33 @@ def completeness(claims: DataFrame) -> DataFrame:
         "null_copay_amount": F.isnull("copay_amount"),
         "null_plan_paid_amount": F.isnull("plan_paid_amount"),
     }
-    return claims.agg(*(_occurrences(gap).alias(name) for name, gap in gaps.items()))
+    return {name: _occurrences(gap) for name, gap in gaps.items()}
+
+
+def _labelled_errors() -> Column:
+    return _occurrences(F.col("data_quality_flag") != CLEAN)
+
+
+def audit_cells(claims: DataFrame) -> DataFrame:
+    """What the audits below need to know, per month, tier and rejection code, from one scan."""
+    keys = [
+        F.trunc("dispensing_date", "month").alias("dispensing_date"),
+        "drug_tier",
+        *(F.when(is_rejected(), F.col(name)).alias(name) for name in _REJECTION),
+    ]
+    counts = {"paid_amounts": F.count("paid_amount"), "total_errors": _labelled_errors()}
+    return measures.tally(claims, keys, *measures.TOOLTIP, **counts, **_gap_counts())
+
+
+def completeness(claims: DataFrame) -> DataFrame:
+    """One row: how often each required field is missing. Only the prescriber can be blank."""
+    return measures.tally(claims, [], **_gap_counts())
 
 
 def rejection_distribution(claims: DataFrame) -> DataFrame:
     """Each rejection code's count and percentage of the rejected claims, commonest first."""
-    codes = (
-        claims.where(is_rejected())
-        .groupBy("rejection_code")
-        .agg(measures.claim_count().alias("rejection_count"))
-    )
+    codes = measures.tally(claims.where(is_rejected()), ["rejection_code"], "claim_count")
+    codes = codes.withColumnRenamed("claim_count", "rejection_count")
     share = percentage(F.col("rejection_count"), codes.agg(F.sum("rejection_count")).scalar())
     return codes.withColumn("pct_of_rejections", share).orderBy(
         F.desc("rejection_count"), "rejection_code"
@@ -61,10 +82,11 @@ def rejection_distribution(claims: DataFrame) -> DataFrame:
 
 def tier_spend(claims: DataFrame) -> DataFrame:
     """Claims, total paid and the mean of the filled amounts per drug tier, costliest first."""
-    mean = rounded_quotient(measures.total_paid(), F.count("paid_amount"), AMOUNT)
+    mean = rounded_quotient(F.col("total_paid"), F.col("paid_amounts"), AMOUNT)
+    filled = F.count("paid_amount")
     return (
-        claims.groupBy("drug_tier")
-        .agg(*measures.tooltip(), mean.alias("avg_paid_per_claim"))
+        measures.tally(claims, ["drug_tier"], *measures.TOOLTIP, paid_amounts=filled)
+        .select("drug_tier", *measures.TOOLTIP, mean.alias("avg_paid_per_claim"))
         .orderBy(F.desc("total_paid"), "drug_tier")
     )
 
@@ -72,11 +94,8 @@ def tier_spend(claims: DataFrame) -> DataFrame:
 def monthly_volume(claims: DataFrame) -> DataFrame:
     """Claims and total paid per dispensing year and month; claims without a date come first."""
     day = F.col("dispensing_date")
-    return (
-        claims.groupBy(F.year(day).alias("claim_year"), F.month(day).alias("claim_month"))
-        .agg(*measures.tooltip())
-        .orderBy("claim_year", "claim_month")
-    )
+    month = [F.year(day).alias("claim_year"), F.month(day).alias("claim_month")]
+    return measures.tally(claims, month, *measures.TOOLTIP).orderBy("claim_year", "claim_month")
 
 
 def executive_summary(claims: DataFrame) -> DataFrame:
@@ -85,10 +104,8 @@ def executive_summary(claims: DataFrame) -> DataFrame:
     Unlike on the dashboard, a claim without any label is not an error here.
     """
     return (
-        claims.agg(
-            measures.claim_count().alias("total_records"),
-            _occurrences(F.col("data_quality_flag") != CLEAN).alias("total_errors"),
-        )
+        measures.tally(claims, [], "claim_count", total_errors=_labelled_errors())
+        .select(F.zeroifnull("claim_count").alias("total_records"), "total_errors")
         .withColumn("error_rate_pct", percentage(F.col("total_errors"), F.col("total_records")))
         .withColumn("data_quality_grade", grade(F.col("error_rate_pct")))
     )

@@ -1,7 +1,7 @@
 """The tables behind the dashboard's visuals, and the filters its user can apply.
 
 Every visual takes ``by``, further grouping columns that it puts first. That evaluates it for
-several selections in a single pass.
+several selections in a single pass. The charts also take a tally in place of the claims.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month
+from rxsieve.functions.measures import TOOLTIP, tally
 from rxsieve.functions.numbers import error_band
 from rxsieve.functions.rules import is_flagged
 from rxsieve.functions.text import place_in
@@ -50,13 +51,12 @@ def kpi_cards(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def claims_by_status(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of claims per status."""
-    return claims.groupBy(*by, "claim_status").agg(measures.claim_count())
+    return tally(claims, [*by, "claim_status"], "claim_count")
 
 
 def monthly_trend(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Claims and total paid on a monthly date axis. Months without claims are absent."""
-    months = claims.groupBy(*by, dispensing_month()).agg(*measures.tooltip())
-    return months.orderBy(*by, "month_start")
+    return tally(claims, [*by, dispensing_month()], *TOOLTIP).orderBy(*by, "month_start")
 
 
 def flagged_records(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,34 +65,34 @@ def flagged_records(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def drill_through(
-    claims: DataFrame, claim_status: str, plan_types: Sequence[str] = ()
+    claims: DataFrame, claim_status: str | None, plan_types: Sequence[str] = ()
 ) -> DataFrame:
-    """The triage list behind one slice of the status chart, under a plan selection."""
-    in_slice = slice_by_plan(claims, plan_types).where(F.col("claim_status") == claim_status)
-    return flagged_records(in_slice)
+    """The triage list behind one slice of the status chart, under a plan selection.
+
+    ``None`` is the slice of the claims without a status.
+    """
+    in_slice = F.col("claim_status").eqNullSafe(claim_status)
+    return flagged_records(slice_by_plan(claims, plan_types).where(in_slice))
 
 
 def error_type_distribution(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flagged claims and their total paid per label, commonest first."""
-    return (
-        claims.where(is_flagged())
-        .groupBy(*by, "data_quality_flag")
-        .agg(*measures.tooltip())
-        .orderBy(*by, F.desc("claim_count"), "data_quality_flag")
-    )
+    labels = tally(claims.where(is_flagged()), [*by, "data_quality_flag"], *TOOLTIP)
+    return labels.orderBy(*by, F.desc("claim_count"), "data_quality_flag")
 
 
 def error_rate_by_plan(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The flagged fraction of each plan's own claims."""
-    return claims.groupBy(*by, "plan_type").agg(measures.error_rate(), *measures.tooltip())
+    counts = ("flagged_claims_count", "total_claims")
+    plans = tally(claims, [*by, "plan_type"], *counts, *TOOLTIP)
+    return plans.select(*by, "plan_type", measures.error_rate(*map(F.col, counts)), *TOOLTIP)
 
 
 def volume_by_tier(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Claims and total paid per drug tier, from Tier 1 to Specialty; unknown tiers come last."""
     tier_order = (place_in(F.col("drug_tier"), DRUG_TIERS) + 1).alias("tier_order")
     return (
-        claims.groupBy(*by, "drug_tier")
-        .agg(*measures.tooltip())
+        tally(claims, [*by, "drug_tier"], *TOOLTIP)
         .select(*by, "drug_tier", tier_order, "claim_count", "total_paid")
         .orderBy(*by, "tier_order", "drug_tier")
     )
@@ -105,7 +105,7 @@ def top_drugs(
 
     A tie at the cut goes to the first name, unless ``with_ties`` keeps all tied drugs.
     """
-    drugs = claims.groupBy(*by, "drug_name").agg(measures.total_paid(), measures.claim_count())
+    drugs = tally(claims, [*by, "drug_name"], "total_paid", "claim_count")
     order = [F.desc("total_paid"), F.asc("drug_name")]
     if not by and not with_ties:
         return drugs.orderBy(*order).limit(n)
@@ -117,7 +117,7 @@ def top_drugs(
 
 def formulary_breakdown(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Claims of every status by formulary status and prior authorization flag."""
-    return claims.groupBy(*by, "formulary_status", "prior_auth_flag").agg(*measures.tooltip())
+    return tally(claims, [*by, "formulary_status", "prior_auth_flag"], *TOOLTIP)
 
 
 def run_slice_by_plan(

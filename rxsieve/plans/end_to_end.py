@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rxsieve.plans.loading import LOADED_SCHEMA
 from rxsieve.plans.reporting import findings_report, store_dashboard
 from rxsieve.plans.stored_results import store_results
-from rxsieve.plans.validation import CHECKS
+from rxsieve.plans.validation import store_checks
 from rxsieve.sources import deliveries
 from rxsieve.sources.filesystem import is_file, touch
 from rxsieve.sources.tables import write_table
-from rxsieve.workspace import new_folder
+from rxsieve.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class EndToEndRun:
         """Run the unfinished stages and return the one-row run summary."""
         stages = {
             "load": self._load,
-            "validation": lambda folder: store_results(self._claims(), CHECKS, folder),
+            "validation": lambda folder: store_checks(self._claims(), folder),
             "dashboard": lambda folder: store_dashboard(self._claims(), folder),
             "findings": lambda folder: findings_report(self._claims(), folder),
             "summary": self._summarize,
@@ -79,12 +79,15 @@ class EndToEndRun:
         return self._spark.read.schema(LOADED_SCHEMA).parquet(f"{self._output}/load/claims")
 
     def _load(self, folder: str) -> None:
+        paths = deliveries.inbox_paths(self._spark, self._inbox)
+        files = deliveries.list_files(self._spark, self._inbox, paths)
         tables = {
             "claims": deliveries.typed_claims,
             "quarantine": deliveries.quarantined_lines,
-            "files": lambda lines: lines.groupBy("file_name").agg(*deliveries.file_outcomes()),
+            "files": lambda lines: deliveries.file_outcomes(lines, files),
         }
-        store_results(deliveries.read_files(self._spark, self._inbox), tables, folder)
+        with scratch_scope(self._spark):
+            store_results(deliveries.read_files(self._spark, self._inbox, paths), tables, folder)
 
     def _summarize(self, folder: str) -> None:
         files = self.result("load/files")

@@ -15,8 +15,8 @@ from rxsieve.schema import CLAIM_SCHEMA
 from rxsieve.session import concurrently
 from rxsieve.sources import deliveries
 from rxsieve.sources.batch_tables import BATCH_NO, BatchTable
-from rxsieve.sources.tables import read_table, write_named_table, write_table
-from rxsieve.workspace import checkpoint, new_folder
+from rxsieve.sources.tables import read_table, require_own_table, write_named_table, write_table
+from rxsieve.workspace import checkpoint, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,18 @@ def load_claims_csv(spark: SparkSession, inbox: str, output: str, table: str) ->
     The table is stored at ``output/claims``. Lines that give no claim go to ``output/quarantine``
     with their file, line number and reason.
     """
-    lines = deliveries.read_files(spark, inbox)
-    claims, _ = concurrently(
-        spark,
-        [
-            partial(write_named_table, deliveries.typed_claims(lines), table, f"{output}/claims"),
-            partial(write_table, deliveries.quarantined_lines(lines), f"{output}/quarantine"),
-        ],
-    )
-    return claims
+    require_own_table(spark, table)
+    with scratch_scope(spark):
+        lines = deliveries.read_files(spark, inbox)
+        claims, quarantined = deliveries.typed_claims(lines), deliveries.quarantined_lines(lines)
+        stored, _ = concurrently(
+            spark,
+            [
+                partial(write_named_table, claims, table, f"{output}/claims"),
+                partial(write_table, quarantined, f"{output}/quarantine"),
+            ],
+        )
+    return stored
 
 
 class FileLoader:
@@ -72,17 +75,18 @@ class FileLoader:
 
     def load_new_files(self, inbox: str, files_per_batch: int = 10_000) -> None:
         """Load the files that the ledger lacks, in name order. No other file is opened."""
+        present = deliveries.list_files(self._spark, inbox)
         while True:
             waiting = (
-                deliveries.list_files(self._spark, inbox)
-                .join(self._ledger.read(), "file_name", "left_anti")
+                present.join(self._ledger.read(), "file_name", "left_anti")
                 .groupBy("file_name")
                 .agg(F.collect_list("path").alias("paths"))
                 .orderBy("file_name")
                 .take(files_per_batch)
             )
             if waiting:
-                self._load_batch(inbox, [path for file in waiting for path in file.paths])
+                with scratch_scope(self._spark):
+                    self._load_batch(inbox, [path for file in waiting for path in file.paths])
             if len(waiting) < files_per_batch:
                 return
 
@@ -90,7 +94,8 @@ class FileLoader:
         batch_no = len(self._ledger.batches())
         log.info("Loading batch %d from %d new files or segments", batch_no, len(paths))
         lines = deliveries.read_files(self._spark, inbox, paths)
-        files = checkpoint(self._decide_files(lines))
+        listed = deliveries.list_files(self._spark, inbox, paths)
+        files = checkpoint(self._decide_files(lines, listed))
         is_repeat = F.col("file_status") == "REPEAT"
         fresh = lookup_join(lines, files.where(is_repeat), ["file_name"], "left_anti")
         claims, _ = concurrently(
@@ -112,11 +117,9 @@ class FileLoader:
         )
         self._ledger.write(entries, batch_no)
 
-    def _decide_files(self, lines: DataFrame) -> DataFrame:
+    def _decide_files(self, lines: DataFrame, listed: DataFrame) -> DataFrame:
         """Give each file its status. Of files with equal content, the first to arrive is loaded."""
-        files = checkpoint(
-            lines.groupBy("file_name").agg(*deliveries.file_outcomes(), _fingerprint())
-        )
+        files = checkpoint(deliveries.file_outcomes(lines, listed, _fingerprint()))
         known = self._ledger.read().select("fingerprint", "file_name", F.lit(False).alias("new"))
         originals = (
             files.select("fingerprint", "file_name", F.lit(True).alias("new"))
@@ -129,7 +132,7 @@ class FileLoader:
             .when(F.col("file_name") != F.col("original"), "REPEAT")
             .otherwise("LOADED")
         )
-        return files.join(originals, "fingerprint").withColumn("file_status", status)
+        return files.join(originals, "fingerprint", "left").withColumn("file_status", status)
 
 
 def _fingerprint() -> Column:

@@ -1,18 +1,22 @@
 """The stored tables that dashboards and leadership reports read."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions import measures
 from rxsieve.functions.numbers import error_band
 from rxsieve.operators import dashboard, estimates, fact_table, findings
 from rxsieve.plans.stored_results import store_results, tally_results
 from rxsieve.schema import PLAN_TYPES
+from rxsieve.session import concurrently
 from rxsieve.sources import deliveries
+from rxsieve.sources.filesystem import literal_path
 from rxsieve.sources.tables import read_claims, value_list, write_table
-from rxsieve.workspace import new_folder, scratch_table
+from rxsieve.workspace import new_folder, scratch_result, scratch_scope, scratch_table
 
 ALL_PLANS = "All"
 PLAN_SELECTIONS = (ALL_PLANS, *PLAN_TYPES)
@@ -25,6 +29,13 @@ DASHBOARD_COLUMNS = (
     "prior_auth_flag",
     "claim_status",
 )
+_CHART_AXES = (
+    "claim_status",
+    "data_quality_flag",
+    "drug_tier",
+    "formulary_status",
+    "prior_auth_flag",
+)
 
 
 def _cards_for_every_selection(claims: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -54,27 +65,78 @@ PAGES = {
         "formulary_breakdown": dashboard.formulary_breakdown,
     },
 }
+DRILL_TABLE = "drill_through"
 
 
-def store_dashboard(claims: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Replace the table of each visual under ``output``, with rows for every ``plan_selection``."""
+def _per_selection(rows: DataFrame) -> DataFrame:
+    """Each row once under every ``plan_selection`` that includes its plan."""
     plan, everything = F.col("plan_type"), F.lit(ALL_PLANS)
-    selections = F.when(plan.isin(*PLAN_TYPES), F.array(everything, plan)).otherwise(
-        F.array(everything)
-    )
+    in_both = F.when(plan.isin(*PLAN_TYPES), F.array(everything, plan))
+    return rows.withColumn("plan_selection", F.explode(in_both.otherwise(F.array(everything))))
+
+
+def store_dashboard(claims: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Replace the table of each visual under ``output``, with rows for every ``plan_selection``.
+
+    The charts are rolled up from totals per plan. Only the cards go back to the claims, since
+    members do not add up across plans. The table for :func:`drill` is replaced with the visuals.
+    """
+    spark = claims.sparkSession
     visuals = {
         name: partial(visual, by=["plan_selection"])
         for page in PAGES.values()
         for name, visual in page.items()
     }
-    selected = claims.withColumn("plan_selection", F.explode(selections))
-    return store_results(selected, visuals, output)
+    charts = set(visuals) - {"kpi_cards", "flagged_records", "top_drugs"}
+
+    def totals(*keys: Column | str) -> DataFrame:
+        figures = (*measures.TOOLTIP, "total_claims", "flagged_claims_count")
+        return scratch_table(measures.tally(claims, ["plan_type", *keys], *figures))
+
+    def store(rows: DataFrame, *names: str) -> dict[str, DataFrame]:
+        return store_results(_per_selection(rows), {name: visuals[name] for name in names}, output)
+
+    month = F.trunc("dispensing_date", "month").alias("dispensing_date")
+    flagged = dashboard.flagged_records(claims, by=["claim_status"])
+    with scratch_scope(spark):
+        stored = concurrently(
+            spark,
+            [
+                lambda: store(claims, "kpi_cards"),
+                lambda: store(write_table(flagged, f"{output}/{DRILL_TABLE}"), "flagged_records"),
+                lambda: store(totals("drug_name"), "top_drugs"),
+                lambda: store(totals(month, *_CHART_AXES), *charts),
+            ],
+        )
+    return dict(ChainMap(*stored))
+
+
+def drill(
+    spark: SparkSession, output: str, claim_status: str | None, plan_types: Sequence[str] = ()
+) -> DataFrame:
+    """The flagged claims of one status and some plans, from the dashboard stored at ``output``."""
+    return dashboard.drill_through(_drill_table(spark, output), claim_status, plan_types)
+
+
+def all_drills(spark: SparkSession, output: str) -> DataFrame:
+    """The answers to every drill into the dashboard at ``output``, by selection and status."""
+    drills = _per_selection(_drill_table(spark, output))
+    return dashboard.flagged_records(drills, by=["plan_selection", "claim_status"])
+
+
+def _drill_table(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(literal_path(f"{output}/{DRILL_TABLE}"))
 
 
 def dashboard_refresh(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Rebuild the dashboard's tables from the CSV files in ``inbox``, and tally what was stored."""
-    imported = deliveries.typed_claims(deliveries.read_files(spark, inbox))
-    tables = store_dashboard(scratch_table(imported.select(*DASHBOARD_COLUMNS)), output)
+
+    def imported() -> DataFrame:
+        claims = deliveries.typed_claims(deliveries.read_files(spark, inbox))
+        return claims.select(*DASHBOARD_COLUMNS)
+
+    with scratch_scope(spark):
+        tables = store_dashboard(scratch_result(spark, imported), output)
 
     expected = value_list(spark, "plan_selection", PLAN_SELECTIONS).withColumn(
         "result", F.explode(F.lit(list(tables)))
@@ -113,6 +175,13 @@ def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_refresh(spark, inbox, new_folder(spark, "dashboard"))
 
 
+def run_dashboard_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard, and answer every drill from its stored tables."""
+    output = new_folder(spark, "dashboard")
+    dashboard_refresh(spark, deliveries.restore_inbox(spark, data_dir), output)
+    return all_drills(spark, output)
+
+
 def run_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the key findings for leadership."""
     return findings_report(read_claims(spark, data_dir), new_folder(spark, "findings"))

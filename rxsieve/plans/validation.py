@@ -1,13 +1,18 @@
 """The validation suite: eleven independent checks on one claims table."""
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsieve.functions import rules
 from rxsieve.functions.text import place_in
 from rxsieve.operators import audits, duplicates, violations
 from rxsieve.plans.stored_results import store_results, tally_results
+from rxsieve.session import concurrently
 from rxsieve.sources.tables import name_claims, scan_claims, value_list
-from rxsieve.workspace import new_folder
+from rxsieve.workspace import new_folder, scratch_scope, scratch_table
 
 CHECKS = {
     "record_count_audit": audits.record_count_audit,
@@ -22,15 +27,46 @@ CHECKS = {
     "monthly_volume": audits.monthly_volume,
     "executive_summary": audits.executive_summary,
 }
+_VIOLATION_LISTS = ("ndc_violations", "date_violations", "copay_violations", "formulary_conflicts")
+_SHUFFLING_CHECKS = ("record_count_audit", "duplicate_claims")
+
+
+def store_checks(claims: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Store the result of every check under ``output``, in five scans of ``claims`` side by side.
+
+    One scan picks out the claims for all four violation lists, and one sums up the cells for five
+    audits. Counting members takes another, and finding duplicates a sample and a scan.
+    """
+    violates = (
+        rules.invalid_ndc()
+        | rules.date_mismatch()
+        | rules.copay_exceeds_paid()
+        | rules.formulary_conflict()
+    )
+    summaries = [name for name in CHECKS if name not in _VIOLATION_LISTS + _SHUFFLING_CHECKS]
+
+    def store(rows: DataFrame, names: Sequence[str]) -> dict[str, DataFrame]:
+        return store_results(rows, {name: CHECKS[name] for name in names}, output)
+
+    with scratch_scope(claims.sparkSession):
+        stored = concurrently(
+            claims.sparkSession,
+            [
+                lambda: store(claims, _SHUFFLING_CHECKS),
+                lambda: store(scratch_table(claims.where(violates)), _VIOLATION_LISTS),
+                lambda: store(scratch_table(audits.audit_cells(claims)), summaries),
+            ],
+        )
+    return dict(ChainMap(*stored))
 
 
 def validation_suite(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Run every check on the named table, store each result under ``output``, and tally them.
 
     Violations are results, not failures. Only a table that lacks a claim column is refused, with
-    a ``ValueError``. Each check scans just its own few columns, so the table is not cached.
+    a ``ValueError``.
     """
-    results = store_results(scan_claims(spark, table), CHECKS, output)
+    results = store_checks(scan_claims(spark, table), output)
     return (
         tally_results(results, value_list(spark, "result", CHECKS))
         .select(

@@ -7,8 +7,10 @@ Reading gives *judged lines*: file_name, line_no, line_text and a ``verdict``, w
 ``HEADER``, ``CLAIM``, ``EMPTY``, or the reason for setting the line aside.
 """
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,15 @@ from rxsieve.functions.csv_fields import HEADER, line_fault, split_line
 from rxsieve.functions.hashing import digest
 from rxsieve.functions.numbers import whole_quotient
 from rxsieve.scaling.joins import lookup_join
+from rxsieve.session import session_settings
 from rxsieve.sources.claims_csv import conform_claims
-from rxsieve.sources.filesystem import absolute_path, literal_path
+from rxsieve.sources.filesystem import (
+    absolute_path,
+    is_hidden,
+    literal_path,
+    visible_links,
+    walk_files,
+)
 from rxsieve.sources.tables import read_table
 from rxsieve.workspace import checkpoint, new_folder, scratch_table
 
@@ -27,6 +36,14 @@ LINES_PER_SEGMENT = 100_000
 # the usual size is still far cheaper than shuffling those lines.
 _BLOCK_ALLOWANCE = 8
 
+# What Spark, Hadoop and their committers leave beside data, and uploads that are still under way.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(committed|started)_\w+|\.spark-staging-.*"
+    r"|\..*\.crc|.*\._COPYING_"
+)
+# By default, Spark starts a task per path just to look it up once there are more than 32.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+
 _SEGMENT_PATH = r"\Afile_name=([^/]*)/segment=([0-9]+)/[^/]+\z"
 _EMPTY_NAME_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -66,21 +83,34 @@ def restore_inbox(spark: SparkSession, data_dir: str) -> str:
     return inbox
 
 
-def list_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The file_name and path of every file or segment in ``inbox``, without opening any."""
-    entries = spark.read.format("binaryFile").load(literal_path(inbox), recursiveFileLookup=True)
-    file_name, _ = _file_and_segment(F.col("path"), absolute_path(spark, inbox))
+def inbox_paths(spark: SparkSession, inbox: str) -> list[str]:
+    """The path within ``inbox`` of every file or segment, whatever its name and size.
+
+    Only the markers that writers leave, such as ``_SUCCESS``, are no deliveries.
+    """
+    return sorted(walk_files(spark, inbox, _MARKER.fullmatch))
+
+
+def list_files(spark: SparkSession, inbox: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The file_name and path of all :func:`inbox_paths`, or of these ``paths``."""
+    paths = inbox_paths(spark, inbox) if paths is None else paths
+    entries = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    file_name, _ = _file_and_segment(F.col("path"))
     return entries.select(file_name, "path")
 
 
 def read_files(spark: SparkSession, inbox: str, paths: Sequence[str] | None = None) -> DataFrame:
-    """The judged lines of all files in ``inbox``, or of ``paths`` from :func:`list_files`.
+    """The judged lines of all :func:`inbox_paths`, or of these ``paths``.
 
     Spark reads a long file in blocks, side by side. The lines are staged once with their place in
     their block; the line counts of the blocks then give each line its number in its file.
     """
-    sources = [literal_path(path) for path in paths or [inbox]]
-    raw = spark.read.text(sources, lineSep="\n", recursiveFileLookup=True)
+    paths = inbox_paths(spark, inbox) if paths is None else paths
+    hidden = list(filter(is_hidden, paths))
+    links, options = visible_links(spark, [f"{inbox}/{path}" for path in hidden])
+    visible = [literal_path(f"{inbox}/{path}") for path in paths if not is_hidden(path)]
+    with session_settings(spark, _LIST_DIRECTLY):
+        raw = spark.read.options(**options).text(visible + links, lineSep="\n")
     value = F.col("value")
     text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     placed = raw.select(
@@ -98,14 +128,18 @@ def read_files(spark: SparkSession, inbox: str, paths: Sequence[str] | None = No
             }
         )
     )
-    blocks = checkpoint(_place_blocks(staged, absolute_path(spark, inbox)))
+    linked = pa.table({"url": pa.array(links, pa.string()), "path": pa.array(hidden, pa.string())})
+    linked = spark.createDataFrame(linked)
+    blocks = checkpoint(_place_blocks(staged, absolute_path(spark, inbox), linked))
     lines = lookup_join(staged, blocks, ["block"], "inner", allowance=_BLOCK_ALLOWANCE, reused=True)
     return _judge(lines.withColumn("line_no", F.col("place") + F.col("shift")))
 
 
-def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
+def _place_blocks(staged: DataFrame, inbox_path: str, linked: DataFrame) -> DataFrame:
     """Per block: its file, whether that is refused for its header, and line_no minus place."""
-    path = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
+    absolute = F.regexp_replace(decoded, r"\A[\w+.-]+:(//[^/]*)?", "")
+    path = F.coalesce("path", F.substr(absolute, F.lit(len(inbox_path) + 2)))
     blocks = (
         staged.groupBy("block", "url", "block_start")
         .agg(
@@ -113,7 +147,8 @@ def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
             F.min("place").alias("first_place"),
             F.min_by("is_header", "place").alias("opens_with_header"),
         )
-        .select("*", *_file_and_segment(path, inbox_path))
+        .join(linked, "url", "left")
+        .select("*", *_file_and_segment(path))
     )
     in_file = Window.partitionBy("file_name").orderBy("segment", "url", "block_start")
     is_header = F.col("opens_with_header") & (F.col("segment") == 0)
@@ -126,10 +161,8 @@ def _place_blocks(staged: DataFrame, inbox_path: str) -> DataFrame:
     )
 
 
-def _file_and_segment(path: Column, inbox_path: str) -> tuple[Column, Column]:
+def _file_and_segment(relative: Column) -> tuple[Column, Column]:
     """A plain file is named by its path within the inbox, and is its own segment 0."""
-    absolute = F.regexp_replace(path, r"\A[\w+.-]+:(//[^/]*)?", "")
-    relative = F.substr(absolute, F.lit(len(inbox_path) + 2))
     folder_name = F.regexp_extract(relative, _SEGMENT_PATH, 1)
     unescaped = F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B")))
     file_name = (
@@ -181,13 +214,19 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_quarantined()).withColumnRenamed("verdict", "reason")
 
 
-def file_outcomes() -> list[Column]:
-    """Aggregates over a file's judged lines: was it accepted, and what became of its lines."""
-    return [
+def file_outcomes(lines: DataFrame, files: DataFrame, *more: Column) -> DataFrame:
+    """For each of ``files``: was it accepted, what became of its lines, and ``more`` aggregates.
+
+    A file without any line has no header, and so is not accepted.
+    """
+    outcomes = lines.groupBy("file_name").agg(
         F.bool_or(F.col("verdict") == "HEADER").alias("accepted"),
         F.count_if(F.col("verdict") == "CLAIM").alias("loaded_rows"),
         F.count_if(is_quarantined()).alias("quarantined_lines"),
-    ]
+        *more,
+    )
+    every_file = files.select("file_name").distinct().join(outcomes, "file_name", "left")
+    return every_file.fillna({"accepted": False, "loaded_rows": 0, "quarantined_lines": 0})
 
 
 def run_conform_claims(spark: SparkSession, data_dir: str) -> DataFrame:

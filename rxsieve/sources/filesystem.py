@@ -1,6 +1,8 @@
 """Looking at folders through Hadoop's file system, so that any URI Spark can read works."""
 
 import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -63,6 +65,52 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files and folders in ``folder`` that match the wildcard ``pattern``."""
+    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
+
+
+def walk_files(spark: SparkSession, folder: str, skips: Callable[[str], object]) -> Iterator[str]:
+    """The path within ``folder`` of every file, but for the files and folders that ``skips`` names.
+
+    Spark's own listing would silently leave out empty files and names that start with _ or a dot.
+    """
+    file_system, location = _open(spark, folder)
+    waiting = [(location, "")]
+    while waiting:
+        location, prefix = waiting.pop()
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            if skips(name := path.getName()):
+                continue
+            if entry.isDirectory():
+                waiting.append((path, f"{prefix}{name}/"))
+            else:
+                yield prefix + name
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers may pass over this file because of its name."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def visible_links(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """For each of ``paths`` another that Spark does not hide, and the reader options they need.
+
+    They are mount points in a view of Hadoop's, so no file is copied or renamed.
+    """
+    view = f"rxsieve-{uuid.uuid4().hex}"
+    links, options = [], {}
+    for number, path in enumerate(paths):
+        file_system, location = _open(spark, path)
+        # The ending stays, since it tells readers how a file is compressed.
+        name = str(number) + "".join(re.findall(r"\.[a-z0-9]+\Z", path))
+        target = file_system.makeQualified(location).toUri().toString()
+        options[f"fs.viewfs.mounttable.{view}.link./{name}"] = target
+        links.append(f"viewfs://{view}/{name}")
+    return links, options
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables directly under ``folder`` whose write ran to its end."""
     markers = _matches(spark, folder, "*/_SUCCESS")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.schema import require_columns
-from rxsieve.sources.filesystem import count_entries, is_file, literal_path
+from rxsieve.sources.filesystem import count_entries, is_file, literal_path, qualified_path
 
 _FILE_PREFIX = "part-rxsieve"
+_TABLE_STAMP = "Written by rxsieve, and replaced by its next load"
 _WRITE_OPTIONS = {
     "mapreduce.output.basename": _FILE_PREFIX,
     # Restartable jobs tell finished tables by their marker, whatever the cluster's default is.
@@ -72,17 +73,25 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def require_own_table(spark: SparkSession, table: str) -> None:
+    """Raise ``FileExistsError`` if ``table`` names a table or view without this library's stamp."""
+    if spark.catalog.tableExists(table):
+        found = spark.catalog.getTable(table)
+        if (found.tableType, found.description) != ("EXTERNAL", _TABLE_STAMP):
+            raise FileExistsError(f"{table} names a table or view that this library did not make")
+
+
 def write_named_table(rows: DataFrame, table: str, path: str) -> DataFrame:
     """Like :func:`write_table`, and enter the table in the catalog under the name ``table``.
 
-    Raises ``FileExistsError`` if the catalog manages a table of that name, whose files it would
-    delete on giving the name away.
+    The entry is stamped in its comment, and only an entry with that stamp is ever replaced.
     """
-    catalog = rows.sparkSession.catalog
-    if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-        raise FileExistsError(f"{table} names a table or view that this library did not make")
-    replacing_writer(rows, path).saveAsTable(table, format="parquet", path=path)
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    require_own_table(spark, table)
+    stored = write_table(rows, path)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    location = qualified_path(spark, path)
+    return spark.catalog.createTable(table, location, "parquet", stored.schema, _TABLE_STAMP)
 
 
 def name_claims(spark: SparkSession, data_dir: str, view: str = "rxsieve_claims") -> str:

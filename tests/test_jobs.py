@@ -1,5 +1,6 @@
 """What the batch jobs store, and that running them again, or after a stop, does no harm."""
 
+import gzip
 import random
 from datetime import date
 
@@ -81,6 +82,28 @@ def test_files_are_appended_once_across_runs_and_stops(spark, tmp_path):
     assert _modified(store) == before
 
 
+def test_hidden_and_empty_files_are_accounted_for(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    for name in ["a.csv", "_b 100%.csv", ".c"]:
+        _deliver(inbox, name, HEADER, csv_line(claim_id=name), "torn")
+    _deliver(inbox / "_late", "d.csv", HEADER, csv_line())
+    (inbox / "_e.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(claim_id='e')}".encode()))
+    (inbox / "empty.csv").touch()
+    (inbox / "_SUCCESS").touch()
+
+    loader = loading.FileLoader(spark, f"{tmp_path}/store")
+    loader.load_new_files(str(inbox), files_per_batch=5)
+    loaded = [".c", "_b 100%.csv", "_e.csv.gz", "_late/d.csv", "a.csv"]
+    assert rows_of(loader.ledger(), "file_name", "file_status", "loaded_rows") == [
+        *((name, "LOADED", 1) for name in loaded),
+        ("empty.csv", "REFUSED", 0),
+    ]
+    table = loading.load_claims_csv(spark, str(inbox), f"{tmp_path}/all", "loaded_with_hidden")
+    assert sorted(column_of(table, "file_name")) == loaded
+    summary = EndToEndRun(spark, str(inbox), f"{tmp_path}/run").run()
+    assert rows_of(summary, "file_count", "loaded_rows", "quarantined_lines") == [(6, 5, 3)]
+
+
 def test_the_suite_stores_every_result_in_full(spark, awkward_dir, tmp_path):
     validation.validation_suite(spark, name_claims(spark, awkward_dir), str(tmp_path))
     for check in validation.CHECKS:

@@ -72,6 +72,13 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
     assert spark.table("someone_elses").count() == 5
 
 
+def test_a_foreign_external_table_is_never_repointed(spark, tmp_path):
+    spark.range(5).write.saveAsTable("foreign_claims", path=f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        write_named_table(spark.range(3), "foreign_claims", f"{tmp_path}/ours")
+    assert spark.table("foreign_claims").count() == 5 and not (tmp_path / "ours").exists()
+
+
 def test_a_long_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
     (tmp_path / "claims.csv").write_text(f"{HEADER}\n" + f"{csv_line()}\n" * 300)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxsieve.functions.dates import MICROS_PER_SECOND, micros_between
+from rxsieve.functions.numbers import whole_quotient
 from rxsieve.functions.rules import all_filled, is_paid
 from rxsieve.functions.text import names_that_hold
 from rxsieve.scaling import ordered
 from rxsieve.scaling.graphs import trace_roots
 from rxsieve.scaling.hot_keys import find_hot_keys
 from rxsieve.scaling.joins import salted_join
+from rxsieve.scaling.ranges import explode_range
 from rxsieve.schema import CLAIM_COLUMNS, VERSION_TYPES
 from rxsieve.sources.tables import read_messages
 from rxsieve.workspace import checkpoint
@@ -88,6 +91,47 @@ def claim_versions(messages: DataFrame) -> DataFrame:
     )
 
 
+def reversal_pairs(reversals: DataFrame, submissions: DataFrame, within_micros: int) -> DataFrame:
+    """Pair each reversal with the submissions of its claim sent up to ``within_micros`` before.
+
+    Both tables hold distinct messages that have a claim id. No two messages are ever compared:
+    a claim's submissions are numbered in time, a reversal looks up the numbers at both ends of its
+    period, and those between are joined on. Work follows the matches, however hot a claim id is.
+    """
+    opens, submitted, closes = range(3)
+    sent, count = F.unix_micros("sent_at"), F.col("so_far")
+
+    def events(messages: DataFrame, kind: int, moment: Column) -> DataFrame:
+        details = ("claim_id", "message_id", "sent_at", "plan_paid_amount")
+        return messages.select(*details, moment.alias("moment"), F.lit(kind).alias("kind"))
+
+    timeline = (
+        events(reversals, opens, sent - within_micros)
+        .union(events(submissions, submitted, sent))
+        .union(events(reversals, closes, sent))
+    )
+    is_submission = F.col("kind") == submitted
+    so_far = {"so_far": ordered.running_sum(is_submission.cast("long"))}
+    counted = checkpoint(ordered.over_groups(timeline, ["claim_id"], ["moment", "kind"], so_far))
+    periods = checkpoint(
+        counted.where(~is_submission)
+        .groupBy(F.col("message_id").alias("reversal_id"), "claim_id", "sent_at")
+        .agg((F.min(count) + 1).alias("first"), F.max(count).alias("last"))
+        .withColumnRenamed("sent_at", "reversed_at")
+    )
+    wanted = explode_range(periods, "so_far", F.col("first"), F.col("last"))
+    waited = whole_quotient(micros_between("sent_at", "reversed_at"), F.lit(MICROS_PER_SECOND))
+    pairs = salted_join(wanted, counted.where(is_submission), ["claim_id", "so_far"], "inner")
+    return pairs.select(
+        "reversal_id",
+        "claim_id",
+        "reversed_at",
+        F.col("message_id").alias("submit_id"),
+        "plan_paid_amount",
+        waited.alias("seconds_between"),
+    )
+
+
 def resubmission_chains(messages: DataFrame) -> DataFrame:
     """Trace each submitted claim back through its retries to the first attempt.
 

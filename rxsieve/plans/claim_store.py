@@ -16,12 +16,14 @@ from rxsieve.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+_KEY = ["claim_id"]
+
 
 class ClaimStore:
     """Claims as they were loaded, overlaid by the latest version of each claim with a message.
 
-    Applying a batch writes only the versions that it makes current, so its cost does not include
-    rewriting the loaded claims. Voids are kept as versions, which stops an older message that
+    Applying a batch writes only the versions that it makes current, and opens only the parts of the
+    store that can hold its claim ids. Voids are kept as versions, which stops an older message that
     arrives later from bringing the claim back. The order of batches therefore does not matter.
 
     A store may keep just some ``columns``, which must include claim_id.
@@ -34,8 +36,10 @@ class ClaimStore:
         version_schema = schema(*VERSION_ORDER, "message_type", *columns)
         self._spark = spark
         self._columns = columns
-        self._loaded = BatchTable(spark, f"{folder}/loaded", schema(*columns))
-        self._versions = UpsertTable(spark, f"{folder}/versions", version_schema, ["claim_id"])
+        self._loaded = BatchTable(spark, f"{folder}/loaded", schema(*columns), _KEY)
+        self._versions = UpsertTable(
+            spark, f"{folder}/versions", version_schema, _KEY, parted_by=_KEY
+        )
         self._set_aside = BatchTable(spark, f"{folder}/set_aside", MESSAGE_SCHEMA)
 
     def create(self, claims: DataFrame) -> None:
@@ -58,12 +62,12 @@ class ClaimStore:
         versions = latest_versions(messages, self._columns)
         if applied:
             mentioned = checkpoint(messages.select("claim_id").distinct())
-            stored = self._versions.read(only=_with_ids_of(mentioned))
+            stored = self._versions.read(only=_with_ids_of(mentioned), near=mentioned)
             stored = stored.select("claim_id", F.struct(*VERSION_ORDER).alias("stored"))
             is_newer = F.isnull("stored") | (F.struct(*VERSION_ORDER) > F.col("stored"))
             versions = versions.join(stored, "claim_id", "left").where(is_newer)
         self._set_aside.write(messages.where(~is_version()), batch_no)
-        self._versions.write(versions, batch_no)
+        self._versions.write(checkpoint(versions), batch_no)
 
     def read(self) -> DataFrame:
         """The claims as they stand now."""
@@ -77,10 +81,10 @@ class ClaimStore:
         """What a batch did: the rows it added, with ``sign`` 1, and those it removed, with -1."""
         made_current = self._versions.changes.read([batch_no])
         touched = _with_ids_of(made_current)
-        earlier = self._versions.read(before=batch_no, only=touched)
+        earlier = self._versions.read(before=batch_no, only=touched, near=made_current)
         removed = self._claims_in(earlier)
         if self._loaded.batches():
-            removed = self._overlay(touched(self._loaded.read()), earlier)
+            removed = self._overlay(touched(self._loaded.read(near=made_current)), earlier)
         added = self._claims_in(made_current)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 

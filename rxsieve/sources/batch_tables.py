@@ -6,24 +6,41 @@ batch is invisible and is replaced when the job starts again. A table has one wr
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxsieve.sources.filesystem import finished_tables, literal_path
-from rxsieve.sources.tables import write_table
+from rxsieve.functions.hashing import digest
+from rxsieve.sources.filesystem import entry_names, finished_tables, literal_path
+from rxsieve.sources.tables import replacing_writer
 
 BATCH_NO = "batch_no"
+PART_ROWS_SETTING = "spark.rxsieve.partRows"
+DEFAULT_PART_ROWS = 1_000_000
+
 _FOLDER_PREFIX = "batch-"
+_PART = "part"
 
 
 class BatchTable:
-    """An append-only table whose rows carry the number of the batch that wrote them."""
+    """An append-only table whose rows carry the number of the batch that wrote them.
+
+    With ``parted_by``, a batch is dealt by a hash of those columns into as many parts as its size
+    calls for, so that a reader who wants few keys opens few parts. A batch of n parts, n being a
+    power of two, numbers them from n to 2n - 1; any part thus tells how many there are.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        parted_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._parted_by = parted_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -32,21 +49,34 @@ class BatchTable:
         return [number for number in numbers if before is None or number < before]
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store one batch and return its stored rows."""
+        """Store one batch and return its stored rows. A table in parts counts ``rows`` first."""
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
         numbered = rows.select(*columns, F.lit(batch_no).cast("long").alias(BATCH_NO))
-        return write_table(numbered, self._path(batch_no))
+        if self._parted_by:
+            part_rows = int(self._spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+            parts = 1 << (rows.count() // part_rows).bit_length()
+            numbered = numbered.withColumn(_PART, parts + self._slot(parts))
+            if parts > 1:
+                numbered = numbered.hint("rebalance", _PART)
+        path = self._path(batch_no)
+        replacing_writer(numbered, path, _PART if self._parted_by else None).parquet(path)
+        return self.read([batch_no])
+
+    def read(
+        self, batches: Sequence[int] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of ``batches``, by default of all finished ones.
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of ``batches``, by default of all finished ones."""
-        if batches is None:
-            batches = self.batches()
+        With ``near``, only the parts are opened that can hold the keys of its rows.
+        """
+        folders = list(map(self._path, self.batches() if batches is None else batches))
+        if self._parted_by:
+            folders = self._parts_in(folders, near)
         schema = StructType([*self._schema, StructField(BATCH_NO, LongType())])
-        if not batches:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(1).select(*nulls).limit(0)
-        paths = [literal_path(self._path(batch_no)) for batch_no in batches]
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*map(literal_path, folders))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The last finished batch alone, for tables in which each batch replaces the one before."""
@@ -55,12 +85,31 @@ class BatchTable:
     def _path(self, batch_no: int) -> str:
         return f"{self._folder}/{_FOLDER_PREFIX}{batch_no:08d}"
 
+    def _slot(self, parts: int) -> Column:
+        return F.pmod(digest(*self._parted_by), F.lit(parts))
+
+    def _parts_in(self, folders: list[str], near: DataFrame | None) -> list[str]:
+        numbers = {
+            f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
+            for folder in folders
+            for name in entry_names(self._spark, folder, f"{_PART}=*")
+        }
+        sizes = {1 << number.bit_length() - 1 for number in numbers.values()}
+        if near is None or sizes <= {1}:
+            return list(numbers)
+        # There are no more slots than the largest batch has parts.
+        slots = near.select(self._slot(max(sizes))).distinct().collect()
+        wanted = {size + slot % size for (slot,) in slots for size in sizes}
+        return [path for path, number in numbers.items() if number in wanted]
+
 
 class UpsertTable:
     """A table in which a batch replaces the rows of the keys it holds and leaves the rest.
 
-    A batch writes only its own rows. Every ``snapshot_every`` batches the whole table is written
-    once more, which bounds how many batches a reader has to reconcile.
+    A batch writes only its own rows. Every ``snapshot_every`` batch numbers are merged into a
+    snapshot; every second snapshot also takes in the one before it, every fourth the three before,
+    and so on. A row is thus rewritten, and a reader reconciles, only a logarithmic number of times.
+    ``parted_by`` is as for :class:`BatchTable`, and must be among the ``keys``.
     """
 
     def __init__(
@@ -70,9 +119,10 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        parted_by: Sequence[str] = (),
     ):
-        self.changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
+        self.changes = BatchTable(spark, f"{folder}/changes", schema, parted_by)
+        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema, parted_by)
         self._keys = keys
         self._snapshot_every = snapshot_every
 
@@ -83,33 +133,58 @@ class UpsertTable:
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store the new rows of the keys that this batch changes."""
         self.changes.write(rows, batch_no)
-        _, unmerged = self._parts(before=None)
-        if len(unmerged) >= self._snapshot_every:
-            self._snapshots.write(self.read(), batch_no)
+        due = batch_no - (batch_no + 1) % self._snapshot_every
+        snapshots, changes = (
+            [number for number in numbers if number in self._span(due)]
+            for numbers in self._layers(before=due + 1)
+        )
+        if changes:
+            self._snapshots.write(self._reconcile(snapshots, changes), due)
 
     def read(
         self,
         before: int | None = None,
         only: Callable[[DataFrame], DataFrame] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
         ``only`` filters ahead of the shuffle that reconciles the batches. If it keeps a row of a
-        key, it must also keep that key's newer rows.
+        key, it must also keep that key's newer rows. If it keeps just the keys in some table, pass
+        that as ``near``, and the parts without them stay closed.
         """
-        snapshot, unmerged = self._parts(before)
-        rows = self.changes.read(unmerged)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if only is not None and (snapshot or unmerged):
+        return self._reconcile(*self._layers(before), only, near)
+
+    def _reconcile(
+        self,
+        snapshots: list[int],
+        changes: list[int],
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
+        rows = self.changes.read(changes, near)
+        if snapshots:
+            rows = rows.unionByName(self._snapshots.read(snapshots, near))
+        if only is not None and (snapshots or changes):
             rows = only(rows)
-        if len(snapshot) + len(unmerged) > 1:
+        if len(snapshots) + len(changes) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(BATCH_NO))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.drop(BATCH_NO, "_age")
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if any, and the batches written after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self.changes.batches(before)
-        return snapshot, [number for number in changes if not snapshot or number > snapshot[0]]
+    def _span(self, snapshot_no: int) -> range:
+        """The batch numbers that a snapshot stands for; it is named after the last."""
+        ordinal = (snapshot_no + 1) // self._snapshot_every
+        return range((ordinal & ordinal - 1) * self._snapshot_every, snapshot_no + 1)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The snapshots, and the batches, that no later snapshot has taken in."""
+        snapshots = []
+
+        def is_taken_in(number: int) -> bool:
+            return any(number in self._span(later) for later in snapshots)
+
+        for number in reversed(self._snapshots.batches(before)):
+            if not is_taken_in(number):
+                snapshots.append(number)
+        return snapshots, [each for each in self.changes.batches(before) if not is_taken_in(each)]

@@ -5,32 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxsieve.functions import dates
-from rxsieve.functions.numbers import total, whole_quotient
+from rxsieve.functions.numbers import total
 from rxsieve.functions.rules import all_filled, is_rejected
-from rxsieve.operators.messages import is_type
+from rxsieve.operators.messages import is_type, reversal_pairs
 from rxsieve.scaling.joins import lookup_join
 from rxsieve.schema import FILL_KEY
-from rxsieve.sources.batch_tables import UpsertTable
+from rxsieve.sources.batch_tables import BATCH_NO, BatchTable, UpsertTable
 from rxsieve.sources.tables import read_claims
 from rxsieve.streaming.monitor import Monitor, delivered_once, once_per_batch, stream_messages
-from rxsieve.workspace import checkpoint, new_folder
+from rxsieve.workspace import checkpoint, new_folder, scratch_scope, scratch_table
 
 
 class DuplicateBilling(Monitor):
-    """Lists the fills that were submitted twice, or submitted and already among ``history``."""
+    """Lists the fills that were submitted twice, or submitted and already among ``history``.
+
+    ``history`` is read once, at the first start, and stored as counts per fill in parts by date.
+    A batch opens only the parts for the dates that it holds.
+    """
 
     SCHEMA = """
         member_id STRING, ndc_code STRING, dispensing_date DATE, stored_claims BIGINT,
         submissions BIGINT, first_sent_at TIMESTAMP, last_sent_at TIMESTAMP,
         submitted_paid DECIMAL(20, 2)
     """
+    _FILLS = "member_id STRING, ndc_code STRING, dispensing_date DATE, count BIGINT"
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self._history = history
+        self._billed = BatchTable(spark, f"{folder}/history", self._FILLS, ["dispensing_date"])
         self._duplicates = UpsertTable(spark, f"{folder}/duplicates", self.SCHEMA, FILL_KEY)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        if not self._billed.batches():
+            with scratch_scope(self.spark):
+                self._billed.write(scratch_table(self._history.groupBy(*FILL_KEY).count()), 0)
         fills = (
             delivered_once(messages.where(is_type("SUBMIT")), *FILL_KEY, "paid_amount")
             .groupBy(*FILL_KEY)
@@ -47,16 +56,8 @@ class DuplicateBilling(Monitor):
     def _store(self, changed_fills: DataFrame, batch_no: int) -> None:
         fill = F.struct(*FILL_KEY).alias("fill")
         changed = checkpoint(changed_fills.select("*", fill))
-        # New submissions are mostly for recent days, which lets the scan skip most of the history.
-        day = F.col("dispensing_date")
-        span = changed.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
-        first_day, last_day = (F.date_from_unix_date(F.lit(number)) for number in span)
-        history = self._history.where(day.isNull() | day.between(first_day, last_day))
-        stored = (
-            lookup_join(history.select(fill), changed.select("fill"), ["fill"], "left_semi")
-            .groupBy("fill")
-            .count()
-        )
+        history = self._billed.read(near=changed).select(fill, "count")
+        stored = lookup_join(history, changed.select("fill"), ["fill"], "left_semi")
         counted = changed.join(stored, "fill", "left").withColumn(
             "stored_claims", F.zeroifnull("count")
         )
@@ -78,50 +79,53 @@ class ReversalMatches(Monitor):
         reversal_id BIGINT, claim_id STRING, reversed_at TIMESTAMP,
         submit_id BIGINT, plan_paid_amount DECIMAL(10, 2), seconds_between BIGINT
     """
+    _MESSAGES = """
+        message_id BIGINT, sent_at TIMESTAMP, message_type STRING,
+        claim_id STRING, plan_paid_amount DECIMAL(10, 2)
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168, lanes: int = 4):
-        """The submissions of one claim id are spread over ``lanes`` tasks, in case it is hot.
-
-        Both numbers shape the stored state, so they must stay the same for a folder.
-        """
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168):
         super().__init__(spark, folder)
-        self._reach = F.make_interval(hours=F.lit(within_hours))
-        self._lanes = lanes
+        self._reach = within_hours * dates.MICROS_PER_HOUR
+        self._matches = BatchTable(spark, f"{folder}/matches", self.SCHEMA)
+        keys = ["claim_id", "message_id"]
+        self._seen = UpsertTable(spark, f"{folder}/seen", self._MESSAGES, keys, parted_by=keys[:1])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        reversals = delivered_once(messages.where(is_type("REVERSE")), "claim_id").select(
-            F.col("message_id").alias("reversal_id"),
-            "claim_id",
-            F.col("sent_at").alias("reversed_at"),
-        )
-        submitted = messages.where(is_type("SUBMIT") & all_filled("claim_id"))
-        submissions = (
-            delivered_once(submitted, "claim_id", "plan_paid_amount")
-            .withColumnRenamed("claim_id", "submitted_id")
-            .withColumn("own_lane", F.pmod(F.hash("message_id"), F.lit(self._lanes)))
-        )
-        is_match = [
-            F.col("claim_id") == F.col("submitted_id"),
-            F.col("lane") == F.col("own_lane"),
-            F.col("reversed_at") >= F.col("sent_at"),
-            F.col("reversed_at") <= F.col("sent_at") + self._reach,
-        ]
-        waited = dates.micros_between("sent_at", "reversed_at")
-        pairs = (
-            reversals.withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
-            .join(submissions, is_match)
-            .select(
-                *reversals.columns,
-                F.col("message_id").alias("submit_id"),
-                "plan_paid_amount",
-                whole_quotient(waited, F.lit(dates.MICROS_PER_SECOND)).alias("seconds_between"),
-            )
-        )
-        matches = pairs.unionByName(reversals, allowMissingColumns=True)
-        return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
+        columns = ("message_type", "claim_id", "plan_paid_amount")
+        arrivals = delivered_once(messages.where(is_type("SUBMIT", "REVERSE")), *columns)
+        return arrivals.writeStream.foreachBatch(once_per_batch(self._matches, self._store))
+
+    def _store(self, arrivals: DataFrame, batch_no: int) -> None:
+        """Store the pairs of which at least one message is new, and each new reversal alone."""
+        arrivals = checkpoint(arrivals)
+        new = arrivals.where(all_filled("claim_id"))
+        reversing, submitting = is_type("REVERSE"), is_type("SUBMIT")
+        if batch_no == 0:
+            pairs = reversal_pairs(new.where(reversing), new.where(submitting), self._reach)
+        else:
+            old = checkpoint(self._earlier_in_reach(new, batch_no))
+            pairs = reversal_pairs(
+                new.where(reversing), new.unionByName(old).where(submitting), self._reach
+            ).union(reversal_pairs(old.where(reversing), new.where(submitting), self._reach))
+        alone = arrivals.where(reversing).select("message_id", "claim_id", "sent_at")
+        alone = alone.toDF("reversal_id", "claim_id", "reversed_at")
+        self._seen.write(new, batch_no)
+        self._matches.write(pairs.unionByName(alone, allowMissingColumns=True), batch_no)
+
+    def _earlier_in_reach(self, new: DataFrame, batch_no: int) -> DataFrame:
+        sent = F.unix_micros("sent_at")
+        since, until = F.min(sent) - self._reach, F.max(sent) + self._reach
+        spans = checkpoint(new.groupBy("claim_id").agg(since.alias("since"), until.alias("until")))
+
+        def in_reach(seen: DataFrame) -> DataFrame:
+            beside = lookup_join(seen, spans, ["claim_id"], "inner")
+            return beside.where(sent.between(F.col("since"), F.col("until"))).select(*seen.columns)
+
+        return self._seen.read(before=batch_no, only=in_reach, near=spans)
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/matches")
+        stored = self._matches.read().drop(BATCH_NO)
         pairs = stored.where(all_filled("submit_id"))
         unmatched = stored.where(F.isnull("submit_id")).join(
             pairs.select("reversal_id").distinct(), "reversal_id", "left_anti"

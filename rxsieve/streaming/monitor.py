@@ -6,6 +6,7 @@ the monitor's folder. Where senders guarantee delivery within some time, a strea
 ``max_delay`` lets Spark discard older state.
 """
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -16,12 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rxsieve.schema import MESSAGE_SCHEMA
 from rxsieve.session import session_settings
 from rxsieve.sources.batch_tables import BatchTable, UpsertTable
-from rxsieve.sources.filesystem import is_file, literal_path
+from rxsieve.sources.filesystem import entry_names, is_file, literal_path, touch
 from rxsieve.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 # The id alone identifies a message. With the time in the key, a watermark can expire it.
 DELIVERY_KEY = ["message_id", "sent_at"]
 
+_SECONDS_BETWEEN_COUNTS = 10
 _STATE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
@@ -41,7 +45,7 @@ def message_stream(
     """Stream the claim messages in the Parquet files that land in the folder ``path``.
 
     ``path`` may also be a single file. ``max_delay``, such as ``"14 days"``, sets a watermark: a
-    message sent that much earlier than the newest one seen may be ignored.
+    message sent that much earlier than the newest one seen may be ignored. Monitors count those.
     """
     pattern = literal_path(path)
     if is_file(spark, path):
@@ -87,9 +91,31 @@ class Monitor(ABC):
         with _starting, session_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def run(self, messages: DataFrame, **trigger) -> None:
+        """Like :meth:`start`, but wait for the end, and keep count of what ``max_delay`` drops."""
+        query, ended = self.start(messages, **trigger), False
+        while not ended:
+            try:
+                ended = query.awaitTermination(_SECONDS_BETWEEN_COUNTS)
+            finally:
+                self._record_drops(query)
+
+    def dropped_messages(self) -> int:
+        """How many deliveries were ignored for coming later than the stream's ``max_delay``."""
+        records = entry_names(self.spark, f"{self.folder}/dropped", "batch-*")
+        return sum(int(name.rpartition("-")[2]) for name in records)
+
+    def _record_drops(self, query: StreamingQuery) -> None:
+        for batch in query.recentProgress:
+            count = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+            record = f"{self.folder}/dropped/batch-{batch.batchId}-rows-{count}"
+            if count and not is_file(self.spark, record):
+                log.warning("Batch %d ignored %d messages as too late", batch.batchId, count)
+                touch(self.spark, record)
+
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process all messages that have arrived, stop, and return the result."""
-        self.start(messages, availableNow=True).awaitTermination()
+        self.run(messages, availableNow=True)
         return self.result()
 
 

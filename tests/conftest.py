@@ -7,6 +7,7 @@ import pytest
 from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING
 from rxsieve.session import build_session, session_settings
+from rxsieve.sources.batch_tables import PART_ROWS_SETTING
 from tests import made_up
 
 
@@ -24,14 +25,20 @@ def spark(tmp_path_factory):
     return build_session("local[*]", settings)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +57,7 @@ def huge_table_settings():
     return {
         HOT_KEY_ROWS_SETTING: "12",
         BROADCAST_BYTES_SETTING: "0",
+        PART_ROWS_SETTING: "100",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
 

@@ -1,5 +1,6 @@
 """Monitors give the same result however messages are batched, and whenever they are stopped."""
 
+import time
 from datetime import date
 
 import pytest
@@ -17,7 +18,7 @@ MONITORS = {
     "stream_hourly_error_rate": (quality.HourlyErrorRate, "hours/changes"),
     "stream_live_kpis": (quality.LiveKpis, "figures"),
     "stream_duplicate_claims": (billing.DuplicateBilling, "duplicates/changes"),
-    "stream_reversal_matches": (billing.ReversalMatches, None),
+    "stream_reversal_matches": (billing.ReversalMatches, "matches"),
     "stream_rejection_bursts": (billing.RejectionBursts, "runs/changes"),
 }
 
@@ -126,5 +127,26 @@ def test_a_delay_limit_expires_old_state(spark, tmp_path, arrive):
     assert rows_of(monitor.catch_up(stream), "reversal_id", "submit_id") == [(2, 1)]
 
     state = spark.read.format("statestore").option("path", f"{monitor.folder}/checkpoint")
-    assert state.load(joinSide="left").isEmpty()
-    assert rows_of(state.load(joinSide="right"), "value.message_id") == [(4,)]
+    assert rows_of(state.load(), "key.message_id") == [(4,)]
+
+
+def test_messages_beyond_a_delay_limit_are_counted(spark, tmp_path, arrive, caplog):
+    monitor = quality.HourlyErrorRate(spark, str(tmp_path / "monitor"))
+    monitor.catch_up(arrive(message(1, minute=30 * 24 * 60), max_delay="2 days"))
+    assert monitor.dropped_messages() == 0
+    monitor.catch_up(arrive(message(2), message(3), max_delay="2 days"))
+    assert monitor.dropped_messages() == 2 and "ignored 2 messages" in caplog.text
+
+
+def test_a_hot_claim_costs_its_matches_and_not_its_pairs(spark, tmp_path, arrive):
+    # Comparing all 2.5 billion pairs would take hours. All lie within the same few minutes.
+    reversals = [message(n, "REVERSE", n / 50_000) for n in range(50_000)]
+    submissions = [message(n, "SUBMIT", n / 50_000) for n in range(50_000, 100_000)]
+    monitor = billing.ReversalMatches(spark, str(tmp_path / "monitor"))
+    started = time.monotonic()
+    result = monitor.catch_up(arrive(*reversals, *submissions))
+    assert result.count() == result.where("submit_id IS NULL").count() == 50_000
+
+    matched = monitor.catch_up(arrive(message(-1, minute=0.5))).where("submit_id = -1")
+    assert rows_of(matched, "reversal_id") == [(n,) for n in range(25_000, 50_000)]
+    assert time.monotonic() - started < 300

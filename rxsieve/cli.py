@@ -1,16 +1,18 @@
 """The command line: one command per job, and ``query`` for every check and report."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsieve.operators import defects, findings, gate
+from rxsieve.operators.dashboard import drill_through
 from rxsieve.plans import control_testing, end_to_end, loading, reporting, validation
 from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.plans.cleansing import deduplicate_claims, quarantine_split
-from rxsieve.queries import all_queries
+from rxsieve.queries import Query, all_queries
 from rxsieve.schema import require_columns
 from rxsieve.session import build_session
 from rxsieve.sources.claims_csv import write_claims_csv
@@ -79,6 +81,15 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reporting.dashboard_refresh(spark, args.inbox, args.output)
 
 
+def _drill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the flagged claims of one status and some plans, from a dashboard or a claims table."""
+    if args.dashboard is not None:
+        found = reporting.drill(spark, args.dashboard, args.status, args.plan)
+    else:
+        found = drill_through(_claims(spark, args.claims), args.status, args.plan)
+    return write_table(found, args.output) if args.output else found
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split claims into accepted and quarantined ones."""
     return quarantine_split(_claims(spark, args.claims), args.output).groupBy("destination").count()
@@ -125,16 +136,30 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     messages = message_stream(spark, args.messages, max_delay=args.max_delay)
     if args.every is None:
         return monitor.catch_up(messages)
-    monitor.start(messages, processingTime=args.every).awaitTermination()
+    monitor.run(messages, processingTime=args.every)
     return None
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any query of the library on a folder of Parquet tables."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    result = query(spark, args.data, **_parameters(query, args.set))
     return write_table(result, f"{args.output}/{args.name}") if args.output else result
 
 
+def _parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read each NAME=VALUE as the type of that parameter's default; lists are parted by commas."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"No parameter {name}; the query takes {list(defaults) or 'none'}")
+        kind = type(defaults[name])
+        parameters[name] = tuple(filter(None, text.split(","))) if kind is tuple else kind(text)
+    return parameters
+
+
 def _named_number(text: str) -> tuple[str, float]:
     name, number = text.split("=")
     return name, float(number)
@@ -162,6 +187,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("deduplicate", _deduplicate, "claims", "output")
     add("export", _export, "claims", "output")
 
+    drill = add("drill", _drill)
+    source = drill.add_mutually_exclusive_group(required=True)
+    source.add_argument("--dashboard", help="output folder of the dashboard command")
+    source.add_argument("--claims", help=_PLACES["claims"])
+    status = drill.add_mutually_exclusive_group(required=True)
+    status.add_argument("--status", help="a slice of the status chart, spelt exactly")
+    status.add_argument("--no-status", action="store_true", help="the claims without a status")
+    drill.add_argument("--plan", action="append", default=[], help="may be repeated; default: all")
+    drill.add_argument("--output", help="path at which to store the claims")
+
     add("gate", _gate, "claims").add_argument(
         "--limit", type=_named_number, action="append", default=[], metavar="CHECK=PERCENT"
     )
@@ -188,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder with claims.parquet and other tables")
     query.add_argument("--output", help="folder in which to store the result under its name")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     return parser
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from rxsieve.cli import main
 from rxsieve.queries import all_queries
-from tests.compare import assert_as_stated, rows_of
+from tests.compare import assert_as_stated, column_of, rows_of
 from tests.made_up import claim, message, write_rows
 
 
@@ -28,6 +28,37 @@ def test_any_query_can_be_stored(spark, small_dir, tmp_path):
     assert_as_stated(spark.read.parquet(f"{tmp_path}/tier_spend"), "tier_spend", small_dir)
 
 
+def test_a_drill_gives_the_same_claims_by_every_route(spark, tmp_path):
+    chosen = {"claim_status": "Reversed", "data_quality_flag": "MISSING_NPI"}
+    kinds = {
+        "wanted": chosen,
+        "clean": chosen | {"data_quality_flag": "CLEAN"},
+        "other plan": chosen | {"plan_type": "Medicaid"},
+        "no status": chosen | {"claim_status": None},
+    }
+    claims, board = f"{tmp_path}/claims.parquet", f"{tmp_path}/board"
+    write_rows(Path(claims), [claim(claim_id=name, **kind) for name, kind in kinds.items()], "claims")
+    main(["export", "--claims", claims, "--output", str(tmp_path)])
+    main(["dashboard", "--inbox", f"{tmp_path}/csv", "--output", board])
+    for delivered in (tmp_path / "csv").glob("*.csv"):
+        delivered.write_text("the dashboard does not read its files again")
+
+    def found(*arguments):
+        main(["drill", *arguments, "--output", f"{tmp_path}/found"])
+        return sorted(column_of(spark.read.parquet(f"{tmp_path}/found"), "claim_id"))
+
+    choice = ["--status", "Reversed", "--plan", "Commercial"]
+    assert found("--dashboard", board, *choice) == found("--claims", claims, *choice) == ["wanted"]
+    assert found("--dashboard", board, *choice, "--plan", "Medicaid") == ["other plan", "wanted"]
+    assert found("--dashboard", board, "--no-status") == ["no status"]
+
+    query = ["query", "drill_through", "--data", str(tmp_path), "--output", str(tmp_path)]
+    main([*query, "--set", "claim_status=Reversed", "--set", "plan_types=Commercial"])
+    assert column_of(spark.read.parquet(f"{tmp_path}/drill_through"), "claim_id") == ["wanted"]
+    with pytest.raises(SystemExit, match="plan_types"):
+        main([*query, "--set", "plan=Commercial"])
+
+
 def test_a_monitor_catches_up_and_stops(spark, tmp_path, capsys):
     write_rows(tmp_path / "in" / "1.parquet", [message(1, ndc_code="123")], "claim_messages")
     places = ["--messages", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]

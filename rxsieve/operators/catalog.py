@@ -49,21 +49,23 @@ def ndc_repair(claims: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Dat
     listed drug has the claim's name. NEAREST: several have, and a single one of their codes is
     closest, within ``max_edits``. NONE: nothing is certain enough.
     """
+    damaged = claims.where(invalid_ndc()).select("claim_id", "drug_name", "ndc_code")
+    return with_ndc_repair(damaged, catalog, max_edits)
+
+
+def with_ndc_repair(claims: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Add the ``repaired_ndc`` and ``repair_basis`` of :func:`ndc_repair`; null for sound codes."""
     code = F.col("ndc_code")
     digits = F.regexp_replace(code, "[^0-9]", "")
     restored = F.when(F.length(digits) == NDC_DIGITS - 1, F.concat(F.lit("0"), digits))
-    damaged = claims.where(invalid_ndc()).select(
-        "claim_id",
-        "drug_name",
-        code,
-        F.coalesce(restored, digits).alias("digits"),
-        folded(F.col("drug_name")).alias("name"),
+    keyed = claims.withColumns(
+        {"digits": F.coalesce(restored, digits), "name": folded(F.col("drug_name"))}
     )
     listed_codes = catalog.select(code.alias("digits"), code.alias("listed_code"))
     listed_names = catalog.groupBy(folded(F.col("drug_name")).alias("name")).agg(
         F.collect_list(code).alias("namesakes")
     )
-    matched = lookup_join(lookup_join(damaged, listed_codes, ["digits"]), listed_names, ["name"])
+    matched = lookup_join(lookup_join(keyed, listed_codes, ["digits"]), listed_names, ["name"])
 
     distances = F.transform(
         "namesakes",
@@ -81,11 +83,9 @@ def ndc_repair(claims: DataFrame, catalog: DataFrame, max_edits: int = 2) -> Dat
     bases = [F.when(proposal.isNotNull(), basis) for basis, proposal in proposals.items()]
     undecided = F.isnull("listed_code") & (F.size("namesakes") > 1)
     return matched.withColumn("within_reach", F.when(undecided, within_reach)).select(
-        "claim_id",
-        "drug_name",
-        code,
-        F.coalesce(*proposals.values()).alias("repaired_ndc"),
-        F.coalesce(*bases, F.lit("NONE")).alias("repair_basis"),
+        *claims.columns,
+        F.when(invalid_ndc(), F.coalesce(*proposals.values())).alias("repaired_ndc"),
+        F.when(invalid_ndc(), F.coalesce(*bases, F.lit("NONE"))).alias("repair_basis"),
     )
 
 

@@ -140,23 +140,25 @@ def prior_auth_audit(claims: DataFrame, auths: DataFrame) -> DataFrame:
     """
     asserted = F.col("prior_auth_flag") == "Y"
     audited = claims.where(is_paid() & (is_off_formulary() | asserted)).select(
-        "claim_id", *FILL_KEY, "plan_paid_amount", "prior_auth_flag", dispensing_month()
+        "claim_id", *FILL_KEY, "plan_paid_amount", "prior_auth_flag"
     )
-    auth_id = F.get("auth_by_day", F.dayofmonth("dispensing_date") - 1)
+    auth_id = F.col("auth_id")
     finding = (
         F.when(asserted & auth_id.isNotNull(), "CONFIRMED")
         .when(asserted, "FLAG_WITHOUT_AUTH")
         .when(auth_id.isNotNull(), "AUTH_WITHOUT_FLAG")
         .otherwise("UNAUTHORIZED")
     )
-    calendars = _authorization_calendars(audited, auths)
-    return salted_join(audited, calendars, [*THERAPY_KEY, "month_start"]).select(
-        "claim_id",
-        *FILL_KEY,
-        "plan_paid_amount",
-        auth_id.alias("auth_id"),
-        finding.alias("finding"),
-    )
+    return with_covering_auth(audited, auths).withColumn("finding", finding).drop("prior_auth_flag")
+
+
+def with_covering_auth(claims: DataFrame, auths: DataFrame) -> DataFrame:
+    """Add ``auth_id``: the lowest approved authorization that covers the fill, if any does."""
+    monthly = claims.select("*", dispensing_month())
+    calendars = _authorization_calendars(monthly, auths)
+    auth_id = F.get("auth_by_day", F.dayofmonth("dispensing_date") - 1).alias("auth_id")
+    covered = salted_join(monthly, calendars, [*THERAPY_KEY, "month_start"])
+    return covered.select(*claims.columns, auth_id)
 
 
 def _authorization_calendars(audited: DataFrame, auths: DataFrame) -> DataFrame:

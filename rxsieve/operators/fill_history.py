@@ -57,24 +57,36 @@ def rejection_outcomes(claims: DataFrame, within_days: int = 14) -> DataFrame:
     )
 
 
-def prescriber_attribution(claims: DataFrame) -> DataFrame:
-    """Claims and plan spend per prescriber, with the part that had to be inferred.
+def borrowed_prescribers(claims: DataFrame) -> DataFrame:
+    """The fills with claims that lack a prescriber: their ``count`` and spend, and whom they take.
 
-    A claim without a prescriber takes that of the member's latest fill of the drug up to its own
-    date; of several on that day, the lowest number. Claims that find none are listed under null.
+    ``borrowed_npi`` is the prescriber of the member's latest fill of the drug up to that date; of
+    several on one day, the lowest number. It is null if there is none.
     """
-    npi, count, spend = F.col("prescriber_npi"), F.col("count"), F.col("plan_paid_amount")
     by_date = Window.partitionBy(*THERAPY_KEY).orderBy("dispensing_date")
-    unnamed = (
+    lends = all_filled(*FILL_KEY) & ~missing_npi()
+    return (
         claims.groupBy(*FILL_KEY)
         .agg(
-            F.min(F.when(all_filled(*FILL_KEY) & ~missing_npi(), npi)).alias("named"),
+            F.min(F.when(lends, F.col("prescriber_npi"))).alias("borrowed_npi"),
             F.count_if(missing_npi()).alias("count"),
-            total(F.when(missing_npi(), spend)).alias("plan_paid_amount"),
+            total(F.when(missing_npi(), F.col("plan_paid_amount"))).alias("plan_paid_amount"),
         )
-        .withColumn("prescriber_npi", F.last("named", ignorenulls=True).over(by_date))
-        .where(count > 0)
-        .select(npi, count, spend, npi.isNotNull().alias("inferred"))
+        .withColumn("borrowed_npi", F.last("borrowed_npi", ignorenulls=True).over(by_date))
+        .where(F.col("count") > 0)
+    )
+
+
+def prescriber_attribution(claims: DataFrame) -> DataFrame:
+    """Claims and plan spend per prescriber, with the part that had to be inferred.
+
+    A claim without a prescriber takes that of the member's latest fill of the drug up to its own
+    date; of several on that day, the lowest number. Claims that find none are listed under null.
+    """
+    npi, count, spend = F.col("prescriber_npi"), F.col("count"), F.col("plan_paid_amount")
+    borrowed = F.col("borrowed_npi")
+    unnamed = borrowed_prescribers(claims).select(
+        borrowed.alias("prescriber_npi"), count, spend, borrowed.isNotNull().alias("inferred")
     )
     named = claims.where(~missing_npi()).select(npi, F.lit(1), spend, F.lit(False))
     inferred = F.col("inferred")

@@ -135,13 +135,13 @@ def _daily_totals(past: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_terms() -> Column:
+def _calendar_terms(slow_scale: float) -> Column:
     """What the regression knows of a ``day``: its weekday, its place in time and in the year."""
     weekdays = [(F.pmod("day", F.lit(7)) == weekday).cast("double") for weekday in range(7)]
     years = F.col("day") / _DAYS_PER_YEAR
     trend = _TREND_YEARS * F.tanh(years / _TREND_YEARS)
     slow_terms = [trend, F.sin(math.tau * years), F.cos(math.tau * years)]
-    return array_to_vector(F.array(*weekdays, *(term * _SLOW_TERM_SCALE for term in slow_terms)))
+    return array_to_vector(F.array(*weekdays, *(term * slow_scale for term in slow_terms)))
 
 
 def run_claim_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,21 @@ All stages but the last return the columns that they were given. The operators t
 what becomes of nulls, empty texts and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsieve.llm.documents import read_documents
 from rxsieve.llm.language_id import drop_rejected, train_identifier
-from rxsieve.llm.packing import pack_documents
+from rxsieve.llm.packing import assemble_sequences, pack_documents
 from rxsieve.llm.queries import BYTE_TOKENIZER, PACKED_END_ID, SEQUENCE_LENGTH
 from rxsieve.llm.simhash import drop_near_duplicates
 from rxsieve.llm.suffix_dedup import PASSAGE_BYTES, strip_repeats
 from rxsieve.llm.tokenizer import tokenizer_path
+from rxsieve.session import build_session
+from rxsieve.sources.tables import write_table
 from rxsieve.workspace import scratch_result
 
 PASSAGE_WORDS = 50
@@ -44,8 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of 1024-token sequences, with their token ids."""
-    return pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_LENGTH, PACKED_END_ID)
+    """Cut the documents into pieces of 1024-token sequences, with their ids and a checksum."""
+    pieces = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_LENGTH, PACKED_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -67,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return scratch_result(spark, lambda: stage(spark, through(earlier), sf_dir))
 
     return through(STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="path at which to store the sequences")
+    args = parser.parse_args(arguments)
+    pieces = run(build_session(), args.data)
+    write_table(assemble_sequences(pieces, SEQUENCE_LENGTH, pad_id=PACKED_END_ID), args.output)
+
+
+if __name__ == "__main__":
+    main()

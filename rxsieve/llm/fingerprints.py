@@ -41,7 +41,7 @@ def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
         return F.struct(F.get(terms, end - 1).alias("term"), count.alias("count"))
 
     return (
-        texts.select(*keys, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("terms"))
+        texts.withColumn("terms", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
         .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(terms)), ends_run))
         .select(*keys, F.posexplode_outer(F.transform(ends, run)).alias("term_no", "run"))
         .select(

@@ -211,9 +211,10 @@ def train_identifier(
     with scratch_scope(docs.sparkSession):
         sample = scratch_table(_labelled_sample(docs, texts_per_language))
         for_calibration = F.col("place") % _CALIBRATION_FOLDS == 0
+        training = sample.where(~for_calibration)
         by_use = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
         counts = (
-            map_batches(sample.where(~for_calibration), count, "lang string, gram binary, uses long")
+            map_batches(training, count, "lang string, gram binary, uses long")
             .groupBy("lang", "gram")
             .agg(F.sum("uses").alias("uses"))
             .withColumn("place", F.row_number().over(by_use))

@@ -42,7 +42,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_short = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_short else (low, middle)
     return high
 
 

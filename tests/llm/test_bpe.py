@@ -28,8 +28,8 @@ def _unbroken(seed, characters, count=1500):
 @pytest.mark.parametrize("leaf_chars", [7, 61, 400])
 def test_any_cut_is_mended(tokenizer, byte_bpe, library_ids, leaf_chars):
     texts = [corpus.garbled(seed, 500) for seed in range(8)] + [corpus.prose(0, 300)]
-    texts += [fragment * 701 for fragment in ("a", "ab", "-", " ", "\n", "'s", "日", "<|endoftext|>")]
-    texts += [_unbroken(1, letters) for letters in ("0123456789", "etaoin", "日本語の\N{FOX FACE}")]
+    texts += [unit * 701 for unit in ("a", "ab", "-", " ", "\n", "'s", "日", "<|endoftext|>")]
+    texts += [_unbroken(1, some) for some in ("0123456789", "etaoin", "日本語の\N{FOX FACE}")]
     concatenator = Concatenator(tokenizer)
     for text in texts:
         leaves = [np.array(library_ids(byte_bpe, leaf)) for leaf in halves(text, leaf_chars)]

@@ -47,7 +47,7 @@ def _assert_gapless(pieces, length):
 
 
 @pytest.mark.parametrize("max_queues", [1, 64])
-def test_every_token_of_odd_rows_lies_in_one_piece(spark, request, byte_bpe, library_ids, max_queues):
+def test_each_token_of_odd_rows_is_packed_once(spark, request, byte_bpe, library_ids, max_queues):
     rows = corpus.odd_documents()
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
     if max_queues == 1:

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rxsieve.llm import queries
+from rxsieve.llm.__main__ import main as run_query
 from tests.llm import corpus
 
 SHORT_WORDS = " ".join(word for word in corpus.prose("short", 900).split() if len(word) == 4)
@@ -63,6 +64,16 @@ def test_odd_rows_pass_through_and_only_the_result_is_left(spark, tmp_path):
     assert len(set(shared.glob("scratch-*")) - before) == 1
 
 
+def test_the_commands_store_their_results(spark, tmp_path):
+    rows = corpus.numbered(corpus.prose(n, 99) for n in range(9))
+    data = ["--data", corpus.write_documents(tmp_path, rows)]
+    corpus_pipeline.main([*data, "--output", f"{tmp_path}/sequences"])
+    run_query(["token_counts", *data, "--output", f"{tmp_path}/counts"])
+    sequences, counts = map(spark.read.parquet, [f"{tmp_path}/sequences", f"{tmp_path}/counts"])
+    full, rest = divmod(sum(row.n_tokens + 1 for row in counts.collect()), 1024)
+    assert [row.n_tokens for row in sorted(sequences.collect())] == [1024] * full + [rest]
+
+
 @pytest.mark.parametrize(
     "query",
     [

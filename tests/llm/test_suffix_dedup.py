@@ -100,7 +100,7 @@ def test_odd_rows_and_the_exact_length(spark):
 
 def test_the_bucket_of_a_ubiquitous_passage_is_split(spark, as_if_huge):
     passage = corpus.prose("hot", 80)
-    rows = corpus.numbered(corpus.prose(n, 40) + passage + corpus.prose(-n, 40) for n in range(1, 150))
+    rows = corpus.numbered(corpus.prose(n, 40) + passage + corpus.prose(~n, 40) for n in range(150))
     spy = patch.object(suffix_dedup, "_repeats_by_digest", wraps=suffix_dedup._repeats_by_digest)
     sizes = []
 

@@ -55,6 +55,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_folder_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the Spark application ends."""
+    file_system, location = _open(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, location = _open(spark, f"{literal_path(folder)}/{pattern}")
     return file_system.globStatus(location) or []

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsieve.sources.filesystem import remove_folder
+from rxsieve.sources.filesystem import remove_folder, remove_folder_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,8 +57,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Readers then skip the columns they do not need, and the optimizer sees the true size of the
     rows. Loops need that: size estimates that pass through checkpoints square with each join.
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    return _store(rows, _scratch_path(rows.sparkSession))
+    return _store(rows, _scope_folder.get())
 
 
 @contextmanager
@@ -75,16 +76,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns as a scratch table, and remove those it made on the way."""
-    path = _scratch_path(spark)
+    outer = _scope_folder.get()
     with scratch_scope(spark):
-        return _store(compute(), path)
+        return _store(compute(), outer)
 
 
-def _scratch_path(spark: SparkSession) -> str:
-    scope = _scope_folder.get()
-    return new_folder(spark, "scratch") if scope is None else f"{scope}/{uuid.uuid4().hex}"
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, scope: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch") if scope is None else f"{scope}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if scope is None:
+        remove_folder_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -83,7 +83,8 @@ class CaseList:
         if self._cases.batches():
             return
         no_messages = self._set_aside.read([]).drop(BATCH_NO)
-        breaking = no_messages.unionByName(claims.where(breaks_any_rule()), True)
+        breaking = no_messages.unionByName(claims, allowMissingColumns=True)
+        breaking = breaking.where(breaks_any_rule())
         in_any_row = _names({name: F.bool_or(breaks) for name, breaks in broken_rules().items()})
         states = breaking.where(all_filled("claim_id"))
         states = states.groupBy("claim_id", *VERSION_ORDER, "message_type").agg(in_any_row)
@@ -98,8 +99,9 @@ class CaseList:
             raise ValueError(f"Batch {batch_no} comes after batch {applied[-1]} was applied")
         live = ~is_type("VOID")
         broken = _names({name: live & breaks for name, breaks in broken_rules().items()})
-        states = messages.where(is_version()).select(*_CLAIM, *VERSION_ORDER, "message_type", broken)
-        self._add(states.distinct(), messages.where(live & breaks_any_rule()), batch_no)
+        versions = messages.where(is_version())
+        states = versions.select(*_CLAIM, *VERSION_ORDER, "message_type", broken).distinct()
+        self._add(states, messages.where(live & breaks_any_rule()), batch_no)
 
     def read(self) -> DataFrame:
         """One row per case. ``closed_at`` and ``closed_by`` are null while it is open."""

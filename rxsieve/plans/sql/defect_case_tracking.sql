@@ -19,7 +19,8 @@ numbered AS (
 )
 SELECT
     claim_id, rule_name,
-    (row_number() OVER (PARTITION BY claim_id, rule_name ORDER BY sound_before))::INTEGER AS case_no,
+    (row_number() OVER (PARTITION BY claim_id, rule_name ORDER BY sound_before))::INTEGER
+        AS case_no,
     first(sent_at ORDER BY place) AS opened_at,
     count(*) FILTER (breaks AND message_type = 'CORRECT')
         - (first(message_type ORDER BY place) IS NOT DISTINCT FROM 'CORRECT')::INTEGER

@@ -3,7 +3,8 @@ recoded AS MATERIALIZED (
     SELECT c.* REPLACE (coalesce(repaired_ndc, c.ndc_code) AS ndc_code)
     FROM (SELECT *, ${broken_rule_list} AS before FROM claims) c
     LEFT JOIN proposals p
-        ON p.drug_name IS NOT DISTINCT FROM c.drug_name AND p.ndc_code IS NOT DISTINCT FROM c.ndc_code
+        ON p.drug_name IS NOT DISTINCT FROM c.drug_name
+        AND p.ndc_code IS NOT DISTINCT FROM c.ndc_code
 ),
 mended AS (
     SELECT * REPLACE (

@@ -1,5 +1,8 @@
 WITH standardized AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS row_no, coalesce(member_id, '') IN ('', 'M000000000') AS unmatched
+    SELECT
+        *,
+        row_number() OVER () AS row_no,
+        coalesce(member_id, '') IN ('', 'M000000000') AS unmatched
     FROM (${standardize_claims})
 ),
 members AS (

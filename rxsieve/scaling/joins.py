@@ -1,5 +1,6 @@
 """Joins of a large, possibly skewed table to a side that has few rows per key."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,8 @@ def salted_join(
         return _join(rows, side, keys, how, condition)
 
     shares = F.coalesce(SHARES, F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(SHARES))
+    content = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(SHARES))
     dealt = hot.tag(rows).withColumn(_SALT, F.when(F.col(SHARES).isNull(), 0).otherwise(salt))
     repeated = hot.tag(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return _join(dealt, repeated, [*keys, _SALT], how, condition).drop(HOT_NO, SHARES, _SALT)

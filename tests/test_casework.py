@@ -53,7 +53,8 @@ def test_a_late_message_splits_a_case(spark, tmp_path):
     cases = CaseList(spark, str(tmp_path))
     cases.create(frame(spark, [claim(), claim(ndc_code="1"), claim(claim_id=None, ndc_code="1")]))
     failed = [message(number, "CORRECT", number, ndc_code="1") for number in (1, 3, 4)]
-    arrivals = [*failed, message(5, "VOID", 5, ndc_code=None), message(6, claim_id=None, ndc_code="")]
+    unnamed = message(6, claim_id=None, ndc_code="")
+    arrivals = [*failed, message(5, "VOID", 5, ndc_code=None), unnamed]
     cases.apply(frame(spark, arrivals * 2, "claim_messages"), 1)
     assert rows_of(cases.read()) == [("C1", "INVALID_NDC", 1, None, 3, minute(5), "VOID")]
 

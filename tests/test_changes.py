@@ -42,6 +42,6 @@ def test_spend_is_prorated_to_the_cent_for_trillions_of_claims(spark):
         ("-0.01", 3, 2): "-0.02",
         ("1.00", 1, 3): "0.33",
     }
-    cases = [(F.lit(Decimal(amount)), F.lit(part), F.lit(whole)) for amount, part, whole in expected]
+    cases = [map(F.lit, (Decimal(amount), *counts)) for amount, *counts in expected]
     results = spark.range(1).select(*(prorated(*case) for case in cases)).first()
     assert list(map(str, results)) == list(expected.values())

@@ -37,7 +37,7 @@ def test_a_drill_gives_the_same_claims_by_every_route(spark, tmp_path):
         "no status": chosen | {"claim_status": None},
     }
     claims, board = f"{tmp_path}/claims.parquet", f"{tmp_path}/board"
-    write_rows(Path(claims), [claim(claim_id=name, **kind) for name, kind in kinds.items()], "claims")
+    write_rows(Path(claims), [claim(claim_id=name, **kinds[name]) for name in kinds], "claims")
     main(["export", "--claims", claims, "--output", str(tmp_path)])
     main(["dashboard", "--inbox", f"{tmp_path}/csv", "--output", board])
     for delivered in (tmp_path / "csv").glob("*.csv"):

@@ -78,7 +78,8 @@ def test_the_cube_tells_a_missing_month_from_all_months(five_claims):
 
 
 def test_the_year_to_date_restarts_and_looks_a_year_back(spark):
-    paid = {date(2024, 12, 31): 10, JANUARY: 0, MARCH: 7, date(2025, 12, 1): 15, date(2026, 1, 1): 3}
+    paid = {date(2024, 12, 31): 10, JANUARY: 0, MARCH: 7}
+    paid |= {date(2025, 12, 1): 15, date(2026, 1, 1): 3}
     rows = [claim(dispensing_date=when, plan_paid_amount=amount) for when, amount in paid.items()]
     months = rows_of(time_intelligence(frame(spark, rows)).drop("plan_type", "total_claims"))
     assert len(months) == 14

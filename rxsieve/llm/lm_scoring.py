@@ -186,6 +186,13 @@ def _blocks(changes: pa.Table) -> Iterator[np.ndarray]:
         yield np.frombuffer(sums, np.float32).reshape(_BLOCK_SHAPE)
 
 
+def _places_in(many: pa.ChunkedArray, few: pa.Array) -> np.ndarray:
+    """Where each of ``few`` distinct words is among ``many``, or -1; only the few are indexed."""
+    places = np.full(len(few) + 1, -1)
+    places[pc.index_in(many, few).fill_null(-1).to_numpy()] = np.arange(len(many))
+    return places[:-1]
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
@@ -202,12 +209,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         commonest, symbols, log_masses, maxent = shared.value
         log_counts = np.append(np.log10(commonest["uses"].to_numpy() + 1.0), 0)
+        log10_probabilities = maxent.scorer()
         for batch in in_portions(batches, "text"):
             tokens, offsets = split_tokens(batch["text"])
-            sequence = symbols.of(tokens)
-            per_count = maxent.log10_probabilities(histories(sequence, offsets), sequence)
+            numbered = tokens.dictionary_encode()
+            words, numbers = numbered.dictionary, numbered.indices.to_numpy()
+            sequence = symbols.of(words).take(numbers)
+            per_count = log10_probabilities(histories(sequence, offsets), sequence)
             per_count -= log_masses[sequence]
-            listed = pc.index_in(tokens, commonest["word"]).fill_null(-1).to_numpy()
+            listed = _places_in(commonest["word"], words).take(numbers)
             is_rare = listed < 0
             rare_offsets = offsets_of(segment_sums(is_rare, offsets))
             yield pa.record_batch(

@@ -7,14 +7,17 @@ hashing, so the model has a fixed size (Mikolov and others, "Strategies for trai
 neural network language models", 2011; Goodman, "Classes for fast maximum entropy training", 2001).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 import numpy as np
 
 from rxsieve.llm.arrays import SPREAD, mix, owners
 
-WIDTH = 16
+_WIDTH_BITS = 4
+WIDTH = 1 << _WIDTH_BITS
 LEVELS = 3
 SYMBOLS = WIDTH**LEVELS
 # How far back each feature looks: a bigram, a trigram, and a skip over the last token.
@@ -25,6 +28,7 @@ _MINI_BATCH = 2048
 _LARGEST_LOGIT = 25
 # A row's first steps are as careful as if it had been used this often already.
 _PRIOR_USES = 16
+_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 
 ROWS = LEVELS * len(FEATURES) << _TABLE_BITS
 
@@ -60,44 +64,72 @@ class MaxEntModel:
 
     def copy(self) -> "MaxEntModel":
         """A model that can learn without changing this one."""
-        return replace(self, weights=self.weights.copy(), uses=self.uses.copy())
-
-    def log10_probabilities(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """How likely each of ``symbols`` is after its ``history``."""
-        probabilities = np.ones(len(symbols))
-        for first in range(0, len(symbols), _MINI_BATCH):
-            some = slice(first, first + _MINI_BATCH)
-            for _, softmax, chosen in self._levels(history[:, some], symbols[some]):
-                probabilities[some] *= softmax.take(chosen)
-        return np.log10(probabilities)
+        # ``np.add.at`` is ten times slower on the data type object that an unpickled array has.
+        return MaxEntModel(self.priors, self.weights.copy(), self.uses.view(np.float32).copy())
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from histories and the symbols after them to their log10 probabilities."""
+        # Multiplying exponentials that are taken once is far cheaper than taking them per token.
+        factors = np.exp(np.clip(self.weights, -_LARGEST_LOGIT, _LARGEST_LOGIT))
+
+        def log10_probabilities(history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+            probabilities = np.ones(len(symbols))
+            for level, first in product(range(LEVELS), range(0, len(symbols), _MINI_BATCH)):
+                some = slice(first, first + _MINI_BATCH)
+                features, odds, chosen = self._choices(level, history[:, some], symbols[some])
+                for rows in features:
+                    odds *= factors.take(rows, axis=0)
+                probabilities[some] *= odds.take(chosen)
+                probabilities[some] /= np.einsum("ij->i", odds)
+            return np.log10(probabilities)
+
+        return log10_probabilities
 
     def learn(self, history: np.ndarray, symbols: np.ndarray, rate: float) -> None:
         """One pass of gradient ascent, in which a row's steps shrink with the root of its uses."""
-        batches = -(-len(symbols) // _MINI_BATCH)
-        for first in range(batches):
-            # Taking every n-th token mixes the texts in each mini-batch.
-            some = slice(first, None, batches)
-            for rows, error, chosen in self._levels(history[:, some].copy(), symbols[some].copy()):
-                error.ravel()[chosen] -= 1
-                np.add.at(self.uses, rows.ravel(), np.float32(1))
+        count = -(-len(symbols) // _MINI_BATCH)
+        # Taking every n-th token mixes the texts in each mini-batch.
+        batches = [(history[:, n::count].copy(), symbols[n::count].copy()) for n in range(count)]
+        last_user = np.empty(ROWS, np.int16)
+        # Levels share no weights, and one at a time they stay in the processor's cache.
+        for level, batch in product(range(LEVELS), batches):
+            features, error, chosen = self._choices(level, *batch)
+            weights = [self.weights.take(rows, axis=0) for rows in features]
+            logits = reduce(np.add, weights).clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
+            error *= np.exp(logits, out=logits)
+            error *= 1 / np.einsum("ij->i", error)[:, None]
+            error.ravel()[chosen] -= 1
+            for rows, current in zip(features, weights):
+                np.add.at(self.uses, rows, np.float32(1))
                 steps = np.float32(-rate) / np.sqrt(self.uses.take(rows) + _PRIOR_USES)
-                # NumPy scatters single numbers fastest; as complex ones, two weights go at once.
-                cells = rows[:, :, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-                changes = (steps[:, :, None] * error).view(np.complex64)
-                np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), changes.ravel())
-
-    def _levels(
-        self, history: np.ndarray, symbols: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the rows in use, each token's softmax, and the flat place of its choice."""
-        for level, priors in enumerate(self.priors):
-            parents, children = np.divmod(symbols // WIDTH ** (LEVELS - 1 - level), WIDTH)
-            hashed = (history + parents.astype(np.uint64)) * SPREAD >> np.uint64(64 - _TABLE_BITS)
-            tables = level * len(FEATURES) + np.arange(len(FEATURES))
-            rows = hashed.view(np.int64) + (tables[:, None] << _TABLE_BITS)
-
-            odds = self.weights.take(rows, axis=0).sum(axis=0)
-            np.exp(np.clip(odds, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-            odds *= priors.take(parents, axis=0)
-            odds *= 1 / np.einsum("ij->i", odds)[:, None]
-            yield rows, odds, np.arange(len(symbols)) * WIDTH + children
+                self._add(rows, current, np.multiply(error, steps[:, None], out=logits), last_user)
+
+    def _add(
+        self, rows: np.ndarray, current: np.ndarray, changes: np.ndarray, last_user: np.ndarray
+    ) -> None:
+        """Add ``changes`` to the ``rows`` of weights, which may repeat and now hold ``current``.
+
+        Whole rows are written back, so the last change to each takes effect. Only the changes that
+        this overwrote need NumPy's slow way of adding number by number.
+        """
+        current += changes
+        self.weights.view(_WHOLE_ROW).put(rows, current.view(_WHOLE_ROW))
+        tokens = np.arange(len(rows), dtype=last_user.dtype)
+        last_user.put(rows, tokens)
+        lost = np.flatnonzero(last_user.take(rows) != tokens)
+        # As complex numbers, two weights go at once.
+        pairs = changes.take(lost, axis=0).view(np.complex64)
+        cells = rows[lost] * (WIDTH // 2) + np.arange(WIDTH // 2)[:, None]
+        np.add.at(self.weights.view(np.complex64).ravel(), cells.T.ravel(), pairs.ravel())
+
+    def _choices(
+        self, level: int, history: np.ndarray, symbols: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each feature's rows, each token's priors, and the flat place of its true choice."""
+        nodes = symbols >> _WIDTH_BITS * (LEVELS - 1 - level)
+        parents, children = nodes >> _WIDTH_BITS, nodes & WIDTH - 1
+        hashed = (history + parents.astype(np.uint64)) * SPREAD >> np.uint64(64 - _TABLE_BITS)
+        tables = level * len(FEATURES) + np.arange(len(FEATURES))
+        features = hashed.view(np.int64) + (tables[:, None] << _TABLE_BITS)
+        priors = self.priors[level].take(parents, axis=0)
+        return features, priors, np.arange(len(symbols)) * WIDTH + children

@@ -47,11 +47,11 @@ def test_probabilities_add_up_to_one_before_and_after_learning():
     sequence = np.tile([5, 600, 77], 3_000)
     history = histories(sequence, np.array([0, len(sequence)]))
     after_five = np.repeat(history[:, [4]], 700, axis=1)
-    assert 10 ** model.log10_probabilities(after_five, every_symbol) == pytest.approx(
+    assert 10 ** model.scorer()(after_five, every_symbol) == pytest.approx(
         masses[:700] / masses.sum(), rel=1e-5
     )
     model.learn(history, sequence, rate=0.3)
-    learned = 10 ** model.log10_probabilities(after_five, every_symbol)
+    learned = 10 ** model.scorer()(after_five, every_symbol)
     assert learned.sum() == pytest.approx(1, abs=1e-5) and learned[600] > 0.9
 
 

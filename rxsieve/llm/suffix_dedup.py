@@ -60,6 +60,11 @@ def _between(data: Column, start: Column, end: Column) -> Column:
     return data.substr(start.cast("int") + 1, (end - start).cast("int"))
 
 
+def _read_once(data: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(data)``. Within a loop over spans, Spark would copy a binary column at every turn."""
+    return F.transform(F.array(data), use)[0]
+
+
 def _blocks(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Texts of any size as overlapping blocks, in which each window lies exactly once.
 
@@ -276,7 +281,9 @@ def _outside(spans: Column, data: Column) -> Column:
     starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
     ends = F.array_append(spans.start, F.length(data).cast("long"))
     # Only arrays of strings can be joined, so the pieces pass through hex digits.
-    pieces = F.zip_with(starts, ends, lambda start, end: F.hex(_between(data, start, end)))
+    pieces = _read_once(
+        data, lambda text: F.zip_with(starts, ends, lambda at, end: F.hex(_between(text, at, end)))
+    )
     return F.when(F.size(spans) == 0, data).otherwise(F.unhex(F.array_join(pieces, "")))
 
 
@@ -303,6 +310,16 @@ def remove_repeats(
     )
 
 
+def _whole_characters(span: Column, text: Column) -> Column:
+    """``span``, widened until neither end falls inside a character of ``text``."""
+
+    def edge(place: Column, step: int) -> Column:
+        nearby = F.sequence(place, place + 3 * step)
+        return F.filter(nearby, lambda at: ~_between(text, at, at + 1).between(*_CONTINUING))[0]
+
+    return F.struct(edge(span.start, -1).alias("start"), edge(span.end, 1).alias("end"))
+
+
 def strip_repeats(
     docs: DataFrame,
     length: int = PASSAGE_BYTES,
@@ -317,23 +334,16 @@ def strip_repeats(
     spans_name, data_name = spare_name(docs, "spans"), spare_name(docs, "bytes")
     spans, data = F.col(spans_name), F.col(data_name)
 
-    def character_edge(place: Column, step: int) -> Column:
-        nearby = F.sequence(place, place + 3 * step)
-        return F.filter(nearby, lambda at: ~_between(data, at, at + 1).between(*_CONTINUING))[0]
-
-    def widened(span: Column) -> Column:
-        start, end = character_edge(span.start, -1), character_edge(span.end, 1)
-        return F.struct(start.alias("start"), end.alias("end"))
-
-    def is_unwanted(span: Column) -> Column:
-        return only(_between(data, span.start, span.end).cast("string"))
+    def unwanted(text: Column) -> Column:
+        whole = F.transform(spans, lambda span: _whole_characters(span, text))
+        return F.filter(whole, lambda at: only(_between(text, at.start, at.end).cast("string")))
 
     touched = F.size(spans) > 0
     readable = docs.withColumn("text", F.make_valid_utf8("text"))
     stripped = (
         _with_spans(readable, spans_name, length, BUCKET_BYTES)
         .withColumn(data_name, F.col("text").cast("binary"))
-        .withColumn(spans_name, F.filter(F.transform(spans, widened), is_unwanted))
+        .withColumn(spans_name, _read_once(data, unwanted))
         .withColumn("text", _outside(spans, data).cast("string"))
     )
     if "n_chars" in docs.columns:

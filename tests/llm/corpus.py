@@ -21,8 +21,9 @@ SYLLABLES = {
 
 # Fragments at which splitting, normalizing or special tokens can go wrong.
 TRICKY = [
-    *" \n\t\r\x0b\x1c\x00\x85\xa0 ᠎ ​ 　﻿",
-    *".,;:!?'-|<>aZs7é日Σİß́\N{GRINNING FACE}",
+    *" \n\t\r\x0b\x1c\x00\x85\xa0",
+    *map(chr, [0x0301, 0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0xFEFF]),
+    *".,;:!?'-|<>aZs7é日Σİß\N{GRINNING FACE}",
     *["  ", " the", "'ll", "'s", "ing", "2024", "<|endoftext|>", "<|startoftext|>", "<|endof"],
 ]
 

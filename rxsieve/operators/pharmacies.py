@@ -1,6 +1,7 @@
 """Which pharmacies, and which of their prescribers, deserve a closer look."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from rxsieve.functions import measures, rules
 from rxsieve.functions.numbers import grade, percentage, total
 from rxsieve.functions.text import is_digits
-from rxsieve.scaling.hot_keys import find_hot_keys
-from rxsieve.scaling.joins import salted_join
+from rxsieve.scaling.joins import standing_join
 from rxsieve.schema import CLEAN, NPI_DIGITS
 from rxsieve.sources.tables import read_claims
-from rxsieve.workspace import scratch_table
+from rxsieve.workspace import scratch_result, scratch_table
+
+_RiskStep = Callable[[DataFrame], DataFrame]
 
 
 def pharmacy_scorecard(claims: DataFrame) -> DataFrame:
@@ -88,15 +90,27 @@ def conflict_risk_propagation(claims: DataFrame, tolerance: float = 5e-5) -> Dat
     party on its claims. Pharmacies and prescribers are updated in turn until every risk is within
     the relative ``tolerance`` of the solution.
     """
-    ties = scratch_table(
+    ties = (
         claims.where(rules.all_filled("pharmacy_id"))
         .where(is_digits(F.col("prescriber_npi"), NPI_DIGITS))
         .groupBy("pharmacy_id", "prescriber_npi")
         .agg(F.count("*").alias("claims"), F.count_if(rules.formulary_conflict()).alias("hits"))
     )
-    to_prescribers = _risk_step(ties, "pharmacy_id", "prescriber_npi")
-    to_pharmacies = _risk_step(ties, "prescriber_npi", "pharmacy_id")
 
+    def settled() -> DataFrame:
+        stored = scratch_table(ties)
+        with (
+            _risk_step(stored, "pharmacy_id", "prescriber_npi") as to_prescribers,
+            _risk_step(stored, "prescriber_npi", "pharmacy_id") as to_pharmacies,
+        ):
+            return _sweep(stored, to_prescribers, to_pharmacies, tolerance)
+
+    return scratch_result(claims.sparkSession, settled)
+
+
+def _sweep(
+    ties: DataFrame, to_prescribers: _RiskStep, to_pharmacies: _RiskStep, tolerance: float
+) -> DataFrame:
     pharmacies = ties.groupBy("pharmacy_id").agg((F.sum("hits") / F.sum("claims")).alias("risk"))
     while True:
         before = pharmacies.select("pharmacy_id", F.col("risk").alias("risk_before"))
@@ -113,21 +127,20 @@ def conflict_risk_propagation(claims: DataFrame, tolerance: float = 5e-5) -> Dat
     return listed(pharmacies, "PHARMACY", "pharmacy_id").unionByName(prescribers)
 
 
-def _risk_step(ties: DataFrame, source: str, target: str) -> Callable[[DataFrame], DataFrame]:
-    """A function from the risks of the ``source`` parties to those of the ``target`` parties."""
-    hot = find_hot_keys(ties, [source])
+@contextmanager
+def _risk_step(ties: DataFrame, source: str, target: str) -> Iterator[_RiskStep]:
+    """A function from the risks of the ``source`` parties to those of the ``target`` parties.
+
+    The ties are partitioned once, so each call shuffles only risks and their partial sums.
+    """
     size = F.sum("claims")
     figures = [
         size.alias("total_claims"),
         (F.sum("hits") / size).alias("own_rate"),
         (F.sum(F.col("hits") + F.col("claims") * F.col("risk")) / (2 * size)).alias("risk"),
     ]
-
-    def step(risks: DataFrame) -> DataFrame:
-        weighted = salted_join(ties, risks.select(source, "risk"), [source], "inner", hot=hot)
-        return weighted.groupBy(target).agg(*figures)
-
-    return step
+    with standing_join(ties, [source]) as join:
+        yield lambda risks: join(risks.select(source, "risk")).groupBy(target).agg(*figures)
 
 
 def _has_converged(pharmacies: DataFrame, tolerance: float) -> bool:

@@ -1,7 +1,8 @@
 """Joins of a large, possibly skewed table to a side that has few rows per key."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +74,41 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return _join(rows, side, keys, how, condition)
+    joined = _join(_dealt(rows, hot), _repeated(side, hot), [*keys, _SALT], how, condition)
+    return joined.drop(_SALT)
 
-    shares = F.coalesce(SHARES, F.lit(1))
+
+@contextmanager
+def standing_join(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`salted_join` of stored ``rows`` to one side after another.
+
+    ``rows`` is shuffled and sorted once and then cached; what an executor loses is read again.
+    """
+    hot = find_hot_keys(rows, keys)
+    if hot:
+        rows, keys = _dealt(rows, hot), [*keys, _SALT]
+    placed = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+
+    def join(side: DataFrame) -> DataFrame:
+        return _join(placed, _repeated(side, hot) if hot else side, keys, "inner").drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
+def _dealt(rows: DataFrame, hot: HotKeys) -> DataFrame:
     content = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(SHARES))
-    dealt = hot.tag(rows).withColumn(_SALT, F.when(F.col(SHARES).isNull(), 0).otherwise(salt))
-    repeated = hot.tag(side).withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return _join(dealt, repeated, [*keys, _SALT], how, condition).drop(HOT_NO, SHARES, _SALT)
+    share = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(SHARES))
+    return hot.tag(rows).withColumn(_SALT, F.zeroifnull(share)).drop(HOT_NO, SHARES)
+
+
+def _repeated(side: DataFrame, hot: HotKeys) -> DataFrame:
+    every_share = F.explode(F.sequence(F.lit(0), F.coalesce(SHARES, F.lit(1)) - 1))
+    return hot.tag(side).withColumn(_SALT, every_share).drop(HOT_NO, SHARES)
 
 
 def _join(

@@ -2,18 +2,28 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rxsieve.scaling import ordered
+from rxsieve.scaling import ordered, sampling
 from rxsieve.scaling.graphs import connected_components, trace_roots
 from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING, find_hot_keys
-from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, salted_join
+from rxsieve.scaling.joins import (
+    BROADCAST_BYTES_SETTING,
+    fits_broadcast,
+    lookup_join,
+    salted_join,
+    standing_join,
+)
+from rxsieve.scaling.quantiles import step_quantiles
+from rxsieve.scaling.ranges import explode_range
 from rxsieve.scaling.sampling import mark_sample
 from rxsieve.session import session_settings
+from rxsieve.workspace import scratch_table
 from tests.compare import column_of, rows_of
 
 ROWS = 24_000
@@ -98,6 +108,49 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert _largest_partition(result) < ROWS / 8
 
 
+def test_a_hot_key_within_one_partition_is_split_too(spark, skewed):
+    rows = skewed.coalesce(1).withColumn("row_no", F.monotonically_increasing_id()).checkpoint()
+    side = spark.createDataFrame([("copies", 1)], "key STRING, found INT")
+    assert _largest_partition(salted_join(rows, side, ["key"])) < ROWS / 6
+
+
+def test_a_standing_join_shuffles_only_the_side(spark, skewed):
+    with standing_join(skewed, ["key"]) as join:
+        for key in ("copies", "7"):
+            side = spark.createDataFrame([(key, 1)], "key STRING, found INT")
+            assert rows_of(join(side)) == rows_of(skewed.join(side, "key"))
+        plan = join(side)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+
+
+def test_a_long_range_is_spelt_out_by_many_tasks(spark, skewed):
+    ranges = spark.createDataFrame([(1, 0), (5, 5), (1, 1000), (1, 1001), (7, ROWS)], ["a", "b"])
+    spelt = explode_range(ranges, "n", F.col("a"), F.col("b"))
+    assert rows_of(spelt) == [(a, b, n) for a, b in rows_of(ranges) for n in range(a, b + 1)]
+    assert _largest_partition(spelt) < ROWS / 4
+
+
+def test_quantiles_are_the_lowest_steps_that_reach_their_share(spark):
+    rows = [(None, 1, 1), (None, 2, 1), (None, 1, 1), (None, 9, 1), ("one", -4, 1)]
+    counted = spark.createDataFrame(rows, "key STRING, step INT, count INT")
+    quantiles = step_quantiles(counted, ["key"], {"half": 0.5, "most": 0.75, "all": 1})
+    assert rows_of(quantiles) == [(None, 4, 1, 2, 9), ("one", 1, -4, -4, -4)]
+
+
+def test_the_sampler_narrows_down_until_few_tickets_are_left_to_sort(spark, as_if_huge):
+    stored = []
+
+    def store(rows):
+        table = scratch_table(rows)
+        stored.append(table.count())
+        return table
+
+    with patch.object(sampling, "scratch_table", store):
+        marked = mark_sample(spark.range(200_000), [], ["id"], lambda rows: rows / 8, seed=1)
+    assert marked.where("selected").count() == 25_000
+    assert len(stored) == 3 and stored[-1] <= 12
+
+
 def test_ties_in_a_sort_span_partitions(skewed):
     result = ordered.sort_evenly(skewed.fillna(0), "value")
     values = column_of(result, "value")

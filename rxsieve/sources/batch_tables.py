@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rxsieve.functions.hashing import digest
-from rxsieve.sources.filesystem import entry_names, finished_tables, literal_path
+from rxsieve.sources.filesystem import any_name, finished_tables, is_folder, literal_path
 from rxsieve.sources.tables import replacing_writer
 
 BATCH_NO = "batch_no"
@@ -70,13 +70,14 @@ class BatchTable:
         With ``near``, only the parts are opened that can hold the keys of its rows.
         """
         folders = list(map(self._path, self.batches() if batches is None else batches))
-        if self._parted_by:
-            folders = self._parts_in(folders, near)
+        if self._parted_by and near is not None:
+            folders = self._parts_near(folders, near)
         schema = StructType([*self._schema, StructField(BATCH_NO, LongType())])
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(literal_path, folders))
+        reader = self._spark.read.schema(schema)
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The last finished batch alone, for tables in which each batch replaces the one before."""
@@ -88,19 +89,21 @@ class BatchTable:
     def _slot(self, parts: int) -> Column:
         return F.pmod(digest(*self._parted_by), F.lit(parts))
 
-    def _parts_in(self, folders: list[str], near: DataFrame | None) -> list[str]:
-        numbers = {
-            f"{folder}/{name}": int(name.removeprefix(f"{_PART}="))
+    def _parts_near(self, folders: list[str], near: DataFrame) -> list[str]:
+        sizes = {
+            folder: 1 << int(name.removeprefix(f"{_PART}=")).bit_length() - 1
             for folder in folders
-            for name in entry_names(self._spark, folder, f"{_PART}=*")
+            if (name := any_name(self._spark, folder, f"{_PART}="))
         }
-        sizes = {1 << number.bit_length() - 1 for number in numbers.values()}
-        if near is None or sizes <= {1}:
-            return list(numbers)
+        most = max(sizes.values(), default=1)
         # There are no more slots than the largest batch has parts.
-        slots = near.select(self._slot(max(sizes))).distinct().collect()
-        wanted = {size + slot % size for (slot,) in slots for size in sizes}
-        return [path for path, number in numbers.items() if number in wanted]
+        slots = near.select(self._slot(most)).distinct().collect() if most > 1 else [(0,)]
+        wanted = {
+            f"{folder}/{_PART}={size + slot % size}"
+            for folder, size in sizes.items()
+            for (slot,) in slots
+        }
+        return [part for part in sorted(wanted) if is_folder(self._spark, part)]
 
 
 class UpsertTable:

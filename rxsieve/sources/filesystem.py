@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.isDirectory(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` unless there is one."""
     file_system, location = _open(spark, path)
@@ -76,6 +82,16 @@ def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
 
 
+def any_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The name of some entry of ``folder`` that has this ``prefix``, without listing them all."""
+    file_system, location = _open(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if (name := entries.next().getPath().getName()).startswith(prefix):
+            return name
+    return None
+
+
 def walk_files(spark: SparkSession, folder: str, skips: Callable[[str], object]) -> Iterator[str]:
     """The path within ``folder`` of every file, but for the files and folders that ``skips`` names.
 

@@ -54,12 +54,13 @@ def share_opened(spark, tmp_path):
     """Store in parts of a few rows, and tell what share of the stored parts an action opens."""
 
     def measure(action) -> float:
-        stored = {str(part) for part in tmp_path.rglob("part=*")}
+        stored = list(tmp_path.rglob("part=*"))
         spy = patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read)
         with spy as reads:
             action()
         assert len(stored) >= 16
-        return len(stored & {path for call in reads.mock_calls for path in call.args}) / len(stored)
+        opened = [path for call in reads.mock_calls for path in call.args[1:]]
+        return sum(any(map(part.is_relative_to, opened)) for part in stored) / len(stored)
 
     read = DataFrameReader.parquet
     with session_settings(spark, {PART_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "2"}):

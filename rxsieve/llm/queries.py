@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.llm.bpe import encode_texts
 from rxsieve.llm.documents import held_out, read_documents
+from rxsieve.llm.fingerprints import fingerprint_documents
 from rxsieve.llm.language_id import identify_languages, train_identifier
 from rxsieve.llm.lm_scoring import score_texts, train_language_model
 from rxsieve.llm.nearest_neighbours import nearest_neighbours
@@ -62,6 +63,11 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_weighted_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which weighted word overlap can be estimated."""
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
 def run_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, by a model that never saw the ``held_out`` seventh."""
     docs = read_documents(spark, data_dir)

@@ -59,7 +59,3 @@ def test_no_python_runs_and_no_word_is_shuffled(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert not re.search("Python|Pandas|Arrow", plan)
     assert not any("term" in exchange for exchange in re.findall("Exchange.*", plan))
-
-
-def test_no_rows_give_no_rows(spark):
-    assert fingerprint_documents(corpus.frame(spark, [])).isEmpty()

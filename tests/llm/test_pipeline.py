@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -64,6 +65,17 @@ def test_odd_rows_pass_through_and_only_the_result_is_left(spark, tmp_path):
     assert len(set(shared.glob("scratch-*")) - before) == 1
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_broken_bytes_on_its_own(spark, tmp_path, name, stage):
+    docs = corpus.with_clashing_columns(corpus.frame(spark, corpus.odd_documents()))
+    # Made-up damage: a byte that no UTF-8 text holds.
+    damaged = F.concat(F.col("text").cast("binary"), F.lit(b"\xff")).cast("string")
+    docs = docs.withColumn("text", F.when(F.isnull("doc_id"), damaged).otherwise(F.col("text")))
+    result = stage(spark, docs.withColumn("a.map", F.create_map(F.lit(1), "lang")), str(tmp_path))
+    assert None in {row.doc_id for row in result.collect()}
+    assert name == "packing" or result.columns == [*docs.columns, "a.map"]
+
+
 def test_the_commands_store_their_results(spark, tmp_path):
     rows = corpus.numbered(corpus.prose(n, 99) for n in range(9))
     data = ["--data", corpus.write_documents(tmp_path, rows)]
@@ -82,6 +94,7 @@ def test_the_commands_store_their_results(spark, tmp_path):
         queries.run_token_counts,
         queries.run_simhash_groups,
         queries.run_repeated_passages,
+        queries.run_weighted_fingerprints,
         queries.run_lm_scores,
         queries.run_mixture_packing,
         queries.run_token_store,

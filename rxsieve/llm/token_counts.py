@@ -18,7 +18,7 @@ from rxsieve.llm.tasks import Batches, in_portions, map_batches, text_function
 from rxsieve.llm.tokenizer import ID_TYPE, TOKENIZED_BYTES, SharedTokenizer, WorkerTokenizer
 
 _KEY_BYTES = 15
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -85,7 +85,7 @@ def frequent_lengths(
     The sample decides only which lookups are fast, never what they return.
     """
 
-    def survey(batches: Batches) -> Batches:
+    def tally_sample(batches: Batches) -> Batches:
         tallies = []
         for batch in in_portions(batches, "text", TOKENIZED_BYTES):
             counted = pc.value_counts(tokenizer.local().split(batch["text"])[0])
@@ -96,9 +96,9 @@ def frequent_lengths(
             yield from tally.filter(short)[:entries].to_batches()
 
     fraction = min(1.0, sample_documents / max(1, docs.count()))
-    sample = docs.sample(fraction, seed=0).select(whole_text()).repartition(_SURVEY_TASKS)
-    surveyed = map_batches(sample, survey, "pre_token binary, uses long").toArrow()
-    pre_tokens = _commonest([surveyed], entries)["pre_token"].combine_chunks().cast(pa.binary())
+    sample = docs.sample(fraction, seed=0).select(whole_text()).repartition(_SAMPLE_TASKS)
+    tallied = map_batches(sample, tally_sample, "pre_token binary, uses long").toArrow()
+    pre_tokens = _commonest([tallied], entries)["pre_token"].combine_chunks().cast(pa.binary())
     return LengthTable.build(pre_tokens, _lengths(tokenizer.local(), pre_tokens))
 
 

@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from rxsieve.llm.fingerprints import SAMPLE_DIGITS, SAMPLES, fingerprint_documents, likeness

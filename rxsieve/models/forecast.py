@@ -123,15 +123,18 @@ def _daily_totals(past: DataFrame) -> DataFrame:
     busy = past.groupBy("day").agg(F.sum("count").alias("label"))
     busy = busy.withColumn("usual", F.percentile_approx(label, 0.5).over(neighbours))
     calendar = past.agg(F.sequence(F.min("day"), F.lit(-1)).alias("days"))
-    # An idle day is held against the busier of the busy weeks on either side of it.
+    # An idle day is held against the busy weeks around it, but is no outage unless claims resumed.
+    has_resumed = F.col("day") <= past.agg(F.max("day")).scalar()
     sides = (weekday, weekday.orderBy(F.desc("day")))
     usual = F.greatest(F.lit(0), *(F.last("usual", ignorenulls=True).over(side) for side in sides))
     doubt = F.log(float(_DOUBTFUL_FACTOR), (label + _SLACK) / (usual + _SLACK))
+    trust = F.when(F.col("has_resumed"), 1 / (1 + doubt**12)).otherwise(1)
     return (
         calendar.select(F.explode("days").alias("day"))
+        .withColumn("has_resumed", has_resumed)
         .join(busy, "day", "left")
         .withColumn("label", F.zeroifnull(label))
-        .select("day", label, (1 / (1 + doubt**12)).alias("trust"))
+        .select("day", label, trust.alias("trust"))
     )
 
 

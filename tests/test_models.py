@@ -205,6 +205,12 @@ def test_idle_days_count_as_zero(spark):
     assert np.mean(column_of(result, "forecast_claims")) == pytest.approx(0.25, rel=0.1)
 
 
+def test_the_forecast_fades_when_claims_have_stopped_for_good(spark):
+    rows = [claim(dispensing_date=date(2025, 12, 3) - timedelta(back)) for back in range(252, 500)]
+    result = claim_volume_forecast(frame(spark, rows * 64), plan_types=["Commercial"])
+    assert max(column_of(result, "forecast_claims")) < 2
+
+
 def test_the_forecast_follows_members_who_changed_plans(spark):
     days = [date(2025, 12, 3) - timedelta(back) for back in range(700)]
     in_medicaid = {2024: 2, 2025: 6}

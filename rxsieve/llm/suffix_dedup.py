@@ -6,7 +6,8 @@ windows are neighbours. That order is built in buckets, so that no task needs th
 1. All texts are parsed. A window's bucket, its *anchor*, is the longest phrase that lies wholly
    inside it. Equal windows share their anchor, so one that is met only once is settled.
 2. Runs of windows with the other anchors are cut out as *excerpts*, and equal ones are merged.
-3. A bucket that is too large for a task is split, by anchoring its windows on ever longer parts.
+3. A bucket that is too large for a task is thinned out, by sorting it piece by piece, and then
+   split, by anchoring its remaining windows on ever longer parts.
 4. Each task sorts the dictionary and the parse of its highly repetitive excerpts, combines the two
    into suffix order, and reports the windows that equal a neighbour.
 
@@ -14,7 +15,6 @@ Phrase hashes only choose buckets. Whether two windows are equal is decided on t
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,15 +109,33 @@ def _phrase_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     return firsts[heads], segment_sums(windows, runs), anchors[heads], times_met
 
 
+def _surplus_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Whether the window at each place equals two that start earlier.
+
+    Such a window is certainly repeated, and those two can stand for it from here on.
+    """
+    starts, agrees = sort_windows(data, offsets, length)
+    kinds, starts = np.divmod(np.sort(np.cumsum(~agrees) * len(data) + starts), len(data))
+    is_surplus = np.zeros(len(data), bool)
+    is_surplus[starts[2:][kinds[2:] == kinds[:-2]]] = True
+    return is_surplus
+
+
 def _minimizer_anchors(
     data: np.ndarray, offsets: np.ndarray, length: int, slack: int
-) -> tuple[np.ndarray, ...]:
-    """Runs of windows whose parts of ``length - slack`` bytes have the same smallest hash."""
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Runs of windows whose parts of ``length - slack`` bytes have the same smallest hash.
+
+    Surplus windows need no bucket, and form runs with a null anchor.
+    """
     firsts = window_starts(offsets, length)
+    is_surplus = _surplus_windows(data, offsets, length)[firsts]
     hashes = RollingHash(data).sliding(length - slack).view(np.int64)
-    anchors = range_minima(hashes, firsts, firsts + slack + 1)
-    heads = np.flatnonzero(run_heads(anchors) | run_heads(owners(offsets)[firsts]))
-    return firsts[heads], np.diff(heads, append=len(firsts)), anchors[heads]
+    anchors = range_minima(hashes, firsts, firsts + slack + 1) * ~is_surplus
+    texts = owners(offsets)[firsts]
+    heads = np.flatnonzero(run_heads(anchors) | run_heads(is_surplus) | run_heads(texts))
+    anchors = pa.array(anchors[heads], mask=is_surplus[heads])
+    return firsts[heads], np.diff(heads, append=len(firsts)), anchors
 
 
 def _as_excerpts(stretches: DataFrame, start: Column) -> DataFrame:
@@ -178,12 +196,15 @@ def _anchor_anew(excerpts: DataFrame, length: int, slack: int) -> DataFrame:
     return _as_excerpts(located, F.col("start") + F.col("skip"))
 
 
-def _in_small_buckets(excerpts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+def _in_small_buckets(
+    excerpts: DataFrame, length: int, bucket_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """Split each bucket whose distinct excerpts exceed ``bucket_bytes``; equal windows stay close.
 
-    The slack shrinks in every pass. At 0 the anchor is the whole window, so a bucket has one.
+    Returns the excerpts still to be compared, and those that turned out to be wholly repeated. The
+    slack shrinks in every pass. At 0 the anchor is the whole window, so a bucket has just one.
     """
-    settled, slack = [], length
+    small, surplus, slack = excerpts.limit(0), excerpts.limit(0), length
     while slack:
         crowded = scratch_table(
             excerpts.select("anchor", "digest", "size")
@@ -196,14 +217,16 @@ def _in_small_buckets(excerpts: DataFrame, length: int, bucket_bytes: int) -> Da
         if crowded.isEmpty():
             break
         slack //= _SLACK_DIVISOR
-        settled.append(lookup_join(excerpts, crowded, ["anchor"], "left_anti"))
+        small = small.union(lookup_join(excerpts, crowded, ["anchor"], "left_anti"))
         too_many = lookup_join(excerpts, crowded, ["anchor"], "left_semi")
-        excerpts = scratch_table(_anchor_anew(too_many, length, slack))
-    return reduce(lambda some, more: some.unionByName(more), settled, excerpts)
+        recut = scratch_table(_anchor_anew(too_many, length, slack))
+        surplus = surplus.union(recut.where(F.isnull("anchor")))
+        excerpts = recut.where(F.isnotnull("anchor"))
+    return small.union(excerpts), surplus
 
 
 def _repeats_by_digest(excerpts: DataFrame, length: int) -> DataFrame:
-    """Per distinct excerpt, the bytes from ``skip`` to ``stop`` of each run of repeated windows."""
+    """Per distinct excerpt, the ``size`` bytes from ``skip`` on of each run of repeated windows."""
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
@@ -220,9 +243,9 @@ def _repeats_by_digest(excerpts: DataFrame, length: int) -> DataFrame:
                 rows = owners(offsets)[repeated]
                 heads = run_heads(repeated - np.arange(len(repeated))) | run_heads(rows)
                 skips = repeated - offsets[rows]
-                stops = skips[np.roll(heads, -1)] + length
+                sizes = skips[np.roll(heads, -1)] + length - skips[heads]
                 yield pa.record_batch(
-                    {"digest": digests.take(rows[heads]), "skip": skips[heads], "stop": stops}
+                    {"digest": digests.take(rows[heads]), "skip": skips[heads], "size": sizes}
                 )
 
     buckets = (
@@ -234,7 +257,7 @@ def _repeats_by_digest(excerpts: DataFrame, length: int) -> DataFrame:
             F.collect_list(F.struct("digest", "bytes", "copies")).alias("excerpts"),
         )
     )
-    return map_batches(buckets.drop("anchor"), compare, "digest binary, skip long, stop long")
+    return map_batches(buckets.drop("anchor"), compare, "digest binary, skip long, size long")
 
 
 def _merged(spans: Column) -> Column:
@@ -258,12 +281,14 @@ def _with_spans(docs: DataFrame, name: str, length: int, bucket_bytes: int) -> D
 
     def compute() -> DataFrame:
         excerpts = scratch_result(spark, lambda: _excerpts(docs, length))
-        excerpts = _in_small_buckets(excerpts, length, bucket_bytes)
+        excerpts, surplus = _in_small_buckets(excerpts, length, bucket_bytes)
         repeats = scratch_table(_repeats_by_digest(excerpts, length))
-        start, end = F.col("start") + F.col("skip"), F.col("start") + F.col("stop")
-        span = F.struct(start.alias("start"), end.alias("end"))
+        start = F.col("start")
+        span = F.struct(start, (start + F.col("size")).alias("end"))
         return (
-            salted_join(excerpts.select("key", "start", "digest"), repeats, ["digest"], "inner")
+            salted_join(excerpts.select("key", start, "digest"), repeats, ["digest"], "inner")
+            .select("key", (start + F.col("skip")).alias("start"), "size")
+            .unionByName(surplus.select("key", start, "size"))
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(span)).alias("spans"))
             .select("key", _merged(F.col("spans")).alias("spans"))

@@ -116,6 +116,22 @@ def test_the_bucket_of_a_ubiquitous_passage_is_split(spark, as_if_huge):
     assert _found(result) == Counter(_by_counting(rows, 400))
 
 
+def test_splitting_a_bucket_of_periodic_runs_does_not_multiply_its_rows(spark):
+    rows = corpus.numbered("once more again " * (40 + n) for n in range(100))
+    counts = []
+
+    def measure(excerpts, length):
+        counts.append(excerpts.count())
+        return DEFAULT
+
+    spy = patch.object(suffix_dedup, "_repeats_by_digest", wraps=suffix_dedup._repeats_by_digest)
+    with spy as sort:
+        sort.side_effect = measure
+        result = remove_repeats(corpus.frame(spark, rows), bucket_bytes=5_000)
+    assert counts[0] < len(rows)
+    assert _found(result) == Counter(_by_counting(rows, 400))
+
+
 def test_stripping_keeps_whole_characters_and_all_columns(spark):
     # The characters around the passage share a byte with each other: C3 A9, C2 A9 and C3 A8.
     passage, spared = corpus.prose(0, 20), corpus.prose(1, 20).upper()

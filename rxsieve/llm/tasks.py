@@ -42,7 +42,14 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``task`` on the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def run_and_tidy(batches: Batches) -> Batches:
+        yield from task(batches)
+        # Workers outlive their tasks, and would keep the memory of the hungriest for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_tidy, schema)
 
 
 def add_up(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:

@@ -40,21 +40,17 @@ class _Waiting:
     """Nodes or points that queries have come across, with their squared distances."""
 
     def __init__(self):
-        self.queries = self.items = np.zeros(0, np.int64)
-        self.distances = np.zeros(0)
+        self.parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
 
     def add(self, queries: np.ndarray, items: np.ndarray, distances: np.ndarray) -> None:
-        self.queries = np.append(self.queries, queries)
-        self.items = np.append(self.items, items)
-        self.distances = np.append(self.distances, distances)
+        self.parts.append((queries, items, distances))
 
     def take_within(self, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        limits = radii[self.queries]
-        due, later = self.distances <= limits, self.distances > limits
-        taken = self.queries[due], self.items[due]
-        self.queries, self.items = self.queries[later], self.items[later]
-        self.distances = self.distances[later]
-        return taken
+        queries, items, distances = map(np.concatenate, zip(*self.parts))
+        limits = radii.take(queries)
+        due, later = np.flatnonzero(distances <= limits), np.flatnonzero(distances > limits)
+        self.parts = [(queries.take(later), items.take(later), distances.take(later))]
+        return queries.take(due), items.take(due)
 
 
 class IncrementalSearch:
@@ -84,8 +80,8 @@ class IncrementalSearch:
     def nearest_unseen(self) -> np.ndarray:
         """Per query, a squared distance within which no point is left; infinite if none is."""
         nearest = np.full(len(self._queries), np.inf)
-        for waiting in (self._nodes, self._points):
-            np.minimum.at(nearest, waiting.queries, waiting.distances)
+        for queries, _, distances in self._nodes.parts + self._points.parts:
+            np.minimum.at(nearest, queries, distances)
         return nearest
 
     def _meet_nodes(self, queries: np.ndarray, nodes: np.ndarray) -> None:

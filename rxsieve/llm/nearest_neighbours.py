@@ -23,7 +23,7 @@ from rxsieve.llm.tasks import ship_library
 
 _SHELL_GROWTH = 1.3
 _PAIRS_AT_ONCE = 1 << 18
-_NUMBERS_AT_ONCE = 1 << 18
+_NUMBERS_AT_ONCE = 1 << 14
 # Equal vectors may be projected a rounding error apart, so no walk stops nearer than this.
 _RELATIVE_ROUNDING = 1e-24
 
@@ -90,8 +90,9 @@ class ProjectedIndex:
         squares = np.empty(len(points))
         step = 1 + _NUMBERS_AT_ONCE // queries.shape[1]
         for some in (slice(first, first + step) for first in range(0, len(points), step)):
-            differences = self._vectors[points[some]] - queries[asking[some]]
-            squares[some] = np.square(differences).sum(axis=1)
+            differences = self._vectors.take(points[some], axis=0)
+            differences -= queries.take(asking[some], axis=0)
+            squares[some] = squared_norms(differences)
         return np.sqrt(squares)
 
 

@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from rxsieve.llm.documents import row_key, spare_name, whole_text
 from rxsieve.llm.pigeonhole import BITS, bit_matrix, hamming_links
-from rxsieve.llm.tasks import text_function
+from rxsieve.llm.tasks import Batches, map_batches, text_function
 from rxsieve.scaling.graphs import connected_components
 from rxsieve.scaling.joins import salted_join
 from rxsieve.workspace import scratch_result, scratch_table
@@ -25,6 +25,8 @@ MAX_DISTANCE = 2
 _HASH_SEED = 42
 # Votes are first added up in 16 bits.
 _SHINGLES_AT_ONCE = (1 << 16) - 1
+_LINKS_PER_TASK = 500_000
+_BATCHES_OF_LINKS = 100
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -50,6 +52,33 @@ def _fingerprint(spark: SparkSession, shingle_words: int) -> Column:
     return text_function(spark, compute, "long")(whole_text().cast("binary"))
 
 
+def stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each end of ``links``, which has two rows, beside the smallest end that they lead it to."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    parents = np.arange(len(nodes))
+    while np.any((roots := parents[ends.reshape(links.shape)])[0] != roots[1]):
+        np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+        while np.any(parents != parents[parents]):
+            parents = parents[parents]
+    return nodes, nodes[parents]
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links from ``node`` to ``hub`` that connect the same fingerprints by far shorter paths.
+
+    Each task does what it can on a bounded number of links, which saves passes over the cluster.
+    """
+
+    def contract(batches: Batches) -> Batches:
+        while some := list(islice(batches, _BATCHES_OF_LINKS)):
+            nodes, hubs = stars(np.hstack([np.array(batch.columns) for batch in some]))
+            yield pa.record_batch({"node": nodes, "hub": hubs})
+
+    links = scratch_table(links)
+    gathered = links.coalesce(1 + links.count() // _LINKS_PER_TASK)
+    return map_batches(gathered, contract, "node long, hub long")
+
+
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``leader`` of its group."""
     if shingle_words < 1:
@@ -61,7 +90,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
         distinct = scratch_table(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
-        links = hamming_links(distinct, max_distance).toDF("node", "hub")
+        links = _contracted(hamming_links(distinct, max_distance))
         linked = connected_components(links).withColumnRenamed("node", "fingerprint")
         linked = scratch_table(linked.join(distinct, "fingerprint"))
         firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))

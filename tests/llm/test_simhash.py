@@ -11,7 +11,8 @@ import pytest
 import xxhash
 
 from rxsieve.llm import pigeonhole, queries
-from rxsieve.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from rxsieve.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash, stars
+from rxsieve.session import session_settings
 from tests.llm import corpus
 
 
@@ -90,9 +91,18 @@ def test_no_link_is_missed_in_dense_clusters(spark, as_if_huge, max_distance):
     assert sorted(map(list, links.collect())) == numbers[np.argwhere(np.tril(near, -1))].tolist()
 
 
-def test_groups_follow_chains_of_links(spark, as_if_huge):
+def test_chains_in_any_order_contract_to_stars():
+    chains = np.random.default_rng(0).permutation(np.arange(-1500, 1500) << 50).reshape(3, -1)
+    nodes, hubs = stars(np.array([chains[:, :-1].ravel(), chains[:, 1:].ravel()]))
+    assert dict(zip(nodes, hubs)) == {node: chain.min() for chain in chains for node in chain}
+
+
+@pytest.mark.parametrize("links_at_once", [1, 10_000])
+def test_groups_follow_chains_of_links(spark, as_if_huge, monkeypatch, links_at_once):
+    monkeypatch.setattr("rxsieve.llm.simhash._BATCHES_OF_LINKS", 1)
     rows = _with_drifting_copies()
-    groups = near_duplicate_groups(corpus.with_clashing_columns(corpus.frame(spark, rows)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_at_once}):
+        groups = near_duplicate_groups(corpus.with_clashing_columns(corpus.frame(spark, rows)))
     expected = _by_all_pairs(rows)
     assert max(Counter(first for _, first in {each[1:] for each in expected}).values()) > 3
     assert Counter(map(tuple, groups.collect())) == expected

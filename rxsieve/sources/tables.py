@@ -10,6 +10,9 @@ from rxsieve.schema import require_columns
 from rxsieve.sources.filesystem import count_entries, is_file, literal_path, qualified_path
 
 _FILE_PREFIX = "part-rxsieve"
+_OWN_FILES = f"{_FILE_PREFIX}-*,.{_FILE_PREFIX}-*.crc"
+# What Hadoop's and Spark's committers leave beside the data, also when a write is interrupted.
+_COMMIT_FILES = "_SUCCESS,._SUCCESS.crc,_temporary,__magic*,.spark-staging-*"
 _TABLE_STAMP = "Written by rxsieve, and replaced by its next load"
 _WRITE_OPTIONS = {
     "mapreduce.output.basename": _FILE_PREFIX,
@@ -53,13 +56,14 @@ def replacing_writer(
 ) -> DataFrameWriter:
     """A writer that replaces this library's earlier output at ``path``, and nothing else.
 
-    Raises ``FileExistsError`` if anything else is there, so a mistyped path costs no data.
+    Raises ``FileExistsError`` if anything else is there, even if it is hidden, so a mistyped path
+    costs no data.
     """
     spark = rows.sparkSession
-    visible, own = "[^_.]*", f"{_FILE_PREFIX}-*"
-    levels = {visible: own}
+    levels = {"*": f"{{{_OWN_FILES},{_COMMIT_FILES}}}"}
     if partition_by is not None:
-        levels = {visible: f"{partition_by}=*", f"{visible}/{visible}": f"{visible}/{own}"}
+        parts = f"{partition_by}=*"
+        levels = {"*": f"{{{parts},{_COMMIT_FILES}}}", f"{parts}/*": f"{parts}/{{{_OWN_FILES}}}"}
     count = partial(count_entries, spark, path)
     if is_file(spark, path) or any(count(found) > count(ours) for found, ours in levels.items()):
         raise FileExistsError(f"{path} holds files that this library did not write")

@@ -48,7 +48,18 @@ def test_an_export_replaces_the_last_and_any_reader_can_read_it(spark, tmp_path)
     assert next(csv.DictReader(texts[0].splitlines(True)))["drug_name"] == rows[0]["drug_name"]
 
 
-@pytest.mark.parametrize("foreign", ["notes.txt", "part-00000.parquet", "id=1/part-00000.parquet"])
+@pytest.mark.parametrize(
+    "foreign",
+    [
+        "notes.txt",
+        "part-00000.parquet",
+        "id=1/part-00000.parquet",
+        "_delivery.csv",
+        ".git/config",
+        "_delta_log/0.json",
+        "id=1/.notes",
+    ],
+)
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, foreign):
     (tmp_path / foreign).parent.mkdir(exist_ok=True)
     (tmp_path / foreign).write_text("not ours")
@@ -65,6 +76,14 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, foreign)
     assert (tmp_path / foreign).read_text() == "not ours"
 
 
+@pytest.mark.parametrize("partition_by", [None, "id"])
+def test_an_interrupted_write_is_replaced(spark, tmp_path, partition_by):
+    rows = spark.range(3).withColumn("n", F.lit(0))
+    write_table(rows, str(tmp_path), partition_by)
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert rows_of(write_table(rows.where("id = 1"), str(tmp_path), partition_by), "id") == [(1,)]
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(5).write.saveAsTable("someone_elses")
     with pytest.raises(FileExistsError):

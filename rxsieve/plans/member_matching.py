@@ -2,8 +2,13 @@
 
 The *candidates* for such a claim are the members who have a claim with its birth date and state. A
 candidate scores a point for each of its pharmacy, prescriber and drug that they are known to use.
+
+Claims are not compared with candidates one by one, since a default birth date can be shared by many
+of both. A *clue* is a birth date and state with some of those three habits. The candidates who fit
+each clue are counted once, and a claim looks up the counts of its own clues.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +16,16 @@ from pyspark.sql import functions as F
 
 from rxsieve.operators.spellings import standardize_claims
 from rxsieve.plans.stored_results import store_results
-from rxsieve.scaling.joins import salted_join
+from rxsieve.scaling.joins import lookup_join, salted_join
+from rxsieve.scaling.subsets import SUBSET, copy_per_subset, subsets_of
 from rxsieve.schema import CLAIM_COLUMNS, PLACEHOLDER_MEMBERS
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import new_folder, scratch_scope, scratch_table
 
 _PERSON = ["member_dob", "member_state"]
 _HABITS = ["pharmacy_id", "prescriber_npi", "ndc_code"]
+_CANDIDATE = [*_PERSON, "member_id"]
+_SHARED_HABIT = [*_PERSON, "habit_no", "habit"]
 
 
 def _per_habit(rows: DataFrame, *columns: str) -> DataFrame:
@@ -25,26 +33,73 @@ def _per_habit(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, habit).where(F.col("habit") != "").distinct()
 
 
-def _scores(unmatched: DataFrame, identified: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``score`` of each candidate ``member_id`` for each ``profile``, where it is not 0.
+def _clues(unmatched: DataFrame) -> DataFrame:
+    """The up to seven clues of each ``profile``, and the ``score`` that fitting one is worth."""
+    profiles = unmatched.select("profile", *_PERSON, *_HABITS).distinct()
+    copies = copy_per_subset(profiles, _HABITS, subsets_of(_HABITS)[1:])
+    score = F.size(F.filter(F.array(*_HABITS), lambda habit: habit != ""))
+    return copies.where(score == F.bit_count(SUBSET)).select(
+        "profile", F.struct(*_PERSON, *_HABITS).alias("clue"), score.alias("score")
+    )
 
-    Claims that look alike are one profile, and a profile meets only candidates who share a habit.
-    """
+
+def _sought_habits(unmatched: DataFrame, identified: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate's habits that occur on an unmatched claim of their birth date and state."""
     members = candidates.select("member_id").distinct()
     habits = _per_habit(identified, "member_id").join(members, "member_id", "left_semi")
     known = salted_join(scratch_table(habits), candidates, ["member_id"], "inner")
-    asked = _per_habit(unmatched, "profile", *_PERSON)
-    points = salted_join(scratch_table(known), asked, [*_PERSON, "habit_no", "habit"], "inner")
-    return points.groupBy("profile", "member_id").agg(F.count("*").cast("int").alias("score"))
+    asked = _per_habit(unmatched, *_PERSON)
+    return salted_join(scratch_table(known), asked, _SHARED_HABIT, "left_semi")
+
 
+def _fits(habits: DataFrame, clues: DataFrame, listed_clues: int) -> DataFrame:
+    """Each ``clue`` with every ``member_id`` that fits it.
 
-def _leaders(scores: DataFrame) -> DataFrame:
-    """Per profile: the ``best_score``, how many are ``tied`` at it, and one of them."""
+    A candidate lists all clues that their habits make up. One whose habits are so varied that they
+    make more than ``listed_clues`` is held against the clues instead, habit by habit.
+    """
+    wanted = clues.select("clue", "score").distinct()
+    kinds = {name: F.col("habit_no") == number for number, name in enumerate(_HABITS)}
+    combinations = math.prod(F.count_if(is_kind) + 1.0 for is_kind in kinds.values())
+    counted = habits.groupBy(*_CANDIDATE).agg(combinations.alias("clues"))
+    varied = scratch_table(counted.where(F.col("clues") > listed_clues).select(*_CANDIDATE))
+
+    each_or_none = [
+        F.array_append(F.collect_list(F.when(is_kind, F.col("habit"))), None).alias(name)
+        for name, is_kind in kinds.items()
+    ]
+    ordinary = lookup_join(habits, varied, _CANDIDATE, "left_anti")
+    listed = ordinary.groupBy(*_CANDIDATE).agg(*each_or_none)
+    for name in _HABITS:
+        listed = listed.withColumn(name, F.explode(name))
+    listed = listed.select(F.struct(*_PERSON, *_HABITS).alias("clue"), "member_id")
+    fits = salted_join(scratch_table(listed), wanted, ["clue"], "left_semi")
+    if varied.isEmpty():
+        return fits
+
+    asked = _per_habit(wanted.select("*", "clue.*"), "clue", "score", *_PERSON)
+    others = lookup_join(habits, varied, _CANDIDATE, "left_semi")
+    points = salted_join(scratch_table(asked), others, _SHARED_HABIT, "inner")
+    scored = points.groupBy("clue", "member_id", "score").count()
+    return fits.union(scored.where(F.col("count") == F.col("score")).select("clue", "member_id"))
+
+
+def _leaders(clues: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per profile: the ``best_score``, how many are ``tied`` at it, one of them, and the clues.
+
+    Nobody fits two of the best clues, since that would score higher, so their counts add up.
+    """
+    tallies = fits.groupBy("clue").agg(F.count("*").alias("fit"), F.min("member_id").alias("first"))
     return (
-        scores.groupBy("profile", F.col("score").alias("best_score"))
-        .agg(F.count("*").alias("tied"), F.min("member_id").alias("leader"))
+        salted_join(clues, tallies, ["clue"], "inner")
+        .groupBy("profile", F.col("score").alias("best_score"))
+        .agg(
+            F.sum("fit").alias("tied"),
+            F.min("first").alias("leader"),
+            F.sort_array(F.collect_list("clue")).alias("clues"),
+        )
         .groupBy("profile")
-        .agg(F.max(F.struct("best_score", "tied", "leader")).alias("best"))
+        .agg(F.max(F.struct("best_score", "tied", "leader", "clues")).alias("best"))
         .select("profile", "best.*")
     )
 
@@ -54,14 +109,18 @@ def _is_unmatched(placeholders: Sequence[str]) -> Column:
 
 
 def resolve_unmatched_members(
-    claims: DataFrame, output: str, placeholders: Sequence[str] = PLACEHOLDER_MEMBERS
+    claims: DataFrame,
+    output: str,
+    placeholders: Sequence[str] = PLACEHOLDER_MEMBERS,
+    listed_clues: int = 1024,
 ) -> DataFrame:
     """Standardize ``claims``, and give each without a true member id its ``outcome``.
 
     That is MATCHED if one candidate scores best, AMBIGUOUS if several do, and NO_MATCH if none
-    scores. Null and empty values match nothing. Replaces three tables under ``output``: ``claims``
-    with the matched ids filled in beside the ``former_member_id``, ``ambiguous`` with each such
-    claim once per tied ``candidate_id``, and the returned ``outcomes``.
+    scores. Null and empty values match nothing. Replaces four tables under ``output``: ``claims``
+    with the matched ids filled in beside the ``former_member_id``, the ``ambiguous`` claims and
+    their ``tied_candidates`` (see :func:`with_tied_candidates`), and the returned ``outcomes``.
+    ``listed_clues`` chooses between two plans and has no bearing on the result.
     """
     standard = standardize_claims(claims.select(*CLAIM_COLUMNS)).select(*CLAIM_COLUMNS)
     identified = standard.where(~_is_unmatched(placeholders))
@@ -76,9 +135,12 @@ def resolve_unmatched_members(
         return everyone.select(*CLAIM_COLUMNS, "former_member_id")
 
     def ambiguous(decided: DataFrame) -> DataFrame:
-        rivals = scores.toDF("profile", "candidate_id", "best_score")
-        ties = salted_join(decided.where(F.col("tied") > 1), rivals, ["profile", "best_score"])
-        return ties.select(*CLAIM_COLUMNS, "best_score", "candidate_id")
+        ties = decided.where(F.col("tied") > 1)
+        return ties.select(*CLAIM_COLUMNS, "best_score", "tied", "clues")
+
+    def tied_candidates(decided: DataFrame) -> DataFrame:
+        contested = ambiguous(decided).select(F.explode("clues").alias("clue")).distinct()
+        return salted_join(fits, contested, ["clue"], "left_semi").toDF("clue", "candidate_id")
 
     def outcomes(decided: DataFrame) -> DataFrame:
         return decided.select(
@@ -96,11 +158,24 @@ def resolve_unmatched_members(
         people = identified.where(F.col("member_state") != "").select(*_PERSON, "member_id")
         sought = unmatched.select(*_PERSON).distinct()
         candidates = scratch_table(people.distinct().join(sought, _PERSON, "left_semi"))
-        scores = scratch_table(_scores(unmatched, identified, candidates))
+        habits = scratch_table(_sought_habits(unmatched, identified, candidates))
+        clues = scratch_table(_clues(unmatched))
+        fits = scratch_table(_fits(habits, clues, listed_clues))
         counted = salted_join(unmatched, candidates.groupBy(*_PERSON).count(), _PERSON)
-        decided = scratch_table(salted_join(scratch_table(counted), _leaders(scores), ["profile"]))
-        tables = {"claims": filled_in, "ambiguous": ambiguous, "outcomes": outcomes}
-        return store_results(decided, tables, output)["outcomes"]
+        decided = salted_join(scratch_table(counted), _leaders(clues, fits), ["profile"])
+        tables = {
+            "claims": filled_in,
+            "ambiguous": ambiguous,
+            "tied_candidates": tied_candidates,
+            "outcomes": outcomes,
+        }
+        return store_results(scratch_table(decided), tables, output)["outcomes"]
+
+
+def with_tied_candidates(ambiguous: DataFrame, tied_candidates: DataFrame) -> DataFrame:
+    """The stored ``ambiguous`` claims that are up for review, once per tied ``candidate_id``."""
+    per_clue = ambiguous.withColumn("clue", F.explode("clues")).drop("clues")
+    return salted_join(per_clue, tied_candidates, ["clue"], "inner")
 
 
 def run_resolve_unmatched_members(

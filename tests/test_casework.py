@@ -4,9 +4,10 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxsieve.plans.case_tracking import CaseList, defect_case_tracking
-from rxsieve.plans.member_matching import resolve_unmatched_members
+from rxsieve.plans.member_matching import resolve_unmatched_members, with_tied_candidates
 from rxsieve.plans.repairing import repair_quarantined_claims
 from rxsieve.sources.tables import read_claims
 from tests.compare import assert_as_stated, rows_of
@@ -97,5 +98,30 @@ def test_members_are_matched_by_their_habits(spark, tmp_path):
     changed = claims.where("member_id IS DISTINCT FROM former_member_id")
     assert claims.count() == len(rows)
     assert rows_of(changed, "claim_id", "member_id", "former_member_id") == [("A", "M2", "UNKNOWN")]
-    ties = spark.read.parquet(f"{tmp_path}/ambiguous")
+    stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("ambiguous", "tied_candidates"))
+    ties = with_tied_candidates(*stored)
     assert rows_of(ties, "claim_id", "candidate_id") == [("B", "M1"), ("B", "M2")]
+
+
+def test_members_with_varied_habits_are_matched_alike(spark, awkward_dir, tmp_path):
+    claims = read_claims(spark, awkward_dir)
+    result = resolve_unmatched_members(claims, str(tmp_path), listed_clues=6)
+    assert_as_stated(result, "resolve_unmatched_members", awkward_dir)
+
+
+def test_a_crowd_with_one_birth_date_and_pharmacy_is_not_paired_off(spark, tmp_path):
+    crowd, number = 30_000, F.col("id")
+    copies = frame(spark, [claim()]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(crowd))))
+    members = copies.withColumns(
+        {"member_id": F.format_string("M%d", number), "prescriber_npi": number.cast("string")}
+    )
+    unmatched = copies.withColumns(
+        {"member_id": F.lit(""), "prescriber_npi": (2 * number).cast("string")}
+    )
+    result = resolve_unmatched_members(members.union(unmatched), str(tmp_path))
+    assert rows_of(result.groupBy("outcome", "candidate_count", "best_score").count()) == [
+        ("AMBIGUOUS", crowd, 2, crowd // 2),
+        ("MATCHED", crowd, 3, crowd // 2),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/ambiguous").count() == crowd // 2
+    assert spark.read.parquet(f"{tmp_path}/tied_candidates").count() == crowd

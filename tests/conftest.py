@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[*,2]", settings)
 
 
 def _sample_folder(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Token ids for many texts, exactly as the ``tokenizers`` library gives them, but cached.
+"""Token ids for many texts, exactly as ``tokenizers`` or ``sentencepiece`` gives them, cached.
 
 Texts are cut into pre-tokens at places where the tokenizer is certain to cut them as well. Each
 Python worker remembers the ids of the pre-tokens it meets most, and asks the library for the rest.
@@ -9,11 +9,14 @@ import hashlib
 import json
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rxsieve.llm.arrays import offsets_of, pack, unpack
@@ -29,6 +32,9 @@ _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200C))
 )
 _SPACES, _STOPS = " \n", ".,;:!?"
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# The protocol buffer `normalizer_spec { add_dummy_prefix: false }`; a later value overrides.
+_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 # The split pattern of word-level BPE tokenizers, and the normalizers that act on each word alone.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
@@ -49,16 +55,12 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 class WorkerTokenizer:
     """A tokenizer with a cache of at most ``cache_bytes``, for use in one Python process."""
 
-    def __init__(self, definition: str, cuts_words: bool, cache_bytes: int = _CACHE_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+    def __init__(self, definition: str | bytes, cuts_words: bool, cache_bytes: int = _CACHE_BYTES):
         self._cuts_words = cuts_words
         self._cache_bytes = cache_bytes
         self._cached = self._cached_ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int64)
+        self.library = self._load(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the offsets that part them."""
@@ -107,6 +109,14 @@ class WorkerTokenizer:
             spelt[token_id] = bytes(map(byte_of.get, token)) if is_byte_level else token.encode()
         return pa.array(spelt, pa.binary())
 
+    def _load(self, definition: str) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = Tokenizer.from_str(definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def _ask_library(self, pre_tokens: pa.Array) -> pa.Array:
         words = pre_tokens.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
@@ -126,28 +136,62 @@ class WorkerTokenizer:
         self._uses = (self._uses[kept] + 1) // 2
 
 
+class PieceTokenizer(WorkerTokenizer):
+    """The same for a SentencePiece model, which reads a space before every text.
+
+    Where texts are cut into pre-tokens, that space is put before the first of them only.
+    """
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all ``texts``, and the offsets that part them."""
+        if self._cuts_words:
+            texts = pc.replace_substring(texts.cast(pa.string()), _PIECE_SPACE, " ")
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
+        return super().split(texts)
+
+    def _load(self, definition: bytes) -> SentencePieceProcessor:
+        amendment = _NO_LEADING_SPACE if self._cuts_words else b""
+        return SentencePieceProcessor(model_proto=definition + amendment)
+
+    def _ask_library(self, pre_tokens: pa.Array) -> pa.Array:
+        encoded = self.library.encode(pre_tokens.cast(pa.string()).to_pylist(), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return pack(ids, offsets_of(list(map(len, encoded))))
+
+
 _worker_tokenizers: dict[str, WorkerTokenizer] = {}
 
 
 class SharedTokenizer:
-    """A ``tokenizers`` JSON file, read once and broadcast, so that executors need no copy of it."""
+    """A vocabulary file, read once and broadcast, so that executors need no copy of it.
+
+    A name that ends in ``.model`` means a SentencePiece model, any other ``tokenizers`` JSON.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        if parts["model"].get("dropout"):
-            raise ValueError(f"{path} uses dropout, so its ids would differ from run to run")
-        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        self.cuts_words = _cuts_at_word_ends(parts)
-        self.is_byte_level_bpe = self.cuts_words and _is_plain_byte_level_bpe(parts)
-        self._digest = hashlib.sha256(definition.encode()).hexdigest()
+        content = Path(path).read_bytes()
+        if Path(path).suffix == ".model":
+            self._worker_type, definition = PieceTokenizer, content
+            model = SentencePieceProcessor(model_proto=content)
+            self.largest_id = len(model) - 1
+            self.cuts_words = _pieces_stop_at_word_ends(model)
+            self.is_byte_level_bpe = False
+        else:
+            self._worker_type, definition = WorkerTokenizer, content.decode()
+            parts = json.loads(definition)
+            if parts["model"].get("dropout"):
+                raise ValueError(f"{path} uses dropout, so its ids would differ from run to run")
+            self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+            self.cuts_words = _cuts_at_word_ends(parts)
+            self.is_byte_level_bpe = self.cuts_words and _is_plain_byte_level_bpe(parts)
+        self._digest = hashlib.sha256(content).hexdigest()
         self._definition = spark.sparkContext.broadcast(definition)
 
     def local(self) -> WorkerTokenizer:
         """This process's tokenizer. Its cache lasts from task to task, until another is used."""
         if self._digest not in _worker_tokenizers:
             _worker_tokenizers.clear()
-            tokenizer = WorkerTokenizer(self._definition.value, self.cuts_words)
+            tokenizer = self._worker_type(self._definition.value, self.cuts_words)
             _worker_tokenizers[self._digest] = tokenizer
         return _worker_tokenizers[self._digest]
 
@@ -215,3 +259,17 @@ def _is_plain_byte_level_bpe(parts: dict) -> bool:
         and parts["pre_tokenizer"]["type"] == "ByteLevel"
         and all(token["content"].isascii() for token in parts["added_tokens"])
     )
+
+
+def _pieces_stop_at_word_ends(model: SentencePieceProcessor) -> bool:
+    """Whether ``model`` is a BPE with byte fallback that alters no text and spans no word end."""
+    ids = list(range(len(model)))
+    pieces = pc.replace_substring(pa.array(model.id_to_piece(ids)), _PIECE_SPACE, " ")
+    data, offsets = unpack(pieces)
+    every_character = "  " + "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    return (
+        all(score.is_integer() for score in model.get_score(ids))
+        and any(model.is_byte(ids))
+        and bool(np.isin(_word_ends(data), offsets).all())
+        and model.normalize(every_character) == f" {every_character}".replace(" ", _PIECE_SPACE)
+    )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rxsieve.functions.rules import is_flagged
 from rxsieve.operators.profiling import shown, value_counts
 from rxsieve.scaling import ordered
+from rxsieve.scaling.joins import lookup_join
 from rxsieve.schema import AMOUNT_COLUMNS, CLAIM_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS, TYPED_COLUMNS
 from rxsieve.session import concurrently
-from rxsieve.workspace import checkpoint
+from rxsieve.workspace import checkpoint, scratch_table
 
 # The label defines what is learned from, so there is nothing to learn about it.
 _COLUMNS = tuple(name for name in CLAIM_COLUMNS if name != "data_quality_flag")
@@ -100,6 +101,16 @@ class CleanProfile:
             if name in TEXT_COLUMNS and self._sizes[name].filled > self._sizes[name].values
         ]
 
+    def is_nearly_unique(self, key: str) -> bool:
+        """Whether ``key`` has so many values that most clean claims must be alone with theirs."""
+        return 4 * self._sizes[key].values > 3 * self._sizes[key].filled
+
+    def claims_that_share(self, key: str) -> DataFrame:
+        """The clean claims whose text in ``key`` is also that of another clean claim."""
+        repeated = self._counts.where((F.col("column_name") == key) & (F.col("row_count") > 1))
+        values = checkpoint(repeated.select(F.col("text").alias(key)))
+        return scratch_table(lookup_join(self._clean, values, [key], "left_semi"))
+
     def varying_columns(self) -> list[str]:
         """The columns worth explaining; anything determines one that hardly varies."""
         limit = 1 - 3 * self._tolerance

@@ -46,13 +46,12 @@ def suggested_validation_rules(
     """
     clean = claims.where(~is_flagged())
     profile = CleanProfile(claims, tolerance)
-    keys, dependents = profile.key_columns(), profile.varying_columns()
-    rules, entries, pairs = concurrently(
+    rules, entries, dependencies = concurrently(
         claims.sparkSession,
         [
             lambda: _evaluate(claims, profile.candidates()),
             profile.list_entries,
-            partial(possible_dependencies, clean, keys, dependents, tolerance),
+            partial(_dependency_rules, clean, profile, tolerance),
         ],
     )
     sizes = rules.select("clean_claims", "flagged_claims").first().asDict()
@@ -63,8 +62,8 @@ def suggested_validation_rules(
     lists = _with_conditions(lists, listed, inline_bytes)
     lists = lists.withColumns({name: F.lit(size) for name, size in sizes.items()})
     rules = rules.unionByName(lists, allowMissingColumns=True)
-    if pairs:
-        rules = rules.unionByName(dependency_failures(clean, pairs), allowMissingColumns=True)
+    for tested in dependencies:
+        rules = rules.unionByName(tested, allowMissingColumns=True)
     clean_failure_rate = F.try_divide("clean_failures", "clean_claims")
     return rules.where(clean_failure_rate <= tolerance).withColumns(
         {
@@ -95,6 +94,23 @@ def list_failures(claims: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup_join(asked, listed, [*_LIST, "entry"], "left_anti")
 
 
+def _dependency_rules(clean: DataFrame, profile: CleanProfile, tolerance: float) -> list[DataFrame]:
+    """The exact figures of every dependency that could hold.
+
+    A claim that is alone with its key adds to neither figure. A nearly unique key, which would
+    seem to determine every column, is therefore tested on just the claims that share it.
+    """
+    keys, dependents = profile.key_columns(), profile.varying_columns()
+    nearly_unique = list(filter(profile.is_nearly_unique, keys))
+    searches = [(clean, [key for key in keys if key not in nearly_unique])]
+    searches += [(profile.claims_that_share(key), [key]) for key in nearly_unique]
+    return [
+        dependency_failures(rows, pairs)
+        for rows, some_keys in searches
+        if (pairs := possible_dependencies(rows, some_keys, dependents, tolerance))
+    ]
+
+
 def _list_rules(entries: DataFrame, allowed_failures: float) -> DataFrame:
     """The lists that few enough clean claims fail. Formats must say more than the values do."""
     listed = F.col("listed")

@@ -20,6 +20,7 @@ from rxsieve.scaling import joins
 from rxsieve.schema import AMOUNT_COLUMNS, CLAIM_STATUSES, DEFECTS, PLAN_TYPES
 from rxsieve.sources.tables import read_claims, read_table
 from tests.compare import column_of, rows_of
+from tests.costs import stages_of
 from tests.made_up import claim, day, frame
 
 
@@ -355,3 +356,18 @@ def test_suggested_rules_report_their_true_failures(spark, awkward_dir, as_if_hu
     failures = rule_mining.rule_failures(claims.where("data_quality_flag = 'CLEAN'"), reported)
     counted = dict(rows_of(failures.groupBy("condition").count()))
     assert counted and reported == dict.fromkeys(reported, 0) | counted
+
+
+def test_a_few_repeated_ids_cost_little_and_are_judged_exactly(spark):
+    def mined(rows):
+        rules, suggest = [], rule_mining.suggested_validation_rules
+        stages = stages_of(spark, lambda: rules.extend(suggest(frame(spark, rows)).collect()))
+        return rules, sum(stage.shuffleWriteRecords() for stage in stages)
+
+    rows = _regular_claims()
+    _, shuffled_without_repeats = mined(rows)
+    rules, shuffled = mined([*rows, *rows[:40], rows[0] | {"member_state": "NY"}])
+    assert 0 < shuffled < 1.2 * shuffled_without_repeats
+    by_id = {rule.column_name: rule for rule in rules if rule.related_column == "claim_id"}
+    for name, failures in {"member_id": 0, "member_state": 1}.items():
+        assert (by_id[name].clean_claims, by_id[name].clean_failures) == (41, failures)

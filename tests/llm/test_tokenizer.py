@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,27 @@ def test_cutting_at_word_ends_changes_no_id(spark, library_ids, name):
     assert _encode(forgetful, ["", ""]) == [[], []]
 
 
+def test_new_words_are_encoded_as_running_text_and_only_once(byte_bpe, library_ids):
+    tokenizer = WorkerTokenizer(Path(byte_bpe).read_text("utf-8"), cuts_words=True)
+    library, text = tokenizer.library, "".join(f" word{number}é" for number in range(600))
+    parts = {"pre_tokenizer": library.pre_tokenizer, "normalizer": library.normalizer}
+    with patch.object(tokenizer, "library", wraps=library, **parts) as spy:
+        for _ in range(2):
+            assert _encode(tokenizer, [text, text]) == [library_ids(byte_bpe, text)] * 2
+    spy.encode.assert_not_called()
+    assert "".join(call.args[0][0] for call in spy.encode_batch_fast.call_args_list) == text
+
+
+def test_a_vocabulary_that_lacks_a_letter_still_gives_exact_ids(byte_bpe, library_ids, tmp_path):
+    definition = json.loads(Path(byte_bpe).read_text("utf-8")) | {"added_tokens": []}
+    definition["model"] |= {"vocab": {"Ġ": 0, "a": 1, "b": 2}, "merges": []}
+    path = tmp_path / "small.json"
+    path.write_text(json.dumps(definition))
+    texts = [" axxb ba", " ba axxb b"]
+    tokenizer = WorkerTokenizer(path.read_text(), cuts_words=True)
+    assert _encode(tokenizer, texts) == [library_ids(str(path), text) for text in texts]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, byte_bpe, library_ids, tmp_path):
     definition = json.loads(Path(byte_bpe).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -106,6 +106,58 @@ def test_a_long_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
         assert claims.select(F.spark_partition_id()).distinct().count() > 5
 
 
+@pytest.fixture
+def as_if_long(spark):
+    settings = {"spark.rxsieve.wholeFileBytes": "9000", "spark.sql.files.maxPartitionBytes": "9000"}
+    with session_settings(spark, settings):
+        yield
+
+
+def _write_csv(path, rows, **dialect):
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, CLAIM_COLUMNS, **dialect)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+@pytest.mark.parametrize(
+    ("more_characters", "dialect"),
+    [("\r", {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}), ("", {"lineterminator": "\r\n"})],
+)
+def test_a_long_file_with_line_breaks_is_read_in_parallel(
+    spark, tmp_path, as_if_long, more_characters, dialect
+):
+    rows = _garbled_claims('a0", \\\t\n\0#é\N{LINE SEPARATOR}\N{BYTE ORDER MARK}' + more_characters)
+    _write_csv(tmp_path / "long.csv", rows, **dialect)
+    _write_csv(tmp_path / "short.csv", rows[:5], **dialect)
+    claims = claims_csv.read_claims_csv(spark, str(tmp_path))
+    assert rows_of(claims) == rows_of(frame(spark, rows + rows[:5]))
+    assert max(rows_of(claims.groupBy(F.spark_partition_id()).count(), "count")) < (len(rows),)
+
+
+@pytest.mark.parametrize(
+    "drug_name", [f'"a\n{csv_line()}\nb"', f'"a\n{HEADER}\n\nb"', '5" pen', '"5" pen"']
+)
+def test_lines_that_mislead_are_read_as_in_a_short_file(spark, tmp_path, request, drug_name):
+    lines = [HEADER, *[csv_line(), csv_line(drug_name=drug_name), "", HEADER] * 40]
+    (tmp_path / "sender=a").mkdir()
+    (tmp_path / "sender=a" / "claims 1.csv").write_text("\n".join(lines))
+    expected = rows_of(claims_csv.read_csv_fields(spark, str(tmp_path)))
+    request.getfixturevalue("as_if_long")
+    assert rows_of(claims_csv.read_csv_fields(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "complaint"),
+    [(HEADER[1:], "", "header does not conform"), (HEADER, 'torn,"off', "MALFORMED")],
+)
+def test_damage_fails_the_read_of_a_long_file(spark, tmp_path, as_if_long, first, last, complaint):
+    # The damage is made up for the test.
+    (tmp_path / "claims.csv").write_text("\n".join([first, *[csv_line()] * 100, last]))
+    with pytest.raises(Exception, match=complaint):
+        claims_csv.read_claims_csv(spark, str(tmp_path)).collect()
+
+
 def test_swapped_columns_fail_the_read(spark, tmp_path):
     swapped = HEADER.replace("claim_id,member_id", "member_id,claim_id")
     (tmp_path / "claims.csv").write_text(f"{swapped}\n{csv_line()}\n")

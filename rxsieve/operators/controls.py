@@ -10,7 +10,7 @@ from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import exactly, grade, percentage
 from rxsieve.functions.rules import all_filled, broken_rules, is_flagged, is_labelled
-from rxsieve.scaling.subsets import SUBSET, copy_per_subset, subsets_of
+from rxsieve.scaling.subsets import SUBSET, copy_per_subset, partition_for_copies, subsets_of
 from rxsieve.schema import DEFECTS
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
@@ -77,7 +77,9 @@ def defect_hot_spots(
 
     # Nearly all segments fix a pharmacy. Its cells are bounded by the code lists and the calendar,
     # so its segments can be formed and judged in one task, and only the hot spots leave that task.
-    by_pharmacy = cells.where(all_filled("pharmacy_id")).repartition("pharmacy_id")
+    copies = cells.count() * len(subsets_of(_COARSE_COLUMNS, range(max_fixed)))
+    with_pharmacy = cells.where(all_filled("pharmacy_id"))
+    by_pharmacy = partition_for_copies(with_pharmacy, "pharmacy_id", copies)
     segments = _segments(by_pharmacy, range(max_fixed), "pharmacy_id").unionByName(
         _segments(coarse_cells, range(1, max_fixed + 1)), allowMissingColumns=True
     )

@@ -10,7 +10,13 @@ from rxsieve.functions.dates import dispensing_month
 from rxsieve.functions.numbers import total
 from rxsieve.functions.rules import all_filled
 from rxsieve.functions.text import names_that_hold
-from rxsieve.scaling.subsets import SUBSET, copy_per_subset, in_subset, subsets_of
+from rxsieve.scaling.subsets import (
+    SUBSET,
+    copy_per_subset,
+    in_subset,
+    partition_for_copies,
+    subsets_of,
+)
 from rxsieve.sources.tables import read_claims
 
 DEFAULT_GROUPING = ("plan_type", "claim_status")
@@ -69,7 +75,7 @@ def _members_per_cell(claims: DataFrame) -> DataFrame:
 
     Counting distinct members in ``cube`` would shuffle every claim sixteen times. Here a member's
     rows are brought together first, with the months of a year packed into bits. The copies for the
-    subsets are then made, merged and unpacked within the task.
+    subsets are then made, merged and unpacked within the task. More claims make more tasks.
     """
     month_bit = F.call_function("shiftleft", F.lit(1), F.month("dispensing_date"))
     # Rows without a year, because the date is missing or outside the subset, have one "month".
@@ -78,8 +84,8 @@ def _members_per_cell(claims: DataFrame) -> DataFrame:
         claims.where(all_filled("member_id"))
         .groupBy("member_id", *CUBE_CODES, F.year("dispensing_date").alias("year"))
         .agg(F.bit_or(month_bit).alias("months"))
-        .repartition("member_id")
     )
+    years = partition_for_copies(years, "member_id", claims.count() * 2 ** len(CUBE_DIMENSIONS))
     return (
         _in_every_subset(years, "year")
         .groupBy("member_id", SUBSET, *CUBE_CODES, "year")

@@ -6,6 +6,7 @@ import pytest
 
 from rxsieve.queries import all_queries
 from rxsieve.session import session_settings
+from rxsieve.sources.tables import read_claims
 from tests.compare import column_of
 
 QUERIES = all_queries()
@@ -55,6 +56,12 @@ def test_the_cube_copies_members_for_its_subsets_only_after_shuffling_them(plan_
     assert not any("subset" in exchange for exchange in shuffled_by_member)
 
 
+def test_the_cube_takes_more_tasks_for_more_copies(spark, small_dir, plan_of):
+    claims = read_claims(spark, small_dir).count()
+    with session_settings(spark, {"spark.rxsieve.copiesPerTask": "16"}):
+        assert re.search(rf"hashpartitioning\(member_id#\d+, {claims}\)", plan_of("measure_cube"))
+
+
 def test_the_segments_of_a_pharmacy_are_never_shuffled(plan_of):
     shuffles = re.findall(r"Exchange hashpartitioning.*pharmacy_id.*", plan_of("defect_hot_spots"))
     assert len(shuffles) == 1 and "plan_type" not in shuffles[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxsieve.operators.messages import VERSION_ORDER, is_type, is_version, latest_versions
-from rxsieve.scaling.joins import lookup_join
+from rxsieve.scaling.joins import lookup_join, screened_join
 from rxsieve.schema import CLAIM_COLUMNS, MESSAGE_SCHEMA
 from rxsieve.sources.batch_tables import BATCH_NO, BatchTable, UpsertTable
 from rxsieve.workspace import checkpoint
@@ -71,7 +71,7 @@ class ClaimStore:
 
     def read(self) -> DataFrame:
         """The claims as they stand now."""
-        return self._overlay(self._loaded.read(), self._versions.read())
+        return self._overlay(self._loaded.read(), self._versions.read(), screened_join)
 
     def set_aside(self) -> DataFrame:
         """The messages that could not be applied, for lack of a claim id or of a known type."""
@@ -84,19 +84,22 @@ class ClaimStore:
         earlier = self._versions.read(before=batch_no, only=touched, near=made_current)
         removed = self._claims_in(earlier)
         if self._loaded.batches():
-            removed = self._overlay(touched(self._loaded.read(near=made_current)), earlier)
+            loaded = touched(self._loaded.read(near=made_current))
+            removed = self._overlay(loaded, earlier, lookup_join)
         added = self._claims_in(made_current)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
     def _claims_in(self, versions: DataFrame) -> DataFrame:
         return versions.where(~is_type("VOID")).select(*self._columns)
 
-    def _overlay(self, loaded: DataFrame, versions: DataFrame) -> DataFrame:
+    def _overlay(
+        self, loaded: DataFrame, versions: DataFrame, join: Callable[..., DataFrame]
+    ) -> DataFrame:
         replaced = checkpoint(versions.select("claim_id"))
-        untouched = lookup_join(loaded, replaced, ["claim_id"], "left_anti")
+        untouched = join(loaded, replaced, ["claim_id"], "left_anti")
         return untouched.select(*self._columns).union(self._claims_in(versions))
 
 
 def _with_ids_of(versions: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    ids = versions.select("claim_id")
-    return partial(lookup_join, side=ids, keys=["claim_id"], how="left_semi")
+    ids = versions.select(F.col("claim_id").cast("string"))
+    return partial(screened_join, side=ids, keys=["claim_id"], how="left_semi")

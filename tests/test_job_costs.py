@@ -8,14 +8,17 @@ from pyspark.sql import DataFrameReader
 
 from rxsieve.functions.csv_fields import HEADER
 from rxsieve.plans import loading, reporting, updates, validation
+from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.plans.control_testing import plant_labelled_defects
 from rxsieve.plans.end_to_end import end_to_end_run
+from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING
 from rxsieve.session import session_settings
 from rxsieve.sources.batch_tables import PART_ROWS_SETTING, UpsertTable
 from rxsieve.sources.tables import read_claims
 from rxsieve.streaming import billing, quality
 from rxsieve.streaming.monitor import message_stream
 from tests.compare import rows_of
+from tests.costs import stages_of
 from tests.made_up import claim, csv_line, day, frame, message, write_rows
 
 
@@ -111,3 +114,17 @@ def test_old_rows_are_rewritten_ever_more_rarely(spark, tmp_path):
     snapshots = sorted((tmp_path / "snapshots").iterdir())
     assert [spark.read.parquet(str(each)).count() for each in snapshots] == [1, 2, 1, 4, 1, 2, 1]
     assert rows_of(table.read()) == [(number,) for number in range(7)]
+
+
+def test_reading_merged_claims_does_not_shuffle_the_untouched(spark, tmp_path):
+    rows = [claim(claim_id=name) for name in [*(f"C{n}" for n in range(5000)), "C4999", None]]
+    voids = [message(n, "VOID", claim_id=f"C{n}") for n in range(100)]
+    store, merged = ClaimStore(spark, str(tmp_path)), []
+    store.create(frame(spark, [*rows, rows[0]]))
+    store.apply(frame(spark, voids, "claim_messages"), 1)
+    too_many_ids = {BROADCAST_BYTES_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, too_many_ids):
+        stages = stages_of(spark, lambda: merged.extend(rows_of(store.read())))
+        assert rows_of(store.changes(1), "sign") == [(-1,)] * 101
+    assert merged == rows_of(frame(spark, rows[100:]))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < len(rows) / 5

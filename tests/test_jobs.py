@@ -16,6 +16,7 @@ from rxsieve.schema import CLAIM_COLUMNS, FILL_KEY
 from rxsieve.sources import deliveries
 from rxsieve.sources.tables import name_claims, read_claims, read_messages, read_table
 from tests.compare import assert_as_stated, column_of, rows_of
+from tests.costs import stages_of
 from tests.made_up import awkward_tables, claim, csv_line, day, frame, message
 from tests.stopping import stopped_at
 
@@ -170,6 +171,18 @@ def test_removed_duplicates_are_kept_and_name_their_original(spark, awkward_dir,
     assert rows_of(again, *CLAIM_COLUMNS) == rows_of(kept, *CLAIM_COLUMNS)
 
 
+def test_claims_without_duplicates_are_written_without_being_held(spark, tmp_path):
+    def memory_of_writing(count):
+        members = spark.range(count, numPartitions=1).selectExpr("string(id) AS member_id")
+        claims = members.crossJoin(frame(spark, [claim()]).drop("member_id").hint("broadcast"))
+        output = str(tmp_path / str(count))
+        stages = stages_of(spark, lambda: cleansing.deduplicate_claims(claims, output))
+        (writing,) = (stage for stage in stages if stage.outputRecords() == count)
+        return writing.peakExecutionMemory()
+
+    assert memory_of_writing(200_000) <= memory_of_writing(100)
+
+
 def test_the_date_table_has_no_gaps(spark, tmp_path):
     claims = frame(spark, [claim(dispensing_date=when) for when in (day(0), None, day(100))])
     assert reporting.report_model(claims, str(tmp_path)).count() == 3

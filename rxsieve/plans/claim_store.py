@@ -4,12 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxsieve.operators.messages import VERSION_ORDER, is_type, is_version, latest_versions
-from rxsieve.scaling.joins import lookup_join, screened_join
+from rxsieve.scaling.hot_keys import find_hot_keys
+from rxsieve.scaling.joins import fits_broadcast, lookup_join, screened_join
 from rxsieve.schema import CLAIM_COLUMNS, MESSAGE_SCHEMA
 from rxsieve.sources.batch_tables import BATCH_NO, BatchTable, UpsertTable
 from rxsieve.workspace import checkpoint
@@ -33,19 +34,22 @@ class ClaimStore:
         def schema(*names: str) -> StructType:
             return StructType([MESSAGE_SCHEMA[name] for name in names])
 
-        version_schema = schema(*VERSION_ORDER, "message_type", *columns)
         self._spark = spark
         self._columns = columns
+        self._version_schema = schema(*VERSION_ORDER, "message_type", *columns)
         self._loaded = BatchTable(spark, f"{folder}/loaded", schema(*columns), _KEY)
         self._versions = UpsertTable(
-            spark, f"{folder}/versions", version_schema, _KEY, parted_by=_KEY
+            spark, f"{folder}/versions", self._version_schema, _KEY, parted_by=_KEY
         )
         self._set_aside = BatchTable(spark, f"{folder}/set_aside", MESSAGE_SCHEMA)
 
-    def create(self, claims: DataFrame) -> None:
-        """Store the claims to start from, unless that was done before."""
+    def create(self, claims: DataFrame, in_parts: bool = True) -> None:
+        """Store the claims to start from, unless that was done before.
+
+        Storing them ``in_parts`` shuffles them all, and only :meth:`changes` is the faster for it.
+        """
         if not self._loaded.batches():
-            self._loaded.write(claims, 0)
+            self._loaded.write(claims, 0, in_parts=in_parts)
 
     def apply(self, messages: DataFrame, batch_no: int) -> None:
         """Upsert submitted, corrected and reversed claims, and delete voided ones.
@@ -59,19 +63,28 @@ class ClaimStore:
         if applied and batch_no < applied[-1]:
             raise ValueError(f"Batch {batch_no} comes after batch {applied[-1]} was applied")
 
-        versions = latest_versions(messages, self._columns)
+        columns = [F.col(field.name).cast(field.dataType) for field in self._version_schema]
+        versions = messages.where(is_version())
+        if find_hot_keys(versions, _KEY):
+            versions = latest_versions(versions, self._columns)
+        versions = versions.select(*columns)
         if applied:
             mentioned = checkpoint(messages.select("claim_id").distinct())
             stored = self._versions.read(only=_with_ids_of(mentioned), near=mentioned)
-            stored = stored.select("claim_id", F.struct(*VERSION_ORDER).alias("stored"))
-            is_newer = F.isnull("stored") | (F.struct(*VERSION_ORDER) > F.col("stored"))
-            versions = versions.join(stored, "claim_id", "left").where(is_newer)
+            stored = checkpoint(stored.select("claim_id", *VERSION_ORDER))
+            versions = versions.unionByName(stored, allowMissingColumns=True)
         self._set_aside.write(messages.where(~is_version()), batch_no)
-        self._versions.write(checkpoint(versions), batch_no)
+        self._versions.write(versions, batch_no, keep=_becomes_current)
 
     def read(self) -> DataFrame:
         """The claims as they stand now."""
-        return self._overlay(self._loaded.read(), self._versions.read(), screened_join)
+        loaded, versions = self._loaded.read(), self._versions.read()
+        replaced = checkpoint(versions.select("claim_id"))
+        if not fits_broadcast(replaced):
+            # The ids of new claims would crowd the screen, and whole claims would pass it in vain.
+            found = screened_join(loaded.select("claim_id"), replaced, _KEY, "left_semi")
+            replaced = checkpoint(found.distinct())
+        return self._overlay(screened_join(loaded, replaced, _KEY, "left_anti"), versions)
 
     def set_aside(self) -> DataFrame:
         """The messages that could not be applied, for lack of a claim id or of a known type."""
@@ -85,21 +98,25 @@ class ClaimStore:
         removed = self._claims_in(earlier)
         if self._loaded.batches():
             loaded = touched(self._loaded.read(near=made_current))
-            removed = self._overlay(loaded, earlier, lookup_join)
+            replaced = checkpoint(earlier.select("claim_id"))
+            removed = self._overlay(lookup_join(loaded, replaced, _KEY, "left_anti"), earlier)
         added = self._claims_in(made_current)
         return added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
 
     def _claims_in(self, versions: DataFrame) -> DataFrame:
         return versions.where(~is_type("VOID")).select(*self._columns)
 
-    def _overlay(
-        self, loaded: DataFrame, versions: DataFrame, join: Callable[..., DataFrame]
-    ) -> DataFrame:
-        replaced = checkpoint(versions.select("claim_id"))
-        untouched = join(loaded, replaced, ["claim_id"], "left_anti")
+    def _overlay(self, untouched: DataFrame, versions: DataFrame) -> DataFrame:
         return untouched.select(*self._columns).union(self._claims_in(versions))
 
 
+def _becomes_current(same_claim: WindowSpec) -> Column:
+    """The row is its claim's latest, and new. The stored version has no type, and wins a tie."""
+    is_new = F.isnotnull("message_type")
+    newest_first = same_claim.orderBy(*map(F.desc, VERSION_ORDER), is_new)
+    return is_new & (F.row_number().over(newest_first) == 1)
+
+
 def _with_ids_of(versions: DataFrame) -> Callable[[DataFrame], DataFrame]:
     ids = versions.select(F.col("claim_id").cast("string"))
     return partial(screened_join, side=ids, keys=["claim_id"], how="left_semi")

@@ -27,7 +27,9 @@ def merge_claim_messages(claims: DataFrame, batches: Iterable[DataFrame], folder
         for batch_no, messages in enumerate(batches, start=1):
             store.apply(messages, batch_no)
 
-    concurrently(claims.sparkSession, [partial(store.create, claims), apply_batches])
+    # No batch looks up the stored claims, and the result reads them all, so they need no parts.
+    create = partial(store.create, claims, in_parts=False)
+    concurrently(claims.sparkSession, [create, apply_batches])
     return store.read()
 
 

@@ -1,6 +1,7 @@
 """What the jobs read, and what they leave behind."""
 
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -11,6 +12,7 @@ from rxsieve.plans import loading, reporting, updates, validation
 from rxsieve.plans.claim_store import ClaimStore
 from rxsieve.plans.control_testing import plant_labelled_defects
 from rxsieve.plans.end_to_end import end_to_end_run
+from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from rxsieve.scaling.joins import BROADCAST_BYTES_SETTING
 from rxsieve.session import session_settings
 from rxsieve.sources.batch_tables import PART_ROWS_SETTING, UpsertTable
@@ -128,3 +130,58 @@ def test_reading_merged_claims_does_not_shuffle_the_untouched(spark, tmp_path):
         assert rows_of(store.changes(1), "sign") == [(-1,)] * 101
     assert merged == rows_of(frame(spark, rows[100:]))
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < len(rows) / 5
+
+
+def _rows_shuffled(spark, action) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def test_merging_does_not_shuffle_the_claims_to_store_them(spark, tmp_path):
+    rows = [claim(claim_id=name) for name in [*(f"C{n}" for n in range(2000)), "C1", None]]
+    claims, merged = frame(spark, rows), []
+    voids = [frame(spark, [message(1, "VOID", claim_id="C0")], "claim_messages")]
+
+    def merge():
+        merged.extend(rows_of(updates.merge_claim_messages(claims, voids, str(tmp_path))))
+
+    with session_settings(spark, {PART_ROWS_SETTING: "500"}):
+        shuffled = _rows_shuffled(spark, merge)
+    assert merged == rows_of(frame(spark, rows[1:]))
+    assert rows_of(ClaimStore(spark, str(tmp_path)).changes(1), "claim_id", "sign") == [("C0", -1)]
+    assert 0 < shuffled < len(rows) / 10
+
+
+def test_a_batch_of_several_parts_is_shuffled_once(spark, tmp_path):
+    rows = [message(n, claim_id=f"C{n}") for n in range(2000)]
+    store, messages = ClaimStore(spark, str(tmp_path)), frame(spark, rows, "claim_messages")
+    with session_settings(spark, {PART_ROWS_SETTING: "600"}):
+        shuffled = _rows_shuffled(spark, lambda: store.apply(messages, 1))
+    assert rows_of(store.read()) == rows_of(frame(spark, rows))
+    assert len(list(tmp_path.rglob("part=*"))) == 4
+    assert 0 < shuffled < 1.1 * len(rows)
+
+
+def test_the_messages_of_a_hot_claim_do_not_meet_in_one_task(spark, tmp_path):
+    rows = [message(n, "CORRECT", days_supply=n) for n in range(2000)]
+    store, messages = ClaimStore(spark, str(tmp_path)), frame(spark, rows, "claim_messages")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        shuffled = _rows_shuffled(spark, lambda: store.apply(messages, 1))
+        store.apply(messages, 2)
+    assert rows_of(store.read(), "days_supply") == [(1999,)]
+    assert store.changes(2).isEmpty()
+    assert 0 < shuffled < len(rows) / 5
+
+
+def test_many_new_claims_do_not_make_a_reader_shuffle_the_stored_ones(spark, tmp_path):
+    # The drug names are made up for the test: long, and random so that they do not compress.
+    names = [Random(n).randbytes(500).hex() for n in range(2000)]
+    rows = [claim(claim_id=f"C{n}", drug_name=name) for n, name in enumerate(names)]
+    added = [message(n, claim_id=f"N{n}") for n in range(1, 2000)]
+    store, merged = ClaimStore(spark, str(tmp_path)), []
+    store.create(frame(spark, rows))
+    store.apply(frame(spark, [message(0, "VOID", claim_id="C0"), *added], "claim_messages"), 1)
+    too_many_ids = {BROADCAST_BYTES_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, too_many_ids):
+        stages = stages_of(spark, lambda: merged.extend(rows_of(store.read())))
+    assert merged == rows_of(frame(spark, [*rows[1:], *added]))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, names)) / 5

rolling_error_rate: shuffle a pharmacy's claims once

Symptom: The query shuffled 123 MB for a 49 MB table of 2 million claims.
Evidence: Four shuffles in a row wrote 36, 37, 29 and 20 MB, because grouping by visit or by day removes few rows.
Fix: Shuffle ordinary pharmacies once and finish each in its task, counting members from their first and last visits without doubling rows. Very large pharmacies are still aggregated first, by many tasks; only their ids are broadcast.
Effect: at 1 GB of input CPU 397 -> 393 s, shuffle 1.33 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.27 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1598 -> 1051 s, shuffle 8.44 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.60 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 839 -> 336 MB; with hot keys, at 1 GB of input CPU 403 -> 408 s, shuffle 1.27 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.26 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,16 +1,17 @@
 """Spend and defect rates over time.
 
-Claims are reduced to days or months before any window runs, so the calendar bounds every window
-however many claims a plan or pharmacy has.
+The claims of a plan or a very large pharmacy are reduced to days or months before any window runs,
+so the calendar bounds their windows however many claims they have.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxsieve.functions import measures
 from rxsieve.functions.dates import dispensing_month, first_day_of, month_number
 from rxsieve.functions.numbers import error_band, or_zero
-from rxsieve.functions.rules import all_filled, is_labelled
+from rxsieve.functions.rules import all_filled, is_flagged, is_labelled
+from rxsieve.scaling.hot_keys import split_hot_keys
 from rxsieve.schema import DEFECTS, TOTAL
 from rxsieve.sources.tables import read_claims
 from rxsieve.workspace import checkpoint
@@ -53,42 +54,60 @@ def time_intelligence(claims: DataFrame) -> DataFrame:
 def rolling_error_rate(claims: DataFrame, days: int = 28) -> DataFrame:
     """Per pharmacy and dispensing day: claims, members and error rate of the trailing ``days``.
 
-    Members are counted exactly without collecting them. A visit adds one to the count until it
-    leaves the window or the member's next visit takes over, so the count is a running sum.
+    The claims of an ordinary pharmacy are shuffled once, and one task does all the rest. Those of
+    a very large one are reduced to visits and then to days, by many tasks.
     """
-    day = F.col("day")
-    visits = (
-        claims.where(all_filled("pharmacy_id", "dispensing_date"))
-        .groupBy("pharmacy_id", "member_id", F.unix_date("dispensing_date").alias("day"))
-        .agg(F.count("*").alias("claims"), measures.flagged_claims_count().alias("flagged"))
+    dated = claims.where(all_filled("pharmacy_id", "dispensing_date")).withColumns(
+        {"day": F.unix_date("dispensing_date"), "flagged": is_flagged().cast("int")}
     )
-    next_visit = F.lead(day).over(Window.partitionBy("pharmacy_id", "member_id").orderBy(day))
-    member = F.col("member_id").isNotNull().cast("int")
-    arrival = F.struct(day, "claims", "flagged", member.alias("members"))
-    departure = F.struct(
-        F.col("until").alias("day"),
-        F.lit(0).alias("claims"),
-        F.lit(0).alias("flagged"),
-        (-member).alias("members"),
+    ordinary, large = split_hot_keys(dated, ["pharmacy_id"])
+    single_claims = _with_stays(ordinary.withColumn("claims", F.lit(1)), days)
+    visits = large.groupBy("pharmacy_id", "member_id", "day").agg(
+        F.count("*").alias("claims"), measures.flagged_claims_count().alias("flagged")
     )
     daily = (
-        visits.withColumn("until", F.least(next_visit, day + days))
-        .select("pharmacy_id", F.inline(F.array(arrival, departure)))
-        .groupBy("pharmacy_id", day)
-        .agg(*(F.sum(name).alias(name) for name in ("claims", "flagged", "members")))
+        _with_stays(visits, days)
+        .groupBy("pharmacy_id", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("claims", "flagged", "arrivals", "departures")))
+    )
+    return _trailing_rates(single_claims, days).union(_trailing_rates(daily, days))
+
+
+def _with_stays(visits: DataFrame, days: int) -> DataFrame:
+    """Count the first visit of each stay under ``arrivals`` and its last under ``departures``.
+
+    A stay is a run of one member's visits to one pharmacy, none more than ``days`` after the last.
+    """
+    day, members = F.col("day"), all_filled("member_id").cast("int")
+    by_day = Window.partitionBy("pharmacy_id", "member_id").orderBy(day)
+    gaps = {"arrivals": day - F.lag(day).over(by_day), "departures": F.lead(day).over(by_day) - day}
+    return visits.withColumns(
+        {name: F.when(gap <= days, 0).otherwise(members) for name, gap in gaps.items()}
     )
 
+
+def _trailing_rates(visits: DataFrame, days: int) -> DataFrame:
+    """One row per pharmacy and day, from any number of rows with that day's counts.
+
+    Members are counted exactly without collecting them: they are the stays that have begun, less
+    those that ended before the trailing ``days``.
+    """
+    day = F.col("day")
     by_day = Window.partitionBy("pharmacy_id").orderBy(day)
-    trailing = by_day.rangeBetween(1 - days, 0)
+    expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
+
+    def balance(added: str, removed: str) -> Column:
+        return F.sum(added).over(by_day) - F.zeroifnull(F.sum(removed).over(expired))
+
     counts = {
-        f"claims_{days}d": F.sum("claims").over(trailing),
-        f"flagged_{days}d": F.sum("flagged").over(trailing),
-        f"members_{days}d": F.sum("members").over(by_day),
+        f"claims_{days}d": balance("claims", "claims"),
+        f"flagged_{days}d": balance("flagged", "flagged"),
+        f"members_{days}d": balance("arrivals", "departures"),
     }
     band = F.col("error_band")
     return (
-        daily.withColumns(counts)
-        .where(F.col("claims") > 0)
+        visits.withColumns({**counts, "previous_day": F.lag(day).over(by_day)})
+        .where(~day.eqNullSafe(F.col("previous_day")))
         .withColumn("error_rate", F.col(f"flagged_{days}d") / F.col(f"claims_{days}d"))
         .withColumn("error_band", error_band(F.col("error_rate")))
         .select(

@@ -24,6 +24,8 @@ _KEY = "_hot_key"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SHARES_PER_PARTITION = 4
+# Less than MIN_HOT_KEY_ROWS, since after a split one task does every step for its keys.
+_MIN_SPLIT_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,35 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], most_rows: int | None
     return HotKeys(tuple(columns), spark.createDataFrame(table), rows_per_share)
 
 
+def split_hot_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by ``columns``, and the rows of hot keys, left as is.
+
+    On the first part, groupings and windows within a key take no further shuffle. Its partitions
+    are half the usual size, and a key that would outweigh one is hot, so that a large key and its
+    neighbours together are no more than a usual partition. ``rows`` is read for a sample of the
+    keys, and for each part that has any.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    hot_rows = int(configured or _MIN_SPLIT_ROWS)
+    most_tasks = 2 * _shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    sample = rows.select(*columns).sample(fraction, seed=0)
+    keys, counts, sample_size = _commonest_keys(sample, most_tasks)
+    # Adaptive execution would merge partitions by their bytes, whatever a task then does with them.
+    tasks = min(most_tasks, int(sample_size / fraction / hot_rows) + 1)
+    limit = hot_rows if configured else max(hot_rows, sample_size / fraction / tasks)
+    hot_count = sum(count / fraction > limit for count in counts)
+    if not hot_count:
+        return rows.repartition(tasks, *columns), rows.limit(0)
+
+    log.info("Setting apart %d hot keys of %s", hot_count, columns)
+    hot = F.broadcast(spark.createDataFrame(pa.table({_KEY: keys[:hot_count]})))
+    same_key = F.struct(*columns) == F.col(_KEY)
+    ordinary = rows.join(hot, same_key, "left_anti").repartition(tasks, *columns)
+    return ordinary, rows.join(hot, same_key, "left_semi")
+
+
 def _commonest_keys(sample: DataFrame, limit: int) -> tuple[pa.ChunkedArray, list[int], int]:
     """The ``limit`` commonest rows of ``sample`` as structs, their counts, and its size."""
     # The rollup adds the size as a row with a null key, which sorts first.

@@ -40,6 +40,7 @@ def plan_of(spark, small_dir, capsys):
         ("early_refills", 6, 2),
         ("recovery_worklist", 6, 1),
         ("submission_lag", 3, 2),
+        ("rolling_error_rate", 4, 1),
     ],
 )
 def test_one_narrow_scan_and_few_shuffles(plan_of, name, columns, shuffles):

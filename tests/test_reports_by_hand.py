@@ -8,7 +8,9 @@ import pytest
 from rxsieve.operators import dashboard, entitlements, fact_table, fill_history, findings, payments
 from rxsieve.operators.controls import defect_hot_spots
 from rxsieve.operators.measure_tables import measure_cube
-from rxsieve.operators.trends import time_intelligence
+from rxsieve.operators.trends import rolling_error_rate, time_intelligence
+from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING
+from rxsieve.session import session_settings
 from tests.compare import column_of, rows_of
 from tests.made_up import claim, day, frame
 
@@ -106,6 +108,26 @@ def test_a_refill_is_early_before_three_quarters_of_the_supply(spark):
     assert rows_of(early) == [("M1", "00000000011", day(59), day(30), 40, 29, 16)]
 
 
+@pytest.mark.parametrize("hot_key_rows", ["1", "3", "1000"])
+def test_a_visit_counts_for_28_days_in_small_and_large_pharmacies(spark, hot_key_rows):
+    visits = [(0, "M1"), (0, "M1"), (27, "M2"), (28, "M1"), (55, ""), (57, "M1"), (200, None)]
+    rows = [claim(dispensing_date=day(when), member_id=member) for when, member in visits]
+    rows += [claim(member_id=None, data_quality_flag=None)]
+    rows += [claim(pharmacy_id=None), claim(dispensing_date=None)]
+    rows += 2 * [claim(pharmacy_id="", data_quality_flag="clean")]
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert rows_of(rolling_error_rate(frame(spark, []))) == []
+        assert rows_of(rolling_error_rate(frame(spark, rows))) == [
+            ("", day(0), 2, 2, 1, 1.0, "red", False),
+            ("PH1", day(0), 3, 1, 1, 1 / 3, "red", False),
+            ("PH1", day(27), 4, 1, 2, 1 / 4, "red", False),
+            ("PH1", day(28), 2, 0, 2, 0.0, "green", True),
+            ("PH1", day(55), 2, 0, 2, 0.0, "green", False),
+            ("PH1", day(57), 2, 0, 2, 0.0, "green", False),
+            ("PH1", day(200), 1, 0, 0, 0.0, "green", False),
+        ]
+
+
 def test_a_rejection_is_resolved_by_a_payment_within_two_weeks(spark):
     def rejected(when, **changes):
         reason = {"claim_status": "Rejected", "rejection_code": "PA_REQUIRED"}

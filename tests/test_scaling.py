@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.scaling import ordered, sampling
 from rxsieve.scaling.graphs import connected_components, trace_roots
-from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING, find_hot_keys
+from rxsieve.scaling.hot_keys import HOT_KEY_ROWS_SETTING, find_hot_keys, split_hot_keys
 from rxsieve.scaling.joins import (
     BROADCAST_BYTES_SETTING,
     fits_broadcast,
@@ -57,6 +57,27 @@ def test_only_oversized_keys_are_hot(skewed):
     assert not find_hot_keys(skewed.where("key != 'copies'"), ["key"])
 
 
+def test_splitting_keeps_every_row_and_leaves_no_hot_key_to_one_task(skewed):
+    ordinary, hot = split_hot_keys(skewed, ["key"])
+    assert rows_of(hot.select("key").distinct()) == [(None,), ("copies",)]
+    assert rows_of(ordinary.union(hot)) == rows_of(skewed)
+    assert max(_largest_partition(ordinary), _largest_partition(hot)) < 1000
+
+
+def test_splitting_takes_more_tasks_for_more_rows(spark):
+    def tasks(size):
+        ordinary, hot = split_hot_keys(spark.range(size), ["id"])
+        assert hot.isEmpty()
+        return ordinary.rdd.getNumPartitions()
+
+    assert tasks(0) == tasks(100) == 1 < tasks(50_000) < tasks(500_000)
+
+
+def test_by_default_a_tenth_of_a_small_table_is_set_apart(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("key"))
+    assert split_hot_keys(rows, ["key"])[1].count() == 20_000
+
+
 def test_by_default_a_key_is_hot_only_if_it_outweighs_a_partition(spark):
     rest = F.col("id") % 12
     key = F.when(rest < 4, -1).when(rest == 4, -2).otherwise(F.col("id"))

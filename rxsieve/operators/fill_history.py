prescriber_attribution: shuffle a member's fills once

Symptom: The query shuffled 120 MB for a 49 MB table of 2 million claims.
Evidence: Grouping by fill wrote 59 MB and kept 97 percent of the rows, which were then shuffled again, 58 MB, to be put in date order per member and drug.
Fix: Shuffle once by member and drug, and do both steps in that task. A very large pair of member and drug is still aggregated first, by many tasks; only such keys are broadcast. The repair of quarantined claims shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 382 s, shuffle 1.26 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.38 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1154 -> 1123 s, shuffle 8.02 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.29 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 333 -> 372 s, shuffle 1.24 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.37 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxsieve.functions.numbers import exactly, total, total_or_zero
 from rxsieve.functions.rules import all_filled, is_paid, is_rejected, missing_npi
+from rxsieve.scaling.hot_keys import split_hot_keys
 from rxsieve.schema import FILL_KEY, THERAPY_KEY
 from rxsieve.sources.tables import read_claims
 
@@ -63,6 +64,14 @@ def borrowed_prescribers(claims: DataFrame) -> DataFrame:
     ``borrowed_npi`` is the prescriber of the member's latest fill of the drug up to that date; of
     several on one day, the lowest number. It is null if there is none.
     """
+    # Fills are nearly as many as claims, so reducing first pays only for a very large therapy.
+    unnamed_spend = F.when(missing_npi(), F.col("plan_paid_amount")).alias("unnamed_spend")
+    needed = claims.select(*FILL_KEY, "prescriber_npi", unnamed_spend)
+    ordinary, large = split_hot_keys(needed, THERAPY_KEY)
+    return _unnamed_fills(ordinary).union(_unnamed_fills(large))
+
+
+def _unnamed_fills(claims: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*THERAPY_KEY).orderBy("dispensing_date")
     lends = all_filled(*FILL_KEY) & ~missing_npi()
     return (
@@ -70,7 +79,7 @@ def borrowed_prescribers(claims: DataFrame) -> DataFrame:
         .agg(
             F.min(F.when(lends, F.col("prescriber_npi"))).alias("borrowed_npi"),
             F.count_if(missing_npi()).alias("count"),
-            total(F.when(missing_npi(), F.col("plan_paid_amount"))).alias("plan_paid_amount"),
+            total("unnamed_spend").alias("plan_paid_amount"),
         )
         .withColumn("borrowed_npi", F.last("borrowed_npi", ignorenulls=True).over(by_date))
         .where(F.col("count") > 0)

@@ -68,6 +68,10 @@ def test_the_segments_of_a_pharmacy_are_never_shuffled(plan_of):
     assert len(shuffles) == 1 and "plan_type" not in shuffles[0]
 
 
+def test_attribution_shuffles_once_by_therapy_and_once_by_prescriber(plan_of):
+    assert plan_of("prescriber_attribution").count("Exchange ") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

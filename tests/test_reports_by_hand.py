@@ -150,6 +150,23 @@ def test_a_missing_prescriber_is_the_lowest_of_the_latest_fill(spark):
     ]
 
 
+@pytest.mark.parametrize("hot_key_rows", ["1", "3", "1000"])
+def test_claims_with_a_null_key_neither_lend_nor_borrow_a_prescriber(spark, hot_key_rows):
+    rows = 2 * [claim(prescriber_npi="1"), claim(prescriber_npi=None, dispensing_date=day(1))]
+    rows += [claim(prescriber_npi="", plan_paid_amount=None)]
+    for key in ("member_id", "ndc_code", "dispensing_date"):
+        rows += [claim(prescriber_npi=npi, **{key: None}) for npi in ("0", None)]
+    rows += [claim(member_id="", prescriber_npi=npi) for npi in ("2", " ")]
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert rows_of(fill_history.prescriber_attribution(frame(spark, []))) == []
+        assert rows_of(fill_history.prescriber_attribution(frame(spark, rows))) == [
+            (None, 3, 0, 24, 0),
+            ("0", 3, 0, 24, 0),
+            ("1", 5, 3, 32, 16),
+            ("2", 2, 1, 16, 8),
+        ]
+
+
 def test_the_worklist_ends_once_four_fifths_are_reached(spark):
     amounts = {"A": 15, "B": 50, "C": 15, "D": 15, "E": 5, "F": -40}
     rows = [
